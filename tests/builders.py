@@ -1,12 +1,14 @@
 """Made-up receipts for the tests: one valid record, of which a test changes what it is about."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll import FIELDS
+from tillroll import FIELDS, files
 from tillroll.sources.literals import literal_table
 
 PUDDING = "チルドプリン"
@@ -66,3 +68,22 @@ def stored_files(folder: Path) -> dict[str, list[str]]:
 def stored_lines(folder: Path) -> list[str]:
     assert folder.is_dir()
     return [text for lines in stored_files(folder).values() for text in lines]
+
+
+@contextmanager
+def stop_at_commit(
+    folder: str, after: bool = False, surfacing_as: type[Exception] = InterruptedError
+) -> Iterator[None]:
+    """Crash the enclosed job just before, or `after`, its first commit under a folder."""
+    publish = files.publish_text
+
+    def publish_or_crash(spark: SparkSession, path: str, text: str) -> None:
+        crashes = path.startswith(f"{folder}/")
+        if after or not crashes:
+            publish(spark, path, text)
+        if crashes:
+            raise InterruptedError("planned crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(surfacing_as, match="planned crash"):
+        patch.setattr(files, "publish_text", publish_or_crash)
+        yield

@@ -5,13 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.pairs import (
-    BLOCK_SIZE,
-    Baskets,
-    build_baskets,
-    frequent_pairs,
-    with_item_details,
-)
+from tillroll.baskets.pairs import BLOCK_SIZE, Baskets, build_baskets, with_item_details
 from tillroll.operators.graph import both_ways, modularity_communities, solve_fixed_point
 from tillroll.scratch import materialize
 
@@ -62,7 +56,8 @@ def item_copurchase_rank(
 
 def item_communities(records: DataFrame, min_joint: int = 3, min_lift: int = 2) -> DataFrame:
     """Divide the items with strong ties into connected communities, named by their first item."""
-    baskets, pairs = frequent_pairs(records, min_joint)
+    baskets = build_baskets(records, set_aside=min_joint - 1, min_rows=min_joint)
+    pairs = baskets.frequent_pairs(min_joint)
     observed = F.col("joint_receipts").cast("decimal(18)") * baskets.count
     by_chance = F.col("receipts_a").cast("decimal(18)") * F.col("receipts_b")
     links = pairs.where(observed >= by_chance * min_lift).select(

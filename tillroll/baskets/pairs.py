@@ -47,6 +47,18 @@ class Baskets:
             .agg(F.count("*").alias("joint_receipts"))
         )
 
+    def frequent_pairs(self, min_joint: int) -> DataFrame:
+        """Every pair that at least `min_joint` baskets hold, with the details of both items."""
+        if len(self.wide_sizes) >= min_joint:
+            raise ValueError("so many baskets were set aside that they alone could hold a pair")
+        within_reach = F.col("joint_receipts") + len(self.wide_sizes) >= min_joint
+        in_wide_baskets = F.bit_count(F.col("wide_bits_a").bitwiseAND(F.col("wide_bits_b")))
+        return (
+            with_item_details(self.ordinary_pairs().where(within_reach), self.items)
+            .withColumn("joint_receipts", F.col("joint_receipts") + in_wide_baskets)
+            .where(F.col("joint_receipts") >= min_joint)
+        )
+
     def _across_blocks(self) -> DataFrame:
         tile = ["receipt_id", "low", "high"]
         copies = (
@@ -129,28 +141,13 @@ def with_item_details(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs
 
 
-def frequent_pairs(
-    records: DataFrame, min_joint: int, block_size: int = BLOCK_SIZE
-) -> tuple[Baskets, DataFrame]:
-    """The baskets, and with item details every pair that at least `min_joint` of them hold."""
-    baskets = build_baskets(records, min_joint - 1, min_joint, block_size)
-    within_reach = F.col("joint_receipts") + len(baskets.wide_sizes) >= min_joint
-    in_wide_baskets = F.bit_count(F.col("wide_bits_a").bitwiseAND(F.col("wide_bits_b")))
-    pairs = (
-        with_item_details(baskets.ordinary_pairs().where(within_reach), baskets.items)
-        .withColumn("joint_receipts", F.col("joint_receipts") + in_wide_baskets)
-        .where(F.col("joint_receipts") >= min_joint)
-    )
-    return baskets, pairs
-
-
 def item_pair_lift(
     records: DataFrame, min_joint: int = 3, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Support and lift of the pairs of names that at least `min_joint` baskets hold."""
-    baskets, pairs = frequent_pairs(records, min_joint, block_size)
+    baskets = build_baskets(records, min_joint - 1, min_rows=min_joint, block_size=block_size)
     joint = F.col("joint_receipts").cast("double")
-    return pairs.select(
+    return baskets.frequent_pairs(min_joint).select(
         F.col("item_name_a").alias("item_a"),
         F.col("item_name_b").alias("item_b"),
         "joint_receipts",

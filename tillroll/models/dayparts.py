@@ -55,8 +55,8 @@ def item_hour_clusters(
 
 
 def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    items = profiles.count()
-    if items < 2 or clusters < 2:
+    items, varied = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
+    if not varied or clusters < 2:
         return profiles.withColumn("prediction", F.lit(0))
     # The starting centres are drawn per partition, so the layout must depend on the items alone.
     partitions = math.ceil(items / _ITEMS_PER_PARTITION)

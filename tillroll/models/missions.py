@@ -1,97 +1,165 @@
-"""Discovering the kinds of shopping trip behind the baskets."""
+"""Discovering the kinds of shopping trip behind the baskets.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+A receipt's terms are its categories and its part of the day. A mission is a distribution over
+terms, and each receipt draws its terms from its own mix of missions (probabilistic latent
+semantic analysis, Hofmann 1999). Receipts are so short that most repeat another's terms, so the
+model is fitted on the distinct sets of terms, weighted by their receipts. MLlib's LDA takes no
+weights, and on such short documents it tends to settle on one topic for everything.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import filled, hour_of_day
-from tillroll.scratch import materialize
+from tillroll.scratch import cached, materialize
 from tillroll.session import shuffle_partitions
 from tillroll.sinks.records import write_table
 
 # Each part of the day with the hour at which it begins. The night runs on until morning.
 DAYPARTS = {"morning": 5, "midday": 11, "afternoon": 14, "evening": 18, "night": 22}
-# The model's vocabulary. It bounds the size of the model and of any one receipt's terms.
-MAX_CATEGORIES = 4096
-MINI_BATCHES = 30
+# Categories beyond the commonest share one term, which bounds the model and any one receipt.
+NAMED_CATEGORIES = 4096
+OTHER_GOODS = "other goods"
+
+_MIX_PRIOR = 0.05
+_TERM_PRIOR = 0.01
+_MIX_STEPS = 10
+_SEED_CANDIDATES = 200
 
 
 def shopping_missions(
-    records: DataFrame, missions_path: str, missions: int = 6, seed: int = 1
+    records: DataFrame,
+    missions_path: str,
+    missions: int = 6,
+    max_passes: int = 20,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Give every receipt its `mix` of missions and name the one with the largest share.
 
-    Missions are the topics of a latent Dirichlet allocation in which a receipt's terms are its
-    categories and its part of the day. Their leading terms are stored at `missions_path`. A
-    receipt without any term gets an even mix and no main mission.
+    The missions' leading terms are stored at `missions_path`. A receipt without any term gets an
+    even mix and no main mission. Fitting stops once no term's weight moves by `tolerance`.
     """
-    identified = records.where(filled("receipt_id"))
-    usage = identified.where(filled("category") & ~F.col("category").isin(*DAYPARTS))
-    ranking = usage.groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in ranking.take(MAX_CATEGORIES)]
-    vocabulary = [*DAYPARTS, *categories]
-    known_category = F.when(F.col("category").isin(categories), F.col("category"))
-    receipts = materialize(
-        identified.groupBy("receipt_id").agg(
-            F.concat(F.collect_set(_daypart()), F.collect_set(known_category)).alias("terms")
-        )
+    vocabulary, receipts = _receipt_terms(records.where(filled("receipt_id")))
+    weights = _fit(receipts, len(vocabulary), missions, max_passes, tolerance)
+    described = _describe(weights, vocabulary)
+    write_table(records.sparkSession.createDataFrame(described).coalesce(1), missions_path)
+    infer = _inference(weights)
+
+    @F.arrow_udf("array<double>")
+    def mix(terms: pa.Array) -> pa.Array:
+        shares = infer(terms)[0]
+        return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * missions, shares.ravel())
+
+    largest = F.array_position("mix", F.array_max("mix")).cast("int")
+    mission_no = F.when(F.array_size("terms") > 0, largest)
+    names = F.lit(described["mission_name"].to_pylist())
+    return receipts.withColumn("mix", mix("terms")).select(
+        "receipt_id",
+        mission_no.alias("mission_no"),
+        F.element_at(names, mission_no).alias("mission_name"),
+        "mix",
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    # Inference costs far more than reading, and mini-batches are drawn by row position.
-    documents = vectorizer.transform(
-        receipts.repartition(shuffle_partitions(records.sparkSession), "receipt_id")
-        .sortWithinPartitions("receipt_id")
+
+
+def _receipt_terms(records: DataFrame) -> tuple[list[str], DataFrame]:
+    """The vocabulary, and each receipt's `terms` as sorted positions in it."""
+    usage = records.where(filled("category")).groupBy("category").count()
+    named = [row[0] for row in usage.orderBy(F.desc("count"), "category").take(NAMED_CATEGORIES)]
+    vocabulary = [*named, OTHER_GOODS, *DAYPARTS]
+    positions = records.sparkSession.createDataFrame(
+        pa.table({"category": pa.array(named, pa.string()), "position": np.arange(len(named))})
     )
-    model = _fit(documents, vectorizer, missions, seed)
-    catalog = write_table(_describe(model, vocabulary), missions_path)
-    names = [row.mission_name for row in catalog.orderBy("mission_no").take(missions)]
-
-    has_terms = F.array_size("terms") > 0
-    mix = F.when(has_terms, vector_to_array("topicDistribution"))
-    mission_no = F.when(has_terms, F.array_position("mix", F.array_max("mix")).cast("int"))
-    return (
-        model.transform(documents)
-        .withColumn("mix", mix.otherwise(F.array_repeat(F.lit(1 / missions), missions)))
-        .select(
-            "receipt_id",
-            mission_no.alias("mission_no"),
-            F.element_at(F.lit(names), mission_no).alias("mission_name"),
-            "mix",
-        )
+    goods = F.when(filled("category"), F.coalesce("position", F.lit(len(named))))
+    terms = F.concat(F.collect_set(goods), F.collect_set(len(named) + 1 + _daypart_number()))
+    return vocabulary, materialize(
+        records.join(F.broadcast(positions), "category", "left")
+        .groupBy("receipt_id")
+        .agg(F.sort_array(terms).alias("terms"))
     )
 
 
-def _daypart() -> Column:
-    def name_at(hour: int) -> str:
-        return min(DAYPARTS, key=lambda name: (hour - DAYPARTS[name]) % 24)
-
-    return F.get(F.lit([name_at(hour) for hour in range(24)]), hour_of_day())
+def _daypart_number() -> Column:
+    hours_since_start = (np.arange(24)[:, None] - list(DAYPARTS.values())) % 24
+    return F.get(F.lit(hours_since_start.argmin(axis=1).tolist()), hour_of_day())
 
 
 def _fit(
-    documents: DataFrame, vectorizer: CountVectorizerModel, missions: int, seed: int
-) -> LDAModel:
-    """One pass of online variational Bayes. A blank document keeps the corpus from being empty."""
-    no_terms = F.array().cast("array<string>").alias("terms")
-    blank = vectorizer.transform(documents.sparkSession.range(1, numPartitions=1).select(no_terms))
-    return LDA(
-        k=missions,
-        seed=seed,
-        maxIter=MINI_BATCHES,
-        subsamplingRate=1 / MINI_BATCHES,
-        learningOffset=4,
-        docConcentration=[0.2],
-        optimizeDocConcentration=False,
-    ).fit(documents.select("features").union(blank.select("features")))
-
-
-def _describe(model: LDAModel, vocabulary: list[str]) -> DataFrame:
-    terms = F.transform("termIndices", lambda index: F.get(F.lit(vocabulary), index))
-    return model.describeTopics(10).select(
-        (F.col("topic") + 1).alias("mission_no"),
-        F.array_join(F.slice(terms, 1, 3), " + ").alias("mission_name"),
-        terms.alias("terms"),
-        F.col("termWeights").alias("weights"),
+    receipts: DataFrame, term_count: int, missions: int, max_passes: int, tolerance: float
+) -> np.ndarray:
+    """Expectation maximisation. The result has a row per term and a column per mission."""
+    distinct = receipts.where(F.array_size("terms") > 0).groupBy("terms").count()
+    with cached(distinct.repartition(shuffle_partitions(receipts.sparkSession))) as term_sets:
+        weights = _starting_weights(term_sets, term_count, missions)
+        for _ in range(max_passes):
+            counts = _expected_counts(term_sets, weights) + _TERM_PRIOR
+            previous, weights = weights, counts / counts.sum(axis=0)
+            if np.abs(weights - previous).max() < tolerance:
+                break
+    return weights
+
+
+def _starting_weights(term_sets: DataFrame, term_count: int, missions: int) -> np.ndarray:
+    """Lean each mission towards a common set of terms that overlaps the earlier ones least."""
+    common = term_sets.orderBy(F.desc("count"), "terms").take(_SEED_CANDIDATES)
+    weights = np.full((term_count, missions), 1 / term_count)
+    taken: set[int] = set()
+    for mission in range(min(missions, len(common))):
+        seed = min(common, key=lambda row: len(taken.intersection(row.terms)) / len(row.terms))
+        common.remove(seed)
+        taken.update(seed.terms)
+        weights[seed.terms, mission] += 1 / len(seed.terms)
+    return weights / weights.sum(axis=0)
+
+
+def _expected_counts(term_sets: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """How many of each term's occurrences each mission accounts for, over all receipts."""
+    infer = _inference(weights)
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros_like(weights)
+        for batch in batches:
+            receipts = batch["count"].take(batch["terms"].value_parent_indices()).to_numpy()
+            credit = infer(batch["terms"])[1] * receipts[:, None]
+            np.add.at(counts, batch["terms"].flatten().to_numpy(), credit)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "credit": counts.flat[cells]})
+
+    partial_counts = term_sets.mapInArrow(count_partition, "cell bigint, credit double")
+    totals = partial_counts.groupBy("cell").agg(F.sum("credit").alias("credit")).toArrow()
+    counts = np.zeros_like(weights)
+    counts.flat[totals["cell"].to_numpy()] = totals["credit"].to_numpy()
+    return counts
+
+
+def _inference(weights: np.ndarray) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray]]:
+    """A function from receipts' terms to their mixes and each term's credit to each mission."""
+
+    def infer(terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        owners = terms.value_parent_indices().to_numpy()
+        likelihoods = weights[terms.flatten().to_numpy()]
+        mixes = np.ones((len(terms), weights.shape[1]))
+        for _ in range(_MIX_STEPS):
+            credit = likelihoods * mixes[owners]
+            credit /= credit.sum(axis=1, keepdims=True)
+            gathered = [np.bincount(owners, column, len(terms)) for column in credit.T]
+            mixes = np.column_stack(gathered) + _MIX_PRIOR
+        return mixes / mixes.sum(axis=1, keepdims=True), credit
+
+    return infer
+
+
+def _describe(weights: np.ndarray, vocabulary: list[str]) -> pa.Table:
+    leading = np.argsort(-weights.T, kind="stable")[:, :10]
+    terms = [[vocabulary[position] for position in positions] for positions in leading]
+    return pa.table(
+        {
+            "mission_no": pa.array(range(1, len(terms) + 1), pa.int32()),
+            "mission_name": [" + ".join(names[:3]) for names in terms],
+            "terms": terms,
+            "weights": np.take_along_axis(weights.T, leading, axis=1).tolist(),
+        }
     )

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.pairs import frequent_pairs
+from tillroll.baskets.pairs import build_baskets
 from tillroll.functions import filled, null_if_empty, sale_date
 from tillroll.operators.ordering import top_per_group, with_running_totals
 from tillroll.scratch import materialize
@@ -27,9 +27,10 @@ class Recommender:
     @classmethod
     def fit(cls, records: DataFrame) -> "Recommender":
         """Learn from all the given receipts."""
-        baskets, pairs = frequent_pairs(records, MIN_JOINT_RECEIPTS)
+        baskets = build_baskets(records, set_aside=MIN_JOINT_RECEIPTS - 1)
+        pairs = baskets.frequent_pairs(MIN_JOINT_RECEIPTS)
 
-        def rule(cue: str, item: str):
+        def rule(cue: str, item: str) -> Column:
             prior = PRIOR_BASKETS * F.col(f"receipts_{item}") / baskets.count
             chance = (F.col("joint_receipts") + prior) / (F.col(f"receipts_{cue}") + PRIOR_BASKETS)
             return F.struct(

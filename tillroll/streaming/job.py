@@ -1,12 +1,11 @@
 """What all stream jobs share: a watched folder, saved progress and repeatable batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillroll.session import session_settings
 from tillroll.sources.tables import TABLE_SCHEMAS
 
 # Message numbers are remembered for good, so state belongs on disk rather than on the heap.
@@ -69,7 +68,8 @@ class StreamJob(ABC):
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _session_settings(self.spark, settings):
+        # A stream keeps a copy of the settings that it was started with.
+        with session_settings(self.spark, settings):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -82,19 +82,3 @@ class StreamJob(ABC):
     def catch_up(self, inbox: str, **options: int | None) -> None:
         """Process everything that is in the inbox now, and stop."""
         self.start(inbox, **options).awaitTermination()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just for the start of a stream, which keeps a copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
