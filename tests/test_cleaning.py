@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 import tillroll
 from tests.builders import PUDDING, line, stored_lines, write_file
@@ -13,6 +14,7 @@ from tillroll.plans.reports import read_report
 from tillroll.session import session_settings
 from tillroll.sinks.records import read_records
 from tillroll.sources.archive import unpack_files
+from tillroll.sources.lines import read_and_pick_lines
 from tillroll.sources.tables import TABLE_SCHEMAS
 
 HEAD = "L,1,2015,04,01,3,0,08,15,00,1,2,"
@@ -36,7 +38,9 @@ def test_cleaning_keeps_line_numbers_and_lists_what_it_drops(spark, tmp_path):
     numbered = list(enumerate(CASES, start=1))
     kept = [f"{number}\t{HEAD}{clean}" for number, (_, _, clean) in numbered if clean]
     assert stored_lines(tmp_path / "out" / "file_name=a.csv") == kept
-    dropped = [("a.csv", n, count, HEAD + text) for n, (text, count, clean) in numbered if not clean]
+    dropped = [
+        ("a.csv", n, count, HEAD + text) for n, (text, count, clean) in numbered if not clean
+    ]
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "out" / "_rejected")).collect(),
         [*dropped, ("a.csv", 9, 1, ""), ("a.csv", 10, 0, ",,,")],
@@ -49,6 +53,14 @@ def test_a_rerun_replaces_the_whole_output(spark, tmp_path):
     assert read_records(spark, str(tmp_path / "out")).collect() == [("b.csv", 1, line())]
 
 
+@pytest.mark.parametrize("target", ["", "in", "in/a.csv"])
+def test_an_output_path_that_holds_other_files_is_refused(spark, tmp_path, target):
+    path = write_file(tmp_path / "in" / "a.csv", [line()])
+    with pytest.raises(FileExistsError):
+        run_cleaning(spark, path, str(tmp_path / target))
+    assert (tmp_path / "in" / "a.csv").read_text("utf-8") == f"{line()}\n"
+
+
 def test_equal_numbers_displace_each_other_only_on_request(spark, tmp_path):
     write_file(tmp_path / "a.csv", [line(), "short", line()])
     write_file(tmp_path / "b.csv", [line(), line()])
@@ -70,6 +82,15 @@ def test_numbering_runs_on_across_the_splits_of_a_file(spark, tmp_path):
         assert numbered.where("line_no = raw_line").count() == 100_000
 
 
+def test_picked_lines_are_numbered_without_reading_the_files_again(spark, tmp_path):
+    path = write_file(tmp_path / "a.csv", map(str, range(1, 30_001)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32768"}):
+        numbered, picked = read_and_pick_lines(spark, path, F.col("raw_line").endswith("00"))
+        assert numbered.where("line_no = raw_line").count() == 30_000
+    write_file(tmp_path / "a.csv", [])
+    assert_same_rows(picked.collect(), [("a.csv", n, str(n)) for n in range(100, 30_001, 100)])
+
+
 def test_numbering_fails_rather_than_errs_if_the_splits_change(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", map(str, range(20_000)))
     numbered = tillroll.read_numbered_lines(spark, path)

@@ -82,14 +82,15 @@ def test_tidying_collapses_runs_but_does_not_trim(apply):
     assert apply(functions.tidy_spaces, expected) == expected
 
 
+def test_each_kind_of_white_space_is_tidied_by_itself(apply):
+    texts = [f"a{space}b" for space in (" ", "  ", "\t", "\n", "\v", "\f", "\r", "\u3000")]
+    assert apply(functions.tidy_spaces, texts) == dict.fromkeys(texts, "a b")
+
+
 def test_clean_line_changes_only_the_item_name(apply):
     dirty = line(item_name="a　\tb", maker="M　N") + ",extra  field,,"
     clean = line(item_name="a b", maker="M　N") + ",extra  field"
-
-    def cleaned(column):
-        return functions.clean_line(functions.split_fields(column))
-
-    assert apply(cleaned, [dirty, clean]) == {dirty: clean, clean: clean}
+    assert apply(functions.clean_line, [dirty, clean]) == {dirty: clean, clean: clean}
 
 
 def test_folding_ignores_width_ascii_case_and_spaces(apply):

@@ -52,7 +52,8 @@ def changed_from(records, day: date, column: str, value: str):
 class TestBuyers:
     def test_sex_is_ranked_well(self, spark, data_dir):
         rows = queries.buyer_sex_model(spark, data_dir).collect()
-        assert_same_rows([row[:2] for row in rows], held_out_receipts(data_dir, "buyer_sex", "12")[1])
+        _, others = held_out_receipts(data_dir, "buyer_sex", "12")
+        assert_same_rows([row[:2] for row in rows], others)
         assert all(row.predicted_sex == ("2" if row.p_female >= 0.5 else "1") for row in rows)
         men, women = ([row.p_female for row in rows if row.recorded_sex == flag] for flag in "12")
         area_under_curve = (np.sign(np.subtract.outer(women, men)).mean() + 1) / 2
@@ -231,7 +232,8 @@ class TestRecommendations:
     def test_lists_run_short_only_when_names_run_out(self, spark):
         training = [["tea", "cake"]] * 30 + [["rice"]] * 35 + [[name] for name in "abcdefgh"]
         recommender = Recommender.fit(baskets_table(spark, training))
-        baskets = [["tea"], ["unseen"], [*"abcdefg", "tea", "rice"], set(itertools.chain(*training))]
+        everything = set(itertools.chain(*training))
+        baskets = [["tea"], ["unseen"], [*"abcdefg", "tea", "rice"], everything]
         shown = baskets_table(spark, baskets).select("receipt_id", "item_name")
         assert dict(recommender.suggest(shown, count=3).collect()) == {
             "r0": ["cake", "rice", "a"],

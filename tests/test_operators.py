@@ -38,14 +38,18 @@ def test_as_of_join(spark, tolerance):
 
     def sample(count):
         start = datetime(1969, 12, 31, 23, 58)
-        return [(rng.choice("aab"), start + timedelta(seconds=rng.randrange(300))) for _ in range(count)]
+        return [
+            (rng.choice("aab"), start + timedelta(seconds=rng.randrange(300))) for _ in range(count)
+        ]
 
     events = [(key, moment, f"e{number}") for number, (key, moment) in enumerate(sample(60))]
     probes = sample(200) + [(key, moment) for key, moment, _ in events[:9]] + [("c", events[0][1])]
 
     def match(key, moment):
         earliest = moment - timedelta(seconds=tolerance)
-        fitting = [event[1:] for event in events if event[0] == key and earliest <= event[1] <= moment]
+        fitting = [
+            event[1:] for event in events if event[0] == key and earliest <= event[1] <= moment
+        ]
         return max(fitting, default=(None, None))
 
     result = as_of_join(
@@ -66,7 +70,8 @@ def test_broadcast_check_measures_text(spark):
 
 
 def test_salted_join_equals_a_left_join(spark):
-    rows = spark.range(300).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(300).withColumn("key", key)
     table = spark.createDataFrame([(0, "hot"), (1, "cold")], "key bigint, kind string")
     assert_same_rows(
         salted_join(rows, table, "key", spread_by="id", salts=4).collect(),

@@ -2,20 +2,27 @@
 
 import itertools
 import random
+from datetime import date
 from fractions import Fraction
 
 import pytest
 
 from tests import brute_force
-from tests.builders import line, record, records_table
+from tests.builders import PUDDING, line, record, records_table
 from tests.compare import assert_same_rows
 from tillroll import FIELDS
 from tillroll.quality import queries
-from tillroll.quality.deliveries import overlapping_files
+from tillroll.quality.deliveries import late_delivered_sales, overlapping_files
 from tillroll.quality.names import product_identity_groups
+from tillroll.quality.reports import item_sales_without_redeliveries
 from tillroll.sources.tables import TABLE_SCHEMAS
 
 
+def archive(spark, contents: dict):
+    rows = [(name, *entry) for name, lines in contents.items() for entry in enumerate(lines)]
+    return spark.createDataFrame(rows, TABLE_SCHEMAS["receipt_text"])
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_every_similar_pair_of_names_is_found(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -46,9 +53,23 @@ def test_overlaps_at_the_boundary_and_with_a_header_in_every_file(spark):
         for (a, first), (b, second) in itertools.combinations(contents.items(), 2)
         if 2 * len(first & second) >= min(len(first), len(second))
     ]
-    rows = [(name, *entry) for name, lines in contents.items() for entry in enumerate(lines)]
-    archive = spark.createDataFrame(rows, TABLE_SCHEMAS["receipt_text"])
-    assert_same_rows(overlapping_files(archive).collect(), expected)
+    assert_same_rows(overlapping_files(archive(spark, contents)).collect(), expected)
+
+
+def test_a_line_scanned_twice_counts_twice_however_often_it_is_delivered(spark):
+    contents = {"a.csv": [line(), line()], "again.csv": [line(), line()], "cut.csv": [line()]}
+    result = item_sales_without_redeliveries(archive(spark, contents))
+    assert result.collect() == [(PUDDING, "プリンA", 2, 200, 3, 300)]
+
+
+def test_only_files_of_one_main_month_can_bring_late_sales(spark):
+    december, april, may = line(sale_year="2023", sale_month="12"), line(), line(sale_month="5")
+    contents = {
+        "april.csv": [december, may, line(sale_month="13"), "short", *[april] * 3],
+        "backfill.csv": [december, april],
+    }
+    result = late_delivered_sales(archive(spark, contents))
+    assert result.collect() == [("april.csv", date(2023, 12, 1), 4, 1, 100)]
 
 
 def test_products_are_joined_through_any_number_of_renamings(spark):

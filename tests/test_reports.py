@@ -144,6 +144,16 @@ def test_strict_function_fails_on_any_short_line(spark):
     assert_same_rows(cleaned.collect(), EXPECTED["item"])
 
 
+def test_a_bad_measure_becomes_null_is_dropped_or_fails(spark):
+    rows = tillroll.select_measures(records_table(spark, [record(), record(item_count="1.0")]))
+    good, bad = ("プリンA", 1, 100), ("プリンA", None, 100)
+    assert tillroll.parse_measures(rows).collect() == [good, bad]
+    assert tillroll.parse_measures(rows, on_error="drop").collect() == [good]
+    assert tillroll.parse_measures(rows.limit(1), on_error="fail").collect() == [good]
+    with pytest.raises(SparkRuntimeException, match="item_count is not an integer: '1.0'"):
+        tillroll.parse_measures(rows, on_error="fail").collect()
+
+
 def test_sums_pass_32_bits(spark):
     records = records_table(spark, [record(item_count="2147483647")] * 2)
     assert tillroll.item_sales(records).first().total_count == 4294967294
@@ -211,7 +221,8 @@ def test_a_category_cannot_reach_outside_its_own_folder(spark, tmp_path, sales_f
     hostile = f"x/../category={PUDDING}"
     run_report(spark, sales_file, str(out))
     for lines in ([line(category=hostile)], []):
-        run_report(spark, write_file(tmp_path / "a.csv", lines), str(out), ITEM, Selection([hostile]))
+        path = write_file(tmp_path / "a.csv", lines)
+        run_report(spark, path, str(out), ITEM, Selection([hostile]))
         expected = EXPECTED["item"] + [(hostile, "プリンA", 1, 100)] * len(lines)
         assert_same_rows(read_report(spark, str(out)).collect(), expected)
 
@@ -229,8 +240,9 @@ def test_rejected_lines_are_set_aside(spark, tmp_path, out):
 
 def test_strict_job_leaves_the_old_report_in_place(spark, tmp_path, sales_file, out):
     run_report(spark, sales_file, str(out))
+    path = write_file(tmp_path / "a.csv", [line(), "cut,short"])
     with pytest.raises(RejectedLinesError, match="cut,short"):
-        run_report(spark, write_file(tmp_path / "a.csv", [line(), "cut,short"]), str(out), strict=True)
+        run_report(spark, path, str(out), strict=True)
     assert_same_rows(read_report(spark, str(out)).collect(), EXPECTED["item"])
 
 
@@ -284,7 +296,7 @@ def test_resumed_suite_finishes_only_what_is_missing(spark, tmp_path, sales_file
 
 
 def test_exported_files_hold_the_returned_lines_in_order(spark, out):
-    rows = [record(item_name=name, sale_month=m) for name in ("A B", "A", None) for m in ("5", "04")]
+    rows = [record(item_name=n, sale_month=m) for n in ("A B", "A", None) for m in ("5", "04")]
     returned = suite.export_suite(records_table(spark, rows), str(out))
     months = returned.where("report_name = 'month'").orderBy("line_no").collect()
     expected = [f"{name}\t1\t100\t{month}" for name in ("", "A", "A B") for month in ("04", "5")]
@@ -296,6 +308,6 @@ def test_requests_get_a_folder_each_or_are_listed_as_unanswered(spark, out):
     asked = [(1, "sex", PUDDING, "2"), (2, "sex", PUDDING, "2"), (3, "weekly", PUDDING, None)]
     requests = spark.createDataFrame(asked, TABLE_SCHEMAS["report_requests"])
     run_requests(lines_table(spark, LINES), requests, str(out))
-    assert sorted(path.name for path in out.glob("request_id=*")) == ["request_id=1", "request_id=2"]
+    assert {path.name for path in out.glob("request_id=*")} == {"request_id=1", "request_id=2"}
     assert stored_lines(out / "request_id=2") == ["プリンA\t4\t390"]
     assert spark.read.parquet(str(out / "_unanswered")).collect() == asked[2:]

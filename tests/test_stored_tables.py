@@ -60,7 +60,8 @@ def test_ledger_hands_out_each_name_once_in_bounded_deliveries(spark, tmp_path):
         write_file(tmp_path / "in" / name, [name])
     ledger = FileLedger(spark, str(tmp_path / "ledger"))
     deliveries = list(ledger.deliveries(str(tmp_path / "in"), max_files=2))
-    assert [sorted(row.value for row in spark.read.text(d.paths).collect()) for d in deliveries] == [
+    contents = [spark.read.text(delivery.paths).collect() for delivery in deliveries]
+    assert [sorted(row.value for row in rows) for rows in contents] == [
         ["1/a.csv", "1/b[x].csv"],
         ["2/c.csv", "2/d.csv"],
         ["2/e.csv"],
@@ -108,8 +109,9 @@ def test_typed_load_quarantines_with_the_first_reason_and_never_doubles(spark, t
     for _ in range(2):
         receipts.load(str(inbox))
 
+    loaded = receipts.read().select("file_name", "line_no", "sold_in", "item_name", "unit_price")
     assert_same_rows(
-        receipts.read().select("file_name", "line_no", "sold_in", "item_name", "unit_price").collect(),
+        loaded.collect(),
         [
             ("a.csv", 1, "2024-04", "a b", None),
             ("b.csv", 1, "2024-04", "プリンA", 100),
@@ -157,10 +159,23 @@ class TestResends:
         assert_same_rows(merge(newer, void), expected)
         assert_same_rows(merge((7, 8, "1", [line()]), (8, 8, "2", [line()])), expected)
 
-    def test_untouched_months_are_not_rewritten(self, table, merge):
-        february = {path for path in table.read().inputFiles() if "2024-02" in path}
+    def test_a_merge_rewrites_no_records(self, table, merge):
+        before = set(table.read().inputFiles())
         merge((5, 9, "1", [line()]))
-        assert february and february <= set(table.read().inputFiles())
+        assert before and before <= set(table.read().inputFiles())
+
+    def test_compaction_changes_neither_the_rows_nor_later_merges(self, table, merge):
+        merged = merge((5, 9, "1", [line(item_name="new")] * 2), (6, 9, "2", []))
+        table.compact()
+        assert_same_rows(self.content(table), merged)
+        assert_same_rows(merge((7, 8, "2", [line()])), merged)
+        newest = (8, 10, "1", [line(item_name="newest")])
+        assert_same_rows(merge(newest), [("1", "newest", 8), (None, "old", None)])
+
+    def test_merging_needs_a_table(self, spark, tmp_path):
+        resends = spark.createDataFrame([], TABLE_SCHEMAS["receipt_resends"])
+        with pytest.raises(FileNotFoundError):
+            RecordTable(spark, str(tmp_path / "missing")).merge(resends, str(tmp_path / "aside"))
 
     def test_unusable_input_is_set_aside(self, spark, tmp_path, merge):
         merge((1, 9, "", [line()]), (2, 9, "1", None), (3, 9, "9", [line(), "short", None]))
@@ -169,11 +184,19 @@ class TestResends:
         skipped = spark.read.parquet(str(tmp_path / "aside/skipped"))
         assert_same_rows(skipped.collect(), [("9", 3, "short"), ("9", 3, None)])
 
-    @pytest.mark.parametrize("stop", ["records", "applied"])
-    def test_a_stop_leaves_the_old_table_or_the_new(self, tmp_path, table, merge, stop):
+    def test_a_stopped_compaction_leaves_the_table_whole(self, tmp_path, table, merge):
+        merged = merge((5, 9, "1", [line(item_name="new")]))
+        with stop_at_commit(str(tmp_path / "table")):
+            table.compact()
+        assert_same_rows(self.content(table), merged)
+        table.compact()
+        assert_same_rows(self.content(table), merged)
+
+    @pytest.mark.parametrize("committed", [False, True])
+    def test_a_stop_leaves_the_old_table_or_the_new(self, tmp_path, table, merge, committed):
         resend = (5, 9, "1", [line(item_name="new")])
         merged = [("1", "new", 5), *self.ORIGINAL[2:]]
-        with stop_at_commit(str(tmp_path / "table" / stop)):
+        with stop_at_commit(str(tmp_path / "table"), after=committed):
             merge(resend)
-        assert_same_rows(self.content(table), self.ORIGINAL if stop == "records" else merged)
+        assert_same_rows(self.content(table), merged if committed else self.ORIGINAL)
         assert_same_rows(merge(resend), merged)

@@ -68,7 +68,8 @@ def deliver(tmp_path):
 def test_a_batch_that_was_stored_before_a_crash_is_not_stored_twice(
     spark, awkward_dir, path, deliver, kind, query, table
 ):
-    catalog = [read_table(spark, awkward_dir, "product_catalog")] if kind is PriceAlertStream else []
+    products = read_table(spark, awkward_dir, "product_catalog")
+    catalog = [products] if kind is PriceAlertStream else []
     job = kind(spark, path, *catalog)
     rows = read_table(spark, awkward_dir, job.source).collect()
     deliver(job, *rows[0::3])
@@ -86,6 +87,16 @@ def test_messages_count_once_however_late(spark, path, deliver):
     assert spark.read.parquet(f"{path}/totals/v1").count() == 1
 
 
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path, path):
+    job = ItemSalesStream(spark, path)
+    write_parquet(tmp_path / "inbox" / "flood", job.source, [message(1)] * 50_000 + [message(2)])
+    running = job.start(str(tmp_path / "inbox"), state_partitions=2)
+    running.awaitTermination()
+    assert job.read().first().total_count == 2
+    metrics = {state.operatorName: state for state in running.lastProgress.stateOperators}
+    assert metrics["dedupe"].customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_late_lines_go_to_the_side_output_once(spark, path, deliver):
     job, late = HourlySalesStream(spark, path), message(2, 120.01)
     deliver(job, message(1, 120), late)

@@ -5,14 +5,12 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import filled, null_if_empty, ratio, sum_or_zero
+from tillroll.functions import filled, ratio, sum_or_zero
 from tillroll.operators.filters import DESSERTS, Selection
 from tillroll.operators.ordering import top_per_group
 from tillroll.operators.records import MEASURES, readable, with_age_label, with_sex_label
 from tillroll.operators.reports import AGE_AND_SEX, TOTALS, sales_report, sales_totals
 
-CUBE_DIMENSIONS = ("category", "store_location", "buyer_sex", "buyer_age")
-
 
 def labelled_buyer_sales(records: DataFrame, selection: Selection = DESSERTS) -> DataFrame:
     """Sales per category and buyer group, labelled. The sex must be known, the age need not be."""
@@ -72,31 +70,3 @@ def segment_preference_index(records: DataFrame, selection: Selection = DESSERTS
         "category_share",
         ratio(item_share, "category_share").alias("preference_index"),
     )
-
-
-def category_sales_cube(records: DataFrame) -> DataFrame:
-    """Units, revenue and exact receipt counts for every subset of `CUBE_DIMENSIONS`.
-
-    `rolled_up` has one bit per dimension that is summed over, the first being the highest.
-
-    A plain cube with a distinct count would shuffle every receipt 16 times. Here a receipt's
-    combined cells are brought together first and the 16 subsets are formed where they then lie.
-    """
-    sums = [F.sum(name).alias(name) for name in TOTALS]
-    subsets = 2 ** len(CUBE_DIMENSIONS)
-    blanked = {
-        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
-    }
-    return (
-        readable(records, *MEASURES)
-        .groupBy(null_if_empty("receipt_id").alias("receipt_id"), *CUBE_DIMENSIONS)
-        .agg(*sales_totals())
-        .repartition("receipt_id")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(subsets - 1))))
-        .withColumns(blanked)
-        .groupBy("receipt_id", "rolled_up", *CUBE_DIMENSIONS)
-        .agg(*sums)
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*sums, F.count("receipt_id").alias("receipt_count"))
-    )

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import filled, sale_date, sale_time, sum_or_zero
+from tillroll.functions import filled, ratio, sale_date, sale_time, sum_or_zero, to_int
 from tillroll.operators.joins import as_of_join
 from tillroll.operators.records import MEASURES, readable
+from tillroll.scratch import materialize
 
 SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -47,7 +48,7 @@ def match_returns_to_sales(records: DataFrame, within_days: int = 14) -> DataFra
     identified = records.where(filled("receipt_id", "store_location", "jan_code"))
     # Only a count with a minus sign can be negative, and that test reaches the scan.
     signed = identified.where(F.col("item_count").cast("string").startswith("-"))
-    returns = (
+    returns = materialize(
         readable(signed, *MEASURES, returned_at=sale_time())
         .where(F.col("item_count") < 0)
         .select("receipt_id", "store_location", "jan_code", "returned_at", *MEASURES)
@@ -80,21 +81,47 @@ def price_history(records: DataFrame) -> DataFrame:
     A day's price is the one on most of its rows, the lowest on ties. Days without sales do not
     end a period, and the last period has no `valid_to`.
     """
-    by_date = Window.partitionBy("jan_code").orderBy("sale_date")
-    usual_price = F.min_by("unit_price", F.struct(-F.col("count"), "unit_price"))
-    changes = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(by_date))
-    next_start = F.lead("valid_from").over(Window.partitionBy("jan_code").orderBy("valid_from"))
+    return _price_periods(records).select(
+        "jan_code", "valid_from", "valid_to", "unit_price", "days_seen"
+    )
+
+
+def offer_uplift(
+    records: DataFrame, min_cut_percent: int = 5, max_days: int = 28, min_selling_days: int = 3
+) -> DataFrame:
+    """How many times faster a barcode sold during an offer than in the price period before.
+
+    An offer is a period of `price_history` that cuts the price by at least `min_cut_percent` and
+    ends in a rise within `max_days`. It and the period before each need `min_selling_days`, which
+    rules out mistyped prices and rates from a single sale. Returns are deducted.
+    """
+    by_date = Window.partitionBy("jan_code").orderBy("valid_from")
+    days = F.datediff("valid_to", "valid_from")
+    price, regular_price = (F.col(name).cast("bigint") for name in ("unit_price", "regular_price"))
     return (
-        readable(records.where(filled("jan_code")), "unit_price", sale_date=sale_date())
-        .groupBy("jan_code", "sale_date", "unit_price")
-        .count()
-        .groupBy("jan_code", "sale_date")
-        .agg(usual_price.alias("unit_price"))
-        .withColumn("changes", changes)
-        .withColumn("period", F.count_if("changes").over(by_date))
-        .groupBy("jan_code", "period", "unit_price")
-        .agg(F.min("sale_date").alias("valid_from"), F.count("*").cast("int").alias("days_seen"))
-        .select("jan_code", "valid_from", next_start.alias("valid_to"), "unit_price", "days_seen")
+        _price_periods(records)
+        .withColumn("daily_count", F.col("units") / days)
+        .withColumns(
+            {
+                "regular_price": F.lag("unit_price").over(by_date),
+                "regular_daily_count": F.lag("daily_count").over(by_date),
+                "regular_days_seen": F.lag("days_seen").over(by_date),
+                "next_price": F.lead("unit_price").over(by_date),
+            }
+        )
+        .where((price > 0) & (100 * price <= (100 - min_cut_percent) * regular_price))
+        .where((F.col("next_price") > price) & (days <= max_days))
+        .where(F.least("days_seen", "regular_days_seen") >= min_selling_days)
+        .select(
+            "jan_code",
+            F.col("valid_from").alias("offer_start"),
+            days.alias("offer_days"),
+            "regular_price",
+            F.col("unit_price").alias("offer_price"),
+            "regular_daily_count",
+            F.col("daily_count").alias("offer_daily_count"),
+            ratio("daily_count", "regular_daily_count").alias("uplift"),
+        )
     )
 
 
@@ -130,3 +157,27 @@ def price_elasticity(records: DataFrame) -> DataFrame:
             F.when(F.abs(slope) <= _NEGLIGIBLE_SLOPE, 0.0).otherwise(slope).alias("elasticity"),
         )
     )
+
+
+def _price_periods(records: DataFrame) -> DataFrame:
+    """`price_history` with each period's `units`. Windows hold at most one row per day."""
+    by_date = Window.partitionBy("jan_code").orderBy("sale_date")
+    usual_price = F.min_by("unit_price", F.struct(-F.col("rows"), "unit_price"))
+    changes = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(by_date))
+    next_start = F.lead("valid_from").over(Window.partitionBy("jan_code").orderBy("valid_from"))
+    return (
+        readable(records.where(filled("jan_code")), "unit_price", sale_date=sale_date())
+        .groupBy("jan_code", "sale_date", "unit_price")
+        .agg(F.count("*").alias("rows"), sum_or_zero(to_int("item_count")).alias("units"))
+        .groupBy("jan_code", "sale_date")
+        .agg(usual_price.alias("unit_price"), F.sum("units").alias("units"))
+        .withColumn("changes", changes)
+        .withColumn("period", F.count_if("changes").over(by_date))
+        .groupBy("jan_code", "period", "unit_price")
+        .agg(
+            F.min("sale_date").alias("valid_from"),
+            F.count("*").cast("int").alias("days_seen"),
+            F.sum("units").alias("units"),
+        )
+        .withColumn("valid_to", next_start)
+    )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import buyers, categories, items, prices, products
-from tillroll.sources.tables import receipt_rows
+from tillroll.analytics import buyers, categories, cube, items, prices, products, revenue, traffic
+from tillroll.sources.tables import read_table, receipt_rows
 
 
 def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def segment_preference_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and receipts by category, location, sex and age band, with all subtotals."""
-    return buyers.category_sales_cube(receipt_rows(spark, data_dir))
+    return cube.category_sales_cube(receipt_rows(spark, data_dir))
 
 
 def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,29 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly weekly units respond to price in each category."""
     return prices.price_elasticity(receipt_rows(spark, data_dir))
+
+
+def offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each short price cut, with daily units during it against those before."""
+    return prices.offer_uplift(receipt_rows(spark, data_dir))
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how the prices of the same goods moved in each category."""
+    return revenue.category_price_index(receipt_rows(spark, data_dir))
+
+
+def yearly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's growth on the year, split into new and lost goods, volume and price."""
+    return revenue.yearly_revenue_bridge(receipt_rows(spark, data_dir))
+
+
+def resend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the corrected receipts change each category's monthly sales."""
+    resends = read_table(spark, data_dir, "receipt_resends")
+    return revenue.resend_restatement(receipt_rows(spark, data_dir), resends)
+
+
+def weekly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts and mean spend in each hour of the week, by kind of location."""
+    return traffic.weekly_traffic(receipt_rows(spark, data_dir))

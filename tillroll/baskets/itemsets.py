@@ -26,7 +26,7 @@ def frequent_sets(entries: DataFrame, min_count: int) -> DataFrame:
     """Every sorted array of `members` that `receipt_count` >= `min_count` receipts hold.
 
     `entries` has `receipt_id` and `member`. Only frequent members are gathered per receipt, and
-    there are at most `rows / min_count` of those. Sets then grow by one member a round: each
+    there are at most `rows / min_count` of those. Sets then grow by one member a pass: each
     frequent `prefix` keeps the `rest` of the baskets that hold it, with equal rests merged into
     one weighted row, and loses the members that do not extend it often enough.
     """

@@ -14,13 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import filled
+from tillroll.functions import filled, sum_or_zero
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
 BLOCK_SIZE = 256
 
+_WIDE_BITS = 62
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -88,49 +90,20 @@ def build_baskets(
     Names on fewer than `min_rows` rows are left out, though their baskets are still counted.
     """
     entries = records.where(filled("receipt_id", "item_name")).select("receipt_id", "item_name")
-    vocabulary = materialize(
-        entries.groupBy("item_name")
-        .count()
-        .where(F.col("count") >= min_rows)
-        .orderBy("item_name")
-        .select(F.monotonically_increasing_id().alias("item"), "item_name")
-    )
-    lengths = materialize(entries.groupBy("receipt_id").agg(F.count("*").alias("rows")))
-    most_names = F.least("rows", F.lit(vocabulary.count() + 1))
-    long_receipts = lengths.where(F.col("rows") > block_size).select(
-        "receipt_id", F.ceil(most_names / block_size).cast("int").alias("block_count")
-    )
-    blocks = materialize(
-        entries.join(broadcast_if_small(vocabulary), "item_name")
-        .join(broadcast_if_small(long_receipts), "receipt_id", "left")
-        .fillna(1, ["block_count"])
-        .groupBy("receipt_id", "block_count", F.pmod(F.hash("item"), "block_count").alias("block"))
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-    )
-    widest = (
-        blocks.where(F.col("block_count") > 1)
-        .groupBy("receipt_id")
-        .agg(F.sum(F.array_size("items")).alias("width"))
-        .where(F.col("width") > block_size)
-        .orderBy(F.desc("width"), "receipt_id")
-        .take(min(set_aside, 62))
-    )
+    vocabulary = _number_names(entries, min_rows)
+    basket_count, long_receipts = _measure_receipts(entries, block_size)
+    blocks = _cut_into_blocks(entries, vocabulary, long_receipts, block_size)
+    widest = _widest_baskets(blocks, min(set_aside, _WIDE_BITS), block_size)
     wide_bit = F.lit(0).cast("bigint")
-    for position, basket in enumerate(widest):
-        is_this_basket = F.col("receipt_id") == basket.receipt_id
-        wide_bit = F.when(is_this_basket, 1 << position).otherwise(wide_bit)
+    for position, receipt_id in enumerate(widest):
+        wide_bit = F.when(F.col("receipt_id") == receipt_id, 1 << position).otherwise(wide_bit)
     items = materialize(
         blocks.select(F.explode("items").alias("item"), wide_bit.alias("wide_bit"))
         .groupBy("item")
         .agg(F.count("*").alias("receipts"), F.bit_or("wide_bit").alias("wide_bits"))
         .join(vocabulary, "item")
     )
-    return Baskets(
-        count=lengths.count(),
-        items=items,
-        blocks=blocks.where(wide_bit == 0),
-        wide_sizes=[basket.width for basket in widest],
-    )
+    return Baskets(basket_count, items, blocks.where(wide_bit == 0), list(widest.values()))
 
 
 def with_item_details(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -156,3 +129,54 @@ def item_pair_lift(
         (joint / baskets.count).alias("support"),
         (joint * baskets.count / F.col("receipts_a") / F.col("receipts_b")).alias("lift"),
     )
+
+
+def _number_names(entries: DataFrame, min_rows: int) -> DataFrame:
+    return materialize(
+        entries.groupBy("item_name")
+        .count()
+        .where(F.col("count") >= min_rows)
+        .orderBy("item_name")
+        .select(F.monotonically_increasing_id().alias("item"), "item_name")
+    )
+
+
+def _measure_receipts(entries: DataFrame, block_size: int) -> tuple[int, DataFrame]:
+    """The number of receipts, and the `rows` of those that are longer than a block."""
+    if_long = F.when(F.col("count") > block_size, F.col("receipt_id"))
+    census = materialize(
+        entries.groupBy("receipt_id")
+        .count()
+        .groupBy(if_long.alias("receipt_id"))
+        .agg(F.max("count").alias("rows"), F.count("*").alias("receipts"))
+    )
+    return census.agg(sum_or_zero("receipts")).first()[0], census.dropna().drop("receipts")
+
+
+def _cut_into_blocks(
+    entries: DataFrame, vocabulary: DataFrame, long_receipts: DataFrame, block_size: int
+) -> DataFrame:
+    """The sorted `items` in each `block` of a receipt, of which it has `block_count`."""
+    most_names = F.least("rows", F.lit(vocabulary.count() + 1))
+    block_counts = long_receipts.select(
+        "receipt_id", F.ceil(most_names / block_size).cast("int").alias("block_count")
+    )
+    return materialize(
+        entries.join(broadcast_if_small(vocabulary), "item_name")
+        .join(broadcast_if_small(block_counts), "receipt_id", "left")
+        .fillna(1, ["block_count"])
+        .groupBy("receipt_id", "block_count", F.pmod(F.hash("item"), "block_count").alias("block"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+    )
+
+
+def _widest_baskets(blocks: DataFrame, count: int, block_size: int) -> dict[str, int]:
+    """The number of items on each of the `count` widest receipts that overflow a block."""
+    return dict(
+        blocks.where(F.col("block_count") > 1)
+        .groupBy("receipt_id")
+        .agg(F.sum(F.array_size("items")).alias("width"))
+        .where(F.col("width") > block_size)
+        .orderBy(F.desc("width"), "receipt_id")
+        .take(count)
+    )

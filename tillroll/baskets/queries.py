@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.baskets import itemsets, network, pairs, receipts
 from tillroll.scratch import scratch_folder
-from tillroll.sinks.records import write_table
+from tillroll.sinks.tables import write_table
 from tillroll.sources.tables import receipt_rows
 
 

@@ -2,14 +2,20 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import QUERIES
 from tillroll.layout import AGE_FLAGS, DESSERT_CATEGORIES, SEX_FLAGS
+from tillroll.models.buyers import buyer_age_model, buyer_sex_model
+from tillroll.models.categories import item_category_model
+from tillroll.models.demand import daily_demand_forecast
+from tillroll.models.recommendations import basket_recommendations
 from tillroll.operators.filters import Selection
 from tillroll.operators.reports import REPORTS
 from tillroll.plans.cleaning import run_cleaned_report, run_cleaning, run_repair
@@ -21,7 +27,7 @@ from tillroll.plans.resends import RecordTable
 from tillroll.plans.suite import export_suite, resume_suite, run_suite
 from tillroll.plans.tally import RejectedLinesError
 from tillroll.session import build_session
-from tillroll.sinks.records import write_table
+from tillroll.sinks.tables import write_table
 from tillroll.sketches.sampling import sample_receipts
 from tillroll.sources.lines import read_lines, read_numbered_lines
 from tillroll.sources.tables import TABLE_SCHEMAS
@@ -34,6 +40,13 @@ from tillroll.streaming.sales import (
     TrendingItemsStream,
 )
 
+MODELS = {
+    "buyer-sex": buyer_sex_model,
+    "buyer-age": buyer_age_model,
+    "item-category": item_category_model,
+    "demand": daily_demand_forecast,
+    "suggestions": basket_recommendations,
+}
 ARGUMENTS = {
     "report": {"choices": list(REPORTS), "help": "the breakdown"},
     "input": {"help": "receipt text: a file, a folder or a pattern"},
@@ -47,6 +60,8 @@ ARGUMENTS = {
     "inbox": {"help": "the folder to watch"},
     "output": {"help": "the output folder"},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "see the command `list`"},
+    "model": {"choices": list(MODELS), "help": "what to predict"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first day not to learn from, YYYY-MM-DD"},
     "data_dir": {"help": "a folder of <table>.parquet"},
     "--categories": {"nargs": "+", "default": DESSERT_CATEGORIES, "help": "default: desserts"},
     "--sexes": {"nargs": "+", "default": SEX_FLAGS, "help": "default: 1 2"},
@@ -167,6 +182,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     table.merge(_table(spark, "receipt_resends", args.resends), args.aside)
 
 
+@command("compact", "table")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the merged resends into a record table, which speeds up reading it."""
+    RecordTable(spark, args.table).compact()
+
+
 @command("extract", "records", "output", *SELECTION)
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Store the lines of chosen categories and buyers with the report columns only."""
@@ -180,6 +201,13 @@ def _sample(spark: SparkSession, args: Namespace) -> None:
     write_table(sample_receipts(records, args.rate, args.seed), args.output)
 
 
+@command("predict", "model", "records", "cutoff", "output")
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Learn from the sales before a date and store the predictions as Parquet."""
+    records = _table(spark, "receipt_rows", args.records)
+    write_table(MODELS[args.model](records, args.cutoff), args.output)
+
+
 @command("query", "query", "data_dir", "output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder and store its result as Parquet."""
@@ -217,12 +245,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
+        width = max(map(len, QUERIES))
         for name, query in QUERIES.items():
-            print(f"{name:<31}{_summary(query)}")
+            print(f"{name:<{width}}  {_summary(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(f"tillroll {args.command}"), args)
-    except RejectedLinesError as error:
+    except (RejectedLinesError, FileExistsError, FileNotFoundError) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,9 +5,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Data files, partition folders and hidden bookkeeping.
+_JOB_FILES = "{part-*,*=*,_*,.*}"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +28,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names directly inside a folder match a wildcard pattern."""
+    file_system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    return len(file_system.globStatus(location) or ())
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless `path` is unused or holds nothing but what a job writes.
+
+    A rerun replaces its output, and a mistyped output path must not cost anyone their files.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        if len(file_system.listStatus(location)) > count_children(spark, path, _JOB_FILES):
+            raise FileExistsError(f"{path} holds something other than the output of a job")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

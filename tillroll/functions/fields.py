@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.functions.text import tidy_spaces
-from tillroll.layout import FIELDS
+from tillroll.layout import FIELD_COUNT, FIELDS
 
 # Possessive quantifiers keep matching linear, and free of recursion, on lines of any length.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -30,22 +30,27 @@ def category_field(line: ColumnOrName) -> Column:
 
     This searches the raw bytes, which is much cheaper than splitting the whole line.
     """
-    return F.substring_index(_from_category(line), ",", 1)
+    return F.substring_index(_skip_fields(line, FIELDS.index("category")), ",", 1)
 
 
 def is_complete(line: ColumnOrName) -> Column:
     """Whether `split_fields` would find all 20 fields, told without splitting."""
-    return F.coalesce(_without_trailing_commas(_from_category(line)) != "", F.lit(False))
+    last_fields = _without_trailing_commas(_skip_fields(line, FIELD_COUNT - 1))
+    return F.coalesce(last_fields != "", F.lit(False))
 
 
-def clean_line(fields: ColumnOrName) -> Column:
-    """Rejoin the fields of a complete line, extra ones included, with the item name tidied."""
+def clean_line(line: ColumnOrName) -> Column:
+    """A complete line with its item name tidied and its trailing empty fields dropped.
+
+    Only the name is cut out. The text around it, extra fields included, is copied as it is.
+    """
     position = FIELDS.index("item_name")
+    from_name = _skip_fields(line, position)
     return F.concat_ws(
         ",",
-        F.slice(fields, 1, position),
-        tidy_spaces(F.get(fields, position)),
-        F.slice(fields, position + 2, F.array_size(fields)),
+        F.substring_index(line, ",", position),
+        tidy_spaces(F.substring_index(from_name, ",", 1)),
+        _without_trailing_commas(_skip_fields(from_name, 1)),
     )
 
 
@@ -79,7 +84,6 @@ def _without_trailing_commas(text: Column) -> Column:
     return F.rtrim(text, F.lit(","))
 
 
-def _from_category(line: ColumnOrName) -> Column:
-    earlier_fields = F.substring_index(line, ",", FIELDS.index("category"))
-    line_bytes = as_column(line).cast("binary")
-    return F.substr(line_bytes, F.octet_length(earlier_fields) + 2).cast("string")
+def _skip_fields(line: ColumnOrName, count: int) -> Column:
+    skipped_bytes = F.octet_length(F.substring_index(line, ",", count))
+    return F.substr(as_column(line).cast("binary"), skipped_bytes + 2).cast("string")

@@ -1,5 +1,7 @@
 """Reading and combining the counts and amounts on a receipt."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,13 +11,15 @@ from tillroll.functions.columns import ColumnOrName, as_column
 def to_int(text: ColumnOrName) -> Column:
     """Read a 32-bit integer: an optional sign, then ASCII or full-width digits. Otherwise null.
 
-    A plain cast would accept padding and refuse full-width digits. Translating digits is slow,
-    so only the rare values that need it pay for it.
+    A plain cast would accept padding and refuse full-width digits. Matching and translating are
+    slow, so only the rare values with anything besides ASCII digits pay for them.
     """
     text = as_column(text)
-    narrowed = F.translate(text, "０１２３４５６７８９", "0123456789")
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int")).when(
-        text.rlike(r"\A[+-]?[0-9０-９]+\z"), narrowed.try_cast("int")
+    narrowed = F.translate(text, "０１２３４５６７８９", string.digits)
+    return (
+        F.when(F.ltrim(text, F.lit(string.digits)) == "", text)
+        .when(text.rlike(r"\A[+-]?[0-9０-９]+\z"), narrowed)
+        .try_cast("int")
     )
 
 

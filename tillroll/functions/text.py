@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 
-# A run of ASCII white space or ideographic spaces. No-break and em spaces count as text.
-WHITE_SPACE_RUN = r"[ \x09-\x0D\x{3000}]+"
+# ASCII white space and the ideographic space. No-break and em spaces count as text.
+WHITE_SPACE = " \t\n\v\f\r\u3000"
 
 
 def tidy_spaces(text: ColumnOrName) -> Column:
-    """Replace each run of white space with one space, without trimming."""
-    return F.regexp_replace(text, WHITE_SPACE_RUN, " ")
+    """Replace each run of white space with one space, without trimming.
+
+    Most names are tidy already, which a search of their bytes tells far sooner than a pattern.
+    """
+    text = as_column(text)
+    untidy = ["  ", *WHITE_SPACE.lstrip(" ")]
+    is_untidy = reduce(operator.or_, map(text.contains, untidy))
+    return F.when(is_untidy, F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")).otherwise(text)
 
 
 def filled(*texts: ColumnOrName) -> Column:

@@ -18,6 +18,8 @@ CLUE_BUCKETS = 2**18
 MIN_CLUE_RECEIPTS = 5
 # The variance of the normal prior on each coefficient.
 PRIOR_VARIANCE = 0.1
+# Each pass reads all training receipts, and held-out loss has stopped falling by this one.
+MAX_PASSES = 25
 
 
 def buyer_sex_model(records: DataFrame, cutoff: date) -> DataFrame:
@@ -62,21 +64,21 @@ def _receipt_clues(
     records: DataFrame, column: str, flags: Sequence[str], cutoff: date
 ) -> DataFrame:
     """Each receipt's clues, and its flag if all its rows agree on a known one."""
-    sources = {
-        "item": tidy_spaces("item_name"),
-        "category": F.col("category"),
-        "place": F.col("store_location"),
-        "hour": hour_of_day(),
-        "holiday": F.col("is_holiday"),
+    goods = {"item_clue": tidy_spaces("item_name"), "category_clue": F.col("category")}
+    # A receipt has many goods but one setting, which any of its rows can give.
+    setting = {
+        "place_clue": F.col("store_location"),
+        "hour_clue": hour_of_day(),
+        "holiday_clue": F.col("is_holiday"),
     }
     buckets = {
-        f"{kind}_clue": F.pmod(F.hash(F.lit(kind), value), CLUE_BUCKETS)
-        for kind, value in sources.items()
+        name: F.pmod(F.hash(F.lit(name), value), CLUE_BUCKETS)
+        for name, value in (goods | setting).items()
     }
     known = F.lit(list(flags))
     position = F.coalesce(F.array_position(known, F.col(column)), F.lit(0)).cast("int") - 1
     recorded = F.when(F.min("position") == F.max("position"), F.get(known, F.min("position")))
-    clues = F.concat(*[F.collect_set(name) for name in buckets])
+    clues = F.concat(*map(F.collect_set, goods), F.array(*map(F.min, setting)))
     is_early = F.coalesce(F.min("sale_date") < cutoff, F.lit(False))
     return (
         records.where(filled("receipt_id"))
@@ -110,7 +112,7 @@ def _fit_and_score(
     if not examples.schema["features"].metadata["ml_attr"].get("num_attrs"):
         return others, shares
     model = LogisticRegression(
-        regParam=1 / (PRIOR_VARIANCE * total), standardization=False, maxIter=60, tol=1e-4
+        regParam=1 / (PRIOR_VARIANCE * total), standardization=False, maxIter=MAX_PASSES, tol=1e-4
     ).fit(examples)
     scored = model.transform(vectorizer.transform(others))
     learned = {flag: F.get("learned", index) for index, flag in enumerate(seen)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import filled, hour_of_day
 from tillroll.operators.records import readable
 from tillroll.scratch import materialize
-from tillroll.sinks.records import write_table
+from tillroll.sinks.tables import write_table
 
 HOURS = range(24)
 

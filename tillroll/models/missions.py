@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import filled, hour_of_day
 from tillroll.scratch import cached, materialize
 from tillroll.session import shuffle_partitions
-from tillroll.sinks.records import write_table
+from tillroll.sinks.tables import write_table
 
 # Each part of the day with the hour at which it begins. The night runs on until morning.
 DAYPARTS = {"morning": 5, "midday": 11, "afternoon": 14, "evening": 18, "night": 22}

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.baskets.pairs import build_baskets
-from tillroll.functions import filled, null_if_empty, sale_date
+from tillroll.functions import filled, sale_date
 from tillroll.operators.ordering import top_per_group, with_running_totals
 from tillroll.scratch import materialize
+from tillroll.session import shuffle_partitions
 
 MIN_JOINT_RECEIPTS = 3
 # Imagined average baskets added to every cue, which keeps rare cues from looking certain.
@@ -57,7 +58,9 @@ class Recommender:
         cues = shown.toDF("receipt_id", "cue").join(sizes, "receipt_id")
         cues = cues.unionByName(sizes.withColumn("cue", F.lit(ANY_BASKET)))
         candidates = (
-            cues.withColumn("page", F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))))
+            # Cues are small but expand greatly, so their partitions must not be coalesced by size.
+            cues.repartition(shuffle_partitions(shown.sparkSession), "receipt_id", "cue")
+            .withColumn("page", F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))))
             .join(self.rules.withColumn("page", F.length(F.bin("place"))), ["cue", "page"])
             .where(F.col("place") <= F.col("depth"))
             .groupBy("receipt_id", "item_name")
@@ -78,29 +81,21 @@ class Recommender:
 
 def basket_recommendations(records: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     """Test a recommender fitted before `cutoff` by hiding the last name of each later basket."""
-    name = null_if_empty("item_name")
-    receipts = materialize(
+    held_out = materialize(
         records.where(filled("receipt_id"))
-        .withColumn("sale_date", sale_date())
         .groupBy("receipt_id")
-        .agg(
-            F.min("sale_date").alias("receipt_date"),
-            F.when(F.min(name) < F.max(name), F.max(name)).alias("hidden_item"),
-        )
+        .agg(F.min(sale_date()).alias("receipt_date"))
+        .where(F.isnull("receipt_date") | (F.col("receipt_date") >= cutoff))
     )
     entries = records.where(filled("receipt_id", "item_name")).select("receipt_id", "item_name")
-    earlier = receipts.where(F.col("receipt_date") < cutoff)
-    later = receipts.where(F.col("receipt_date") >= cutoff).dropna()
-    shown = materialize(
-        entries.join(later, "receipt_id")
-        .where(F.col("item_name") != F.col("hidden_item"))
-        .select(entries.columns)
-        .distinct()
-    )
-    recommender = Recommender.fit(materialize(entries.join(earlier, "receipt_id", "left_semi")))
-    return later.join(recommender.suggest(shown, count), "receipt_id").select(
+    recommender = Recommender.fit(materialize(entries.join(held_out, "receipt_id", "left_anti")))
+
+    later = materialize(entries.join(held_out.dropna(), "receipt_id", "left_semi").distinct())
+    hidden = later.groupBy("receipt_id").agg(F.max("item_name").alias("item_name"))
+    shown = materialize(later.join(hidden, later.columns, "left_anti"))
+    return hidden.join(recommender.suggest(shown, count), "receipt_id").select(
         "receipt_id",
-        "hidden_item",
+        F.col("item_name").alias("hidden_item"),
         "suggestions",
-        F.array_contains("suggestions", F.col("hidden_item")).alias("hit"),
+        F.array_contains("suggestions", F.col("item_name")).alias("hit"),
     )

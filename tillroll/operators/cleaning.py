@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import clean_line, filled, is_complete, null_if_empty
 from tillroll.layout import FIELDS
-from tillroll.operators.filters import drop_incomplete
 from tillroll.operators.ordering import number_records
 from tillroll.operators.records import normalize_item_names, parse_records
 
@@ -16,10 +15,14 @@ from tillroll.operators.records import normalize_item_names, parse_records
 CATALOG_FIELDS = ("item_name", "maker", "category_code", "category")
 
 
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """The complete lines with their `clean_line`, for jobs that need no single fields."""
+    return lines.where(is_complete("raw_line")).withColumn("clean_line", clean_line("raw_line"))
+
+
 def clean_records(lines: DataFrame) -> DataFrame:
     """The complete lines as records with tidied item names, and rejoined as `clean_line`."""
-    records = drop_incomplete(parse_records(lines))
-    return normalize_item_names(records).withColumn("clean_line", clean_line("fields"))
+    return normalize_item_names(parse_records(clean_lines(lines)))
 
 
 def rejected_records(numbered: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins and aggregations. No node's neighbours are ever listed."""
+"""Graph algorithms as repeated joins and aggregations. No node's neighbours are ever listed."""
 
 import math
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map the nodes of a two-column edge list to the least node that they are connected to.
 
     The result has `node` and `component`, and leaves out the nodes that map to themselves. It
-    takes a number of rounds that is logarithmic in the longest chain, by the alternating star
+    takes a number of passes that is logarithmic in the longest chain, by the alternating star
     method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     ends = edges.columns
@@ -32,17 +32,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
-def modularity_communities(links: DataFrame, max_rounds: int = 30) -> DataFrame:
+def modularity_communities(links: DataFrame, max_passes: int = 30) -> DataFrame:
     """A `label` for each `node` of a graph of `a`, `b` and `weight`, chosen to raise modularity.
 
-    Every node starts alone. Each round, a community joins the neighbour with which it gains most,
-    if that one is larger and stays where it is, and the graph is contracted. Communities merge
-    only along links, so each is connected, and nothing is left to chance.
+    Every node starts alone. In each pass a community joins the neighbour with which it gains
+    most, if that one is larger and stays where it is, and the graph is contracted. Communities
+    merge only along links, so each is connected, and nothing is left to chance.
     """
     graph = materialize(both_ways(links))
     labels = graph.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
     total_volume = graph.agg(F.sum("weight")).first()[0]
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         moves = materialize(_best_merges(graph, total_volume))
         if moves.isEmpty():
             break
@@ -68,26 +68,25 @@ def solve_fixed_point(
         F.col("node").alias("target"), F.col("node").alias("source"), "constant"
     )
     entries = materialize(coefficients.unionByName(own_entries, allowMissingColumns=True))
-    state = entries.where(F.col("constant").isNotNull()).select(
-        "source", F.col("constant").alias("value"), F.lit(0.0).alias("previous")
-    )
     is_own = F.col("constant").isNotNull()
+    state = entries.where(is_own).selectExpr(
+        "source", "constant AS value", "0D AS previous", "2D AS weight"
+    )
+    # As a column rather than a literal, the changing weight lets all steps share compiled code.
+    weight = 1 / (1 - radius**2 / 4 * F.col("weight"))
+    term = F.when(is_own, weight * F.col("constant") + (1 - weight) * F.col("previous")).otherwise(
+        weight * F.col("coefficient") * F.col("value")
+    )
+    next_state = [
+        F.sum(term).alias("value"),
+        F.max(F.when(is_own, F.col("value"))).alias("previous"),
+        F.max(weight).alias("weight"),
+    ]
     rate = (1 - math.sqrt(1 - radius**2)) / radius
-    weight = 2.0
     with cached(entries.repartition("source")) as matrix:
         for step in range(1, math.ceil(math.log(tolerance / 2, rate))):
-            weight = 1 / (1 - radius**2 * weight / 4)
-            term = F.when(
-                is_own, weight * F.col("constant") + (1 - weight) * F.col("previous")
-            ).otherwise(weight * F.col("coefficient") * F.col("value"))
-            state = (
-                matrix.join(state.hint("shuffle_hash"), "source")
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    F.sum(term).alias("value"),
-                    F.max(F.when(is_own, F.col("value"))).alias("previous"),
-                )
-            )
+            products = matrix.join(state.hint("shuffle_hash"), "source")
+            state = products.groupBy(F.col("target").alias("source")).agg(*next_state)
             if step % _STEPS_PER_CUT == 0:
                 state = materialize(state)
         return materialize(state.select(F.col("source").alias("node"), "value"))

@@ -52,39 +52,36 @@ def as_of_join(
     """Add to each probe the latest event with its key, at most `tolerance_seconds` earlier.
 
     Times are `timestamp_ntz` in whole seconds. Among simultaneous events the one with the
-    greatest other columns wins. A probe without a match gets nulls.
+    greatest other columns wins. A probe without a match gets nulls. The probes are read twice.
 
     Probes and events are never paired up. Both are reduced to one row per key and second, and
-    time is cut into spans as long as the tolerance. A match lies in the probe's own span or is
-    the last event of the span before, so one window per key and span finds it.
+    time is cut into spans as long as the tolerance. A match lies in the probe's own span or in
+    the one before, so the probe joins the window of each and keeps the later of the two finds.
     """
     on = list(on)
     payload = [event_time, *(name for name in events.columns if name not in (*on, event_time))]
-    probes = probes.withColumn("_second", seconds_since_epoch(probe_time))
+    is_probed = F.col("_probed")
+    span = F.floor(seconds_since_epoch(probe_time) / max(tolerance_seconds, 1))
     moments = (
-        events.select(
-            *on, seconds_since_epoch(event_time).alias("_second"), F.struct(*payload).alias("_event")
-        )
-        .unionByName(probes.select(*on, "_second"), allowMissingColumns=True)
-        .groupBy(*on, "_second")
+        events.select(F.col(event_time).alias(probe_time), *on, F.struct(*payload).alias("_event"))
+        .unionByName(probes.select(probe_time, *on), allowMissingColumns=True)
+        # This aggregation sorts, which is fastest with the most varied key first.
+        .groupBy(probe_time, *on)
         .agg(F.max("_event").alias("_event"), F.bool_or(F.isnull("_event")).alias("_probed"))
-        .withColumn("_span", F.floor(F.col("_second") / max(tolerance_seconds, 1)))
-    )
-    carried_over = (
-        moments.where(F.col("_event").isNotNull())
-        .groupBy(*on, (F.col("_span") + 1).alias("_span"))
-        .agg(F.max("_second").alias("_second"), F.max("_event").alias("_event"))
+        .withColumn("_back", F.explode(F.sequence(F.lit(0), is_probed.cast("int"))))
+        .withColumn("_span", span - F.col("_back"))
     )
     so_far = (
-        Window.partitionBy(*on, "_span")
-        .orderBy("_second")
+        Window.partitionBy("_span", *on)
+        .orderBy(probe_time)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    age = F.col("_second") - seconds_since_epoch(F.col("_match")[event_time])
+    age = seconds_since_epoch(probe_time) - seconds_since_epoch(F.col("_match")[event_time])
     matches = (
-        moments.unionByName(carried_over, allowMissingColumns=True)
-        .withColumn("_match", F.last("_event", ignorenulls=True).over(so_far))
-        .where(F.col("_probed") & (age <= tolerance_seconds))
-        .select(*on, "_second", "_match.*")
+        moments.withColumn("_match", F.last("_event", ignorenulls=True).over(so_far))
+        .where(is_probed & (age <= tolerance_seconds))
+        .groupBy(*on, probe_time)
+        .agg(F.max("_match").alias("_match"))
+        .select(*on, probe_time, "_match.*")
     )
-    return probes.join(matches, [*on, "_second"], "left").drop("_second")
+    return probes.join(matches, [*on, probe_time], "left")

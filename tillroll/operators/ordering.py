@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import ColumnOrName
 from tillroll.scratch import materialize
 
-RANGE_BYTES = 64 * 1024 * 1024
+RANGE_BYTES = 8 * 1024 * 1024
 
 
 def number_records(lines: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:

@@ -1,5 +1,7 @@
 """From raw lines to records with named and typed columns."""
 
+from typing import Literal, get_args
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -17,6 +19,8 @@ from tillroll.layout import FIELDS
 
 MEASURES = ("item_count", "line_price")
 
+OnError = Literal["null", "drop", "fail"]
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for expressions too costly to be repeated.
@@ -49,17 +53,28 @@ def parse_records(lines: DataFrame, quoted: bool = False) -> DataFrame:
     string. With `quoted`, lines are read as CSV, and broken quoting gives nulls throughout.
     """
     splitter = split_quoted_fields if quoted else split_fields
-    named = {name: F.get("fields", position) for position, name in enumerate(FIELDS)}
-    if quoted:
-        named = {name: unquote(field) for name, field in named.items()}
-    return evaluate_once(lines, fields=splitter("raw_line")).withColumns(
-        {"field_count": F.array_size("fields"), **named}
+    records = evaluate_once(lines, fields=splitter("raw_line")).selectExpr(
+        "*",
+        "array_size(fields) AS field_count",
+        *[f"get(fields, {position}) AS {name}" for position, name in enumerate(FIELDS)],
     )
+    return records.withColumns({name: unquote(name) for name in FIELDS}) if quoted else records
 
 
-def parse_measures(records: DataFrame) -> DataFrame:
-    """Turn `item_count` and `line_price` into integers, null where they cannot be read."""
-    return evaluate_once(records, **{name: _integer(records, name) for name in MEASURES})
+def parse_measures(records: DataFrame, on_error: OnError = "null") -> DataFrame:
+    """Turn `item_count` and `line_price` into integers.
+
+    A value that cannot be read becomes null, drops its record or fails the job, as `on_error` says.
+    """
+    if on_error not in get_args(OnError):
+        raise ValueError(f"on_error must be one of {get_args(OnError)}, not {on_error!r}")
+    numbers = {name: _integer(records, name) for name in MEASURES}
+    if on_error == "fail":
+        for name in MEASURES:
+            failure = F.raise_error(F.format_string(f"{name} is not an integer: '%s'", name))
+            numbers[name] = F.coalesce(numbers[name], failure)
+    parsed = evaluate_once(records, **numbers)
+    return parsed.dropna(subset=MEASURES) if on_error == "drop" else parsed
 
 
 def select_measures(records: DataFrame, *dimensions: str) -> DataFrame:

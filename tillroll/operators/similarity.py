@@ -13,7 +13,7 @@ SETS_PER_TASK = 2_000
 def similar_sets(
     sets: DataFrame, scope: str, threshold: Fraction, sets_per_task: int = SETS_PER_TASK
 ) -> DataFrame:
-    """`left_id`, `right_id` and Jaccard `similarity` of all pairs in a scope that reach `threshold`.
+    """`left_id`, `right_id` and Jaccard `similarity` of the pairs per scope that reach `threshold`.
 
     `sets` is a stored table of `set_id`, the scope column and non-empty, distinct `tokens`.
 

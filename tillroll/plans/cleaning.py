@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import files
+from tillroll.functions import is_complete
 from tillroll.layout import FIELDS
-from tillroll.operators.cleaning import clean_records, rejected_records, repair_records
+from tillroll.operators.cleaning import clean_lines, rejected_records, repair_records
 from tillroll.operators.filters import DESSERTS, Selection
 from tillroll.operators.reports import ITEM, Report
 from tillroll.plans.reports import run_report
 from tillroll.plans.tally import REJECTED_FOLDER
 from tillroll.scratch import cached
-from tillroll.sinks.records import write_records, write_table
-from tillroll.sources.lines import Paths, read_numbered_lines
+from tillroll.sinks.records import write_records
+from tillroll.sinks.tables import write_table
+from tillroll.sources.lines import Paths, read_and_pick_lines
 
 
 def run_cleaning(spark: SparkSession, input_path: Paths, output: str) -> None:
@@ -20,9 +22,9 @@ def run_cleaning(spark: SparkSession, input_path: Paths, output: str) -> None:
 
     Every dropped line is listed in `<output>/_rejected` with its file, number and field count.
     """
-    numbered = read_numbered_lines(spark, input_path)
-    write_records(clean_records(numbered), output)
-    rejected_records(numbered).write.parquet(f"{output}/{REJECTED_FOLDER}")
+    numbered, incomplete = read_and_pick_lines(spark, input_path, ~is_complete("raw_line"))
+    write_records(clean_lines(numbered), output)
+    rejected_records(incomplete).write.parquet(f"{output}/{REJECTED_FOLDER}")
 
 
 def run_cleaned_report(

@@ -1,6 +1,6 @@
 """Loading receipt files into columnar tables, so that later jobs need not parse text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import files
@@ -14,7 +14,7 @@ from tillroll.operators.records import (
     parse_records,
     select_measures,
 )
-from tillroll.sinks.records import write_table
+from tillroll.sinks.tables import write_table
 from tillroll.sources.deliveries import FileLedger
 from tillroll.sources.lines import Paths, read_numbered_lines
 from tillroll.sources.literals import empty_table
@@ -44,11 +44,6 @@ def run_extract(records: DataFrame, output: str, selection: Selection = DESSERTS
     return stored.select(*slice_columns, "item_name", *periods, *MEASURES)
 
 
-def month_partition(date: Column) -> Column:
-    """The partition of a date: its year and month, such as `2024-05`, or `undated`."""
-    return F.coalesce(F.substring(date.cast("string"), 1, 7), F.lit("undated"))
-
-
 def validate_records(numbered: DataFrame) -> DataFrame:
     """Lines as typed records, with the first `reason` against loading them or else null."""
     numbers = {name: to_int(name) for name in ("unit_price", *MEASURES)}
@@ -90,13 +85,14 @@ class TypedReceipts:
     def _write(self, records: DataFrame, delivery: int) -> None:
         """Both outcomes are folders of one write, so each line is parsed once."""
         failed = F.col("reason").isNotNull()
+        month = F.concat_ws("-", "sale_year", F.lpad("sale_month", 2, "0"))
         (
             records.select(
                 *empty_table(self._spark, TYPED_SCHEMA).columns,
                 F.when(failed, F.col("raw_line")).alias("raw_line"),
                 "reason",
                 F.when(failed, "quarantined").otherwise("loaded").alias("outcome"),
-                month_partition(F.when(~failed, F.col("sold_at").cast("date"))).alias("sold_in"),
+                F.when(failed, "undated").otherwise(month).alias("sold_in"),
                 F.lit(delivery).alias("delivery"),
             )
             .write.mode("overwrite")

@@ -16,7 +16,8 @@ from tillroll.plans.requests import run_requests
 from tillroll.plans.resends import RecordTable
 from tillroll.plans.suite import export_suite, read_suite, run_suite
 from tillroll.scratch import scratch_folder
-from tillroll.sinks.records import read_records, write_table
+from tillroll.sinks.records import read_records
+from tillroll.sinks.tables import write_table
 from tillroll.sources.archive import unpack_files, unpack_lines
 from tillroll.sources.tables import read_table, receipt_rows, receipt_text
 

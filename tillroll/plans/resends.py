@@ -1,51 +1,39 @@
 """A record table into which corrected, voided and new receipts are merged."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import filled, is_complete, sale_date
-from tillroll.layout import FIELDS
-from tillroll.operators.filters import drop_incomplete
+from tillroll.functions import is_complete
 from tillroll.operators.joins import broadcast_if_small
-from tillroll.operators.records import parse_records
-from tillroll.plans.loading import month_partition
-from tillroll.scratch import materialize
-from tillroll.sinks.records import write_table
-from tillroll.sinks.versioned import KeyedTable, PartitionedTable
-from tillroll.sources.tables import RECORD_SCHEMA
-
-
-def is_usable_resend() -> Column:
-    """Whether a resend names its receipt and still has its content."""
-    return F.coalesce(filled("receipt_id"), F.lit(False)) & F.col("raw_lines").isNotNull()
-
-
-def latest_resends(resends: DataFrame) -> DataFrame:
-    """The usable resend of each receipt that was issued last, the highest number on ties."""
-    return (
-        resends.where(is_usable_resend())
-        .groupBy("receipt_id")
-        .agg(F.max(F.struct("sent_at", "resend_id", "raw_lines")).alias("latest"))
-        .select("receipt_id", "latest.*")
-    )
+from tillroll.operators.resends import (
+    is_usable_resend,
+    latest_resends,
+    resent_lines,
+    resent_records,
+)
+from tillroll.scratch import cached
+from tillroll.sinks.tables import write_table
+from tillroll.sinks.versioned import KeyedTable, SnapshotTable
+from tillroll.sources.tables import RECORD_SCHEMA, TABLE_SCHEMAS
 
 
 class RecordTable:
     """The 20 text columns plus `resend_id`, which is null for rows that were never corrected.
 
-    A merge rewrites only the months of sale that it touches, and switches to them in one step,
-    so readers find the old table or the new one. After a stop, run the same merge again.
+    Resends are few but reach every month of sales, so a merge does not rewrite the records. It
+    commits the winning resends, in one step, and `read` lays them over the records. `compact`
+    folds them in for good. After a stop, run the same merge or compaction again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._records = PartitionedTable(
-            spark, f"{path}/records", f"{RECORD_SCHEMA}, resend_id bigint, sold_in string", "sold_in"
+        self._records = SnapshotTable(
+            spark, f"{path}/records", f"{RECORD_SCHEMA}, resend_id bigint"
         )
         self._applied = KeyedTable(
             spark,
             f"{path}/applied",
-            "receipt_id string, sent_at timestamp_ntz, resend_id bigint",
+            f"{TABLE_SCHEMAS['receipt_resends']}, merge_no int",
             ["receipt_id"],
         )
 
@@ -58,46 +46,36 @@ class RecordTable:
         if self.exists():
             raise FileExistsError(f"{self._path} already holds a record table")
         original = records.withColumn("resend_id", F.lit(None).cast("bigint"))
-        self._records.replace([], _with_month(original))
-
-    def read(self) -> DataFrame:
-        """The latest version of every receipt."""
-        return self._records.read().drop("sold_in")
+        self._records.replace(original, {"last_merge": -1})
 
     def merge(self, resends: DataFrame, aside: str) -> None:
         """Replace each resent receipt with its complete lines, unless a later version is stored.
 
         Unusable resends go to `<aside>/ignored` and incomplete lines to `<aside>/skipped`.
         """
-        winners = materialize(self._not_yet_applied(latest_resends(resends)))
-        lines = winners.select(
-            F.col("receipt_id").alias("resent_receipt"),
-            "resend_id",
-            F.explode("raw_lines").alias("raw_line"),
-        )
+        if not self.exists():
+            raise FileNotFoundError(f"there is no record table at {self._path}")
         write_table(resends.where(~is_usable_resend()).distinct(), f"{aside}/ignored")
-        write_table(lines.where(~is_complete("raw_line")), f"{aside}/skipped")
+        with cached(latest_resends(resends)) as latest:
+            write_table(resent_lines(latest).where(~is_complete("raw_line")), f"{aside}/skipped")
+            merge_no = self._applied.last_version() + 1
+            winners = self._not_yet_applied(latest).withColumn("merge_no", F.lit(merge_no))
+            self._applied.upsert(winners, merge_no)
+
+    def read(self) -> DataFrame:
+        """The latest version of every receipt."""
+        records, note = self._records.read()
+        recent = self._applied.read().where(F.col("merge_no") > note["last_merge"])
+        replaced = broadcast_if_small(recent.select("receipt_id"))
+        kept = records.join(replaced, "receipt_id", "left_anti")
+        return kept.select(records.columns).unionByName(resent_records(recent))
 
-        records = drop_incomplete(parse_records(lines))
-        added = _with_month(records.withColumn("receipt_id", F.col("resent_receipt")))
-        resent = broadcast_if_small(winners.select("receipt_id"))
-        months = self._months_touched(resent, added)
-        kept = self._records.read(months).join(resent, "receipt_id", "left_anti")
-        self._records.replace(months, kept.unionByName(added))
-        self._applied.upsert(winners, self._applied.last_version() + 1)
+    def compact(self) -> None:
+        """Rewrite the records with all merges so far, which spares later reads that work."""
+        self._records.replace(self.read(), {"last_merge": self._applied.last_version()})
 
     def _not_yet_applied(self, latest: DataFrame) -> DataFrame:
         version = F.struct("sent_at", "resend_id")
         applied = self._applied.read().select("receipt_id", version.alias("applied"))
         is_newer = F.isnull("applied") | (version > F.col("applied"))
         return latest.join(applied, "receipt_id", "left").where(is_newer).drop("applied")
-
-    def _months_touched(self, resent: DataFrame, added: DataFrame) -> list[str]:
-        """Valid dates span 200 years, which bounds this list at 2,401 months."""
-        removed = self._records.read().join(resent, "receipt_id", "left_semi")
-        months = removed.select("sold_in").union(added.select("sold_in")).distinct()
-        return [row.sold_in for row in months.collect()]
-
-
-def _with_month(records: DataFrame) -> DataFrame:
-    return records.select(*FIELDS, "resend_id", month_partition(sale_date()).alias("sold_in"))

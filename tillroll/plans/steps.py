@@ -36,7 +36,7 @@ def keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = ordering.number_records(receipt_text(spark, data_dir))
     complete = numbered.where(is_complete("raw_line")).drop("byte_offset")
     winners = ordering.keep_first(complete, ["line_no"], ["file_name"])
-    return cleaning.clean_records(winners).select("line_no", "file_name", "clean_line", "displaced")
+    return cleaning.clean_lines(winners).select("line_no", "file_name", "clean_line", "displaced")
 
 
 def filter_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def write_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact lines, number and tab included, in which cleaned records are stored."""
     output = f"{scratch_folder(spark)}/cleaned"
     numbered = ordering.number_records(receipt_text(spark, data_dir))
-    record_sink.write_records(cleaning.clean_records(numbered), output)
+    record_sink.write_records(cleaning.clean_lines(numbered), output)
     return slices.read_slices(spark, output, ["file_name"]).fillna("").select("file_name", "line")
 
 

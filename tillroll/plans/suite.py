@@ -63,7 +63,8 @@ def resume_suite(
     Slices are recorded as finished report by report, after they are stored. Whatever lies in
     the folder of an unrecorded slice is replaced.
     """
-    log = CommitLog(lines.sparkSession, f"{output}/_finished/{files.partition_folder('run', run_id)}")
+    run_folder = files.partition_folder("run", run_id)
+    log = CommitLog(lines.sparkSession, f"{output}/_finished/{run_folder}")
     finished = {
         SuiteSlice(*values)
         for version in range(log.last_version() + 1)

@@ -1,5 +1,6 @@
 """Report totals and rejected lines from a single pass over the input."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.reports import TOTALS, sales_totals
 from tillroll.scratch import cached
+from tillroll.sinks.tables import replace_output
 
 # Readers of a report skip this folder because of its underscore.
 REJECTED_FOLDER = "_rejected"
 
+logger = logging.getLogger(__name__)
+
 
 class RejectedLinesError(ValueError):
     """A strict run met lines that it cannot count."""
@@ -33,7 +37,11 @@ class Tally:
 
     def set_rejects_aside(self, output: str) -> None:
         """Store the rejected lines beside a report, in place of those of the run before."""
-        self.rejected.write.mode("overwrite").parquet(f"{output}/{REJECTED_FOLDER}")
+        path = f"{output}/{REJECTED_FOLDER}"
+        replace_output(self.rejected, path, "parquet")
+        if logger.isEnabledFor(logging.INFO):
+            reasons = dict(self.rejected.groupBy("reject_reason").sum("copies").collect())
+            logger.info("lines set aside in %s: %s", path, reasons or "none")
 
 
 @contextmanager

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import fingerprint, is_complete, tidy_spaces, to_int
+from tillroll.functions import fingerprint, is_complete, sale_date, sum_or_zero, tidy_spaces, to_int
 from tillroll.layout import FIELD_COUNT
-from tillroll.operators.records import parse_records
+from tillroll.operators.filters import drop_incomplete
+from tillroll.operators.records import parse_records, readable
 from tillroll.scratch import materialize
 
 
@@ -28,6 +29,29 @@ def file_quality_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def late_delivered_sales(lines: DataFrame) -> DataFrame:
+    """The sales of earlier months that each file brought, whose reports are then out of date.
+
+    A file belongs to the month that holds more than half of its complete, validly dated lines.
+    A file without such a month, like a backfill, is not judged.
+    """
+    in_file = Window.partitionBy("file_name")
+    is_main = 2 * F.col("line_count") > F.col("file_lines")
+    return (
+        readable(drop_incomplete(parse_records(lines)), sale_date=sale_date())
+        .groupBy("file_name", F.trunc("sale_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("line_count"),
+            sum_or_zero(to_int("line_price")).alias("total_price"),
+        )
+        .withColumn("file_lines", F.sum("line_count").over(in_file))
+        .withColumn("file_month", F.max(F.when(is_main, F.col("month_start"))).over(in_file))
+        .withColumn("months_late", F.months_between("file_month", "month_start").cast("int"))
+        .where(F.col("months_late") > 0)
+        .select("file_name", "month_start", "months_late", "line_count", "total_price")
+    )
+
+
 def overlapping_files(lines: DataFrame) -> DataFrame:
     """Pairs of files that share at least half of the smaller one's distinct complete lines.
 

@@ -1,11 +1,19 @@
-"""Checks on the values of single fields."""
+"""Checks on the values of fields and on their agreement."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import check_digit_ok, filled, null_if_empty, sum_or_zero, to_int
+from tillroll.functions import (
+    check_digit_ok,
+    filled,
+    null_if_empty,
+    sale_date,
+    sale_time,
+    sum_or_zero,
+    to_int,
+)
 from tillroll.layout import FIELDS
 from tillroll.operators.records import MEASURES
 
@@ -75,3 +83,28 @@ def barcode_audit(records: DataFrame, catalog: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def receipt_conflicts(records: DataFrame) -> DataFrame:
+    """The receipts that contradict themselves, with the `conflicts` that each has.
+
+    A location, time or buyer flag is in conflict if the rows that have one disagree, which splits
+    the receipt over report slices. The weekday is if a row's flag is not that of its own date.
+    """
+    header = {
+        "store_location": null_if_empty("store_location"),
+        "sold_at": sale_time(),
+        "buyer_sex": null_if_empty("buyer_sex"),
+        "buyer_age": null_if_empty("buyer_age"),
+    }
+    wrong_weekday = null_if_empty("weekday") != (F.weekday(sale_date()) + 1).cast("string")
+    findings = {name: F.min(name) != F.max(name) for name in header}
+    findings["weekday"] = F.bool_or("wrong_weekday")
+    conflicts = F.array_compact(F.array(*[F.when(found, name) for name, found in findings.items()]))
+    return (
+        records.where(filled("receipt_id"))
+        .withColumns({**header, "wrong_weekday": wrong_weekday})
+        .groupBy("receipt_id")
+        .agg(F.count("*").alias("row_count"), conflicts.alias("conflicts"))
+        .where(F.array_size("conflicts") > 0)
+    )

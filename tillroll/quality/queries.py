@@ -55,3 +55,18 @@ def similar_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Barcodes joined into products across renamings and relaunches."""
     return names.product_identity_groups(receipt_rows(spark, data_dir))
+
+
+def late_delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of earlier months in each monthly file, which call for a rerun of those months."""
+    return deliveries.late_delivered_sales(receipt_text(spark, data_dir))
+
+
+def item_sales_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item report with lines delivered in several files counted from one of them."""
+    return reports.item_sales_without_redeliveries(receipt_text(spark, data_dir))
+
+
+def receipt_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts whose rows disagree on place, time or buyer, or give the wrong weekday."""
+    return fields.receipt_conflicts(receipt_rows(spark, data_dir))

@@ -1,13 +1,14 @@
-"""Checks on what the reports will reject or leave out."""
+"""Checks on what the reports will reject, leave out or count twice."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import sum_or_zero
+from tillroll.functions import fingerprint, sum_or_zero
 from tillroll.operators.filters import DESSERTS, Selection
-from tillroll.operators.reports import accepted, screen_lines
+from tillroll.operators.records import MEASURES
+from tillroll.operators.reports import ITEM, accepted, screen_lines
 from tillroll.operators.suite import (
     SLICE_KEYS,
     SUITE,
@@ -66,3 +67,27 @@ def report_reconciliation(lines: DataFrame, selection: Selection = DESSERTS) ->
         )
         .where(F.col("unflagged_lines") > 0)
     )
+
+
+def item_sales_without_redeliveries(lines: DataFrame, selection: Selection = DESSERTS) -> DataFrame:
+    """The item report without the lines that came again in another file, and what those add.
+
+    Equal lines within one file are real, since an item can be scanned twice. So a line counts as
+    often as the file that holds it most often has it, and its other copies are the surplus.
+    """
+    line = ("digest", *ITEM.keys, *MEASURES)
+    return (
+        accepted(screen_lines(lines, selection))
+        .withColumn("digest", fingerprint("raw_line"))
+        .groupBy(*line, "file_name")
+        .count()
+        .groupBy(*line)
+        .agg(F.max("count").alias("real"), (F.sum("count") - F.max("count")).alias("surplus"))
+        .groupBy(*ITEM.keys)
+        .agg(
+            F.sum(F.col("real") * F.col("item_count")).alias("total_count"),
+            F.sum(F.col("real") * F.col("line_price")).alias("total_price"),
+            F.sum("surplus").alias("surplus_lines"),
+            F.sum(F.col("surplus") * F.col("line_price")).alias("surplus_price"),
+        )
+    )

@@ -1,10 +1,10 @@
-"""Cleaned records as text, and plain Parquet tables."""
+"""Cleaned records as numbered lines of text."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import files
-from tillroll.sources.lines import delivered_name, read_lines
+from tillroll.sinks.slices import read_slices
+from tillroll.sinks.tables import replace_output
 
 
 def write_records(cleaned: DataFrame, path: str) -> None:
@@ -12,32 +12,17 @@ def write_records(cleaned: DataFrame, path: str) -> None:
 
     The reports can read this output as it is: the number ends up in a field that they ignore.
     """
-    (
-        cleaned.select("file_name", F.concat_ws("\t", "line_no", "clean_line").alias("line"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("file_name")
-        .text(path)
-    )
+    in_order = cleaned.sortWithinPartitions("file_name", "line_no")
+    lines = in_order.select("file_name", F.concat_ws("\t", "line_no", "clean_line").alias("line"))
+    replace_output(lines, path, "text", "file_name")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `line_no` and `clean_line` of what `write_records` stored."""
-    parts = F.split("raw_line", "\t", 2)
-    return read_lines(spark, files.literal_pattern(path)).select(
-        delivered_name("file_path").alias("file_name"),
-        parts[0].cast("bigint").alias("line_no"),
-        parts[1].alias("clean_line"),
-    )
-
-
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the Parquet table at `path` and return it as stored."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .parquet(path)
+    number = F.substring_index("line", "\t", 1)
+    text = F.substr(F.col("line").cast("binary"), F.octet_length(number) + 2)
+    return read_slices(spark, path, ["file_name"]).select(
+        F.coalesce("file_name", F.lit("")).alias("file_name"),
+        number.cast("bigint").alias("line_no"),
+        text.cast("string").alias("clean_line"),
     )
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return reader.parquet(files.literal_pattern(path)).select(rows.columns)

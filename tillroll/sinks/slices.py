@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll import files
 from tillroll.scratch import cached
+from tillroll.sinks.tables import replace_output
 from tillroll.sources.literals import empty_table, literal_table
 
 Slice = tuple[str, ...]
@@ -45,13 +46,21 @@ def sort_report(report: DataFrame, layout: TextLayout) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str, layout: TextLayout) -> None:
-    """Write a report in place of everything under `path`."""
-    _write(report, path, layout, overwrite="static")
+    """Write a report in place of the whole report that was at `path`."""
+    replace_output(_lines(report, layout), path, "text", *layout.folders)
 
 
 def write_slices(report: DataFrame, path: str, layout: TextLayout) -> None:
     """Write the slices that occur in `report` and leave all other folders as they are."""
-    _write(report, path, layout, overwrite="dynamic")
+    if not layout.folders:
+        raise ValueError("a layout without folders has no slices; use write_report")
+    (
+        _lines(report, layout)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*layout.folders)
+        .text(path)
+    )
 
 
 def replace_slices(
@@ -82,7 +91,7 @@ def replace_slices(
 def read_slices(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
     """The stored lines as `line`, with the values in their path as text columns."""
     schema = ", ".join(f"{name} string" for name in ("line", *folders))
-    if folders and not any("=" in name for name in files.child_names(spark, path)):
+    if folders and not files.count_children(spark, path, f"{folders[0]}=*"):
         if not files.exists(spark, path):
             raise FileNotFoundError(path)
         return empty_table(spark, schema)
@@ -97,12 +106,5 @@ def slice_folder(path: str, columns: Sequence[str], values: Slice) -> str:
     return "/".join([path, *(files.partition_folder(name, value) for name, value in pairs)])
 
 
-def _write(report: DataFrame, path: str, layout: TextLayout, overwrite: str) -> None:
-    (
-        sort_report(report, layout)
-        .select(*layout.folders, layout.line.alias("line"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy(*layout.folders)
-        .text(path)
-    )
+def _lines(report: DataFrame, layout: TextLayout) -> DataFrame:
+    return sort_report(report, layout).select(*layout.folders, layout.line.alias("line"))

@@ -6,7 +6,7 @@ that is offered again under a committed version does nothing. Each table has one
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillroll import files
 from tillroll.scratch import cached
+from tillroll.sinks.tables import replace_output
 from tillroll.sources.literals import empty_table
 
 
@@ -85,7 +86,7 @@ class AppendTable(_VersionedTable):
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows as the given version."""
         if not self._is_repeat(rows, version):
-            rows.select(self.columns).write.mode("overwrite").parquet(self._folder(version))
+            replace_output(rows.select(self.columns), self._folder(version), "parquet")
             self._log.commit(version, {})
 
     def read(self) -> DataFrame:
@@ -166,50 +167,22 @@ class KeyedTable(_VersionedTable):
 
     def _write(self, rows: DataFrame, version: int, since: int) -> None:
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        stamped.write.mode("overwrite").parquet(self._folder(version))
+        replace_output(stamped, self._folder(version), "parquet")
         self._log.commit(version, {"since": since})
 
 
-class PartitionedTable(_VersionedTable):
-    """A table that is rewritten one partition at a time.
+class SnapshotTable(_VersionedTable):
+    """A table that is replaced as a whole, each time with a note on what it holds."""
 
-    The partition column holds a modest number of plain values, such as months. The commit record
-    says in which version each of them was last written.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str):
-        super().__init__(spark, path, schema)
-        self.partition_column = partition_column
-
-    def partitions(self) -> dict[str, int]:
-        """Each stored partition with the version that holds it."""
+    def read(self) -> tuple[DataFrame, dict]:
+        """The current rows and the note that was committed with them."""
         last = self.last_version()
-        return self._log.record(last)["partitions"] if last >= 0 else {}
-
-    def read(self, only: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the named ones."""
-        stored = self.partitions()
-        wanted = stored.keys() if only is None else stored.keys() & set(only)
-        folders = [f"{self._folder(stored[value])}/part={value}" for value in sorted(wanted)]
-        return self._scan(folders, self.schema)
+        if last < 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self._scan([self._folder(last)], self.schema), self._log.record(last)
 
-    def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
-        """Drop the named partitions and store `rows` as the whole content of theirs."""
+    def replace(self, rows: DataFrame, note: dict) -> None:
+        """Store `rows` as the next version."""
         version = self.last_version() + 1
-        folder = self._folder(version)
-        (
-            rows.select(*self.columns, F.col(self.partition_column).alias("part"))
-            .hint("rebalance", "part")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("part")
-            .parquet(folder)
-        )
-        dropped = set(partitions)
-        kept = {value: held for value, held in self.partitions().items() if value not in dropped}
-        written = {
-            name.removeprefix("part="): version
-            for name in files.child_names(self.spark, folder)
-            if name.startswith("part=")
-        }
-        self._log.commit(version, {"partitions": kept | written})
+        replace_output(rows.select(self.columns), self._folder(version), "parquet")
+        self._log.commit(version, note)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.scratch import scratch_folder
-from tillroll.sinks.records import write_table
+from tillroll.sinks.tables import write_table
 from tillroll.sketches import distinct, distributions, sampling
 from tillroll.sources.tables import receipt_rows
 

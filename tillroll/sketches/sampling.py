@@ -9,7 +9,7 @@ from tillroll.functions import filled
 from tillroll.layout import DESSERT_CATEGORIES
 from tillroll.operators.filters import filter_category
 from tillroll.operators.records import MEASURES, readable
-from tillroll.sinks.records import write_table
+from tillroll.sinks.tables import write_table
 
 _TICKETS = 2**40
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.scratch import scratch_folder
 
-PIECE_BYTES = 128 * 1024 * 1024
+PIECE_BYTES = 32 * 1024 * 1024
 
 _BYTE_ORDER_MARK = "﻿"
 

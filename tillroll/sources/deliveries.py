@@ -1,5 +1,6 @@
 """Taking each delivered file exactly once, however often it is offered."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from tillroll.sources.literals import literal_table
 
 MAX_FILES_PER_DELIVERY = 20_000
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -62,6 +65,7 @@ class FileLedger:
     def _deliver(self, number: int, paths: list[str]) -> Iterator[Delivery]:
         yield Delivery(number, [files.literal_pattern(path) for path in paths])
         self._done.commit(number, {"files": len(paths)})
+        logger.info("finished delivery %d with %d files", number, len(paths))
 
     def _new_files(self, offered: Paths) -> DataFrame:
         """Offered files that are not in the ledger, found from the listing without opening any."""

@@ -30,21 +30,25 @@ def read_numbered_lines(spark: SparkSession, path: Paths) -> DataFrame:
     its split plus the lines of the splits before, so the text itself is never sorted and a file
     of any size is spread over as many tasks as it has splits.
     """
-    _pin_split_size(spark)
-    lines = _scan(spark, path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-        "raw_line",
-    )
-    splits = broadcast_if_small(materialize(_measure_splits(lines)))
-    line_no = F.when(
-        F.col("position").between(F.col("first"), F.col("last")),
-        F.col("last_line_no") - (F.col("last") - F.col("position")),
-    ).otherwise(F.raise_error(F.concat(F.lit("input changed while being read: "), "file_path")))
-    return lines.join(splits, list(_SPLIT), "left").select(
-        "file_name", line_no.alias("line_no"), "raw_line"
+    lines = _scan_with_positions(spark, path)
+    return _number(lines, _measure_splits(_spans(lines)))
+
+
+def read_and_pick_lines(
+    spark: SparkSession, path: Paths, pick: Column
+) -> tuple[DataFrame, DataFrame]:
+    """What `read_numbered_lines` gives, and apart from it the few lines that meet `pick`.
+
+    These are kept by the counting pass, as groups of their own, so they cost no scan of the files.
+    """
+    lines = _scan_with_positions(spark, path)
+    picked = F.when(pick, F.struct("position", "raw_line")).alias("picked")
+    spans = materialize(_spans(lines, picked))
+    splits = _measure_splits(
+        spans.groupBy(*_SPLIT).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
+    kept = spans.dropna(subset=["picked"]).select(*_SPLIT, "picked.*")
+    return _number(lines, splits), _number(kept, splits)
 
 
 def delivered_name(file_path: ColumnOrName) -> Column:
@@ -63,14 +67,37 @@ def _scan(spark: SparkSession, path: Paths) -> DataFrame:
     return spark.read.schema("raw_line string").text(paths, recursiveFileLookup=True)
 
 
-def _measure_splits(lines: DataFrame) -> DataFrame:
-    splits = lines.groupBy(*_SPLIT).agg(
+def _scan_with_positions(spark: SparkSession, path: Paths) -> DataFrame:
+    _pin_split_size(spark)
+    return _scan(spark, path).select(
+        *[f"_metadata.{name}" for name in _SPLIT],
+        F.monotonically_increasing_id().alias("position"),
+        "raw_line",
+    )
+
+
+def _spans(lines: DataFrame, *by: Column) -> DataFrame:
+    return lines.groupBy(*_SPLIT, *by).agg(
         F.min("position").alias("first"), F.max("position").alias("last")
     )
+
+
+def _measure_splits(spans: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("file_name").orderBy(*_SPLIT)
-    return splits.withColumn("file_name", delivered_name("file_path")).withColumn(
+    splits = spans.withColumn("file_name", delivered_name("file_path")).withColumn(
         "last_line_no", F.sum(F.col("last") - F.col("first") + 1).over(so_far)
     )
+    return broadcast_if_small(materialize(splits))
+
+
+def _number(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    line_no = F.when(
+        F.col("position").between(F.col("first"), F.col("last")),
+        F.col("last_line_no") - (F.col("last") - F.col("position")),
+    ).otherwise(F.raise_error(F.concat(F.lit("input changed while being read: "), "file_path")))
+    return lines.join(splits, list(_SPLIT), "left").select(
+        "file_name", line_no.alias("line_no"), "raw_line"
+    )
 
 
 def _pin_split_size(spark: SparkSession) -> None:

@@ -1,8 +1,13 @@
 """First steps on the shops' feed."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillroll.functions import category_field
+from tillroll.functions.columns import ColumnOrName
 from tillroll.operators.filters import Selection, drop_incomplete
 from tillroll.operators.records import parse_records
 
@@ -14,10 +19,20 @@ def complete_records(messages: DataFrame, selection: Selection | None = None) ->
     return drop_incomplete(parse_records(messages))
 
 
-def once_each(messages: DataFrame, *columns: str) -> DataFrame:
-    """`message_id` and the given columns of the first delivery of each message.
+def once_each(messages: DataFrame, *columns: ColumnOrName, key: str = "message_id") -> DataFrame:
+    """The `key` and the given columns of the first delivery of each message.
 
     There is no watermark, because a message may come, or come again, after any delay and must
     count exactly once. The state is one number per message, and jobs filter before they get here.
+
+    A sender that is stuck can flood the feed with one message, and Spark does not combine a
+    stream's duplicates before it shuffles them. So each task thins out its own copies first.
     """
-    return messages.select("message_id", *columns).dropDuplicates(["message_id"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    chosen = messages.select(key, *columns)
+    return chosen.mapInArrow(thin_out, chosen.schema).dropDuplicates([key])

@@ -28,7 +28,7 @@ class CleanRecordsStream(StreamJob):
             "message_id",
             accepted.alias("accepted"),
             "field_count",
-            F.when(accepted, clean_line("fields")).otherwise(F.col("raw_line")).alias("out_line"),
+            F.when(accepted, clean_line("raw_line")).otherwise(F.col("raw_line")).alias("out_line"),
         )
 
     def store(self, batch: DataFrame, version: int) -> None:

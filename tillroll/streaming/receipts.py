@@ -7,7 +7,7 @@ from tillroll.functions import filled, is_complete, seconds_since_epoch, to_int
 from tillroll.layout import FIELDS
 from tillroll.operators.records import MEASURES, evaluate_once, readable
 from tillroll.operators.reports import TOTALS, sales_totals
-from tillroll.plans.resends import is_usable_resend
+from tillroll.operators.resends import is_usable_resend
 from tillroll.scratch import cached
 from tillroll.sinks.versioned import KeyedTable
 from tillroll.streaming.job import StreamJob
@@ -97,10 +97,9 @@ class ReceiptUpsertStream(StreamJob):
             F.array_size("lines").cast("bigint").alias("line_count"),
             *[_total(measure).alias(total) for measure, total in zip(MEASURES, TOTALS)],
         )
+        resends = evaluate_once(stream.where(is_usable_resend()), lines=lines)
         return (
-            evaluate_once(stream.where(is_usable_resend()), lines=lines)
-            .select("receipt_id", "resend_id", version.alias("version"))
-            .dropDuplicates(["resend_id"])
+            once_each(resends, "receipt_id", version.alias("version"), key="resend_id")
             .groupBy("receipt_id")
             .agg(F.max("version").alias("latest"), F.count("*").alias("version_count"))
             .select("receipt_id", "version_count", "latest.*")
@@ -122,4 +121,5 @@ def _total(measure: str) -> Column:
     countable = F.filter(
         "lines", lambda line: line["item_count"].isNotNull() & line["line_price"].isNotNull()
     )
-    return F.aggregate(countable, F.lit(0).cast("bigint"), lambda total, line: total + line[measure])
+    nothing = F.lit(0).cast("bigint")
+    return F.aggregate(countable, nothing, lambda total, line: total + line[measure])
