@@ -108,7 +108,7 @@ def test_any_line_end_compression_and_file_name_is_read(spark, tmp_path):
     )
 
 
-def test_archived_and_restored_files_are_numbered_alike(spark):
+def test_archived_and_restored_files_are_numbered_alike(spark, tmp_path):
     names = ("a.csv", "_b/c=%20.csv", "")
     expected = [(name, n, f"﻿{n}" if n % 3 else "") for name in names for n in range(1, 41)]
     archived = [(name, number * 37 + 2**33, text) for name, number, text in reversed(expected)]
@@ -116,7 +116,8 @@ def test_archived_and_restored_files_are_numbered_alike(spark):
 
     from_table = tillroll.number_records(archive, range_bytes=200)
     assert_same_rows(from_table.select("file_name", "line_no", "raw_line").collect(), expected)
-    from_files = tillroll.read_numbered_lines(spark, unpack_files(archive, piece_bytes=200))
+    unpack_files(archive, str(tmp_path / "text"), piece_bytes=200)
+    from_files = tillroll.read_numbered_lines(spark, str(tmp_path / "text"))
     assert_same_rows(from_files.collect(), expected)
 
 

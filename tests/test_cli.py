@@ -8,7 +8,6 @@ from tests.awkward import write_parquet
 from tests.builders import JELLY, PUDDING, RICE_BALL, at, line, stored_lines, write_file
 from tillroll.catalog import QUERIES
 from tillroll.cli import STREAM_JOBS, build_parser, main
-from tillroll.plans.incremental import IncrementalItemSales
 from tillroll.plans.loading import TypedReceipts
 from tillroll.plans.resends import RecordTable
 
@@ -94,14 +93,37 @@ def test_repair(spark, run, sales, table, out):
     assert spark.read.parquet(str(out / "repaired")).first().category == JELLY
 
 
+@pytest.mark.parametrize(
+    ("check", "findings"),
+    [
+        ("quality", 2),
+        ("overlaps", 1),
+        ("late", 0),
+        ("strict", 63),
+        ("unflagged", 0),
+        ("redelivered", 2),
+    ],
+)
+def test_check(spark, run, sales, out, check, findings):
+    write_file(sales / "again.csv", LINES)
+    run("check", check, sales, out)
+    assert spark.read.parquet(str(out)).count() == findings
+
+
+def test_restore(run, table, out):
+    run("restore", table("receipt_text", ("a.csv", 9, "second"), ("a.csv", 0, "first")), out)
+    [piece] = out.glob("file_name=a.csv/piece=*")
+    assert stored_lines(piece) == ["first", "second"]
+
+
 def test_load(spark, run, sales, out):
     run("load", sales, out)
     assert TypedReceipts(spark, str(out)).read().count() == 3
 
 
 def test_increment(spark, run, sales, out):
-    run("increment", sales, out, "--categories", RICE_BALL)
-    stored = IncrementalItemSales(spark, str(out)).read()
+    run("increment", sales, out / "table", "--categories", RICE_BALL, "--export-to", out / "plain")
+    stored = spark.read.parquet(str(out / "plain"))
     assert stored.collect() == [(RICE_BALL, "rice", "05", 1, 100, 1)]
 
 

@@ -48,11 +48,12 @@ def test_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
 
 
 def test_sums_survive_compaction_and_repeats(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
-    for version in (0, 1, 2, 2, 3, 4):
+    table, live = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2), []
+    for version in (0, 1, 1, 2, 2, 3, 4, 5, 6):
         table.accumulate(spark.createDataFrame([("all", 1), (str(version), 10)], SCHEMA), version)
-    assert_same_rows(table.read().collect(), [("all", 5), *[(str(n), 10) for n in range(5)]])
-    assert list(table.live_versions()) == [4]
+        live.append(table.live_versions())
+    assert_same_rows(table.read().collect(), [("all", 7), *[(str(n), 10) for n in range(7)]])
+    assert live == [[0], [1], [1], [1, 2], [1, 2], [3], [3, 4], [3, 5], [3, 5, 6]]
 
 
 def test_ledger_hands_out_each_name_once_in_bounded_deliveries(spark, tmp_path):

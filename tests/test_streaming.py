@@ -97,6 +97,33 @@ def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path, p
     assert metrics["dedupe"].customMetrics["numDroppedDuplicateRows"] < 50
 
 
+def test_forgetting_bounds_the_state_and_still_counts_nothing_twice(spark, tmp_path, path, deliver):
+    job, a_day = ItemSalesStream(spark, path), 24 * 60
+    job.forget_after = "2 days"
+    deliver(job, *map(message, range(100)), message(100, 5 * a_day))
+    write_parquet(tmp_path / "inbox" / "more", job.source, [message(7), message(101, 4 * a_day)])
+    running = job.start(str(tmp_path / "inbox"))
+    running.awaitTermination()
+    assert job.read().first().total_count == 102
+    states = {state.operatorName: state for state in running.lastProgress.stateOperators}
+    assert states["dedupe"].numRowsTotal == 2
+
+
+@pytest.mark.parametrize(
+    ("kind", "query"),
+    [
+        (TrendingItemsStream, "stream_trending_items"),
+        (FeedHealthStream, "stream_feed_health"),
+        (ReceiptTotalsStream, "stream_receipt_totals"),
+    ],
+)
+def test_forgetting_changes_nothing_within_its_delay(spark, awkward_dir, path, kind, query):
+    job = kind(spark, path)
+    job.forget_after = "30 days"
+    result = replay(job, read_table(spark, awkward_dir, job.source))
+    assert_matches_sql(result, crosscheck_sql("streaming", query), awkward_dir)
+
+
 def test_late_lines_go_to_the_side_output_once(spark, path, deliver):
     job, late = HourlySalesStream(spark, path), message(2, 120.01)
     deliver(job, message(1, 120), late)

@@ -19,6 +19,7 @@ from tillroll.operators.records import (
     with_sex_label,
 )
 from tillroll.operators.reports import (
+    REPORTS,
     item_sales,
     item_sales_by_age,
     item_sales_by_age_and_sex,
@@ -27,13 +28,19 @@ from tillroll.operators.reports import (
     item_sales_by_sex,
 )
 from tillroll.operators.suite import sales_report_suite
+from tillroll.plans.cleaning import run_cleaning
+from tillroll.plans.reports import read_report, run_report, text_layout
+from tillroll.plans.suite import run_suite
 from tillroll.session import build_session
+from tillroll.sinks.records import write_records
+from tillroll.sinks.slices import replace_slices, sort_report, write_report, write_slices
 from tillroll.sources.lines import read_lines, read_numbered_lines
 
 __all__ = [
     "AGE_FLAGS",
     "DESSERT_CATEGORIES",
     "FIELDS",
+    "REPORTS",
     "SEX_FLAGS",
     "Selection",
     "build_session",
@@ -55,9 +62,19 @@ __all__ = [
     "parse_records",
     "read_lines",
     "read_numbered_lines",
+    "read_report",
     "rejected_records",
+    "replace_slices",
+    "run_cleaning",
+    "run_report",
+    "run_suite",
     "sales_report_suite",
     "select_measures",
+    "sort_report",
+    "text_layout",
     "with_age_label",
     "with_sex_label",
+    "write_records",
+    "write_report",
+    "write_slices",
 ]

@@ -132,13 +132,13 @@ def _frequent_extensions(projected: DataFrame, min_count: int) -> DataFrame:
 def _without_rare_members(projected: DataFrame, extensions: DataFrame) -> DataFrame:
     viable = (
         extensions.groupBy("prefix")
-        .agg(F.collect_list("item").alias("viable"))
+        .agg(F.sort_array(F.collect_list("item")).alias("viable"))
         .where(F.array_size("viable") > 1)
     )
     return (
         projected.where(F.array_size("rest") > 1)
         .join(viable, "prefix")
-        .withColumn("rest", F.filter("rest", lambda item: F.array_contains("viable", item)))
+        .withColumn("rest", F.array_intersect("viable", "rest"))
     )
 
 

@@ -26,10 +26,13 @@ from tillroll.plans.requests import run_requests
 from tillroll.plans.resends import RecordTable
 from tillroll.plans.suite import export_suite, resume_suite, run_suite
 from tillroll.plans.tally import RejectedLinesError
+from tillroll.quality import deliveries as delivery_checks
+from tillroll.quality import reports as report_checks
 from tillroll.session import build_session
 from tillroll.sinks.tables import write_table
 from tillroll.sketches.sampling import sample_receipts
-from tillroll.sources.lines import read_lines, read_numbered_lines
+from tillroll.sources.archive import unpack_files
+from tillroll.sources.lines import delivered_name, read_lines, read_numbered_lines
 from tillroll.sources.tables import TABLE_SCHEMAS
 from tillroll.streaming.monitoring import CleanRecordsStream, FeedHealthStream, PriceAlertStream
 from tillroll.streaming.receipts import ReceiptTotalsStream, ReceiptUpsertStream
@@ -40,6 +43,14 @@ from tillroll.streaming.sales import (
     TrendingItemsStream,
 )
 
+CHECKS = {
+    "quality": delivery_checks.file_quality_summary,
+    "overlaps": delivery_checks.overlapping_files,
+    "late": delivery_checks.late_delivered_sales,
+    "strict": report_checks.strict_report_check,
+    "unflagged": report_checks.report_reconciliation,
+    "redelivered": report_checks.item_sales_without_redeliveries,
+}
 MODELS = {
     "buyer-sex": buyer_sex_model,
     "buyer-age": buyer_age_model,
@@ -60,6 +71,8 @@ ARGUMENTS = {
     "inbox": {"help": "the folder to watch"},
     "output": {"help": "the output folder"},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "see the command `list`"},
+    "check": {"choices": list(CHECKS), "help": "what to look for"},
+    "archive": {"help": "archived lines with file name and byte offset, as Parquet"},
     "model": {"choices": list(MODELS), "help": "what to predict"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day not to learn from, YYYY-MM-DD"},
     "data_dir": {"help": "a folder of <table>.parquet"},
@@ -73,22 +86,24 @@ ARGUMENTS = {
     "--rate": {"type": float, "default": 0.1, "help": "each receipt's chance; default: 0.1"},
     "--seed": {"type": int, "default": 0, "help": "the same seed draws the same receipts"},
     "--publish-to": {"help": "also keep report folders current here"},
+    "--export-to": {"help": "afterwards, store the whole table here as plain Parquet"},
+    "--forget-after": {"help": "bound the state by ignoring messages this late, such as '7 days'"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--max-files-per-batch": {"type": int, "help": "default: all that have arrived"},
     "--state-partitions": {"type": int, "help": "default: the shuffle partitions"},
 }
 SELECTION = ("--categories", "--sexes", "--ages")
-STREAM = ("inbox", "output", "--every", "--max-files-per-batch", "--state-partitions")
+STREAM = ("inbox", "table", "--every", "--max-files-per-batch", "--state-partitions", "--export-to")
 STREAM_JOBS = {
     "suite": (ReportSuiteStream, (*SELECTION, "--publish-to")),
-    "item-sales": (ItemSalesStream, ("--categories",)),
-    "hourly-sales": (HourlySalesStream, ()),
-    "trending": (TrendingItemsStream, ("--categories",)),
-    "clean": (CleanRecordsStream, ()),
-    "price-alerts": (PriceAlertStream, ("catalog",)),
-    "feed-health": (FeedHealthStream, ()),
-    "receipt-totals": (ReceiptTotalsStream, ()),
-    "receipt-upserts": (ReceiptUpsertStream, ()),
+    "item-sales": (ItemSalesStream, ("--categories", "--forget-after")),
+    "hourly-sales": (HourlySalesStream, ("--forget-after",)),
+    "trending": (TrendingItemsStream, ("--categories", "--forget-after")),
+    "clean": (CleanRecordsStream, ("--forget-after",)),
+    "price-alerts": (PriceAlertStream, ("catalog", "--forget-after")),
+    "feed-health": (FeedHealthStream, ("--forget-after",)),
+    "receipt-totals": (ReceiptTotalsStream, ("--forget-after",)),
+    "receipt-upserts": (ReceiptUpsertStream, ("--forget-after",)),
 }
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -155,31 +170,49 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     run_repair(read_numbered_lines(spark, args.input), catalog, args.output)
 
 
+@command("check", "check", "input", "output")
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Check receipt files before reporting on them, and store the findings as Parquet."""
+    lines = read_lines(spark, args.input).withColumn("file_name", delivered_name("file_path"))
+    write_table(CHECKS[args.check](lines), args.output)
+
+
+@command("restore", "archive", "output")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Turn an archive table back into receipt files, in a new folder."""
+    unpack_files(_table(spark, "receipt_text", args.archive), args.output)
+
+
 @command("parse", "input", "output")
 def _parse(spark: SparkSession, args: Namespace) -> None:
     """Store every line, unchanged, as a row of 20 text columns."""
     load_records(spark, args.input, args.output)
 
 
-@command("load", "input", "table")
+@command("load", "input", "table", "--export-to")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate new files and add them to a typed table stored by month."""
-    TypedReceipts(spark, args.table).load(args.input)
+    table = TypedReceipts(spark, args.table)
+    table.load(args.input)
+    _export_table(table.read, args)
 
 
-@command("increment", "input", "table", "--categories")
+@command("increment", "input", "table", "--categories", "--export-to")
 def _increment(spark: SparkSession, args: Namespace) -> None:
     """Add files not counted yet to a stored monthly item report."""
-    IncrementalItemSales(spark, args.table, _selection(args)).update(args.input)
+    table = IncrementalItemSales(spark, args.table, _selection(args))
+    table.update(args.input)
+    _export_table(table.read, args)
 
 
-@command("merge", "resends", "table", "aside", "--create-from")
+@command("merge", "resends", "table", "aside", "--create-from", "--export-to")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge corrected, voided and new receipts into a record table."""
     table = RecordTable(spark, args.table)
     if args.create_from and not table.exists():
         table.create(_table(spark, "receipt_rows", args.create_from))
     table.merge(_table(spark, "receipt_resends", args.resends), args.aside)
+    _export_table(table.read, args)
 
 
 @command("compact", "table")
@@ -222,9 +255,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         options["publish_to"] = args.publish_to
     if "catalog" in args:
         options["catalog"] = _table(spark, "product_catalog", args.catalog)
-    job = args.job(spark, args.output, **options)
+    job = args.job(spark, args.table, **options)
+    job.forget_after = getattr(args, "forget_after", None)
     running = job.start(args.inbox, args.every, args.max_files_per_batch, args.state_partitions)
     running.awaitTermination()
+    _export_table(job.read, args)
 
 
 def build_parser() -> ArgumentParser:
@@ -270,6 +305,11 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
+def _export_table(read: Callable[[], DataFrame], args: Namespace) -> None:
+    if args.export_to:
+        write_table(read(), args.export_to)
+
+
 def _selection(args: Namespace) -> Selection:
     names = [argument.removeprefix("--") for argument in SELECTION]
     return Selection(**{name: getattr(args, name) for name in names if name in args})

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -93,6 +95,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder in `parent` that is removed at the end of the block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def literal_pattern(path: str) -> str:
     """A pattern that matches only `path`, even if its name holds wildcard characters."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

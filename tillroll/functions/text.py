@@ -42,13 +42,7 @@ def fingerprint(text: ColumnOrName) -> Column:
 
 def character_grams(text: ColumnOrName, size: int) -> Column:
     """Every run of `size` neighbouring code points in the text, in order."""
-    characters = F.split(text, "")
-    count = F.greatest(F.length(text) - size + 1, F.lit(0))
-    grams = F.slice(characters, 1, count)
-    for start in range(2, size + 1):
-        following = F.slice(characters, start, count)
-        grams = F.zip_with(grams, following, lambda gram, character: F.concat(gram, character))
-    return grams
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
 
 
 def fold_name(name: ColumnOrName) -> Column:

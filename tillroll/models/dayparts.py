@@ -44,6 +44,7 @@ def item_hour_clusters(
             F.count("*").alias("items"),
             F.array(*[F.avg(F.get("profile", hour)) for hour in HOURS]).alias("mean_profile"),
         )
+        # This window holds one row per cluster.
         .withColumn("cluster_no", F.row_number().over(Window.orderBy("first_item"))),
         means_path,
     )

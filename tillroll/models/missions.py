@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import filled, hour_of_day
 from tillroll.scratch import cached, materialize
-from tillroll.session import shuffle_partitions
 from tillroll.sinks.tables import write_table
 
 # Each part of the day with the hour at which it begins. The night runs on until morning.
@@ -92,7 +91,8 @@ def _fit(
 ) -> np.ndarray:
     """Expectation maximisation. The result has a row per term and a column per mission."""
     distinct = receipts.where(F.array_size("terms") > 0).groupBy("terms").count()
-    with cached(distinct.repartition(shuffle_partitions(receipts.sparkSession))) as term_sets:
+    cores = receipts.sparkSession.sparkContext.defaultParallelism
+    with cached(distinct.repartition(cores)) as term_sets:
         weights = _starting_weights(term_sets, term_count, missions)
         for _ in range(max_passes):
             counts = _expected_counts(term_sets, weights) + _TERM_PRIOR

@@ -18,7 +18,7 @@ from tillroll.plans.suite import export_suite, read_suite, run_suite
 from tillroll.scratch import scratch_folder
 from tillroll.sinks.records import read_records
 from tillroll.sinks.tables import write_table
-from tillroll.sources.archive import unpack_files, unpack_lines
+from tillroll.sources.archive import unpack_files, unpack_lines, unpacked
 from tillroll.sources.tables import read_table, receipt_rows, receipt_text
 
 MAX_CATEGORIES_PER_RUN = 10_000
@@ -62,7 +62,8 @@ def quoted_csv_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item, month, hour, sex and age reports from one pass over the files."""
     output = _new_output(spark)
-    run_suite(spark, unpack_lines(receipt_text(spark, data_dir)), output)
+    with unpacked(receipt_text(spark, data_dir), unpack_lines) as text:
+        run_suite(spark, text, output)
     return with_named_dimensions(read_suite(spark, output))
 
 
@@ -91,14 +92,16 @@ def replace_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records of every file, numbered and with their item names tidied."""
     output = _new_output(spark)
-    run_cleaning(spark, unpack_files(receipt_text(spark, data_dir)), output)
+    with unpacked(receipt_text(spark, data_dir), unpack_files) as text:
+        run_cleaning(spark, text, output)
     return read_records(spark, output)
 
 
 def clean_then_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item report on cleaned records, where differently spaced names are one item."""
     cleaned, report = _new_output(spark), _new_output(spark)
-    run_cleaned_report(spark, unpack_lines(receipt_text(spark, data_dir)), cleaned, report)
+    with unpacked(receipt_text(spark, data_dir), unpack_lines) as text:
+        run_cleaned_report(spark, text, cleaned, report)
     return read_report(spark, report)
 
 
@@ -127,13 +130,15 @@ def repair_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every file as a row of 20 unchanged text columns."""
-    return load_records(spark, unpack_files(receipt_text(spark, data_dir)), _new_output(spark))
+    with unpacked(receipt_text(spark, data_dir), unpack_files) as text:
+        return load_records(spark, text, _new_output(spark))
 
 
 def load_typed_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that pass validation, with real times and numbers."""
     receipts = TypedReceipts(spark, _new_output(spark))
-    receipts.load(unpack_files(receipt_text(spark, data_dir)))
+    with unpacked(receipt_text(spark, data_dir), unpack_files) as text:
+        receipts.load(text)
     return receipts.read().drop("sold_in")
 
 
@@ -158,7 +163,8 @@ def _stored_report(
     spark: SparkSession, data_dir: str, report: Report, quoted: bool = False
 ) -> DataFrame:
     output = _new_output(spark)
-    run_report(spark, unpack_lines(receipt_text(spark, data_dir)), output, report, quoted=quoted)
+    with unpacked(receipt_text(spark, data_dir), unpack_lines) as text:
+        run_report(spark, text, output, report, quoted=quoted)
     return read_report(spark, output, report)
 
 

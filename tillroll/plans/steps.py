@@ -16,7 +16,9 @@ from tillroll.sources.tables import receipt_rows, receipt_text
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered text files, with its file and its number there."""
-    return read_numbered_lines(spark, unpack_files(receipt_text(spark, data_dir)))
+    folder = f"{scratch_folder(spark)}/text"
+    unpack_files(receipt_text(spark, data_dir), folder)
+    return read_numbered_lines(spark, folder)
 
 
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), "tillroll")
 
 
+def borrowed_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new, empty folder on shared storage that lasts for a block."""
+    return files.temporary_folder(spark, shared_folder(spark), "tillroll")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table.
 

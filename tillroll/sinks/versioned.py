@@ -102,8 +102,9 @@ class AppendTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """A table in which new rows replace all earlier rows with the same key. Keys are not null.
 
-    An upsert writes only the changed keys. Every `compact_every` versions the whole table is
-    written in key order instead, after which earlier version folders are no longer read.
+    An upsert writes only the changed keys. Every `compact_every` versions are merged into one
+    folder in key order, as are every `compact_every` of those, and so on. A table that grows for
+    years thus stays in a few folders without being rewritten as a whole time and again.
     """
 
     def __init__(
@@ -112,26 +113,22 @@ class KeyedTable(_VersionedTable):
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_every: int = 24,
+        compact_every: int = 16,
     ):
+        if compact_every < 2:
+            raise ValueError("compaction needs at least two versions to merge")
         super().__init__(spark, path, schema)
         self.key = list(key)
         self._compact_every = compact_every
 
-    def live_versions(self) -> range:
-        """The versions that make up the table. Folders of earlier ones can be expired."""
+    def live_versions(self) -> list[int]:
+        """The versions whose folders make up the table. The other folders can be expired."""
         last = self.last_version()
-        return range(self._log.record(last)["since"] if last >= 0 else 0, last + 1)
+        return self._log.record(last)["live"] if last >= 0 else []
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self.live_versions()
-        folders = [self._folder(version) for version in versions]
-        rows = self._scan(folders, f"{self.schema}, _version bigint")
-        if len(versions) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(self.columns)
+        return self._newest_rows(self.live_versions())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows for `keys`, which holds the first or all of the key columns.
@@ -149,14 +146,14 @@ class KeyedTable(_VersionedTable):
         """Store `rows` in place of the rows that have their keys."""
         if self._is_repeat(rows, version):
             return
-        rows = rows.select(self.columns)
-        since = self.live_versions().start
-        if version - since < self._compact_every:
-            self._write(rows, version, since)
+        rows, live = rows.select(self.columns), self.live_versions()
+        kept = [earlier for earlier in live if earlier <= version - self._versions_merged(version)]
+        if kept == live:
+            self._write(rows, version, kept)
             return
         with cached(rows):
-            unchanged = self.read().join(rows, self.key, "left_anti")
-            self._write(rows.unionByName(unchanged).orderBy(*self.key), version, since=version)
+            unchanged = self._newest_rows(live[len(kept) :]).join(rows, self.key, "left_anti")
+            self._write(rows.unionByName(unchanged).orderBy(*self.key), version, kept)
 
     def accumulate(self, amounts: DataFrame, version: int) -> None:
         """Add `amounts` to the stored rows. Every column outside the key is a sum."""
@@ -165,10 +162,25 @@ class KeyedTable(_VersionedTable):
             stored = self.lookup(added.select(self.key))
             self.upsert(added.unionByName(stored).groupBy(*self.key).agg(*sums), version)
 
-    def _write(self, rows: DataFrame, version: int, since: int) -> None:
+    def _versions_merged(self, version: int) -> int:
+        """How many versions the folder of this one stands for, itself included."""
+        count = 1
+        while (version + 1) % (count * self._compact_every) == 0:
+            count *= self._compact_every
+        return count
+
+    def _newest_rows(self, versions: Sequence[int]) -> DataFrame:
+        folders = [self._folder(version) for version in versions]
+        rows = self._scan(folders, f"{self.schema}, _version bigint")
+        if len(versions) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.select(self.columns)
+
+    def _write(self, rows: DataFrame, version: int, kept: Sequence[int]) -> None:
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
         replace_output(stamped, self._folder(version), "parquet")
-        self._log.commit(version, {"since": since})
+        self._log.commit(version, {"live": [*kept, version]})
 
 
 class SnapshotTable(_VersionedTable):

@@ -1,32 +1,32 @@
 """Turning the `receipt_text` archive back into the text files that the file jobs read."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.scratch import scratch_folder
+from tillroll.scratch import borrowed_folder
 
 PIECE_BYTES = 32 * 1024 * 1024
 
 _BYTE_ORDER_MARK = "﻿"
 
 
-def unpack_lines(archive: DataFrame) -> str:
-    """Write all archived lines as text to a scratch folder and return it.
+def unpack_lines(archive: DataFrame, folder: str) -> None:
+    """Write all archived lines as text to a new folder.
 
     Nothing is shuffled, so this suits the jobs to which file names and line order mean nothing.
     """
-    folder = f"{scratch_folder(archive.sparkSession)}/lines"
     archive.select("raw_line").write.text(folder)
-    return folder
 
 
-def unpack_files(archive: DataFrame, piece_bytes: int = PIECE_BYTES) -> str:
-    """Restore the archived files, names and line order included, and return their folder.
+def unpack_files(archive: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
+    """Restore the archived files, names and line order included, to a new folder.
 
     Each is written in pieces of at most about `piece_bytes`, one task to a piece.
     """
-    folder = f"{scratch_folder(archive.sparkSession)}/files"
-    piece = F.format_string("%019d", F.expr(f"byte_offset div {piece_bytes}"))
+    piece = F.lpad(F.expr(f"byte_offset div {piece_bytes}").cast("string"), 19, "0")
     in_order = Window.partitionBy("file_name", "piece").orderBy("byte_offset")
     # Readers skip one byte order mark at the start of a file, so a line's own needs a second.
     at_risk = (F.row_number().over(in_order) == 1) & F.col("raw_line").startswith(_BYTE_ORDER_MARK)
@@ -39,4 +39,11 @@ def unpack_files(archive: DataFrame, piece_bytes: int = PIECE_BYTES) -> str:
         .write.partitionBy("file_name", "piece")
         .text(folder)
     )
-    return folder
+
+
+@contextmanager
+def unpacked(archive: DataFrame, unpack: Callable[[DataFrame, str], None]) -> Iterator[str]:
+    """The archive as text in scratch space, which is given back at the end of the block."""
+    with borrowed_folder(archive.sparkSession) as folder:
+        unpack(archive, f"{folder}/text")
+        yield f"{folder}/text"

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName
+from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.scratch import materialize
 
@@ -53,9 +53,12 @@ def read_and_pick_lines(
 
 def delivered_name(file_path: ColumnOrName) -> Column:
     """The name of the delivered file that a `file_path`, which is a URI, belongs to."""
-    folder = F.regexp_extract(file_path, r".*/file_name=([^/]+)/", 1)
+    file_path = as_column(file_path)
+    from_folder = F.substring_index(file_path, "/file_name=", -1)
+    is_piece = (from_folder != file_path) & from_folder.contains("/")
+    folder = F.substring_index(from_folder, "/", 1)
     return (
-        F.when(folder == "", _percent_decode(F.substring_index(file_path, "/", -1)))
+        F.when(~is_piece, _percent_decode(F.substring_index(file_path, "/", -1)))
         .when(folder == "__HIVE_DEFAULT_PARTITION__", "")
         # Escaped once to make a folder name and once more to make a URI.
         .otherwise(_percent_decode(_percent_decode(folder)))

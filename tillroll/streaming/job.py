@@ -5,10 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillroll.functions.columns import ColumnOrName
 from tillroll.session import session_settings
 from tillroll.sources.tables import TABLE_SCHEMAS
+from tillroll.streaming.messages import first_deliveries
 
-# Message numbers are remembered for good, so state belongs on disk rather than on the heap.
+# There is an entry for every message, so state belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,10 +24,15 @@ class StreamJob(ABC):
 
     Each batch is stored under its own number. When Spark repeats a batch after a failure, the
     tables recognise the number, so every input counts exactly once.
+
+    Messages are remembered for good. If the feed has a longest delay, set `forget_after` to it
+    before the job's first start; see `first_deliveries`.
     """
 
     source = "receipt_feed"
+    message_key = "message_id"
     output_mode = "append"
+    forget_after: str | None = None
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -47,6 +54,14 @@ class StreamJob(ABC):
         """The inbox as a stream: Parquet files with the declared schema of `source`."""
         return reader.schema(TABLE_SCHEMAS[self.source]).parquet(inbox)
 
+    def once_each(self, messages: DataFrame, *columns: ColumnOrName) -> DataFrame:
+        """The number, `sent_at` and the given columns of each message's first delivery.
+
+        Filter before this step, so that only the messages that matter take up state.
+        """
+        chosen = messages.select(self.message_key, "sent_at", *columns)
+        return first_deliveries(chosen, self.message_key, self.forget_after)
+
     def start(
         self,
         inbox: str,

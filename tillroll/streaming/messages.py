@@ -5,9 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.functions import category_field
-from tillroll.functions.columns import ColumnOrName
+from tillroll.functions import category_field, seconds_since_epoch
 from tillroll.operators.filters import Selection, drop_incomplete
 from tillroll.operators.records import parse_records
 
@@ -19,14 +19,26 @@ def complete_records(messages: DataFrame, selection: Selection | None = None) ->
     return drop_incomplete(parse_records(messages))
 
 
-def once_each(messages: DataFrame, *columns: ColumnOrName, key: str = "message_id") -> DataFrame:
-    """The `key` and the given columns of the first delivery of each message.
+def first_deliveries(messages: DataFrame, key: str, forget_after: str | None = None) -> DataFrame:
+    """The first delivery of each message, for which Spark keeps one number per message as state.
 
-    There is no watermark, because a message may come, or come again, after any delay and must
-    count exactly once. The state is one number per message, and jobs filter before they get here.
+    By default there is no watermark, because a message may come, or come again, after any delay
+    and must count exactly once. With `forget_after`, such as "7 days", numbers are dropped from
+    the state that long after their `sent_at`, and so is any message that arrives later still.
+    """
+    thinned = _thin_out_copies(messages, key)
+    if forget_after is None:
+        return thinned.dropDuplicates([key])
+    # A watermark needs a timestamp with a zone.
+    timed = thinned.withColumn("_sent", F.timestamp_seconds(seconds_since_epoch("sent_at")))
+    return timed.withWatermark("_sent", forget_after).dropDuplicates([key, "_sent"]).drop("_sent")
+
+
+def _thin_out_copies(messages: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that lie close together, without a shuffle.
 
-    A sender that is stuck can flood the feed with one message, and Spark does not combine a
-    stream's duplicates before it shuffles them. So each task thins out its own copies first.
+    A sender that is stuck can flood the feed with one message. Spark does not combine a stream's
+    duplicates before it shuffles them, so the whole flood would go to a single task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,5 +46,4 @@ def once_each(messages: DataFrame, *columns: ColumnOrName, key: str = "message_i
             _, first_copies = np.unique(batch[key].to_numpy(), return_index=True)
             yield batch.take(first_copies)
 
-    chosen = messages.select(key, *columns)
-    return chosen.mapInArrow(thin_out, chosen.schema).dropDuplicates([key])
+    return messages.mapInArrow(thin_out, messages.schema)

@@ -10,7 +10,7 @@ from tillroll.operators.records import evaluate_once, parse_records
 from tillroll.scratch import cached
 from tillroll.sinks.versioned import AppendTable, KeyedTable
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.messages import complete_records, once_each
+from tillroll.streaming.messages import complete_records
 
 
 class CleanRecordsStream(StreamJob):
@@ -24,7 +24,7 @@ class CleanRecordsStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         accepted = F.coalesce(F.col("field_count") >= FIELD_COUNT, F.lit(False))
-        return parse_records(once_each(stream, "raw_line")).select(
+        return parse_records(self.once_each(stream, "raw_line")).select(
             "message_id",
             accepted.alias("accepted"),
             "field_count",
@@ -59,7 +59,7 @@ class PriceAlertStream(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lines = complete_records(stream).select("message_id", "jan_code", "unit_price")
+        lines = complete_records(stream).select("message_id", "sent_at", "jan_code", "unit_price")
         priced = evaluate_once(lines, unit_price=to_int("unit_price"))
         if fits_broadcast(self._prices):
             compared = priced.join(F.broadcast(self._prices), "jan_code", "left")
@@ -74,7 +74,7 @@ class PriceAlertStream(StreamJob):
             .when(percent > list_price * (100 + self._tolerance), "too_high")
         )
         alerts = compared.withColumn("alert", alert).dropna(subset=["alert"])
-        return once_each(alerts, "jan_code", "unit_price", "list_price", "alert")
+        return self.once_each(alerts, "jan_code", "unit_price", "list_price", "alert")
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.alerts.append(batch, version)
@@ -106,7 +106,7 @@ class FeedHealthStream(StreamJob):
                 "delay": seconds_since_epoch("sent_at") - seconds_since_epoch("sold_at"),
             }
         )
-        messages = once_each(judged, "sent_at", "complete", "delay")
+        messages = self.once_each(judged, "complete", "delay")
         # Every delivery passes through a second time, bare, to be counted before deduplication.
         both = messages.unionByName(stream.select("sent_at"), allowMissingColumns=True)
         complete = F.col("complete")

@@ -11,7 +11,7 @@ from tillroll.operators.resends import is_usable_resend
 from tillroll.scratch import cached
 from tillroll.sinks.versioned import KeyedTable
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.messages import complete_records, once_each
+from tillroll.streaming.messages import complete_records
 
 _SUMS = "line_count bigint, total_count bigint, total_price bigint"
 
@@ -36,7 +36,7 @@ class ReceiptTotalsStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sales = readable(complete_records(stream).where(filled("receipt_id")), *MEASURES)
-        return once_each(sales, "receipt_id", "sent_at", *MEASURES)
+        return self.once_each(sales, "receipt_id", *MEASURES)
 
     def store(self, batch: DataFrame, version: int) -> None:
         # Lines within one gap-long slot of the clock are surely in one burst. Summing them first
@@ -75,6 +75,7 @@ class ReceiptUpsertStream(StreamJob):
     """The totals of the latest version of each corrected receipt, and how many it has had."""
 
     source = "receipt_resends"
+    message_key = "resend_id"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
@@ -99,7 +100,7 @@ class ReceiptUpsertStream(StreamJob):
         )
         resends = evaluate_once(stream.where(is_usable_resend()), lines=lines)
         return (
-            once_each(resends, "receipt_id", version.alias("version"), key="resend_id")
+            self.once_each(resends, "receipt_id", version.alias("version"))
             .groupBy("receipt_id")
             .agg(F.max("version").alias("latest"), F.count("*").alias("version_count"))
             .select("receipt_id", "version_count", "latest.*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import files
-from tillroll.scratch import scratch_folder
+from tillroll.scratch import borrowed_folder
 from tillroll.streaming.job import StreamJob
 
 
@@ -14,18 +14,22 @@ def replay(job: StreamJob, history: DataFrame, deliveries: int = 2) -> DataFrame
     The job stops after each delivery and restarts from its saved progress for the next.
     """
     spark = job.spark
-    folder = scratch_folder(spark)
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    is_text = job.source == "receipt_text"
-    (
-        (history.select("raw_line") if is_text else history)
-        .withColumn("delivery", F.pmod(F.monotonically_increasing_id(), deliveries))
-        .write.partitionBy("delivery")
-        .save(waiting, format="text" if is_text else "parquet")
-    )
-    files.make_folder(spark, inbox)
-    for name in files.child_names(spark, waiting):
-        if name.startswith("delivery="):
-            files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            job.catch_up(inbox, state_partitions=spark.sparkContext.defaultParallelism)
+    with borrowed_folder(spark) as folder:
+        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        _deal(history, waiting, deliveries, as_text=job.source == "receipt_text")
+        files.make_folder(spark, inbox)
+        for name in files.child_names(spark, waiting):
+            if name.startswith("delivery="):
+                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+                job.catch_up(inbox, state_partitions=spark.sparkContext.defaultParallelism)
     return job.read()
+
+
+def _deal(history: DataFrame, folder: str, deliveries: int, as_text: bool) -> None:
+    """The lines of a text file stay together, whereas messages go to the deliveries in turn."""
+    turn = F.hash("file_name") if as_text else F.monotonically_increasing_id()
+    dealt = history.withColumn("delivery", F.pmod(turn, deliveries))
+    if as_text:
+        dealt.select("delivery", "raw_line").write.partitionBy("delivery").text(folder)
+    else:
+        dealt.write.partitionBy("delivery").parquet(folder)

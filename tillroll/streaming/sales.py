@@ -14,7 +14,7 @@ from tillroll.plans.suite import ALL_BUYERS, tally_suite, write_suite
 from tillroll.scratch import cached
 from tillroll.sinks.versioned import AppendTable, KeyedTable
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.messages import complete_records, once_each
+from tillroll.streaming.messages import complete_records
 
 _TOTALS = "total_count bigint, total_price bigint"
 
@@ -82,7 +82,7 @@ class ItemSalesStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         sales = readable(complete_records(stream, self._selection), *MEASURES)
         return (
-            once_each(sales, *self.totals.key, *MEASURES, "sent_at")
+            self.once_each(sales, *self.totals.key, *MEASURES)
             .groupBy(*self.totals.key)
             .agg(*sales_totals(), F.max("sent_at").alias("last_sent_at"))
         )
@@ -124,7 +124,7 @@ class HourlySalesStream(StreamJob):
             .withColumn("is_late", F.col("sent_at") > deadline)
             .withColumn("raw_line", F.when(F.col("is_late"), F.col("raw_line")))
         )
-        return once_each(sales, "category", *MEASURES, "sent_at", "sold_at", "is_late", "raw_line")
+        return self.once_each(sales, "category", *MEASURES, "sold_at", "is_late", "raw_line")
 
     def store(self, batch: DataFrame, version: int) -> None:
         on_time = ~F.col("is_late")
@@ -183,7 +183,7 @@ class TrendingItemsStream(StreamJob):
         named = complete_records(stream, self._selection).where(filled("item_name"))
         sales = readable(named, "item_count", sold_at=sale_time())
         return (
-            once_each(sales, "category", "item_name", "item_count", "sold_at")
+            self.once_each(sales, "category", "item_name", "item_count", "sold_at")
             .groupBy(F.window("sold_at", *self._window), "category", "item_name")
             .agg(F.sum("item_count").alias("total_count"))
             .withColumn("window_start", F.col("window.start"))
