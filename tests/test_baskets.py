@@ -14,6 +14,8 @@ from tillroll.baskets import queries
 from tillroll.baskets.itemsets import frequent_itemsets
 from tillroll.baskets.network import item_communities, item_copurchase_rank
 from tillroll.baskets.pairs import build_baskets, item_pair_lift
+from tillroll.operators import joins
+from tillroll.session import session_settings
 from tillroll.sources.tables import receipt_rows
 
 
@@ -39,6 +41,15 @@ def test_pair_counts_are_exact_however_many_baskets_are_wide(spark, wide):
     assert_same_rows(result.collect(), expected)
 
 
+def test_pairs_are_the_same_with_too_many_names_to_broadcast(spark, monkeypatch):
+    records = baskets_table(spark, random_baskets(wide=5))
+    expected = item_pair_lift(records, block_size=8).collect()
+    monkeypatch.setattr(joins, "fits_broadcast", lambda table: False)
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(item_pair_lift(records, block_size=8).collect(), expected)
+
+
 def test_a_giant_receipt_is_never_expanded_into_pairs(spark):
     giant = [f"item {number}" for number in range(20_000)]
     baskets = build_baskets(baskets_table(spark, [giant, giant[:2], giant[:2]]), set_aside=2)

@@ -1,6 +1,7 @@
 """Every command, from its arguments to what it stores. The receipts are made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +58,11 @@ def test_list_describes_every_query(capsys):
     assert [text.split()[0] for text in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_every_query_is_documented():
+    page = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []
+
+
 def test_report_takes_categories_and_flags_and_logs_its_rejects(run, sales, out, caplog):
     assert run("report", "sex", sales, out, "--categories", RICE_BALL, "--sexes", "1") == 0
     [folder] = out.glob("buyer_sex=*/category=*")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import components, jaccard
 from tests.compare import assert_same_rows
+from tillroll.operators import joins
 from tillroll.operators.graph import connected_components, modularity_communities
 from tillroll.operators.joins import as_of_join, fits_broadcast, salted_join
 from tillroll.operators.ordering import with_running_totals
@@ -69,6 +70,17 @@ def test_broadcast_check_measures_text(spark):
     assert not fits_broadcast(table, limit_bytes=5000)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_table_too_large_to_broadcast_is_joined_in_a_hot_and_a_cold_part(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda table: False)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    rows = spark.createDataFrame([(key,) for key in [*"aaaaabbccdx", None]], "key string")
+    table = rows.where("key <> 'x'").groupBy("key").agg(F.count("*").alias("rows"))
+    assert_same_rows(
+        joins.lookup_join(rows, table, "key", how).collect(), rows.join(table, "key", how).collect()
+    )
+
+
 def test_salted_join_equals_a_left_join(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(300).withColumn("key", key)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import filled, sum_or_zero
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import lookup_join
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
@@ -101,7 +101,7 @@ def build_baskets(
         blocks.select(F.explode("items").alias("item"), wide_bit.alias("wide_bit"))
         .groupBy("item")
         .agg(F.count("*").alias("receipts"), F.bit_or("wide_bit").alias("wide_bits"))
-        .join(vocabulary, "item")
+        .join(vocabulary.drop("rows"), "item")
     )
     return Baskets(basket_count, items, blocks.where(wide_bit == 0), list(widest.values()))
 
@@ -134,10 +134,10 @@ def item_pair_lift(
 def _number_names(entries: DataFrame, min_rows: int) -> DataFrame:
     return materialize(
         entries.groupBy("item_name")
-        .count()
-        .where(F.col("count") >= min_rows)
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= min_rows)
         .orderBy("item_name")
-        .select(F.monotonically_increasing_id().alias("item"), "item_name")
+        .withColumn("item", F.monotonically_increasing_id())
     )
 
 
@@ -158,13 +158,11 @@ def _cut_into_blocks(
 ) -> DataFrame:
     """The sorted `items` in each `block` of a receipt, of which it has `block_count`."""
     most_names = F.least("rows", F.lit(vocabulary.count() + 1))
-    block_counts = long_receipts.select(
-        "receipt_id", F.ceil(most_names / block_size).cast("int").alias("block_count")
-    )
+    numbered = lookup_join(entries, vocabulary, "item_name").select("receipt_id", "item")
     return materialize(
-        entries.join(broadcast_if_small(vocabulary), "item_name")
-        .join(broadcast_if_small(block_counts), "receipt_id", "left")
-        .fillna(1, ["block_count"])
+        lookup_join(numbered, long_receipts, "receipt_id", "left")
+        .fillna(1, ["rows"])
+        .withColumn("block_count", F.ceil(most_names / block_size).cast("int"))
         .groupBy("receipt_id", "block_count", F.pmod(F.hash("item"), "block_count").alias("block"))
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.baskets.pairs import build_baskets
 from tillroll.functions import filled, sale_date
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ordering import top_per_group, with_running_totals
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
@@ -81,21 +82,28 @@ class Recommender:
 
 def basket_recommendations(records: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     """Test a recommender fitted before `cutoff` by hiding the last name of each later basket."""
-    held_out = materialize(
-        records.where(filled("receipt_id"))
-        .groupBy("receipt_id")
-        .agg(F.min(sale_date()).alias("receipt_date"))
-        .where(F.isnull("receipt_date") | (F.col("receipt_date") >= cutoff))
-    )
-    entries = records.where(filled("receipt_id", "item_name")).select("receipt_id", "item_name")
-    recommender = Recommender.fit(materialize(entries.join(held_out, "receipt_id", "left_anti")))
-
-    later = materialize(entries.join(held_out.dropna(), "receipt_id", "left_semi").distinct())
+    earlier, later = _split_receipts(records, cutoff)
     hidden = later.groupBy("receipt_id").agg(F.max("item_name").alias("item_name"))
-    shown = materialize(later.join(hidden, later.columns, "left_anti"))
-    return hidden.join(recommender.suggest(shown, count), "receipt_id").select(
+    shown = materialize(later.distinct().join(hidden, later.columns, "left_anti"))
+    return hidden.join(Recommender.fit(earlier).suggest(shown, count), "receipt_id").select(
         "receipt_id",
         F.col("item_name").alias("hidden_item"),
         "suggestions",
         F.array_contains("suggestions", F.col("item_name")).alias("hit"),
     )
+
+
+def _split_receipts(records: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The names on receipts dated before `cutoff`, and those on receipts dated from then on."""
+    receipt_date = F.min(sale_date())
+    held_out = (
+        records.where(filled("receipt_id"))
+        .groupBy("receipt_id")
+        .agg(F.when(F.isnull(receipt_date), "undated").when(receipt_date >= cutoff, "later"))
+        .toDF("receipt_id", "period")
+        .dropna()
+    )
+    names = records.where(filled("receipt_id", "item_name")).select("receipt_id", "item_name")
+    dated = materialize(names.join(broadcast_if_small(materialize(held_out)), "receipt_id", "left"))
+    earlier, later = dated.where(F.isnull("period")), dated.where(F.col("period") == "later")
+    return earlier.drop("period"), later.drop("period")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import seconds_since_epoch
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+HOT_KEYS = 10_000
 
 _BYTES_PER_CELL = 16
 
@@ -29,6 +30,19 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if fits_broadcast(table, limit_bytes) else table
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner- or left-join a stored table that has one row per key and counts each key's `rows`.
+
+    If the table is too large to broadcast, only its `HOT_KEYS` commonest keys are. No other key
+    can have more than one in `HOT_KEYS` of the rows, so the rest is safe to join by shuffle.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = F.broadcast(table.orderBy(F.desc("rows"), key).limit(HOT_KEYS))
+    cold_rows = rows.join(hot, key, "left_anti")
+    return rows.join(hot, key).unionByName(cold_rows.join(table, key, how))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = 64
 ) -> DataFrame:

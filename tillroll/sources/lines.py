@@ -1,7 +1,8 @@
 """Reading headerless UTF-8 receipt files.
 
 A delivered file is normally one physical file. A very large one may instead be a folder
-`file_name=<name>`, whose files are its pieces in the order of their paths.
+`file_name=<name>`, whose files are its pieces in the order of their paths. Files are known by
+their names alone, so two of one name in different folders are numbered as one.
 """
 
 from collections.abc import Sequence
