@@ -53,12 +53,14 @@ def test_a_rerun_replaces_the_whole_output(spark, tmp_path):
     assert read_records(spark, str(tmp_path / "out")).collect() == [("b.csv", 1, line())]
 
 
-@pytest.mark.parametrize("target", ["", "in", "in/a.csv"])
-def test_an_output_path_that_holds_other_files_is_refused(spark, tmp_path, target):
-    path = write_file(tmp_path / "in" / "a.csv", [line()])
+@pytest.mark.parametrize("target", ["", "in", "in/../in/", "notes", "notes/a.txt", "home"])
+def test_an_output_path_that_holds_the_input_or_other_files_is_refused(spark, tmp_path, target):
+    kept = [tmp_path / name for name in ("in/part-0", "notes/a.txt", "home/.profile")]
+    for path in kept:
+        write_file(path, [line()])
     with pytest.raises(FileExistsError):
-        run_cleaning(spark, path, str(tmp_path / target))
-    assert (tmp_path / "in" / "a.csv").read_text("utf-8") == f"{line()}\n"
+        run_cleaning(spark, str(tmp_path / "in"), f"{tmp_path}/{target}")
+    assert all(path.read_text("utf-8") == f"{line()}\n" for path in kept)
 
 
 def test_equal_numbers_displace_each_other_only_on_request(spark, tmp_path):

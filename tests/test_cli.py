@@ -142,6 +142,11 @@ def test_export_extract_and_sample_read_what_parse_wrote(spark, run, records, ou
     assert spark.read.parquet(str(out / "sample")).count() == len(LINES)
 
 
+def test_no_command_replaces_its_own_input(spark, run, records):
+    assert run("sample", records, records) == 1
+    assert spark.read.parquet(str(records)).count() == len(LINES)
+
+
 def test_merge_and_compact(spark, run, records, table, tmp_path, out):
     void = table("receipt_resends", (1, datetime(2025, 1, 1), "1001", []))
     assert run("merge", void, out, tmp_path / "aside") == 1

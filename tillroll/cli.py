@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import files
 from tillroll.catalog import QUERIES
 from tillroll.layout import AGE_FLAGS, DESSERT_CATEGORIES, SEX_FLAGS
 from tillroll.models.buyers import buyer_age_model, buyer_sex_model
@@ -92,6 +93,8 @@ ARGUMENTS = {
     "--max-files-per-batch": {"type": int, "help": "default: all that have arrived"},
     "--state-partitions": {"type": int, "help": "default: the shuffle partitions"},
 }
+INPUTS = ("input", "records", "catalog", "requests", "resends", "inbox", "table", "data_dir")
+OUTPUTS = ("output", "export_to")
 SELECTION = ("--categories", "--sexes", "--ages")
 STREAM = ("inbox", "table", "--every", "--max-files-per-batch", "--state-partitions", "--export-to")
 STREAM_JOBS = {
@@ -286,8 +289,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"tillroll {args.command}")
     try:
-        args.run(SparkSession.getActiveSession() or build_session(f"tillroll {args.command}"), args)
+        for output in _given(args, OUTPUTS):
+            files.require_outside(spark, _given(args, INPUTS), output)
+        args.run(spark, args)
     except (RejectedLinesError, FileExistsError, FileNotFoundError) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
@@ -310,6 +316,10 @@ def _export_table(read: Callable[[], DataFrame], args: Namespace) -> None:
         write_table(read(), args.export_to)
 
 
+def _given(args: Namespace, names: Sequence[str]) -> list[str]:
+    return [value for name in names if (value := getattr(args, name, None))]
+
+
 def _selection(args: Namespace) -> Selection:
     names = [argument.removeprefix("--") for argument in SELECTION]
     return Selection(**{name: getattr(args, name) for name in names if name in args})

@@ -2,13 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Data files, partition folders and hidden bookkeeping.
-_JOB_FILES = "{part-*,*=*,_*,.*}"
+Paths = str | Sequence[str]
+
+# Data files, partition folders and bookkeeping.
+_JOB_FILES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,6 +18,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_list(paths: Paths) -> list[str]:
+    """One path or several, as a list."""
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -47,6 +54,18 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} holds something other than the output of a job")
 
 
+def require_outside(spark: SparkSession, inputs: Paths, output: str) -> None:
+    """Fail if replacing `output` would take any of the job's own `inputs` with it."""
+
+    def in_full(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    for path in path_list(inputs):
+        if in_full(path).startswith(in_full(output)):
+            raise FileExistsError(f"the output {output} holds the input {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.files import Paths
 from tillroll.operators.filters import DESSERTS, Selection
 from tillroll.operators.reports import MONTH, TOTALS, accepted, sales_totals, screen_lines
 from tillroll.sinks.versioned import KeyedTable
 from tillroll.sources.deliveries import FileLedger
-from tillroll.sources.lines import Paths, delivered_name, read_lines
+from tillroll.sources.lines import delivered_name, read_lines
 
 _SCHEMA = (
     "category string, item_name string, sale_month string, "

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import files
+from tillroll.files import Paths
 from tillroll.functions import sale_time, to_int
 from tillroll.layout import FIELD_COUNT, FIELDS
 from tillroll.operators.filters import DESSERTS, Selection
@@ -16,7 +17,7 @@ from tillroll.operators.records import (
 )
 from tillroll.sinks.tables import write_table
 from tillroll.sources.deliveries import FileLedger
-from tillroll.sources.lines import Paths, read_numbered_lines
+from tillroll.sources.lines import read_numbered_lines
 from tillroll.sources.literals import empty_table
 
 TYPED_SCHEMA = (
@@ -30,6 +31,7 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, raw_line string, reason s
 
 def load_records(spark: SparkSession, input_path: Paths, output: str) -> DataFrame:
     """Replace `output` with one row of 20 unchanged text columns per line, and return it."""
+    files.require_outside(spark, input_path, output)
     records = parse_records(read_numbered_lines(spark, input_path))
     return write_table(records.select("file_name", "line_no", "field_count", *FIELDS), output)
 

@@ -5,11 +5,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.files import Paths
 from tillroll.operators.filters import DESSERTS, Selection
 from tillroll.operators.reports import ITEM, TOTALS, Report, screen_lines
 from tillroll.plans.tally import tally
 from tillroll.sinks.slices import TextLayout, read_slices, replace_slices, tab_line
-from tillroll.sources.lines import Paths, read_lines
+from tillroll.sources.lines import read_lines
 
 
 def run_report(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import files
+from tillroll.files import Paths
 from tillroll.operators.filters import DESSERTS, Selection
 from tillroll.operators.ordering import with_running_totals
 from tillroll.operators.reports import TOTALS, Report, screen_lines
@@ -27,7 +28,7 @@ from tillroll.plans.reports import stored_value
 from tillroll.plans.tally import Tally, tally
 from tillroll.sinks.slices import TextLayout, read_slices, replace_slices, tab_line
 from tillroll.sinks.versioned import CommitLog
-from tillroll.sources.lines import Paths, read_lines
+from tillroll.sources.lines import read_lines
 
 # Stands for the buyer flag in the paths of the reports that have none.
 ALL_BUYERS = "all"

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import files
+from tillroll.files import Paths
 from tillroll.sinks.versioned import AppendTable, CommitLog
-from tillroll.sources.lines import Paths, delivered_name
+from tillroll.sources.lines import delivered_name
 from tillroll.sources.literals import literal_table
 
 MAX_FILES_PER_DELIVERY = 20_000
@@ -69,7 +70,7 @@ class FileLedger:
 
     def _new_files(self, offered: Paths) -> DataFrame:
         """Offered files that are not in the ledger, found from the listing without opening any."""
-        paths = [offered] if isinstance(offered, str) else list(offered)
+        paths = files.path_list(offered)
         listing = self._spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         whole_file = F.regexp_replace("path", r"(.*/file_name=[^/]+)/.*", "$1")
         return (

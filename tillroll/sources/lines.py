@@ -5,17 +5,14 @@ A delivered file is normally one physical file. A very large one may instead be
 their names alone, so two of one name in different folders are numbered as one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.files import Paths, path_list
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.scratch import materialize
 
-Paths = str | Sequence[str]
-
 _SPLIT = ("file_path", "file_block_start")
 
 
@@ -67,8 +64,7 @@ def delivered_name(file_path: ColumnOrName) -> Column:
 
 
 def _scan(spark: SparkSession, path: Paths) -> DataFrame:
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema("raw_line string").text(paths, recursiveFileLookup=True)
+    return spark.read.schema("raw_line string").text(path_list(path), recursiveFileLookup=True)
 
 
 def _scan_with_positions(spark: SparkSession, path: Paths) -> DataFrame:
