@@ -27,7 +27,7 @@ BARCODES = ["4900000000016", "49123456", "0200000000004", "4900000000017", "４
 NUMBERS = ["+2", "-1", "0", "-0", "0000000000003", "１２", "1２", "2147483647", "-2147483648"]
 NOT_NUMBERS = ["2147483648", " 5", "5 ", "5.0", "1e2", "5:1", "٣", "－1", "-", "+"]
 ODD_VALUES = {
-    "store_location": ["駅前　", "﻿駅前", "#note"],
+    "store_location": ["駅前\u3000", "\ufeff駅前", "#note"],
     "sale_year": ["24", "1899", "2100", "２０２４", "2024 "],
     "sale_month": ["5", "13", "0", "005", "2"],
     "sale_day": ["1", "30", "31", "32"],
@@ -38,7 +38,7 @@ ODD_VALUES = {
     "buyer_sex": ["0", "３", "all"],
     "buyer_age": ["0", "5", "02"],
     "item_name": [
-        *["a　 \tb", "a b", "a\x0b\x0cb", " a b", "a b", "a b", " ", "　"],
+        *["a\u3000 \tb", "a b", "a\x0b\x0cb", " a b", "a b", "a b", " ", "\u3000"],
         *['"a,b"', '"say ""hi"""', '"open', '"a"b', 'in"side', "back\\", "a\t1\t2", "\x00"],
         *["🍮", "ｱｲｽ", "アイス", "Ａb", "ab", "長" * 3000, "a\x85b c"],
     ],
@@ -74,7 +74,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         receipt_feed=_feed(rng),
         receipt_resends=_resends(rng),
         product_catalog=[
-            (BARCODES[0], "プリン　A", "M1", "101", PUDDING, 100),
+            (BARCODES[0], "プリン\u3000A", "M1", "101", PUDDING, 100),
             (BARCODES[1], None, None, None, JELLY, 80),
             (BARCODES[2], "c", "", "", "", 0),
             (BARCODES[3], "d", "M2", "900", None, None),
@@ -116,7 +116,7 @@ def _record(rng: random.Random, moment: datetime, receipts: int = 900) -> dict[s
         unit_price=str(price),
         item_count=str(units),
         line_price=str(units * price + rng.choice([0, 0, 0, -10, 10])),
-        maker=rng.choice(["M1", "M2", "M　 3"]),
+        maker=rng.choice(["M1", "M2", "M\u3000 3"]),
         category=rng.choice([PUDDING, PUDDING, JELLY, RICE_BALL]),
     )
     for name in FIELDS:
@@ -130,7 +130,7 @@ def _line(rng: random.Random, moment: datetime, receipts: int = 900) -> str:
     whole = ",".join(fields)
     damaged = [
         *["", " ", ",", ",,,", "," * 25, ",".join(FIELDS), "," * 20 + "x"],
-        *[whole + ",,", whole + ",extra　 field", ",".join(fields[:19]) + ",,late"],
+        *[whole + ",,", whole + ",extra\u3000 field", ",".join(fields[:19]) + ",,late"],
         *[",".join(fields[:count]) + "," * rng.randrange(4) for count in (5, 16, 17, 18, 19)],
     ]
     return rng.choice(damaged) if rng.random() < 0.2 else whole
@@ -138,7 +138,7 @@ def _line(rng: random.Random, moment: datetime, receipts: int = 900) -> str:
 
 def _archive(rng: random.Random) -> list[tuple]:
     contents = {
-        name: ["﻿" + ",".join(FIELDS)] + [_line(rng, _moment(rng)) for _ in range(size)]
+        name: ["\ufeff" + ",".join(FIELDS)] + [_line(rng, _moment(rng)) for _ in range(size)]
         for name, size in zip(FILE_NAMES, (600, 300, 200, 100, 0))
     }
     contents |= {"copy.csv": contents["B.csv"][::-1], "cut.csv": contents["a.csv"][:70]}

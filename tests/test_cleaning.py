@@ -20,9 +20,9 @@ from tillroll.sources.tables import TABLE_SCHEMAS
 HEAD = "L,1,2015,04,01,3,0,08,15,00,1,2,"
 # The rest of a line, its number of fields, and what cleaning leaves of it.
 CASES = [
-    ("a　 \tb,J,100,1,100,M,101,C", 20, "a b,J,100,1,100,M,101,C"),
+    ("a\u3000 \tb,J,100,1,100,M,101,C", 20, "a b,J,100,1,100,M,101,C"),
     (",J,100,1,100,,,", 17, None),
-    ("　a　,J,100,1,100,M　N,101,C", 20, " a ,J,100,1,100,M　N,101,C"),
+    ("\u3000a\u3000,J,100,1,100,M\u3000N,101,C", 20, " a ,J,100,1,100,M\u3000N,101,C"),
     (",J,100,1,100,M,101,C", 20, ",J,100,1,100,M,101,C"),
     ("a,J,100,1,100,M,101,", 19, None),
     ('"a,b",J,100,1,100,M,101,C', 21, '"a,b",J,100,1,100,M,101,C'),
@@ -103,7 +103,7 @@ def test_numbering_fails_rather_than_errs_if_the_splits_change(spark, tmp_path):
 
 def test_any_line_end_compression_and_file_name_is_read(spark, tmp_path):
     name = "売上 1+1%41.csv.gz"
-    (tmp_path / name).write_bytes(gzip.compress("﻿a\r\n\nb\rc".encode()))
+    (tmp_path / name).write_bytes(gzip.compress("\ufeffa\r\n\nb\rc".encode()))
     assert_same_rows(
         tillroll.read_numbered_lines(spark, str(tmp_path)).collect(),
         [(name, 1, "a"), (name, 2, ""), (name, 3, "b"), (name, 4, "c")],
@@ -112,7 +112,7 @@ def test_any_line_end_compression_and_file_name_is_read(spark, tmp_path):
 
 def test_archived_and_restored_files_are_numbered_alike(spark, tmp_path):
     names = ("a.csv", "_b/c=%20.csv", "")
-    expected = [(name, n, f"﻿{n}" if n % 3 else "") for name in names for n in range(1, 41)]
+    expected = [(name, n, f"\ufeff{n}" if n % 3 else "") for name in names for n in range(1, 41)]
     archived = [(name, number * 37 + 2**33, text) for name, number, text in reversed(expected)]
     archive = spark.createDataFrame(archived, TABLE_SCHEMAS["receipt_text"])
 
@@ -124,7 +124,8 @@ def test_archived_and_restored_files_are_numbered_alike(spark, tmp_path):
 
 
 def test_report_on_cleaned_output_merges_spacings(spark, tmp_path):
-    path = write_file(tmp_path / "a.csv", [line(item_name=n) for n in ("a b", "a　\tb", " a b")])
+    names = ("a b", "a\u3000\tb", " a b")
+    path = write_file(tmp_path / "a.csv", [line(item_name=name) for name in names])
     run_cleaned_report(spark, path, str(tmp_path / "cleaned"), str(tmp_path / "report"))
     assert_same_rows(
         read_report(spark, str(tmp_path / "report")).collect(),

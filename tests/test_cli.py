@@ -13,12 +13,12 @@ from tillroll.plans.loading import TypedReceipts
 from tillroll.plans.resends import RecordTable
 
 LINES = [
-    line(item_name="a　b"),
+    line(item_name="a\u3000b"),
     line(item_name="a b", buyer_sex="2"),
     line(receipt_id="1002", item_name="rice", category=RICE_BALL, **at("2024-05-01")),
     line(receipt_id="1003", jan_code="J", category=""),
 ]
-PUDDING_REPORT = ["a b\t1\t100", "a　b\t1\t100"]
+PUDDING_REPORT = ["a b\t1\t100", "a\u3000b\t1\t100"]
 PUDDING_SLICE = f"report_name=item/buyer_flag=all/category={PUDDING}"
 
 

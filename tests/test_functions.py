@@ -78,7 +78,7 @@ def test_quoted_lines_may_be_very_long(apply):
 
 
 def test_tidying_collapses_runs_but_does_not_trim(apply):
-    expected = {"a　 \tb": "a b", "　a\x0b\x0c": " a ", "a\xa0 b": "a\xa0 b"}
+    expected = {"a\u3000 \tb": "a b", "\u3000a\x0b\x0c": " a ", "a\xa0\u2003b": "a\xa0\u2003b"}
     assert apply(functions.tidy_spaces, expected) == expected
 
 
@@ -88,13 +88,13 @@ def test_each_kind_of_white_space_is_tidied_by_itself(apply):
 
 
 def test_clean_line_changes_only_the_item_name(apply):
-    dirty = line(item_name="a　\tb", maker="M　N") + ",extra  field,,"
-    clean = line(item_name="a b", maker="M　N") + ",extra  field"
+    dirty = line(item_name="a\u3000\tb", maker="M\u3000N") + ",extra  field,,"
+    clean = line(item_name="a b", maker="M\u3000N") + ",extra  field"
     assert apply(functions.clean_line, [dirty, clean]) == {dirty: clean, clean: clean}
 
 
 def test_folding_ignores_width_ascii_case_and_spaces(apply):
-    expected = {"Ａb　C": "abc", "ﾌﾟﾘﾝ": "プリン", "É\xa0x": "Éx", None: None}
+    expected = {"Ａb\u3000C": "abc", "ﾌﾟﾘﾝ": "プリン", "É\xa0x": "Éx", None: None}
     assert apply(functions.fold_name, expected) == expected
 
 

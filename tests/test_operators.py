@@ -28,7 +28,7 @@ def test_running_totals_carry_over_between_ranges(spark):
         expected.append((group, position, amount, sums[group], counts[group]))
     table = spark.createDataFrame(rows, "shelf string, position int, amount int")
     result = with_running_totals(
-        table, ["shelf"], [F.desc("position")], total=F.col("amount"), number=F.lit(1)
+        table, ["shelf"], [F.desc("position")], range_rows=7, total=F.col("amount"), number=F.lit(1)
     )
     assert_same_rows(result.collect(), expected)
 

@@ -76,7 +76,7 @@ def test_products_are_joined_through_any_number_of_renamings(spark):
     chain = [
         record(jan_code=f"{code:03}", item_name=f"name{spacing}{code + step}")
         for code in range(60)
-        for step, spacing in ((0, " "), (1, "　\t"))
+        for step, spacing in ((0, " "), (1, "\u3000\t"))
     ]
     blanks = [record(jan_code=code, item_name=name) for code in "xy" for name in ("", "\t", None)]
     assert_same_rows(

@@ -99,7 +99,7 @@ def test_parsing_again_replaces_the_table(spark, tmp_path):
 def test_typed_load_quarantines_with_the_first_reason_and_never_doubles(spark, tmp_path):
     inbox, path = tmp_path / "in", tmp_path / "typed"
     failing = ["short", line(sale_day="31", item_count="x"), line(line_price="1.0")]
-    write_file(inbox / "a.csv", [line(unit_price="?", item_name="a　b"), *failing])
+    write_file(inbox / "a.csv", [line(unit_price="?", item_name="a\u3000b"), *failing])
     receipts = TypedReceipts(spark, str(path))
     receipts.load(str(inbox))
 

@@ -1,6 +1,7 @@
 """The network in which two items are tied by the number of baskets that hold both."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,28 +28,10 @@ def item_copurchase_rank(
     baskets = build_baskets(records, _WIDE_BASKETS, block_size=block_size)
     ties = both_ways(materialize(baskets.ordinary_pairs()))
     nodes = materialize(_degrees(baskets, ties))
-
-    # The unknowns are score / strength. A hub hands an item its own value back, and the larger
-    # divisor takes that out again.
-    divisor = F.col("strength") + damping * F.bit_count("wide_bits")
-    members = nodes.select(F.col("item").alias("a"), "wide_bits", divisor.alias("divisor"))
-    coefficients = ties.join(members, "a").select(
-        F.col("a").alias("target"),
-        F.col("b").alias("source"),
-        (damping * F.col("joint_receipts") / F.col("divisor")).alias("coefficient"),
-    )
-    restart = (1 - damping) / max(nodes.count(), 1)
-    constants = members.select("a", restart / F.col("divisor")).toDF("node", "constant")
-    radius = damping
-    for bit, size in enumerate(baskets.wide_sizes):
-        hub, inside = F.lit(-1 - bit), members.where(F.getbit("wide_bits", F.lit(bit)) == 1)
-        coefficients = coefficients.union(inside.select(hub, "a", F.lit(1 / size))).union(
-            inside.select("a", hub, damping * size / F.col("divisor"))
-        )
-        constants = constants.union(inside.select(hub, F.lit(0.0)).distinct())
-        radius = max(radius, math.sqrt(damping * size / (size - 1 + damping)))
-
-    solution = solve_fixed_point(coefficients, constants, radius, tolerance)
+    coefficients, constants = _rank_equations(nodes, ties, baskets.wide_sizes, damping)
+    # The way through a hub takes two steps but is damped only once, which slows convergence.
+    through_hubs = [math.sqrt(damping * size / (size - 1 + damping)) for size in baskets.wide_sizes]
+    solution = solve_fixed_point(coefficients, constants, max([damping, *through_hubs]), tolerance)
     return nodes.join(solution, F.col("item") == F.col("node")).select(
         "item_name", "neighbours", "strength", (F.col("value") * F.col("strength")).alias("score")
     )
@@ -74,6 +57,32 @@ def item_communities(records: DataFrame, min_joint: int = 3, min_lift: int = 2)
     return members.join(communities, "label").drop("label")
 
 
+def _rank_equations(
+    nodes: DataFrame, ties: DataFrame, wide_sizes: Sequence[int], damping: float
+) -> tuple[DataFrame, DataFrame]:
+    """The coefficients and constants of PageRank, with score / strength as the unknowns.
+
+    Hubs are numbered from -1 downwards. A hub hands each member its own value back along with
+    the others', and the member's larger divisor takes that out again.
+    """
+    divisor = F.col("strength") + damping * F.bit_count("wide_bits")
+    members = nodes.select(F.col("item").alias("a"), "wide_bits", divisor.alias("divisor"))
+    coefficients = ties.join(members, "a").select(
+        F.col("a").alias("target"),
+        F.col("b").alias("source"),
+        (damping * F.col("joint_receipts") / F.col("divisor")).alias("coefficient"),
+    )
+    restart = (1 - damping) / max(nodes.count(), 1)
+    constants = members.select("a", restart / F.col("divisor")).toDF("node", "constant")
+    for bit, size in enumerate(wide_sizes):
+        hub, inside = F.lit(-1 - bit), members.where(F.getbit("wide_bits", F.lit(bit)) == 1)
+        into_hub = inside.select(hub, "a", F.lit(1 / size))
+        out_of_hub = inside.select("a", hub, damping * size / F.col("divisor"))
+        coefficients = coefficients.union(into_hub).union(out_of_hub)
+        constants = constants.union(inside.select(hub, F.lit(0.0)).distinct())
+    return coefficients, constants
+
+
 def _degrees(baskets: Baskets, ties: DataFrame) -> DataFrame:
     """The items that have `neighbours`, with their `strength`, counting all baskets."""
     only_here = F.col("wide_bits_a").bitwiseAND(F.col("wide_bits_b")) == 0

@@ -20,8 +20,8 @@ from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
 BLOCK_SIZE = 256
-
-_WIDE_BITS = 62
+# Each basket that is set aside takes one bit of a signed 64-bit number.
+MAX_SET_ASIDE = 62
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,10 @@ class Baskets:
         """Every pair that at least `min_joint` baskets hold, with the details of both items."""
         if len(self.wide_sizes) >= min_joint:
             raise ValueError("so many baskets were set aside that they alone could hold a pair")
+        return self.proposed_pairs(min_joint)
+
+    def proposed_pairs(self, min_joint: int) -> DataFrame:
+        """Those of the frequent pairs that some ordinary basket holds, counted over all baskets."""
         within_reach = F.col("joint_receipts") + len(self.wide_sizes) >= min_joint
         in_wide_baskets = F.bit_count(F.col("wide_bits_a").bitwiseAND(F.col("wide_bits_b")))
         return (
@@ -93,7 +97,7 @@ def build_baskets(
     vocabulary = _number_names(entries, min_rows)
     basket_count, long_receipts = _measure_receipts(entries, block_size)
     blocks = _cut_into_blocks(entries, vocabulary, long_receipts, block_size)
-    widest = _widest_baskets(blocks, min(set_aside, _WIDE_BITS), block_size)
+    widest = _widest_baskets(blocks, min(set_aside, MAX_SET_ASIDE), block_size)
     wide_bit = F.lit(0).cast("bigint")
     for position, receipt_id in enumerate(widest):
         wide_bit = F.when(F.col("receipt_id") == receipt_id, 1 << position).otherwise(wide_bit)

@@ -43,14 +43,13 @@ def daily_demand_forecast(records: DataFrame, first_day: date, days: int = 28) -
         level_then = units(-YEAR_DAYS - LEVEL_DAYS, LEVEL_DAYS) / LEVEL_DAYS
         level *= factor(units(-YEAR_DAYS, days), level_then * days) ** SEASON_DAMPING
     overall = units(-history_days, history_days) / history_days
-    week = [
-        level
-        * factor(
-            units(-history_days, history_days, only=F.pmod("day", 7) == offset),
-            overall * ((history_days + offset) // 7),
-        )
-        for offset in range(7)
-    ]
+
+    def weekday_factor(offset: int) -> Column:
+        such_days = (history_days + offset) // 7
+        sold = units(-history_days, history_days, only=F.pmod("day", 7) == offset)
+        return factor(sold, overall * such_days)
+
+    week = [level * weekday_factor(offset) for offset in range(7)]
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     return (
         history.groupBy("category")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.pairs import build_baskets
+from tillroll.baskets.pairs import MAX_SET_ASIDE, build_baskets
 from tillroll.functions import filled, sale_date
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ordering import top_per_group, with_running_totals
@@ -28,9 +28,12 @@ class Recommender:
 
     @classmethod
     def fit(cls, records: DataFrame) -> "Recommender":
-        """Learn from all the given receipts."""
-        baskets = build_baskets(records, set_aside=MIN_JOINT_RECEIPTS - 1)
-        pairs = baskets.frequent_pairs(MIN_JOINT_RECEIPTS)
+        """Learn from all the given receipts.
+
+        Two items that meet only on outsized receipts make no rule, since those pair everything.
+        """
+        baskets = build_baskets(records, set_aside=MAX_SET_ASIDE)
+        pairs = baskets.proposed_pairs(MIN_JOINT_RECEIPTS)
 
         def rule(cue: str, item: str) -> Column:
             prior = PRIOR_BASKETS * F.col(f"receipts_{item}") / baskets.count
@@ -60,7 +63,7 @@ class Recommender:
         cues = cues.unionByName(sizes.withColumn("cue", F.lit(ANY_BASKET)))
         candidates = (
             # Cues are small but expand greatly, so their partitions must not be coalesced by size.
-            cues.repartition(shuffle_partitions(shown.sparkSession), "receipt_id", "cue")
+            cues.repartition(shuffle_partitions(shown.sparkSession), "receipt_id")
             .withColumn("page", F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))))
             .join(self.rules.withColumn("page", F.length(F.bin("place"))), ["cue", "page"])
             .where(F.col("place") <= F.col("depth"))

@@ -9,6 +9,7 @@ from tillroll.functions.columns import ColumnOrName
 from tillroll.scratch import materialize
 
 RANGE_BYTES = 8 * 1024 * 1024
+RANGE_ROWS = 10_000
 
 
 def number_records(lines: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -21,14 +22,19 @@ def number_records(lines: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFram
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    range_rows: int = RANGE_ROWS,
+    **amounts: Column,
 ) -> DataFrame:
     """Add the running sum of each of `amounts` within `group`. A sum of 1 numbers the rows.
 
-    `order` must tell the rows of a group apart. The rows are cut into ranges of even size, which
-    are stored because Spark draws their bounds from a sample that may differ between runs.
+    `order` must tell the rows of a group apart. The sorted rows are cut into ranges of at most
+    `range_rows`, which are stored because a sort may divide its work differently on each run.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    range_no = F.expr(f"monotonically_increasing_id() div {range_rows}")
+    ranged = rows.orderBy(*group, *order).withColumn("_range", range_no)
     # As a struct, a group with a null in its key still equals itself in a join.
     grouped = materialize(ranged).withColumn("_group", F.struct(*group))
     return _accumulate(grouped, "_group", order, amounts).drop("_group")

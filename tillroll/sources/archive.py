@@ -10,7 +10,7 @@ from tillroll.scratch import borrowed_folder
 
 PIECE_BYTES = 32 * 1024 * 1024
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def unpack_lines(archive: DataFrame, folder: str) -> None:
