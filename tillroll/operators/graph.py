@@ -2,12 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.scratch import cached, materialize
+from tillroll.session import fixed_partitions
 
 _STEPS_PER_CUT = 6
+_ENTRIES_PER_TASK = 200_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -68,28 +70,34 @@ def solve_fixed_point(
         F.col("node").alias("target"), F.col("node").alias("source"), "constant"
     )
     entries = materialize(coefficients.unionByName(own_entries, allowMissingColumns=True))
-    is_own = F.col("constant").isNotNull()
-    state = entries.where(is_own).selectExpr(
+    state = entries.dropna(subset=["constant"]).selectExpr(
         "source", "constant AS value", "0D AS previous", "2D AS weight"
     )
+    next_state = _chebyshev_step(radius)
+    rate = (1 - math.sqrt(1 - radius**2)) / radius
+    spark, tasks = entries.sparkSession, entries.count() // _ENTRIES_PER_TASK + 2
+    with fixed_partitions(spark, tasks), cached(entries.repartition("source")) as matrix:
+        for step in range(1, math.ceil(math.log(tolerance / 2, rate))):
+            products = matrix.join(state.hint("shuffle_hash"), "source")
+            state = products.groupBy(F.col("target").alias("source")).agg(*next_state)
+            if step % _STEPS_PER_CUT == 0:
+                state = materialize(state)
+        return materialize(state.select(F.col("source").alias("node"), "value"))
+
+
+def _chebyshev_step(radius: float) -> list[Column]:
+    """Aggregates: a node's next state, from its matrix entries joined to their sources' states."""
+    is_own = F.col("constant").isNotNull()
     # As a column rather than a literal, the changing weight lets all steps share compiled code.
     weight = 1 / (1 - radius**2 / 4 * F.col("weight"))
     term = F.when(is_own, weight * F.col("constant") + (1 - weight) * F.col("previous")).otherwise(
         weight * F.col("coefficient") * F.col("value")
     )
-    next_state = [
+    return [
         F.sum(term).alias("value"),
         F.max(F.when(is_own, F.col("value"))).alias("previous"),
         F.max(weight).alias("weight"),
     ]
-    rate = (1 - math.sqrt(1 - radius**2)) / radius
-    with cached(entries.repartition("source")) as matrix:
-        for step in range(1, math.ceil(math.log(tolerance / 2, rate))):
-            products = matrix.join(state.hint("shuffle_hash"), "source")
-            state = products.groupBy(F.col("target").alias("source")).agg(*next_state)
-            if step % _STEPS_PER_CUT == 0:
-                state = materialize(state)
-        return materialize(state.select(F.col("source").alias("node"), "value"))
 
 
 def _best_merges(graph: DataFrame, total_volume: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -48,3 +47,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def fixed_partitions(spark: SparkSession, at_most: int) -> AbstractContextManager[None]:
+    """Shuffle into one fixed number of partitions for a block, without adaptive replanning.
+
+    This suits a loop whose steps all have the same, known size and must keep one partitioning.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(min(at_most, shuffle_partitions(spark))),
+        "spark.sql.adaptive.enabled": "false",
+    }
+    return session_settings(spark, settings)
