@@ -2,8 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +22,12 @@ def path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -105,24 +110,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in `parent` that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`.
 
+    It is removed at the end of a `with` block, by `remove`, or else when the application ends.
+    """
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Create a uniquely named folder in `parent` that is removed at the end of the block."""
-    folder = make_temporary_folder(spark, parent, prefix)
-    file_system, location = _locate(spark, folder)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
+        self.remove()
 
 
 def literal_pattern(path: str) -> str:

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tillroll.session import session_settings
 
 # Without this, a small cached result keeps every shuffle partition and makes a file of each.
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,24 +32,46 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), "tillroll")
+    return borrowed_folder(spark).path
 
 
-def borrowed_folder(spark: SparkSession) -> AbstractContextManager[str]:
-    """A new, empty folder on shared storage that lasts for a block."""
-    return files.temporary_folder(spark, shared_folder(spark), "tillroll")
+def borrowed_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """A new, empty folder on shared storage that lasts for a `with` block."""
+    return files.TemporaryFolder(spark, shared_folder(spark), "tillroll")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table.
 
     This cuts lineage as `checkpoint()` does. Unlike a checkpoint, the table has a true size for
-    Spark to choose joins by, and later steps read only the columns that they need.
+    Spark to choose joins by, and later steps read only the columns that they need. A loop names
+    its last table as `replacing`, which is released once the new one is complete.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = borrowed_folder(spark)
+    rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _TABLE_FOLDERS[table] = folder
+    if replacing is not None:
+        release(replacing)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of `materialize`. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _TABLE_FOLDERS:
+            _TABLE_FOLDERS.pop(table).remove()
+
+
+@contextmanager
+def borrowed_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block."""
+    table = materialize(rows)
+    try:
+        yield table
+    finally:
+        release(table)
 
 
 @contextmanager

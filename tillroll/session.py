@@ -1,8 +1,11 @@
 """A Spark session with the settings that suit these jobs."""
 
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -28,6 +31,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can import it without installing."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "library", f"{package.name}-sources.zip")
+    if archive.exists() or not package.is_dir():
+        return
+    archive.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(archive, "w") as sources:
+        for module in sorted(package.rglob("*.py")):
+            sources.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    spark.sparkContext.addPyFile(str(archive))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
