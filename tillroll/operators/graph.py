@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_totals
 from tillroll.scratch import cached, materialize
 from tillroll.session import fixed_partitions
 
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), replacing=links)
     return links.toDF("node", "component")
 
 
@@ -124,7 +125,7 @@ def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own least neighbour."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = links.join(least, "low", "left")
+    moved = join_totals(links, least, "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
@@ -132,8 +133,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     mover = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(least, "high").select(mover.alias("high"), F.col("least").alias("low"))
-    return moved.distinct()
+    moved = join_totals(links, least, "high")
+    return moved.select(mover.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -43,6 +43,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.join(hot, key).unionByName(cold_rows.join(table, key, how))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by `key`, in a way that lets adaptive execution split hot keys.
+
+    It does that only if both sides come straight from a shuffle, whereas a plain join would reuse
+    the aggregate's partitioning. Wrapping the key hides that partitioning.
+    """
+    wrapped = [side.withColumn("_key", F.struct(key)) for side in (rows, totals)]
+    return wrapped[0].join(wrapped[1].drop(key), "_key", how).drop("_key")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = 64
 ) -> DataFrame:
