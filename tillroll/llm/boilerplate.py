@@ -12,6 +12,7 @@ from tillroll.llm.columns import (
     with_fields,
     with_lookup,
 )
+from tillroll.operators.joins import join_totals
 
 _PADDING = " \t\r\x0b\x0c"
 
@@ -52,7 +53,7 @@ def drop_boilerplate(
         .groupBy("key", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
-        .join(totals, "key")
+        .transform(join_totals, totals, "key")
         .where(F.col("pages") / F.col("site_pages") > max_ratio)
         .groupBy("key")
         .agg(F.collect_list("line").alias("value"))

@@ -100,21 +100,19 @@ def fit_character_models(
     )
     # The longest n-grams count occurrences, the others the distinct characters seen before them.
     own = F.when(length == order, F.struct(gram, F.col("n").alias("weight")))
-    shorter = F.struct(F.substring(gram, 2, order).alias("gram"), F.lit(1).cast("long").alias("weight"))
+    ending = F.substring(gram, 2, order).alias("gram")
+    shorter = F.when(length > 1, F.struct(ending, F.lit(1).cast("long").alias("weight")))
     context = Window.partitionBy("lang", F.left(gram, length - 1))
-    amounts = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    amount = F.lit([sizes[language] for language in languages]).cast("array<bigint>")[number]
     table = (
-        seen.select("lang", "n", F.inline(F.array_compact(F.array(own, F.when(length > 1, shorter)))))
+        seen.select("lang", "n", F.inline(F.array_compact(F.array(own, shorter))))
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
         .withColumn("share", (F.col("weight") - discount) / F.sum("weight").over(context))
-        .orderBy(F.desc(F.col("n") / amounts[F.col("lang")].cast("long")), length, "lang", "gram")
+        .orderBy(F.desc(F.col("n") / amount), length, "lang", "gram")
         .limit(max_grams)
-        .select(
-            (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).alias("lang"),
-            F.lpad(gram, order, "\0").alias("gram"),
-            "share",
-        )
+        .select(number.alias("lang"), F.lpad(gram, order, "\0").alias("gram"), "share")
         .toArrow()
     )
     text = "".join(table["gram"].to_numpy())
@@ -157,7 +155,8 @@ def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray
     Letters are lowered, each run of other characters becomes one space, and a space ends the text.
     """
     strings = [
-        " " * order + text + " " if any(map(str.isalpha, text)) else "" for text in texts.to_pylist()
+        " " * order + text + " " if any(map(str.isalpha, text)) else ""
+        for text in texts.to_pylist()
     ]
     bounds = bounds_of([len(text) for text in strings])
     raw = np.frombuffer(("".join(strings) + " " * order).encode("utf-32-le"), "<u4")

@@ -39,6 +39,17 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns(added).drop(name)
 
 
+def with_text_from(
+    docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame], *inputs: str
+) -> DataFrame:
+    """The rows that `rewrite` keeps, with its `text` and all their other columns as they were.
+
+    It gets `text` and `inputs`, and may add columns of any name.
+    """
+    rewritten = rewrite(docs.select("text", *inputs, F.struct("*").alias("row")))
+    return rewritten.select(F.inline(F.array(F.col("row").withField("text", F.col("text")))))
+
+
 def with_lookup(
     rows: DataFrame,
     name: str,

@@ -19,7 +19,7 @@ from tillroll.llm.batches import (
     struct_array,
     text_udf,
 )
-from tillroll.llm.columns import with_fields
+from tillroll.llm.columns import with_fields, with_text_from
 from tillroll.llm.fm_index import FMIndex
 from tillroll.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from tillroll.scratch import materialize
@@ -79,9 +79,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
     The columns stay as they are. Options and odd rows are as in `find_contamination`.
     """
-    found = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, **options)
-    cleaned = F.col("row").withField("text", F.col("clean_text"))
-    return found.where(~F.col("contaminated")).select(cleaned.alias("row")).select("row.*")
+
+    def clean(rows: DataFrame) -> DataFrame:
+        found = find_contamination(rows, benchmark, **options)
+        return found.where(~F.col("contaminated")).withColumn("text", F.col("clean_text"))
+
+    return with_text_from(docs, clean)
 
 
 @dataclass(frozen=True)
@@ -167,7 +170,7 @@ def _occurrences(
     texts = np.searchsorted(words.bounds + np.arange(len(words.bounds)), places, "right") - 1
 
     items = {}
-    hit_texts, hit_windows = np.divmod(sorted_distinct(texts * len(distinct) + windows), len(distinct))
+    hit_texts, hit_windows = np.divmod(sorted_distinct(texts << 32 | windows), 2**32)
     by_text = run_bounds(hit_texts)
     for start, end in zip(by_text, by_text[1:]):
         own = hit_windows[start:end]

@@ -65,7 +65,8 @@ def fit_machine(
         errors = ((machine.probability(present) - labels[rows]) / len(rows)).astype(np.float32)
         by_feature = (errors @ present)[:, None]
         by_factor = present.T @ (errors[:, None] * (present @ machine.factors))
-        gradients = (errors.sum().reshape(1, 1), by_feature, by_factor - by_feature * machine.factors)
+        by_factor -= by_feature * machine.factors
+        gradients = (errors.sum().reshape(1, 1), by_feature, by_factor)
         for optimizer, gradient in zip(optimizers, gradients):
             optimizer.step(gradient, step / steps)
     return machine
@@ -87,7 +88,7 @@ class _ShrinkingAdam:
         spread = np.sqrt(self._square / (1 - _MEMORY**self._steps)) + self._penalties + 1e-8
         size = self._rate * (1 - progress) / spread
         self._values -= size * self._mean
-        # Vectors at zero have no gradient, so the penalty sets in only as they have had time to grow.
+        # Vectors at zero have no gradient, so the penalty sets in slowly, as they grow.
         shrink = size * self._penalties * min(1, 4 * progress)
         length = np.linalg.norm(self._values, axis=1, keepdims=True)
         self._values *= np.maximum(length - shrink, 0) / np.maximum(length, 1e-12)

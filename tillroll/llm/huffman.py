@@ -88,9 +88,9 @@ class HuffmanCode:
         padded = np.pad(data, (0, 4 * CHECKPOINT_EVERY))
         windows = np.ndarray(len(padded) - 3, ">u4", padded, strides=1).astype(np.uint32)
         decoded = np.empty((steps.max(initial=0), len(steps)), np.int32)
-        places = checkpoints.astype(np.int64)
+        places, mask = checkpoints.astype(np.int64), 2**self._width - 1
         for row in decoded:
-            ahead = (windows[places >> 3] >> (32 - self._width - (places & 7))) & (2**self._width - 1)
+            ahead = (windows[places >> 3] >> (32 - self._width - (places & 7))) & mask
             symbol_table.take(ahead, out=row)
             places += length_table[ahead]
         return decoded.T[np.arange(len(decoded)) < steps[:, None]]

@@ -126,7 +126,8 @@ def _calibrate(
         return struct_array(entropies=list_array(entropies.ravel(), bounds), size=sizes)
 
     measured = text_udf(spark, measure, "entropies array<double>, size bigint", SLICE_BYTES)("text")
-    rows = with_fields(unseen, measured).drop("text").orderBy("draw", "lang").limit(max_texts).toArrow()
+    figures = with_fields(unseen, measured).drop("text")
+    rows = figures.orderBy("draw", "lang").limit(max_texts).toArrow()
     entropies = flat_list(rows["entropies"].combine_chunks())[0].reshape(len(rows), count)
     is_truth = rows["lang"].to_numpy()[:, None] == np.array(models.languages, object)
 

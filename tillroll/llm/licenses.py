@@ -21,8 +21,9 @@ from tillroll.llm.license_templates import PHRASES, TEMPLATES
 MAX_TEMPLATE_WORDS = 20_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The only characters outside A-Z whose lower case holds an ASCII letter: dotted I and kelvin.
-_LOWER_TO_ASCII = "[İK]"
+# The only characters outside A-Z whose lower case holds an ASCII letter.
+_LOWER_TO_ASCII = "[\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}]"
+_STAND_IN = "\N{REPLACEMENT CHARACTER}"
 
 
 def scan_licenses(
@@ -103,7 +104,8 @@ def match_templates(
     catalog = _catalog(templates, vocabulary, Fraction(str(threshold)))
 
     def blocks(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - stride - 1, F.lit(0)), F.lit(stride))
+        last_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
+        starts = F.sequence(F.lit(0), last_start, F.lit(stride))
         return F.transform(starts, lambda start: F.slice(words, start + 1, 2 * stride))
 
     held, wanted, needed = F.col("held"), F.col("wanted"), F.col("needed")
@@ -131,12 +133,12 @@ def match_templates(
 
 def _words() -> Column:
     """Lower-case words. For ASCII wordings this equals lowering A-Z alone, and is much faster."""
-    lowered = F.lower(F.regexp_replace(text_or_empty(), _LOWER_TO_ASCII, "�"))
+    lowered = F.lower(F.regexp_replace(text_or_empty(), _LOWER_TO_ASCII, _STAND_IN))
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _split(wording: str) -> list[str]:
-    return re.findall(_WORD, re.sub(_LOWER_TO_ASCII, "�", wording).lower())
+    return re.findall(_WORD, re.sub(_LOWER_TO_ASCII, _STAND_IN, wording).lower())
 
 
 def _array(words: Sequence[str]) -> Column:
@@ -156,7 +158,8 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
             F.sequence(F.lit(0), F.size(words) - 1),
             lambda start: F.slice(words, start + 1, len(phrase)) == _array(phrase),
         )
-        found = F.transform(starts, lambda n: F.struct(n.alias("start"), F.lit(label).alias("label")))
+        named = F.lit(label).alias("label")
+        found = F.transform(starts, lambda start: F.struct(start.alias("start"), named))
         return F.when(F.array_contains(words, phrase[0]), found).otherwise(nowhere)
 
     nowhere = F.array().cast("array<struct<start: int, label: string>>")
@@ -170,9 +173,9 @@ def _rarest_first(docs: DataFrame, vocabulary: set[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-def _catalog(templates: Sequence[tuple[str, str]], vocabulary: list[str], share: Fraction) -> Column:
+def _catalog(templates: Sequence[tuple[str, str]], order: list[str], share: Fraction) -> Column:
     """The templates as a constant: their `wanted` words in order, and how many are `needed`."""
-    rank = {word: place for place, word in enumerate(vocabulary)}
+    rank = {word: place for place, word in enumerate(order)}
     entries = []
     for number, (label, wording) in enumerate(templates):
         wanted = sorted(set(_split(wording)), key=rank.get)
@@ -199,5 +202,5 @@ def _explains_better(other: Column) -> Column:
     shared = F.size(F.array_intersect(other["wanted"], "held"))
     is_alike = F.size(F.array_intersect(other["wanted"], "wanted")) >= F.col("needed")
     own = F.size("shared")
-    is_closer = F.array(shared / F.size(other["wanted"]), shared) > F.array(own / F.size("wanted"), own)
-    return is_alike & is_closer
+    fit = F.array(shared / F.size(other["wanted"]), shared)
+    return is_alike & (fit > F.array(own / F.size("wanted"), own))

@@ -70,7 +70,8 @@ def drop_near_duplicates(
 
 def _row_key() -> Column:
     """Orders rows by id, and tells apart different texts that have the same one."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_hash)
 
 
 def _groups(
@@ -79,8 +80,8 @@ def _groups(
     """Each `row` with the `size` of its set, its group's `leader` and its `n_links`."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
-    summary = set_summary(docs.sparkSession, n)
-    rows = materialize(docs.select(_row_key().alias("row"), summary.alias("set")).select("row", "set.*"))
+    summary = set_summary(docs.sparkSession, n).alias("set")
+    rows = materialize(docs.select(_row_key().alias("row"), summary).select("row", "set.*"))
     classes = (
         rows.where(F.col("size") > 0)
         .groupBy(*SET_KEY)

@@ -64,7 +64,9 @@ class MergeRules:
         symbols[ranges(bounds[order], sizes[order])] = np.concatenate([merged, *rest])
         return symbols[: bounds[-1]], bounds
 
-    def _merge_in_step(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _merge_in_step(
+        self, symbols: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Take the best pair of every word at once, until all agendas are empty."""
         # A symbol that merges with nothing opens each word and closes the last.
         symbols = np.insert(symbols, bounds_of(sizes), -1)
@@ -73,7 +75,8 @@ class MergeRules:
         while len(changed):
             found, rules = find_sorted(self._pairs, _pair(symbols[changed], symbols[changed + 1]))
             ranks[changed] = _NO_MERGE
-            ranks[changed[found]], results[changed[found]] = self._ranks[rules], self._results[rules]
+            ranks[changed[found]] = self._ranks[rules]
+            results[changed[found]] = self._results[rules]
             agenda = ranks << 32 | np.arange(len(ranks))
             best = np.minimum.reduceat(agenda, np.flatnonzero(symbols < 0))
             places = best[best >> 32 < _NO_MERGE] & 0xFFFFFFFF

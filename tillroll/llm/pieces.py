@@ -97,11 +97,12 @@ class PieceCodec:
         data, piece_bounds = flat_bytes(self._surfaces.take(ids))
         data, byte_bounds = data.tobytes(), piece_bounds[bounds]
         first_pieces = np.searchsorted(piece_bounds, byte_bounds, "right") - 1
+        with_own_space = (self._byte_ids[ord(" ")], self._library.unk_id())
         texts = []
         for start, end, first in zip(byte_bounds, byte_bounds[1:], first_pieces):
             text = _valid_text(data[start:end])
-            if self._adds_space and text and ids[first] != self._byte_ids[ord(" ")]:
-                text = text if ids[first] == self._library.unk_id() else text.removeprefix(" ")
+            if self._adds_space and text and ids[first] not in with_own_space:
+                text = text.removeprefix(" ")
             texts.append(text)
         return pa.array(texts, pa.string())
 
@@ -155,4 +156,5 @@ def _valid_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _UNDECODABLE_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        escaped = data.decode(errors="surrogateescape")
+        return _UNDECODABLE_BYTE.sub("\N{REPLACEMENT CHARACTER}", escaped)

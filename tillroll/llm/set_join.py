@@ -16,7 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import flat_list, owners_of, ranges, run_bounds, sorted_distinct
@@ -75,7 +75,8 @@ def link_sets(sets: DataFrame, threshold: Threshold, block_tokens: int = BLOCK_T
 def _with_blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
     """Give similar sets the same `block` where they fit, by their least hash."""
     anchor = F.array_min(F.transform("tokens", lambda token: token % 2**HASH_BITS))
-    sets = materialize(sets.withColumns({"anchor": anchor, "load": F.size("tokens") + _SET_OVERHEAD}))
+    load = F.size("tokens") + _SET_OVERHEAD
+    sets = materialize(sets.withColumns({"anchor": anchor, "load": load}))
     blocks = (sets.agg(F.sum("load")).first()[0] or 0) // block_tokens + 1
     crowded = (
         sets.groupBy("anchor")
@@ -93,20 +94,18 @@ def _with_blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
 def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The blocks in which each set may have a partner that is no larger than itself."""
     size, left, smallest = F.col("size"), F.col("left"), F.col("smallest")
-    postings = sets.select(
-        *SET_KEY, "block", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token")
-    ).withColumn("left", (F.col("n") - F.col("place")).cast("long"))
-
-    def prefix(is_early: Column) -> DataFrame:
-        return postings.where(is_early).drop("n", "place")
-
+    postings = (
+        sets.withColumn("shared", F.size("tokens").cast("long"))
+        .select(*SET_KEY, "block", "shared", F.posexplode("tokens").alias("place", "token"))
+        .withColumn("left", F.col("shared") - F.col("place"))
+    )
     index = (
-        prefix(threshold.is_met(left, size, size))
+        postings.where(threshold.is_met(left, size, size))
         .groupBy("token", "block")
         .agg(F.min(size).alias("smallest"), F.max(left).alias("most_left"))
     )
     return (
-        prefix(threshold.within_reach(left, size))
+        postings.where(threshold.within_reach(left, size))
         .drop("block")
         .join(index, "token")
         .where((smallest <= size) & threshold.within_reach(F.col("most_left"), size))
@@ -116,7 +115,9 @@ def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _link_blocks(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:
+def _link_blocks(
+    batches: Iterator[pa.RecordBatch], threshold: Threshold
+) -> Iterator[pa.RecordBatch]:
     """Hold one block's residents at a time, and let its visitors stream past."""
 
     def runs() -> Iterator[tuple[int, bool, pa.RecordBatch]]:
@@ -168,9 +169,8 @@ class _Block:
                     found.extend((row, root, 0) for root in others)
                     self._roots[np.isin(self._roots, others)] = first
         rows, roots, links = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.record_batch(
-            {"node": visitors["node"].take(rows), "partner": self._nodes.take(roots), "links": links}
-        )
+        ends = {"node": visitors["node"].take(rows), "partner": self._nodes.take(roots)}
+        return pa.record_batch(ends | {"links": links})
 
     def resident_links(self) -> pa.RecordBatch:
         """How many links the visitors so far have brought each resident."""
@@ -195,7 +195,8 @@ class _Block:
         sizes = self._sizes[others]
         passed = (sizes < size) | (sizes == size) & (self._fingerprints[others] < fingerprint)
         passed &= threshold.within_reach(sizes, size)
-        passed &= threshold.is_met(np.minimum(left[mine], self._bounds[others + 1] - theirs), size, sizes)
+        at_most = np.minimum(left[mine], self._bounds[others + 1] - theirs)
+        passed &= threshold.is_met(at_most, size, sizes)
         others, mine, theirs = others[passed], mine[passed], theirs[passed]
         if not len(others):
             return others
@@ -204,7 +205,8 @@ class _Block:
         at_most = self._suffix_bound(ranks, others, mine, theirs)
         passed = threshold.is_met(at_most, size, self._sizes[others])
         others, theirs = others[passed], theirs[passed]
-        overlaps = self._overlaps(ranks[self._vocabulary.take(ranks, mode="clip") == tokens], others, theirs)
+        in_block = self._vocabulary.take(ranks, mode="clip") == tokens
+        overlaps = self._overlaps(ranks[in_block], others, theirs)
         return others[threshold.is_met(overlaps, size, self._sizes[others])]
 
     def _suffix_bound(

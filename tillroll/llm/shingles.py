@@ -109,9 +109,9 @@ def shared_tokens(docs: DataFrame, summaries: DataFrame, n: int) -> DataFrame:
 def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text, their bounds, and each set's fingerprint."""
     words = split_words(texts, WHITE_SPACE)
-    n_words = np.diff(words.bounds)
+    word_hashes, n_words = hash_words(words.vocabulary)[words.numbers], np.diff(words.bounds)
     # Zeros after each text complete the single shingle of a text with fewer than n words.
-    padded = np.insert(hash_words(words.vocabulary)[words.numbers], np.repeat(words.bounds[1:], n), 0)
+    padded = np.insert(word_hashes, np.repeat(words.bounds[1:], n), 0)
     hashes = np.zeros(len(padded) - n + 1, np.uint64)
     for step in range(n):
         hashes += padded[step : step + len(hashes)]
@@ -147,7 +147,8 @@ def _parcels(texts: pa.Array, n: int, buckets: int, hot: np.ndarray) -> pa.Recor
     shingles, owners, targets = shingles[order], owners[order], targets[order]
     by_bucket, by_run = run_bounds(targets), run_bounds(targets, owners)
     runs = np.empty(len(by_run) - 1, _RUN)
-    runs["fingerprint"], runs["size"] = fingerprints[owners[by_run[:-1]]], sizes[owners[by_run[:-1]]]
+    runs["fingerprint"] = fingerprints[owners[by_run[:-1]]]
+    runs["size"] = sizes[owners[by_run[:-1]]]
     runs["length"] = np.diff(by_run)
     return pa.record_batch(
         {
@@ -176,4 +177,5 @@ def _count_bucket(
     tokens = classes << HASH_BITS | shingles[shared] & (2**HASH_BITS - 1)
     bounds = np.searchsorted(shared, bounds_of(runs["length"]))
     sets = {name: runs[name].astype(np.int64) for name in SET_KEY}
-    return pa.record_batch(sets | {"tokens": list_array(tokens, bounds)}).filter(np.diff(bounds) > 0)
+    sets["tokens"] = list_array(tokens, bounds)
+    return pa.record_batch(sets).filter(np.diff(bounds) > 0)

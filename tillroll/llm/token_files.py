@@ -99,8 +99,8 @@ def write_token_files(
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = _format_blocks(batches, block_checkpoints)
-            for entries in storage.write_chunks(location, "ids-{}.huff", blocks, header, file_bytes):
-                yield pa.RecordBatch.from_pylist(entries, _BLOCKS)
+            written = storage.write_chunks(location, "ids-{}.huff", blocks, header, file_bytes)
+            return (pa.RecordBatch.from_pylist(entries, _BLOCKS) for entries in written)
 
         with borrowed_table(coded.mapInArrow(write, from_arrow_schema(_BLOCKS))) as blocks:
             index = with_running_totals(blocks, [], ["part", "block"], start=F.col("n_tokens"))

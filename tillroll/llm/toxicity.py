@@ -55,7 +55,7 @@ def fit_toxicity(
     common_terms: int = 256,
     rank: int = 8,
     epochs: int = 20,
-    weight_penalty: float = 0.3,
+    weight_penalty: float = 0.2,
     factor_penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn `labels.toxic` from the whole texts of at most `max_examples` labelled documents.

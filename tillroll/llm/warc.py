@@ -119,7 +119,8 @@ def read_warc(
         for batch in batches:
             for part in slices(batch["length"].to_numpy(), max_read):
                 chunks = storage.read_chunks(location, batch[part].to_pylist(), max_gap, max_read)
-                yield pa.RecordBatch.from_pylist([parse_record(data) for _, data in chunks], _RECORDS)
+                records = [parse_record(data) for _, data in chunks]
+                yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
     return (
         selected.select("file", "offset", "length")
@@ -134,6 +135,7 @@ def _revisits(rows: DataFrame, responses: DataFrame) -> DataFrame:
     original = F.struct("page_id", "url", "record_id").alias("original")
     is_original = F.struct("page_id", "url") == F.struct("original.page_id", "original.url")
     copies, first = F.col("copies"), F.col("first")
+    last = F.least(copies, first + _REVISITS_PER_ROW - 1)
     return (
         rows.groupBy(*_PAGE)
         .count()
@@ -142,7 +144,7 @@ def _revisits(rows: DataFrame, responses: DataFrame) -> DataFrame:
         .where(copies > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_REVISITS_PER_ROW))))
         .repartition(*_PAGE, "first")
-        .withColumn("copy", F.explode(F.sequence(first, F.least(copies, first + _REVISITS_PER_ROW - 1))))
+        .withColumn("copy", F.explode(F.sequence(first, last)))
         .select(*_PAGE, "original")
     )
 
