@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.boilerplate import drop_boilerplate
+from tillroll.llm.columns import with_text_from
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.pieces import encode_pieces
@@ -21,16 +22,14 @@ from tillroll.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labels finds toxic. One fifth of them is kept back to judge it by."""
+    """Drop what a model of the labels finds toxic. A fifth of them are kept back to test it."""
     labels = corpus_table(spark, sf_dir, "labels").where(~in_fold(5, 0))
     return drop_toxic(docs, fit_toxicity(docs, labels))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that are common on a document's source. No document is dropped."""
-    cleaned = drop_boilerplate(docs.select("source", "text", F.struct("*").alias("row")))
-    rows = cleaned.select(F.col("row").withField("text", F.col("text")).alias("row"))
-    return rows.select("row.*").withColumn("n_chars", _n_chars())
+    return with_text_from(docs, drop_boilerplate, "source").withColumn("n_chars", _n_chars())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut benchmark passages out of those that have only a little."""
+    """Drop contaminated documents, and cut any benchmark passages out of the others."""
     cleaned = drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
     return cleaned.withColumn("n_chars", _n_chars())
 
