@@ -14,4 +14,4 @@ cleaned AS (
     GROUP BY doc_id)
 SELECT doc_id, source, coalesce(kept, text) AS text, coalesce(n_lines, 0) AS n_lines,
     coalesce(n_dropped_lines, 0) AS n_dropped_lines
-FROM documents LEFT JOIN cleaned USING (doc_id)
+FROM (SELECT doc_id, source, text FROM documents) LEFT JOIN cleaned USING (doc_id)
