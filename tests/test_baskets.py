@@ -10,12 +10,15 @@ import pytest
 from tests import brute_force
 from tests.builders import baskets_table
 from tests.compare import assert_same_rows
+from tillroll import scratch
 from tillroll.baskets import queries
 from tillroll.baskets.itemsets import frequent_itemsets
 from tillroll.baskets.network import item_communities, item_copurchase_rank
 from tillroll.baskets.pairs import build_baskets, item_pair_lift
 from tillroll.operators import joins
+from tillroll.operators.graph import modularity_communities
 from tillroll.session import session_settings
+from tillroll.sources.literals import literal_table
 from tillroll.sources.tables import receipt_rows
 
 
@@ -100,3 +103,11 @@ def test_communities_are_connected_modular_and_repeatable(spark, data_dir):
 
     records = receipt_rows(spark, data_dir)
     assert_same_rows(item_communities(records.union(records).repartition(5)).collect(), rows)
+
+
+def test_a_long_chain_is_divided_well_and_leaves_one_scratch_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path))
+    links = dict.fromkeys(itertools.pairwise(f"item {number:04}" for number in range(1501)), 3)
+    table = literal_table(spark, ["a", "b"], list(links)).selectExpr("*", "3 AS weight")
+    assert brute_force.modularity(links, dict(modularity_communities(table).collect())) > 0.9
+    assert len(list(tmp_path.iterdir())) == 1

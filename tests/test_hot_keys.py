@@ -1,12 +1,16 @@
 """One file, group or receipt with most of the rows must not become the work of one task."""
 
+from itertools import permutations
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import baskets_table
+from tests.compare import assert_same_rows
 from tillroll.baskets.pairs import build_baskets
 from tillroll.models.recommendations import ANY_BASKET, Recommender
+from tillroll.operators.graph import solve_fixed_point, spread_sources
 from tillroll.operators.ordering import number_records, with_running_totals
 from tillroll.session import session_settings
 
@@ -44,8 +48,31 @@ def test_a_long_receipt_is_gathered_in_small_blocks(spark):
     assert sum(sizes) == 5_000 and max(sizes) < 200
 
 
-def test_items_that_meet_only_on_outsized_receipts_make_no_rules(spark):
-    giant = [f"item {number}" for number in range(5_000)]
-    rules = Recommender.fit(baskets_table(spark, [giant] * 5 + [giant[:2]])).rules
+@pytest.mark.parametrize("width", [256, 257])
+def test_three_equal_baskets_give_all_their_rules_at_any_width(spark, width):
+    basket = [f"item {number}" for number in range(width)]
+    rules = Recommender.fit(baskets_table(spark, [basket] * 3)).rules
     paired = rules.where(rules.cue != ANY_BASKET).select("cue", "item_name")
-    assert sorted(paired.collect()) == [("item 0", "item 1"), ("item 1", "item 0")]
+    assert sorted(paired.collect()) == sorted(permutations(basket, 2))
+
+
+def test_the_offers_for_a_giant_receipt_come_from_many_tasks(spark):
+    names = [f"item {number}" for number in range(5_000)]
+    recommender = Recommender.fit(baskets_table(spark, [["milk", name] for name in names] * 3))
+    shown = baskets_table(spark, [names[1:]]).select("receipt_id", "item_name")
+    assert busiest_share(recommender.offers(shown), "chance") < 0.3
+    assert recommender.suggest(shown).collect() == [("r0", ["milk", "item 0"])]
+
+
+def test_a_node_tied_to_all_others_is_spread_and_still_solved_exactly(spark, as_on_large_data):
+    size = 2_000
+    leaves = spark.range(1, size + 1)
+    coefficients = leaves.selectExpr("id AS target", "0L AS source", "0.1D AS coefficient").union(
+        leaves.select(F.lit(0), "id", F.lit(0.1 / size))
+    )
+    spread = spread_sources(coefficients, entries_per_salt=20).repartition("source", "salt")
+    assert busiest_share(spread, "coefficient") < 0.25
+    constants = spark.range(size + 1).selectExpr("id AS node", "double(id = 0) AS constant")
+    solution = solve_fixed_point(coefficients, constants, 0.1, 1e-10, entries_per_salt=20)
+    expected = [(0, 1 / 0.99), *((leaf, 0.1 / 0.99) for leaf in range(1, size + 1))]
+    assert_same_rows(solution.collect(), expected)

@@ -95,6 +95,12 @@ class TestBuyers:
         assert found["a"] < found["unseen"] < found["b"]
         assert predictions("2") == pytest.approx(found)
 
+    def test_an_item_on_a_single_receipt_is_a_clue(self, spark):
+        earlier = [record(receipt_id=flag, item_name=flag, buyer_sex=flag) for flag in "12"]
+        later = [record(receipt_id=f"later {flag}", item_name=flag, **LATER) for flag in "12"]
+        rows = sorted(buyer_sex_model(records_table(spark, earlier + later), CUTOFF).collect())
+        assert rows[0].p_female < 0.5 < rows[1].p_female
+
     @pytest.mark.parametrize("earlier_flags", ["", "3", "13", "1133333"])
     def test_too_few_receipts_still_give_chances(self, spark, earlier_flags):
         earlier = [record(receipt_id=f"e{n}", buyer_age=f) for n, f in enumerate(earlier_flags)]
@@ -104,8 +110,8 @@ class TestBuyers:
 
 
 class TestCategories:
-    @pytest.mark.parametrize(("tables", "accuracy"), [("data_dir", 0.9), ("awkward_dir", 0)])
-    def test_unknown_names_are_placed(self, spark, request, tables, accuracy):
+    @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+    def test_unknown_names_are_placed(self, spark, request, tables):
         folder = request.getfixturevalue(tables)
         expected = select(
             folder,
@@ -119,9 +125,11 @@ class TestCategories:
         rows = queries.item_category_model(spark, folder).collect()
         assert_same_rows([row[:2] for row in rows], expected)
         assert all(row.predicted_category for row in rows)
-        known = [row for row in rows if row.recorded_category]
+
+    def test_most_unknown_names_are_placed_right(self, spark, data_dir):
+        known = queries.item_category_model(spark, data_dir).dropna().collect()
         right = sum(row.predicted_category == row.recorded_category for row in known)
-        assert right >= accuracy * len(known)
+        assert right >= 0.9 * len(known) > 0
 
     def test_only_names_and_earlier_categories_matter(self, spark):
         earlier = {"焼きプリン": PUDDING, "生プリン": PUDDING, "桃ゼリー": JELLY}
@@ -161,6 +169,15 @@ class TestForecast:
         assert rows and all(0 <= row.forecast_count < math.inf for row in rows)
         assert_same_rows(forecast(changed_from(records, FORECAST_START, "item_count", "99")), rows)
 
+    @pytest.mark.parametrize("days_on_sale", [20, 364, 380])
+    def test_a_launch_is_no_season_whatever_else_sold_before(self, spark, days_on_sale):
+        days = [FORECAST_START - timedelta(offset + 1) for offset in range(days_on_sale)]
+        rows = [record(**at(day.isoformat()), item_count="1000") for day in days]
+        rows.append(record(**at("2023-01-01"), category=JELLY))
+        forecast = daily_demand_forecast(records_table(spark, rows), FORECAST_START)
+        steady = forecast.where(forecast.category == PUDDING).collect()
+        assert [row.forecast_count for row in steady] == pytest.approx([1000] * 28, rel=0.01)
+
     def test_learns_the_days_of_the_week(self, spark):
         days = [FORECAST_START + timedelta(offset) for offset in range(-100, 28)]
         rows = [
@@ -205,9 +222,16 @@ class TestHourClusters:
 
 
 class TestRecommendations:
-    @pytest.mark.parametrize(("tables", "gain"), [("data_dir", 1.3), ("awkward_dir", 0)])
-    def test_beats_the_best_sellers(self, spark, request, tables, gain):
-        folder = request.getfixturevalue(tables)
+    def test_beats_the_best_sellers(self, spark, data_dir):
+        hits, best_seller_hits = self.checked_hits(spark, data_dir)
+        assert hits >= 1.3 * best_seller_hits > 0
+
+    def test_awkward_receipts_get_proper_lists(self, spark, awkward_dir):
+        self.checked_hits(spark, awkward_dir)
+
+    @staticmethod
+    def checked_hits(spark, folder: str) -> tuple[int, int]:
+        """Check every list, and count its hits and those of a list of best sellers."""
         receipts = select(
             folder,
             """SELECT receipt_id, min(sale_date) AS day,
@@ -227,7 +251,7 @@ class TestRecommendations:
             assert row.hit == (row.hidden_item in row.suggestions)
             unshown = (name for name in ranking if name not in shown)
             best_seller_hits += row.hidden_item in itertools.islice(unshown, 5)
-        assert sum(row.hit for row in rows) >= gain * best_seller_hits
+        return sum(row.hit for row in rows), best_seller_hits
 
     def test_lists_run_short_only_when_names_run_out(self, spark):
         training = [["tea", "cake"]] * 30 + [["rice"]] * 35 + [[name] for name in "abcdefgh"]
@@ -258,6 +282,18 @@ class TestMissions:
         assert found == {("07", "morning"), ("20", "evening")}
         assert spark.read.parquet(str(tmp_path)).count() == 2
 
+    def test_thousands_of_categories_all_keep_their_identity(self, spark, tmp_path):
+        rows = [
+            record(receipt_id=f"r{number}", sale_hour=hour, category=f"{hour} {number}")
+            for number, hour in enumerate(["07", "20"] * 2500)
+        ]
+        # These receipts have no hour, so only their one category can place them.
+        rows += [row | {"receipt_id": row["category"], "sale_hour": None} for row in rows]
+        result = shopping_missions(records_table(spark, rows), str(tmp_path), missions=2).collect()
+        placed = [row for row in result if not row.receipt_id.startswith("r")]
+        found = {(row.receipt_id[:2], row.mission_name.split(" + ")[0]) for row in placed}
+        assert found == {("07", "morning"), ("20", "evening")}
+
     @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
     def test_every_receipt_gets_a_mix(self, spark, request, tables):
         folder = request.getfixturevalue(tables)

@@ -1,18 +1,16 @@
 """The network in which two items are tied by the number of baskets that hold both."""
 
 import math
-from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.pairs import BLOCK_SIZE, Baskets, build_baskets, with_item_details
+from tillroll.baskets.pairs import BLOCK_SIZE, build_baskets, wide_baskets, with_item_details
 from tillroll.operators.graph import both_ways, modularity_communities, solve_fixed_point
+from tillroll.operators.joins import join_totals, salted_join
 from tillroll.scratch import materialize
 
-# Their 255 combinations are all that is ever collected about the baskets that are set aside.
-_WIDE_BASKETS = 8
-
 
 def item_copurchase_rank(
     records: DataFrame,
@@ -22,18 +20,27 @@ def item_copurchase_rank(
 ) -> DataFrame:
     """Weighted PageRank of the items that were bought with any other.
 
-    The widest baskets are not expanded into ties. Each becomes one hub node that holds the mean
-    of its members, which leads to the very same scores.
+    No basket wider than `block_size` is expanded into ties. Each becomes one hub node that holds
+    the mean of its members, which leads to the very same scores.
     """
-    baskets = build_baskets(records, _WIDE_BASKETS, block_size=block_size)
-    ties = both_ways(materialize(baskets.ordinary_pairs()))
-    nodes = materialize(_degrees(baskets, ties))
-    coefficients, constants = _rank_equations(nodes, ties, baskets.wide_sizes, damping)
+    baskets = build_baskets(records, set_aside=0, block_size=block_size)
+    below_all_items = -1 - F.monotonically_increasing_id()
+    hubs = materialize(wide_baskets(baskets.blocks, block_size).withColumn("hub", below_all_items))
+    wide = baskets.blocks.join(hubs, "receipt_id")
+    members = materialize(wide.select("hub", "width", F.explode("items").alias("item")))
+    ordinary = replace(baskets, blocks=baskets.blocks.join(hubs, "receipt_id", "left_anti"))
+    ties = both_ways(materialize(ordinary.ordinary_pairs()))
+    nodes = materialize(_degrees(ties, members))
+    coefficients, constants = _rank_equations(nodes, ties, members, damping)
     # The way through a hub takes two steps but is damped only once, which slows convergence.
-    through_hubs = [math.sqrt(damping * size / (size - 1 + damping)) for size in baskets.wide_sizes]
-    solution = solve_fixed_point(coefficients, constants, max([damping, *through_hubs]), tolerance)
-    return nodes.join(solution, F.col("item") == F.col("node")).select(
-        "item_name", "neighbours", "strength", (F.col("value") * F.col("strength")).alias("score")
+    narrowest = hubs.agg(F.min("width")).first()[0]
+    radius = math.sqrt(damping * narrowest / (narrowest - 1 + damping)) if narrowest else damping
+    solution = solve_fixed_point(coefficients, constants, radius, tolerance)
+    score = (F.col("value") * F.col("strength")).alias("score")
+    return (
+        nodes.join(solution.withColumnRenamed("node", "item"), "item")
+        .join(baskets.items, "item")
+        .select("item_name", "neighbours", "strength", score)
     )
 
 
@@ -43,74 +50,67 @@ def item_communities(records: DataFrame, min_joint: int = 3, min_lift: int = 2)
     pairs = baskets.frequent_pairs(min_joint)
     observed = F.col("joint_receipts").cast("decimal(18)") * baskets.count
     by_chance = F.col("receipts_a").cast("decimal(18)") * F.col("receipts_b")
-    links = pairs.where(observed >= by_chance * min_lift).select(
-        "a", "b", F.col("joint_receipts").alias("weight")
-    )
-    members = materialize(
-        modularity_communities(links)
-        .join(baskets.items, F.col("node") == F.col("item"))
-        .select("item_name", "label")
-    )
+    strong = pairs.where(observed >= by_chance * min_lift)
+    links = strong.select("item_name_a", "item_name_b", "joint_receipts").toDF("a", "b", "weight")
+    members = modularity_communities(links).select(F.col("node").alias("item_name"), "label")
     communities = members.groupBy("label").agg(
         F.min("item_name").alias("community"), F.count("*").alias("community_size")
     )
-    return members.join(communities, "label").drop("label")
+    return join_totals(members, communities, "label").drop("label")
 
 
 def _rank_equations(
-    nodes: DataFrame, ties: DataFrame, wide_sizes: Sequence[int], damping: float
+    nodes: DataFrame, ties: DataFrame, members: DataFrame, damping: float
 ) -> tuple[DataFrame, DataFrame]:
     """The coefficients and constants of PageRank, with score / strength as the unknowns.
 
-    Hubs are numbered from -1 downwards. A hub hands each member its own value back along with
-    the others', and the member's larger divisor takes that out again.
+    A hub hands each member its own value back along with the others', and the member's larger
+    divisor takes that out again.
     """
-    divisor = F.col("strength") + damping * F.bit_count("wide_bits")
-    members = nodes.select(F.col("item").alias("a"), "wide_bits", divisor.alias("divisor"))
-    coefficients = ties.join(members, "a").select(
-        F.col("a").alias("target"),
-        F.col("b").alias("source"),
-        (damping * F.col("joint_receipts") / F.col("divisor")).alias("coefficient"),
+    divisor = F.col("strength") + damping * F.col("hubs")
+    into_items = ties.toDF("item", "source", "weight").union(members.select("item", "hub", "width"))
+    coefficients = (
+        into_items.join(nodes, "item")
+        .select("item", "source", damping * F.col("weight") / divisor)
+        .union(members.select("hub", "item", 1 / F.col("width")))
     )
     restart = (1 - damping) / max(nodes.count(), 1)
-    constants = members.select("a", restart / F.col("divisor")).toDF("node", "constant")
-    for bit, size in enumerate(wide_sizes):
-        hub, inside = F.lit(-1 - bit), members.where(F.getbit("wide_bits", F.lit(bit)) == 1)
-        into_hub = inside.select(hub, "a", F.lit(1 / size))
-        out_of_hub = inside.select("a", hub, damping * size / F.col("divisor"))
-        coefficients = coefficients.union(into_hub).union(out_of_hub)
-        constants = constants.union(inside.select(hub, F.lit(0.0)).distinct())
-    return coefficients, constants
+    constants = nodes.select("item", restart / divisor).union(
+        members.select("hub", F.lit(0.0)).distinct()
+    )
+    return coefficients.toDF("target", "source", "coefficient"), constants.toDF("node", "constant")
+
 
+def _degrees(ties: DataFrame, members: DataFrame) -> DataFrame:
+    """Each tied item's `neighbours`, `strength` and number of `hubs`, counting all baskets.
 
-def _degrees(baskets: Baskets, ties: DataFrame) -> DataFrame:
-    """The items that have `neighbours`, with their `strength`, counting all baskets."""
-    only_here = F.col("wide_bits_a").bitwiseAND(F.col("wide_bits_b")) == 0
-    ordinary = (
-        with_item_details(ties, baskets.items.select("item", "wide_bits"))
-        .groupBy(F.col("a").alias("item"))
-        .agg(F.count_if(only_here).alias("neighbours"), F.sum("joint_receipts").alias("strength"))
+    Items in exactly the same wide baskets are one kind and reach the same items through them, so
+    only kinds are paired up. Baskets that do not overlap have a single kind each.
+    """
+    in_hubs = members.groupBy("item").agg(
+        F.bit_xor(F.xxhash64("hub")).alias("kind"),
+        F.sum(F.col("width") - 1).alias("strength"),
+        F.count("*").alias("hubs"),
+    )
+    kinds = join_totals(members, in_hubs, "item").groupBy("hub", "kind").count()
+    reached = kinds.toDF("hub", "kind_b", "items_b")
+    meetings = (
+        salted_join(kinds.toDF("hub", "kind_a", "items_a"), reached, "hub", spread_by="kind_a")
+        .select("kind_a", "kind_b", "items_b")
+        .distinct()
+    )
+    reach = meetings.groupBy(F.col("kind_a").alias("kind")).agg(
+        (F.sum("items_b") - 1).alias("neighbours")
     )
-    wide_strength = sum(
-        F.getbit("wide_bits", F.lit(bit)).cast("bigint") * (size - 1)
-        for bit, size in enumerate(baskets.wide_sizes)
+    counted_twice = with_item_details(ties, in_hubs.select("item", "kind")).join(
+        meetings, ["kind_a", "kind_b"], "left_semi"
     )
+    figures = ("neighbours", "strength", "hubs")
     return (
-        baskets.items.join(ordinary, "item", "left")
-        .fillna(0)
-        .withColumn("neighbours", F.col("neighbours") + _wide_neighbours(baskets))
-        .withColumn("strength", F.col("strength") + wide_strength)
-        .where(F.col("neighbours") > 0)
+        join_totals(in_hubs, reach, "kind")
+        .select("item", *figures)
+        .union(ties.selectExpr("a", "1", "joint_receipts", "0"))
+        .union(counted_twice.selectExpr("a", "-1", "0", "0"))
+        .groupBy("item")
+        .agg(*[F.sum(name).alias(name) for name in figures])
     )
-
-
-def _wide_neighbours(baskets: Baskets) -> Column:
-    """How many other items share a wide basket with an item, which depends on its bits alone."""
-    if not baskets.wide_sizes:
-        return F.lit(0)
-    items_by_bits = dict(baskets.items.groupBy("wide_bits").count().collect())
-    reach = [
-        max(sum(count for other, count in items_by_bits.items() if other & bits) - 1, 0)
-        for bits in range(2 ** len(baskets.wide_sizes))
-    ]
-    return F.get(F.lit(reach), F.col("wide_bits").cast("int"))

@@ -53,10 +53,6 @@ class Baskets:
         """Every pair that at least `min_joint` baskets hold, with the details of both items."""
         if len(self.wide_sizes) >= min_joint:
             raise ValueError("so many baskets were set aside that they alone could hold a pair")
-        return self.proposed_pairs(min_joint)
-
-    def proposed_pairs(self, min_joint: int) -> DataFrame:
-        """Those of the frequent pairs that some ordinary basket holds, counted over all baskets."""
         within_reach = F.col("joint_receipts") + len(self.wide_sizes) >= min_joint
         in_wide_baskets = F.bit_count(F.col("wide_bits_a").bitwiseAND(F.col("wide_bits_b")))
         return (
@@ -94,10 +90,13 @@ def build_baskets(
     Names on fewer than `min_rows` rows are left out, though their baskets are still counted.
     """
     entries = records.where(filled("receipt_id", "item_name")).select("receipt_id", "item_name")
-    vocabulary = _number_names(entries, min_rows)
-    basket_count, long_receipts = _measure_receipts(entries, block_size)
-    blocks = _cut_into_blocks(entries, vocabulary, long_receipts, block_size)
-    widest = _widest_baskets(blocks, min(set_aside, MAX_SET_ASIDE), block_size)
+    census, basket_count, name_count = _take_census(entries, min_rows, block_size)
+    vocabulary = census.dropna(subset="item_name").select("item_name", "rows", "item")
+    long_receipts = census.dropna(subset="receipt_id").select("receipt_id", "rows")
+    numbered = lookup_join(entries, vocabulary, "item_name").select("receipt_id", "item")
+    blocks = _cut_into_blocks(numbered, long_receipts, name_count, block_size)
+    widest_first = wide_baskets(blocks, block_size).orderBy(F.desc("width"), "receipt_id")
+    widest = dict(widest_first.take(min(set_aside, MAX_SET_ASIDE)))
     wide_bit = F.lit(0).cast("bigint")
     for position, receipt_id in enumerate(widest):
         wide_bit = F.when(F.col("receipt_id") == receipt_id, 1 << position).otherwise(wide_bit)
@@ -110,6 +109,16 @@ def build_baskets(
     return Baskets(basket_count, items, blocks.where(wide_bit == 0), list(widest.values()))
 
 
+def wide_baskets(blocks: DataFrame, block_size: int) -> DataFrame:
+    """The `width`, in items, of each receipt that overflows a block."""
+    return (
+        blocks.where(F.col("block_count") > 1)
+        .groupBy("receipt_id")
+        .agg(F.sum(F.array_size("items")).alias("width"))
+        .where(F.col("width") > block_size)
+    )
+
+
 def with_item_details(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Join `items` to both ends of the pairs, with the suffixes `_a` and `_b`."""
     for end in ("a", "b"):
@@ -135,34 +144,30 @@ def item_pair_lift(
     )
 
 
-def _number_names(entries: DataFrame, min_rows: int) -> DataFrame:
-    return materialize(
-        entries.groupBy("item_name")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= min_rows)
-        .orderBy("item_name")
-        .withColumn("item", F.monotonically_increasing_id())
-    )
+def _take_census(entries: DataFrame, min_rows: int, block_size: int) -> tuple[DataFrame, int, int]:
+    """Count names and receipts in one scan.
 
-
-def _measure_receipts(entries: DataFrame, block_size: int) -> tuple[int, DataFrame]:
-    """The number of receipts, and the `rows` of those that are longer than a block."""
-    if_long = F.when(F.col("count") > block_size, F.col("receipt_id"))
+    Gives a table of the `rows` of each frequent name, with its `item` number, and of each receipt
+    that is longer than a block; then the number of all receipts, and that of the frequent names.
+    """
+    receipt_id, item_name, count = F.col("receipt_id"), F.col("item_name"), F.col("count")
     census = materialize(
-        entries.groupBy("receipt_id")
+        entries.groupingSets([[receipt_id], [item_name]], receipt_id, item_name)
         .count()
-        .groupBy(if_long.alias("receipt_id"))
-        .agg(F.max("count").alias("rows"), F.count("*").alias("receipts"))
+        .where(item_name.isNull() | (count >= min_rows))
+        .groupBy(item_name, F.when(count > block_size, receipt_id).alias("receipt_id"))
+        .agg(F.max(count).alias("rows"), F.count_if(item_name.isNull()).alias("receipts"))
+        .orderBy(item_name, receipt_id)
+        .withColumn("item", F.monotonically_increasing_id())
     )
-    return census.agg(sum_or_zero("receipts")).first()[0], census.dropna().drop("receipts")
+    return census, *census.agg(sum_or_zero("receipts"), F.count(item_name)).first()
 
 
 def _cut_into_blocks(
-    entries: DataFrame, vocabulary: DataFrame, long_receipts: DataFrame, block_size: int
+    numbered: DataFrame, long_receipts: DataFrame, name_count: int, block_size: int
 ) -> DataFrame:
     """The sorted `items` in each `block` of a receipt, of which it has `block_count`."""
-    most_names = F.least("rows", F.lit(vocabulary.count() + 1))
-    numbered = lookup_join(entries, vocabulary, "item_name").select("receipt_id", "item")
+    most_names = F.least("rows", F.lit(name_count + 1))
     return materialize(
         lookup_join(numbered, long_receipts, "receipt_id", "left")
         .fillna(1, ["rows"])
@@ -170,15 +175,3 @@ def _cut_into_blocks(
         .groupBy("receipt_id", "block_count", F.pmod(F.hash("item"), "block_count").alias("block"))
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
-
-
-def _widest_baskets(blocks: DataFrame, count: int, block_size: int) -> dict[str, int]:
-    """The number of items on each of the `count` widest receipts that overflow a block."""
-    return dict(
-        blocks.where(F.col("block_count") > 1)
-        .groupBy("receipt_id")
-        .agg(F.sum(F.array_size("items")).alias("width"))
-        .where(F.col("width") > block_size)
-        .orderBy(F.desc("width"), "receipt_id")
-        .take(count)
-    )

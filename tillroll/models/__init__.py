@@ -3,3 +3,6 @@
 Those that predict learn only from sales before a cutoff date and are applied to the rest, so the
 recorded values beside their predictions measure them fairly.
 """
+
+# MLlib wants a limit on its passes. With this one, only the tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

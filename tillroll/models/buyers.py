@@ -11,22 +11,20 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import filled, hour_of_day, sale_date, tidy_spaces
 from tillroll.layout import AGE_FLAGS, SEX_FLAGS
+from tillroll.models import UNTIL_CONVERGED
 from tillroll.scratch import materialize
 
-# Clues are hashed into this many buckets, which bounds both the model and any one receipt.
-CLUE_BUCKETS = 2**18
-MIN_CLUE_RECEIPTS = 5
-# The variance of the normal prior on each coefficient.
+CLUE_BUCKETS = 2**24
+# The variance of the normal prior on each coefficient, which keeps rare clues near zero.
 PRIOR_VARIANCE = 0.1
-# Each pass reads all training receipts, and held-out loss has stopped falling by this one.
-MAX_PASSES = 25
+TOLERANCE = 1e-4
 
 
-def buyer_sex_model(records: DataFrame, cutoff: date) -> DataFrame:
+def buyer_sex_model(records: DataFrame, cutoff: date, buckets: int = CLUE_BUCKETS) -> DataFrame:
     """The chance of a female buyer for every receipt that was not learned from."""
     male, female = SEX_FLAGS
     p_female = F.get("chances", 1)
-    return flag_chances(records, "buyer_sex", SEX_FLAGS, cutoff).select(
+    return flag_chances(records, "buyer_sex", SEX_FLAGS, cutoff, buckets).select(
         "receipt_id",
         F.col("recorded").alias("recorded_sex"),
         p_female.alias("p_female"),
@@ -34,10 +32,10 @@ def buyer_sex_model(records: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def buyer_age_model(records: DataFrame, cutoff: date) -> DataFrame:
+def buyer_age_model(records: DataFrame, cutoff: date, buckets: int = CLUE_BUCKETS) -> DataFrame:
     """The chance of each age band for every receipt that was not learned from."""
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    return flag_chances(records, "buyer_age", AGE_FLAGS, cutoff).select(
+    return flag_chances(records, "buyer_age", AGE_FLAGS, cutoff, buckets).select(
         "receipt_id",
         F.col("recorded").alias("recorded_age"),
         *[F.get("chances", index).alias(f"p_{flag}") for index, flag in enumerate(AGE_FLAGS)],
@@ -45,23 +43,28 @@ def buyer_age_model(records: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def flag_chances(records: DataFrame, column: str, flags: Sequence[str], cutoff: date) -> DataFrame:
+def flag_chances(
+    records: DataFrame, column: str, flags: Sequence[str], cutoff: date, buckets: int = CLUE_BUCKETS
+) -> DataFrame:
     """Fit a logistic regression on the flagged receipts before `cutoff` and score all others.
 
     `chances` follows the order of `flags`. One imagined receipt of each flag is mixed in, so no
-    chance is ever zero.
+    chance is ever zero. Every clue counts, however rare, and fitting ends when the training loss
+    has settled within `TOLERANCE`. Clues are hashed into `buckets`, which bounds the model and any
+    one receipt. Only used buckets take room, so choose far more of them than there are goods.
     """
-    receipts = materialize(_receipt_clues(records, column, flags, cutoff))
+    receipts = materialize(_receipt_clues(records, column, flags, cutoff, buckets))
     training = receipts.where("for_training")
     counts = dict(training.groupBy("recorded").count().collect())
-    scored, learned = _fit_and_score(training, receipts.where(~F.col("for_training")), counts)
+    others = receipts.where(~F.col("for_training"))
+    scored, learned = _fit_and_score(training, others, counts, buckets)
     total = sum(counts.values())
     chances = [(learned.get(flag, F.lit(0.0)) * total + 1) / (total + len(flags)) for flag in flags]
     return scored.select("receipt_id", "recorded", F.array(*chances).alias("chances"))
 
 
 def _receipt_clues(
-    records: DataFrame, column: str, flags: Sequence[str], cutoff: date
+    records: DataFrame, column: str, flags: Sequence[str], cutoff: date, buckets: int
 ) -> DataFrame:
     """Each receipt's clues, and its flag if all its rows agree on a known one."""
     goods = {"item_clue": tidy_spaces("item_name"), "category_clue": F.col("category")}
@@ -71,8 +74,8 @@ def _receipt_clues(
         "hour_clue": hour_of_day(),
         "holiday_clue": F.col("is_holiday"),
     }
-    buckets = {
-        name: F.pmod(F.hash(F.lit(name), value), CLUE_BUCKETS)
+    hashed = {
+        name: F.pmod(F.hash(F.lit(name), value), buckets)
         for name, value in (goods | setting).items()
     }
     known = F.lit(list(flags))
@@ -82,7 +85,7 @@ def _receipt_clues(
     is_early = F.coalesce(F.min("sale_date") < cutoff, F.lit(False))
     return (
         records.where(filled("receipt_id"))
-        .withColumns({"sale_date": sale_date(), "position": position, **buckets})
+        .withColumns({"sale_date": sale_date(), "position": position, **hashed})
         .groupBy("receipt_id")
         .agg(
             clues.cast("array<string>").alias("clues"),
@@ -93,7 +96,7 @@ def _receipt_clues(
 
 
 def _fit_and_score(
-    training: DataFrame, others: DataFrame, counts: dict[str, int]
+    training: DataFrame, others: DataFrame, counts: dict[str, int], buckets: int
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The scored receipts and each seen flag's chance, or its share if nothing can be learned."""
     total, seen = sum(counts.values()), sorted(counts)
@@ -101,18 +104,15 @@ def _fit_and_score(
     if len(seen) < 2:
         return others, shares
     vectorizer = CountVectorizer(
-        inputCol="clues",
-        outputCol="features",
-        vocabSize=CLUE_BUCKETS,
-        minDF=MIN_CLUE_RECEIPTS,
-        binary=True,
+        inputCol="clues", outputCol="features", vocabSize=buckets, binary=True
     ).fit(training)
     label = F.array_position(F.lit(seen), F.col("recorded")) - 1
     examples = vectorizer.transform(training).select("features", label.alias("label"))
-    if not examples.schema["features"].metadata["ml_attr"].get("num_attrs"):
-        return others, shares
     model = LogisticRegression(
-        regParam=1 / (PRIOR_VARIANCE * total), standardization=False, maxIter=MAX_PASSES, tol=1e-4
+        regParam=1 / (PRIOR_VARIANCE * total),
+        standardization=False,
+        maxIter=UNTIL_CONVERGED,
+        tol=TOLERANCE,
     ).fit(examples)
     scored = model.transform(vectorizer.transform(others))
     learned = {flag: F.get("learned", index) for index, flag in enumerate(seen)}

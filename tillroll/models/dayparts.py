@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import filled, hour_of_day
+from tillroll.models import UNTIL_CONVERGED
 from tillroll.operators.records import readable
 from tillroll.scratch import materialize
 from tillroll.sinks.tables import write_table
@@ -63,4 +64,4 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     partitions = math.ceil(items / _ITEMS_PER_PARTITION)
     points = profiles.withColumn("features", array_to_vector("profile"))
     laid_out = points.repartition(partitions, "item_name").sortWithinPartitions("item_name")
-    return KMeans(k=clusters, seed=seed, maxIter=100).fit(laid_out).transform(points)
+    return KMeans(k=clusters, seed=seed, maxIter=UNTIL_CONVERGED).fit(laid_out).transform(points)

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.categories import daily_units
@@ -22,33 +22,38 @@ def daily_demand_forecast(records: DataFrame, first_day: date, days: int = 28) -
     """Forecast `days` days from `first_day` on the sales before it, beside what really sold.
 
     The forecast is the recent daily level, times a factor for the day of the week, times the
-    change that the same weeks saw a year ago if the data reaches that far. All of these are
-    sums, so one aggregation fits every category.
+    change that the same weeks saw a year ago. That change counts by the share of days on which the
+    category sold in the weeks before it, so a launch is not taken for a season. A forecast rests on
+    its own category's sales alone. All of these are sums, so one aggregation fits every category.
     """
     daily = materialize(daily_units(records).withColumn("day", _days_from(first_day)))
-    history = daily.where(F.col("day") < 0)
-    history_days = -(history.agg(F.min("day")).first()[0] or -1)
+    # This window holds one row per day.
+    history = daily.where(F.col("day") < 0).withColumn(
+        "age", -F.min("day").over(Window.partitionBy("category"))
+    )
+    age = F.max("age")
+
+    def within(start: int, length: int) -> Column:
+        return F.col("day").between(start, start + length - 1)
 
-    def units(start: int, length: int, only: Column | None = None) -> Column:
-        within = F.col("day").between(start, start + length - 1)
-        total = sum_or_zero("total_count", within if only is None else within & only)
-        return F.greatest(total, F.lit(0))
+    def units(where: Column | None = None) -> Column:
+        return F.greatest(sum_or_zero("total_count", where), F.lit(0))
+
+    def level_before(day: int) -> Column:
+        days_on_sale = F.greatest(F.least(age + day, F.lit(LEVEL_DAYS)), F.lit(1))
+        return units(within(day - LEVEL_DAYS, LEVEL_DAYS)) / days_on_sale
 
     def factor(observed: Column, expected: Column) -> Column:
         return (observed + PRIOR_UNITS) / (expected + PRIOR_UNITS)
 
-    level_days = min(LEVEL_DAYS, history_days)
-    level = units(-level_days, level_days) / level_days
-    if history_days >= YEAR_DAYS + LEVEL_DAYS and days <= YEAR_DAYS:
-        level_then = units(-YEAR_DAYS - LEVEL_DAYS, LEVEL_DAYS) / LEVEL_DAYS
-        level *= factor(units(-YEAR_DAYS, days), level_then * days) ** SEASON_DAMPING
-    overall = units(-history_days, history_days) / history_days
-
     def weekday_factor(offset: int) -> Column:
-        such_days = (history_days + offset) // 7
-        sold = units(-history_days, history_days, only=F.pmod("day", 7) == offset)
-        return factor(sold, overall * such_days)
+        such_days = F.floor((age + offset) / 7)
+        return factor(units(F.pmod("day", 7) == offset), units() / age * such_days)
 
+    season_days = min(days, YEAR_DAYS)
+    swing = factor(units(within(-YEAR_DAYS, season_days)), level_before(-YEAR_DAYS) * season_days)
+    evidence = F.count_if(within(-YEAR_DAYS - LEVEL_DAYS, LEVEL_DAYS)) / LEVEL_DAYS
+    level = level_before(0) * swing ** (SEASON_DAMPING * evidence)
     week = [level * weekday_factor(offset) for offset in range(7)]
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     return (

@@ -15,35 +15,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import filled, hour_of_day
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.scratch import cached, materialize
 from tillroll.sinks.tables import write_table
 
 # Each part of the day with the hour at which it begins. The night runs on until morning.
 DAYPARTS = {"morning": 5, "midday": 11, "afternoon": 14, "evening": 18, "night": 22}
-# Categories beyond the commonest share one term, which bounds the model and any one receipt.
-NAMED_CATEGORIES = 4096
-OTHER_GOODS = "other goods"
 
 _MIX_PRIOR = 0.05
 _TERM_PRIOR = 0.01
 _MIX_STEPS = 10
-_SEED_CANDIDATES = 200
+# How much a receipt still counts towards a seed for each earlier seed that it holds.
+_COVERED_WEIGHT = 0.25
 
 
 def shopping_missions(
-    records: DataFrame,
-    missions_path: str,
-    missions: int = 6,
-    max_passes: int = 20,
-    tolerance: float = 0.005,
+    records: DataFrame, missions_path: str, missions: int = 6, tolerance: float = 0.005
 ) -> DataFrame:
     """Give every receipt its `mix` of missions and name the one with the largest share.
 
     The missions' leading terms are stored at `missions_path`. A receipt without any term gets an
     even mix and no main mission. Fitting stops once no term's weight moves by `tolerance`.
+    Every category is a term, so the model holds one number per category and mission.
     """
     vocabulary, receipts = _receipt_terms(records.where(filled("receipt_id")))
-    weights = _fit(receipts, len(vocabulary), missions, max_passes, tolerance)
+    weights = _fit(receipts, len(vocabulary), missions, tolerance)
     described = _describe(weights, vocabulary)
     write_table(records.sparkSession.createDataFrame(described).coalesce(1), missions_path)
     infer = _inference(weights)
@@ -66,16 +62,14 @@ def shopping_missions(
 
 def _receipt_terms(records: DataFrame) -> tuple[list[str], DataFrame]:
     """The vocabulary, and each receipt's `terms` as sorted positions in it."""
-    usage = records.where(filled("category")).groupBy("category").count()
-    named = [row[0] for row in usage.orderBy(F.desc("count"), "category").take(NAMED_CATEGORIES)]
-    vocabulary = [*named, OTHER_GOODS, *DAYPARTS]
+    categories = records.where(filled("category")).select("category").distinct()
+    named = sorted(categories.toArrow()["category"].to_pylist())
     positions = records.sparkSession.createDataFrame(
         pa.table({"category": pa.array(named, pa.string()), "position": np.arange(len(named))})
     )
-    goods = F.when(filled("category"), F.coalesce("position", F.lit(len(named))))
-    terms = F.concat(F.collect_set(goods), F.collect_set(len(named) + 1 + _daypart_number()))
-    return vocabulary, materialize(
-        records.join(F.broadcast(positions), "category", "left")
+    terms = F.concat(F.collect_set("position"), F.collect_set(len(named) + _daypart_number()))
+    return [*named, *DAYPARTS], materialize(
+        records.join(broadcast_if_small(positions), "category", "left")
         .groupBy("receipt_id")
         .agg(F.sort_array(terms).alias("terms"))
     )
@@ -86,32 +80,36 @@ def _daypart_number() -> Column:
     return F.get(F.lit(hours_since_start.argmin(axis=1).tolist()), hour_of_day())
 
 
-def _fit(
-    receipts: DataFrame, term_count: int, missions: int, max_passes: int, tolerance: float
-) -> np.ndarray:
+def _fit(receipts: DataFrame, term_count: int, missions: int, tolerance: float) -> np.ndarray:
     """Expectation maximisation. The result has a row per term and a column per mission."""
     distinct = receipts.where(F.array_size("terms") > 0).groupBy("terms").count()
     cores = receipts.sparkSession.sparkContext.defaultParallelism
     with cached(distinct.repartition(cores)) as term_sets:
         weights = _starting_weights(term_sets, term_count, missions)
-        for _ in range(max_passes):
+        while True:
             counts = _expected_counts(term_sets, weights) + _TERM_PRIOR
             previous, weights = weights, counts / counts.sum(axis=0)
             if np.abs(weights - previous).max() < tolerance:
-                break
-    return weights
+                return weights
 
 
 def _starting_weights(term_sets: DataFrame, term_count: int, missions: int) -> np.ndarray:
-    """Lean each mission towards a common set of terms that overlaps the earlier ones least."""
-    common = term_sets.orderBy(F.desc("count"), "terms").take(_SEED_CANDIDATES)
+    """Lean each mission towards the commonest term of the receipts that earlier ones leave out."""
     weights = np.full((term_count, missions), 1 / term_count)
-    taken: set[int] = set()
-    for mission in range(min(missions, len(common))):
-        seed = min(common, key=lambda row: len(taken.intersection(row.terms)) / len(row.terms))
-        common.remove(seed)
-        taken.update(seed.terms)
-        weights[seed.terms, mission] += 1 / len(seed.terms)
+    taken: list[int] = []
+    for mission in range(missions):
+        covered = F.array_size(F.filter("terms", lambda term: term.isin(taken)))
+        seed = (
+            term_sets.select(F.explode("terms").alias("term"), "count", covered.alias("covered"))
+            .where(~F.col("term").isin(taken))
+            .groupBy("term")
+            .agg(F.sum(F.col("count") * _COVERED_WEIGHT ** F.col("covered")).alias("promise"))
+            .orderBy(F.desc("promise"), "term")
+            .first()
+        )
+        if seed:
+            taken.append(seed.term)
+            weights[seed.term, mission] += 1
     return weights / weights.sum(axis=0)
 
 

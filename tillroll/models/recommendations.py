@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.pairs import MAX_SET_ASIDE, build_baskets
+from tillroll.baskets.pairs import build_baskets
 from tillroll.functions import filled, sale_date
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, join_totals
 from tillroll.operators.ordering import top_per_group, with_running_totals
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
@@ -19,6 +19,8 @@ PRIOR_BASKETS = 50
 # The cue that every basket has. No item can be confused with it, since names are not empty.
 ANY_BASKET = ""
 
+_PAGE = 256
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -28,12 +30,9 @@ class Recommender:
 
     @classmethod
     def fit(cls, records: DataFrame) -> "Recommender":
-        """Learn from all the given receipts.
-
-        Two items that meet only on outsized receipts make no rule, since those pair everything.
-        """
-        baskets = build_baskets(records, set_aside=MAX_SET_ASIDE)
-        pairs = baskets.proposed_pairs(MIN_JOINT_RECEIPTS)
+        """Learn a rule for every pair that `MIN_JOINT_RECEIPTS` of the given receipts hold."""
+        baskets = build_baskets(records, set_aside=MIN_JOINT_RECEIPTS - 1)
+        pairs = baskets.frequent_pairs(MIN_JOINT_RECEIPTS)
 
         def rule(cue: str, item: str) -> Column:
             prior = PRIOR_BASKETS * F.col(f"receipts_{item}") / baskets.count
@@ -51,22 +50,44 @@ class Recommender:
         order = [F.desc("chance"), "item_name"]
         return cls(materialize(with_running_totals(rules, ["cue"], order, place=F.lit(1))))
 
-    def suggest(self, shown: DataFrame, count: int = 5) -> DataFrame:
-        """The best `suggestions` for each receipt of distinct `receipt_id`, `item_name` rows.
+    def offers(self, shown: DataFrame, count: int = 5) -> DataFrame:
+        """`receipt_id`, `item_name` and `chance` for every rule that could make a suggestion.
 
-        An item scores its highest chance under any cue of the basket. A basket of n items can
-        rule out only n entries of a cue's ranking, so the first n + `count` places hold every
-        item that could win. They are fetched in pages that double in size.
+        A basket of n items can rule out only n entries of a cue's ranking, so the first
+        n + `count` places hold every item that could win. They are fetched in pages that double
+        in size. The cue that all baskets have is joined by place, so it is no key of any shuffle.
         """
         sizes = shown.groupBy("receipt_id").agg((F.count("*") + count).alias("depth"))
-        cues = shown.toDF("receipt_id", "cue").join(sizes, "receipt_id")
-        cues = cues.unionByName(sizes.withColumn("cue", F.lit(ANY_BASKET)))
-        candidates = (
-            # Cues are small but expand greatly, so their partitions must not be coalesced by size.
-            cues.repartition(shuffle_partitions(shown.sparkSession), "receipt_id")
+        # These rows expand greatly, so their partitions must not be coalesced by size.
+        tasks = shuffle_partitions(shown.sparkSession)
+        is_popular = F.col("cue") == ANY_BASKET
+        paired = self.rules.where(~is_popular).withColumn("page", F.length(F.bin("place")))
+        by_item = (
+            join_totals(shown.toDF("receipt_id", "cue"), sizes, "receipt_id")
+            .repartition(tasks, "receipt_id", "cue")
             .withColumn("page", F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))))
-            .join(self.rules.withColumn("page", F.length(F.bin("place"))), ["cue", "page"])
+            .join(broadcast_if_small(paired), ["cue", "page"])
+        )
+        first = F.col("first_place")
+        by_popularity = (
+            sizes.withColumn("first_place", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
+            .repartition(tasks, "receipt_id", first)
+            .withColumn("place", F.explode(F.sequence(first, F.least("depth", first + _PAGE - 1))))
+            .join(broadcast_if_small(self.rules.where(is_popular)), "place")
+        )
+        return (
+            by_item.unionByName(by_popularity, allowMissingColumns=True)
             .where(F.col("place") <= F.col("depth"))
+            .select("receipt_id", "item_name", "chance")
+        )
+
+    def suggest(self, shown: DataFrame, count: int = 5) -> DataFrame:
+        """The best `suggestions` for each receipt of distinct `receipt_id`, `item_name` rows.
+
+        An item scores its highest chance under any cue of the basket.
+        """
+        candidates = (
+            self.offers(shown, count)
             .groupBy("receipt_id", "item_name")
             .agg(F.max("chance").alias("chance"))
             .join(shown, ["receipt_id", "item_name"], "left_anti")
@@ -78,7 +99,8 @@ class Recommender:
             .groupBy("receipt_id")
             .agg(best_first["item_name"].alias("suggestions"))
         )
-        return sizes.join(lists, "receipt_id", "left").select(
+        receipts = shown.select("receipt_id").distinct()
+        return receipts.join(lists, "receipt_id", "left").select(
             "receipt_id", F.coalesce("suggestions", F.array()).alias("suggestions")
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_totals
-from tillroll.scratch import cached, materialize
+from tillroll.scratch import cached, materialize, release
 from tillroll.session import fixed_partitions
 
 _STEPS_PER_CUT = 6
@@ -35,28 +35,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
-def modularity_communities(links: DataFrame, max_passes: int = 30) -> DataFrame:
+def modularity_communities(links: DataFrame) -> DataFrame:
     """A `label` for each `node` of a graph of `a`, `b` and `weight`, chosen to raise modularity.
 
     Every node starts alone. In each pass a community joins the neighbour with which it gains
-    most, if that one is larger and stays where it is, and the graph is contracted. Communities
-    merge only along links, so each is connected, and nothing is left to chance.
+    most, if that one outranks it and stays where it is, and the graph is contracted. Communities
+    of like size are ranked by a hash of their label and the pass, so even a long chain shrinks by a
+    constant share each time. Passes go on until no merge would gain anything. Communities merge
+    only along links, so each is connected, and the same graph always gives the same result.
     """
-    graph = materialize(both_ways(links))
+    graph = first_graph = materialize(both_ways(links))
     labels = graph.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
     total_volume = graph.agg(F.sum("weight")).first()[0]
-    for _ in range(max_passes):
-        moves = materialize(_best_merges(graph, total_volume))
-        if moves.isEmpty():
-            break
+    passes = []
+    while not (moves := materialize(_best_merges(graph, total_volume, len(passes)))).isEmpty():
         labels = _relabel(labels, "label", moves)
         merged = _relabel(_relabel(graph, "a", moves), "b", moves)
-        graph = materialize(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        merged = merged.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        graph = materialize(merged, replacing=graph if passes else None)
+        passes.append(moves)
+    labels = materialize(labels.select("node", "label"))
+    release(first_graph, graph, moves, *passes)
     return labels
 
 
+def spread_sources(entries: DataFrame, entries_per_salt: int) -> DataFrame:
+    """Add a `salt` that divides each `source`'s entries evenly, and its number of `salts`."""
+    salts = F.ceil(F.count("*") / entries_per_salt).alias("salts")
+    heavy = entries.groupBy("source").agg(salts).where("salts > 1")
+    return (
+        join_totals(entries, heavy, "source", "left")
+        .fillna(1, "salts")
+        .withColumn("salt", F.pmod(F.xxhash64("target"), "salts"))
+    )
+
+
 def solve_fixed_point(
-    coefficients: DataFrame, constants: DataFrame, radius: float, tolerance: float
+    coefficients: DataFrame,
+    constants: DataFrame,
+    radius: float,
+    tolerance: float,
+    entries_per_salt: int = 50_000,
 ) -> DataFrame:
     """Solve `x = constant + M x` and return `node` and `value`.
 
@@ -64,26 +83,35 @@ def solve_fixed_point(
     and `constant` for every node. M's eigenvalues must be real and no larger in size than
     `radius`, as they are for a damped walk on an undirected graph. Chebyshev acceleration then
     shrinks the error by `tolerance` in a known number of steps, about a quarter of what plain
-    iteration takes, without stopping to measure progress.
+    iteration takes, without stopping to measure progress. A source with more entries than
+    `entries_per_salt` is spread over several tasks, each of which gets a copy of its value.
     """
     # An entry from each node to itself carries its constant and its last two values along.
     own_entries = constants.select(
         F.col("node").alias("target"), F.col("node").alias("source"), "constant"
     )
-    entries = materialize(coefficients.unionByName(own_entries, allowMissingColumns=True))
-    state = entries.dropna(subset=["constant"]).selectExpr(
-        "source", "constant AS value", "0D AS previous", "2D AS weight"
+    entries = coefficients.unionByName(own_entries, allowMissingColumns=True)
+    entries = materialize(spread_sources(entries, entries_per_salt))
+    size, most_salts = entries.agg(F.count("*"), F.max("salts")).first()
+    # Without salts, each step's result is already partitioned as the next one needs it.
+    keys = ["source"] if most_salts == 1 else ["source", "salt"]
+    state = stored = entries.dropna(subset=["constant"]).selectExpr(
+        "source", "constant AS value", "0D AS previous", "2D AS weight", "salts AS copies"
     )
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     next_state = _chebyshev_step(radius)
     rate = (1 - math.sqrt(1 - radius**2)) / radius
-    spark, tasks = entries.sparkSession, entries.count() // _ENTRIES_PER_TASK + 2
-    with fixed_partitions(spark, tasks), cached(entries.repartition("source")) as matrix:
+    spark, tasks = entries.sparkSession, size // _ENTRIES_PER_TASK + 2
+    with fixed_partitions(spark, tasks), cached(entries.repartition(*keys)) as matrix:
         for step in range(1, math.ceil(math.log(tolerance / 2, rate))):
-            products = matrix.join(state.hint("shuffle_hash"), "source")
+            values = state.withColumn("salt", each_salt) if "salt" in keys else state
+            products = matrix.join(values.hint("shuffle_hash"), keys)
             state = products.groupBy(F.col("target").alias("source")).agg(*next_state)
             if step % _STEPS_PER_CUT == 0:
-                state = materialize(state)
-        return materialize(state.select(F.col("source").alias("node"), "value"))
+                state = stored = materialize(state, replacing=stored)
+        solution = materialize(state.select(F.col("source").alias("node"), "value"))
+    release(entries, stored)
+    return solution
 
 
 def _chebyshev_step(radius: float) -> list[Column]:
@@ -98,20 +126,28 @@ def _chebyshev_step(radius: float) -> list[Column]:
         F.sum(term).alias("value"),
         F.max(F.when(is_own, F.col("value"))).alias("previous"),
         F.max(weight).alias("weight"),
+        F.max(F.when(is_own, F.col("salts"))).alias("copies"),
     ]
 
 
-def _best_merges(graph: DataFrame, total_volume: int) -> DataFrame:
+def _best_merges(graph: DataFrame, total_volume: int, turn: int) -> DataFrame:
+    """Both ends of a link judge it alike, so the best link of all always leads to a merge."""
+
+    def rank(node: str, volume: str) -> Column:
+        size_class = F.floor(F.log2(volume))
+        return F.struct(size_class, F.xxhash64(node, F.lit(turn)), F.col(node).alias("node"))
+
     volumes = graph.groupBy("a").agg(F.sum("weight"))
-    gain = F.col("weight") - F.col("volume_a") / total_volume * F.col("volume_b")
+    gain = F.col("weight") - F.col("volume_a").cast("double") * F.col("volume_b") / total_volume
+    tie_break = F.xxhash64(F.least("a", "b"), F.greatest("a", "b"))
     wishes = (
         graph.where(F.col("a") != F.col("b"))
-        .join(volumes.toDF("b", "volume_b"), "b")
-        .join(volumes.toDF("a", "volume_a"), "a")
+        .transform(join_totals, volumes.toDF("b", "volume_b"), "b")
+        .transform(join_totals, volumes.toDF("a", "volume_a"), "a")
         .where(gain > 0)
         .groupBy("a", "volume_a")
-        .agg(F.max(F.struct(gain, "volume_b", "b")).alias("best"))
-        .where(F.struct("volume_a", "a") < F.struct("best.volume_b", "best.b"))
+        .agg(F.max(F.struct(gain, tie_break, "volume_b", "b")).alias("best"))
+        .where(rank("a", "volume_a") < rank("best.b", "best.volume_b"))
         .select(F.col("a").alias("mover"), F.col("best.b").alias("host"))
     )
     return wishes.join(wishes.select(F.col("mover").alias("host")), "host", "left_anti")

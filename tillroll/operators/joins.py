@@ -58,7 +58,8 @@ def salted_join(
 ) -> DataFrame:
     """Left-join `table` with each key's rows spread over `salts` tasks by a varied column.
 
-    This is for stateful streams, in which adaptive execution is off and cannot split hot keys.
+    This is for hot keys that adaptive execution cannot split: in stateful streams, where it is
+    off, and in joins whose inputs are small but whose output is not.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -76,18 +77,24 @@ def as_of_join(
     """Add to each probe the latest event with its key, at most `tolerance_seconds` earlier.
 
     Times are `timestamp_ntz` in whole seconds. Among simultaneous events the one with the
-    greatest other columns wins. A probe without a match gets nulls. The probes are read twice.
+    greatest other columns wins. A probe without a match gets nulls. The probes are read several
+    times, so they should be a stored table.
 
     Probes and events are never paired up. Both are reduced to one row per key and second, and
     time is cut into spans as long as the tolerance. A match lies in the probe's own span or in
     the one before, so the probe joins the window of each and keeps the later of the two finds.
+    Events in any other span are dropped first, at the scan if the probes can be broadcast.
     """
     on = list(on)
     payload = [event_time, *(name for name in events.columns if name not in (*on, event_time))]
     is_probed = F.col("_probed")
-    span = F.floor(seconds_since_epoch(probe_time) / max(tolerance_seconds, 1))
+    span_seconds = max(tolerance_seconds, 1)
+    span = F.floor(seconds_since_epoch(probe_time) / span_seconds)
+    near_probes = probes.select(*on, F.explode(F.array(span, span - 1)).alias("_span"))
+    events = events.withColumn("_span", F.floor(seconds_since_epoch(event_time) / span_seconds))
     moments = (
-        events.select(F.col(event_time).alias(probe_time), *on, F.struct(*payload).alias("_event"))
+        events.join(broadcast_if_small(near_probes), [*on, "_span"], "left_semi")
+        .select(F.col(event_time).alias(probe_time), *on, F.struct(*payload).alias("_event"))
         .unionByName(probes.select(probe_time, *on), allowMissingColumns=True)
         # This aggregation sorts, which is fastest with the most varied key first.
         .groupBy(probe_time, *on)
