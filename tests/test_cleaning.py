@@ -7,8 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import tillroll
+from tests.awkward import write_parquet
 from tests.builders import PUDDING, line, stored_lines, write_file
 from tests.compare import assert_same_rows
+from tillroll.plans import queries
 from tillroll.plans.cleaning import run_cleaned_report, run_cleaning, run_repair
 from tillroll.plans.reports import read_report
 from tillroll.session import session_settings
@@ -133,6 +135,25 @@ def test_report_on_cleaned_output_merges_spacings(spark, tmp_path):
     )
 
 
+def test_queries_on_the_archive_keep_each_line_s_file_and_number(spark, tmp_path, monkeypatch):
+    archived = [("a.csv", 90, line()), ("b.csv", 0, line(item_count="x")), ("a.csv", 0, "short")]
+    write_parquet(tmp_path / "receipt_text.parquet", "receipt_text", archived)
+    outputs = (str(tmp_path / name) for name in ("cleaned", "second", "direct"))
+    monkeypatch.setattr(queries, "_new_output", lambda session: next(outputs))
+    queries.clean_then_item_sales(spark, str(tmp_path))
+    stored = read_records(spark, str(tmp_path / "cleaned")).drop("clean_line")
+    assert_same_rows(stored.collect(), [("a.csv", 2), ("b.csv", 1)])
+    queries.item_sales(spark, str(tmp_path))
+    rejected = tillroll.read_rejected(spark, str(tmp_path / "direct"))
+    reasons = dict(rejected.select("file_name", "reject_reason").collect())
+    assert reasons == {"a.csv": "incomplete", "b.csv": "bad_number"}
+
+
+def test_cleaning_leaves_the_session_settings_alone(spark, tmp_path):
+    run_cleaning(spark, write_file(tmp_path / "a.csv", [line()]), str(tmp_path / "out"))
+    assert "spark.sql.files.minPartitionNum" not in spark.conf.getAll
+
+
 def test_no_report_is_written_if_cleaning_fails(spark, tmp_path):
     missing, cleaned, report = (str(tmp_path / name) for name in ("missing", "cleaned", "report"))
     run_cleaning(spark, write_file(tmp_path / "a.csv", [line()]), cleaned)

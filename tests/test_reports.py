@@ -18,12 +18,12 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows
 from tillroll import DESSERT_CATEGORIES, Selection
-from tillroll.operators.reports import AGE, HOUR, ITEM, MONTH, REPORTS, SEX
+from tillroll.operators.reports import AGE, HOUR, ITEM, MONTH, REPORTS, SEX, TOTALS
 from tillroll.operators.suite import SUITE, suite_slices
 from tillroll.plans import suite
-from tillroll.plans.reports import read_report, run_report
+from tillroll.plans.reports import read_report, run_report, store_categories
 from tillroll.plans.requests import run_requests
-from tillroll.plans.tally import RejectedLinesError
+from tillroll.plans.tally import RejectedLinesError, read_rejected
 from tillroll.sources.tables import TABLE_SCHEMAS
 
 LINES = """\
@@ -231,13 +231,60 @@ def test_rejected_lines_are_set_aside(spark, tmp_path, out):
     bad, unselected = line(item_count="x"), line(item_count="x", buyer_sex="0")
     path = write_file(tmp_path / "a.csv", [*LINES, "", "", bad, unselected])
     run_report(spark, path, str(out), SEX)
-    rejected = spark.read.parquet(str(out / "_rejected"))
+    rejected = spark.read.parquet(str(out / "_rejected")).drop("buyer_sex")
+    origin = ("a.csv", f"file:{path}")
     assert_same_rows(
         rejected.collect(),
-        [(f"file:{path}", "", "incomplete", 2), (f"file:{path}", bad, "bad_number", 1)],
+        [(*origin, "", "incomplete", 2, None), (*origin, bad, "bad_number", 1, PUDDING)],
     )
 
 
+@pytest.mark.parametrize("job", [run_report, suite.run_suite])
+def test_a_rerun_replaces_the_rejects_of_its_own_categories_only(spark, tmp_path, out, job):
+    bad_pudding, bad_jelly = line(item_count="x"), line(item_count="x", category=JELLY)
+    job(spark, write_file(tmp_path / "a.csv", [bad_pudding, bad_jelly, "short"]), str(out))
+    job(spark, write_file(tmp_path / "b.csv", []), str(out), selection=Selection([JELLY]))
+    rejected = read_rejected(spark, str(out)).collect()
+    assert rejected == [("a.csv", bad_pudding, "bad_number", 1, PUDDING)]
+
+
+def test_a_run_without_rejects_has_none_to_read(spark, sales_file, out):
+    run_report(spark, sales_file, str(out))
+    assert read_rejected(spark, str(out)).collect() == []
+
+
+def test_tabs_and_byte_order_marks_read_back_exactly_also_after_a_rerun(spark, tmp_path, out):
+    keys = [("a", "b\t08"), ("a\tb", "08"), ("a", "1\t2\t3")]
+    sold = [(PUDDING, *key) for key in keys] + [(JELLY, "\N{ZERO WIDTH NO-BREAK SPACE}X", "")]
+    lines = [line(category=c, item_name=name, sale_month=t, sale_hour=t) for c, name, t in sold]
+    path = write_file(tmp_path / "a.csv", lines)
+    expected = [(*key, 1, 100) for key in sold]
+    for report in (MONTH, HOUR):
+        for selection in (Selection(), Selection([JELLY])):
+            run_report(spark, path, str(out / report.name), report, selection)
+        stored = read_report(spark, str(out / report.name), report)
+        assert_same_rows(stored.select(*report.keys, *TOTALS).collect(), expected)
+    suite.run_suite(spark, path, str(out / "suite"))
+    timed = suite.read_suite(spark, str(out / "suite")).dropna(subset="time_value")
+    assert_same_rows(timed.drop("report_name", "buyer_flag").collect(), expected * 2)
+
+
+def test_emptying_many_slices_takes_no_more_jobs_than_emptying_few(spark, tmp_path):
+    def jobs_to_empty(count: int) -> int:
+        output, context = str(tmp_path / str(count)), spark.sparkContext
+        categories = spark.range(count).selectExpr("string(id) AS category")
+        lines = [line(category=str(number)) for number in range(count)]
+        store_categories(lines_table(spark, lines), output, categories)
+        assert read_report(spark, output).count() == count
+        context.setLocalProperty("spark.jobGroup.id", output)
+        store_categories(lines_table(spark, lines[:1]), output, categories)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert read_report(spark, output).collect() == [("0", "プリンA", 1, 100)]
+        return len(context.statusTracker().getJobIdsForGroup(output))
+
+    assert jobs_to_empty(60) < jobs_to_empty(2) + 10
+
+
 def test_strict_job_leaves_the_old_report_in_place(spark, tmp_path, sales_file, out):
     run_report(spark, sales_file, str(out))
     path = write_file(tmp_path / "a.csv", [line(), "cut,short"])

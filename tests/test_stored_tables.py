@@ -4,13 +4,27 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import PUDDING, at, line, record, records_table, stop_at_commit, write_file
+from tests.builders import (
+    JELLY,
+    PUDDING,
+    at,
+    line,
+    lines_table,
+    record,
+    records_table,
+    stop_at_commit,
+    write_file,
+)
 from tests.compare import assert_same_rows
-from tillroll.plans.incremental import IncrementalItemSales
+from tillroll import Selection
+from tillroll.cli import main
+from tillroll.plans.incremental import IncrementalItemSales, SelectionChangedError
 from tillroll.plans.loading import TypedReceipts, load_records
 from tillroll.plans.resends import RecordTable
+from tillroll.plans.warehouse import SalesWarehouse
 from tillroll.sinks.versioned import AppendTable, CommitLog, KeyedTable
 from tillroll.sources.deliveries import FileLedger
+from tillroll.sources.literals import literal_table
 from tillroll.sources.tables import TABLE_SCHEMAS
 
 SCHEMA = "key string, amount bigint"
@@ -56,8 +70,31 @@ def test_sums_survive_compaction_and_repeats(spark, tmp_path):
     assert live == [[0], [1], [1], [1, 2], [1, 2], [3], [3, 4], [3, 5], [3, 5, 6]]
 
 
+def test_a_lookup_of_an_old_and_a_new_key_reads_and_shuffles_little(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=8)
+    for version in range(17):
+        numbers = spark.range(1000 + 100 * version, 1100 + 100 * version, numPartitions=1)
+        table.upsert(numbers.selectExpr("string(id) AS key", "id AS amount"), version)
+    found = table.lookup(literal_table(spark, ["key"], [["1003"], ["2699"], ["9999"]]))
+    assert_same_rows(found.collect(), [("1003", 1003), ("2699", 2699)])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 17)
+    found.select("*").explain()
+    assert "LeftSemi" in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_appended_versions_are_read_from_one_root_up_to_the_last_commit(spark, tmp_path, capsys):
+    table, rows = AppendTable(spark, str(tmp_path), "id bigint"), spark.range(1)
+    for version in range(3):
+        table.append(rows, version)
+    with stop_at_commit(str(tmp_path)):
+        table.append(rows, 3)
+    assert table.read().count() == 3
+    table.read().explain()
+    assert "(1 paths)" in capsys.readouterr().out
+
+
 def test_ledger_hands_out_each_name_once_in_bounded_deliveries(spark, tmp_path):
-    for name in ("1/a.csv", "1/b[x].csv", "2/a.csv", "2/c.csv", "2/d.csv", "2/e.csv"):
+    for name in ("1/a.csv", "1/b[x].csv", "2/c.csv", "2/d.csv", "2/e.csv"):
         write_file(tmp_path / "in" / name, [name])
     ledger = FileLedger(spark, str(tmp_path / "ledger"))
     deliveries = list(ledger.deliveries(str(tmp_path / "in"), max_files=2))
@@ -70,6 +107,25 @@ def test_ledger_hands_out_each_name_once_in_bounded_deliveries(spark, tmp_path):
     assert list(ledger.deliveries(str(tmp_path / "in"))) == []
 
 
+@pytest.mark.parametrize("command", ["load", "increment", "clean", "parse"])
+def test_two_files_of_one_name_are_refused_before_any_row_is_written(
+    spark, tmp_path, capsys, command
+):
+    write_file(tmp_path / "in/east/sales.csv", [line()] * 2)
+    write_file(tmp_path / "in/west/sales.csv", [line(item_name="other")] * 3)
+    assert main([command, str(tmp_path / "in"), str(tmp_path / "out")]) == 1
+    assert "west/sales.csv have the same name" in capsys.readouterr().err
+    assert not list(tmp_path.rglob("part-*"))
+
+
+def test_an_incremental_report_refuses_other_categories(spark, tmp_path):
+    sales, path = write_file(tmp_path / "a.csv", [line()]), str(tmp_path / "report")
+    IncrementalItemSales(spark, path, Selection([PUDDING, JELLY])).update(sales)
+    IncrementalItemSales(spark, path, Selection([JELLY, PUDDING, JELLY])).update(sales)
+    with pytest.raises(SelectionChangedError):
+        IncrementalItemSales(spark, path).update(sales)
+
+
 @pytest.mark.parametrize("stop", ["ledger/claimed", "totals", "ledger/done"])
 def test_incremental_report_counts_each_file_once_wherever_it_stops(spark, tmp_path, stop):
     inbox, path = tmp_path / "in", tmp_path / "report"
@@ -125,6 +181,25 @@ def test_typed_load_quarantines_with_the_first_reason_and_never_doubles(spark, t
     )
 
 
+def test_warehouse_keys_outlast_stops_repeats_and_later_loads(spark, tmp_path):
+    warehouse = SalesWarehouse(spark, str(tmp_path / "stars"))
+    first = write_file(tmp_path / "a.csv", [line(item_name="m\tn"), line(item_name="m n"), "short"])
+    second = lines_table(spark, [line(item_name="m n"), line(item_name="a", buyer_sex=""), None])
+    assert main(["warehouse", first, str(tmp_path / "stars"), "1"]) == 0
+    with stop_at_commit(str(tmp_path / "stars/sales")):
+        warehouse.load(second, 2)
+    for load_no in (2, 2, 1):
+        warehouse.load(second, load_no)
+    totals = warehouse.product_totals()
+    found = totals.select("product_key", "item_name", "first_load", "fact_count").collect()
+    assert_same_rows(found, [(1, "m n", 1, 3), (2, "a", 2, 1)])
+    buyers = warehouse.dimensions["buyer_group"].read().collect()
+    assert_same_rows(buyers, [(1, "1", "2", 1), (2, "", "2", 2)])
+    assert warehouse.set_aside.read().count() == 2
+    with pytest.raises(ValueError, match="the next load is number 3"):
+        warehouse.load(second, 4)
+
+
 class TestResends:
     ORIGINAL = [("1", "old", None), ("1", "old", None), ("2", "old", None), (None, "old", None)]
 

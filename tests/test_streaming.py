@@ -84,7 +84,7 @@ def test_messages_count_once_however_late(spark, path, deliver):
     deliver(job, message(1), message(2, a_year), message(3, category=JELLY))
     totals = deliver(job, message(1), message(4, -a_year))
     assert (PUDDING, "プリンA", 3, 300, SOLD + timedelta(days=365)) in totals
-    assert spark.read.parquet(f"{path}/totals/v1").count() == 1
+    assert spark.read.parquet(f"{path}/totals/data/_version=1").count() == 1
 
 
 def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path, path):
@@ -109,6 +109,16 @@ def test_forgetting_bounds_the_state_and_still_counts_nothing_twice(spark, tmp_p
     assert states["dedupe"].numRowsTotal == 2
 
 
+def test_every_message_is_either_counted_or_set_aside_as_forgotten(spark, path, deliver):
+    job, a_day = CleanRecordsStream(spark, path), 24 * 60
+    job.forget_after = "2 days"
+    deliver(job, message(1, 5 * a_day), message(2))
+    too_late = [message(3), message(4, 3 * a_day)]
+    counted = deliver(job, *too_late, message(5, 3 * a_day + 1 / 60))
+    assert sorted(row.message_id for row in counted) == [1, 2, 5]
+    assert_same_rows(job.forgotten.read().collect(), too_late)
+
+
 @pytest.mark.parametrize(
     ("kind", "query"),
     [
@@ -173,7 +183,7 @@ def test_report_folders_follow_each_batch(spark, tmp_path, path):
         write_file(tmp_path / "inbox" / name, [line(), "short"])
     job.catch_up(str(tmp_path / "inbox"), max_files_per_batch=1)
     assert job.totals.last_version() == 1
-    assert job.rejected.read().count() == 2
+    assert sorted(row.file_name for row in job.rejected.read().collect()) == ["a.csv", "b.csv"]
     months = tmp_path / f"reports/report_name=month/buyer_flag=all/category={PUDDING}"
     assert stored_lines(months) == ["プリンA\t2\t200\t04"]
 

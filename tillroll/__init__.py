@@ -31,6 +31,7 @@ from tillroll.operators.suite import sales_report_suite
 from tillroll.plans.cleaning import run_cleaning
 from tillroll.plans.reports import read_report, run_report, text_layout
 from tillroll.plans.suite import run_suite
+from tillroll.plans.tally import read_rejected
 from tillroll.session import build_session
 from tillroll.sinks.records import write_records
 from tillroll.sinks.slices import replace_slices, sort_report, write_report, write_slices
@@ -62,6 +63,7 @@ __all__ = [
     "parse_records",
     "read_lines",
     "read_numbered_lines",
+    "read_rejected",
     "read_report",
     "rejected_records",
     "replace_slices",

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import buyers, categories, cube, items, prices, products, revenue, traffic
+from tillroll.analytics import (
+    buyers,
+    categories,
+    cube,
+    differences,
+    items,
+    prices,
+    products,
+    revenue,
+    traffic,
+)
 from tillroll.sources.tables import read_table, receipt_rows
 
 
@@ -26,6 +36,11 @@ def item_purchase_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.item_purchase_index(receipt_rows(spark, data_dir))
 
 
+def item_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each dessert item's months, hours and buyers differ from its category's by chance."""
+    return differences.item_difference_tests(receipt_rows(spark, data_dir))
+
+
 def labelled_buyer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dessert sales per buyer group, with Japanese labels for sex and age band."""
     return buyers.labelled_buyer_sales(receipt_rows(spark, data_dir))

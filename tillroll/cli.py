@@ -20,20 +20,27 @@ from tillroll.models.recommendations import basket_recommendations
 from tillroll.operators.filters import Selection
 from tillroll.operators.reports import REPORTS
 from tillroll.plans.cleaning import run_cleaned_report, run_cleaning, run_repair
-from tillroll.plans.incremental import IncrementalItemSales
+from tillroll.plans.incremental import IncrementalItemSales, SelectionChangedError
 from tillroll.plans.loading import TypedReceipts, load_records, run_extract
 from tillroll.plans.reports import run_report
 from tillroll.plans.requests import run_requests
 from tillroll.plans.resends import RecordTable
 from tillroll.plans.suite import export_suite, resume_suite, run_suite
 from tillroll.plans.tally import RejectedLinesError
+from tillroll.plans.warehouse import SalesWarehouse
 from tillroll.quality import deliveries as delivery_checks
 from tillroll.quality import reports as report_checks
 from tillroll.session import build_session
 from tillroll.sinks.tables import write_table
 from tillroll.sketches.sampling import sample_receipts
 from tillroll.sources.archive import unpack_files
-from tillroll.sources.lines import delivered_name, read_lines, read_numbered_lines
+from tillroll.sources.lines import (
+    AmbiguousFileError,
+    delivered_name,
+    read_lines,
+    read_numbered_lines,
+    steady_splits,
+)
 from tillroll.sources.tables import TABLE_SCHEMAS
 from tillroll.streaming.monitoring import CleanRecordsStream, FeedHealthStream, PriceAlertStream
 from tillroll.streaming.receipts import ReceiptTotalsStream, ReceiptUpsertStream
@@ -76,6 +83,7 @@ ARGUMENTS = {
     "archive": {"help": "archived lines with file name and byte offset, as Parquet"},
     "model": {"choices": list(MODELS), "help": "what to predict"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day not to learn from, YYYY-MM-DD"},
+    "load_no": {"type": int, "help": "counted from 1; a number that was loaded adds nothing"},
     "data_dir": {"help": "a folder of <table>.parquet"},
     "--categories": {"nargs": "+", "default": DESSERT_CATEGORIES, "help": "default: desserts"},
     "--sexes": {"nargs": "+", "default": SEX_FLAGS, "help": "default: 1 2"},
@@ -88,7 +96,7 @@ ARGUMENTS = {
     "--seed": {"type": int, "default": 0, "help": "the same seed draws the same receipts"},
     "--publish-to": {"help": "also keep report folders current here"},
     "--export-to": {"help": "afterwards, store the whole table here as plain Parquet"},
-    "--forget-after": {"help": "bound the state by ignoring messages this late, such as '7 days'"},
+    "--forget-after": {"help": "bound the state; set aside messages this late, such as '7 days'"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--max-files-per-batch": {"type": int, "help": "default: all that have arrived"},
     "--state-partitions": {"type": int, "help": "default: the shuffle partitions"},
@@ -108,6 +116,13 @@ STREAM_JOBS = {
     "receipt-totals": (ReceiptTotalsStream, ("--forget-after",)),
     "receipt-upserts": (ReceiptUpsertStream, ("--forget-after",)),
 }
+USER_ERRORS = (
+    AmbiguousFileError,
+    FileExistsError,
+    FileNotFoundError,
+    RejectedLinesError,
+    SelectionChangedError,
+)
 
 Command = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -170,7 +185,8 @@ def _clean_report(spark: SparkSession, args: Namespace) -> None:
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Complete lines that lack a category from the product catalog."""
     catalog = _table(spark, "product_catalog", args.catalog)
-    run_repair(read_numbered_lines(spark, args.input), catalog, args.output)
+    with steady_splits(spark):
+        run_repair(read_numbered_lines(spark, args.input), catalog, args.output)
 
 
 @command("check", "check", "input", "output")
@@ -200,6 +216,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _export_table(table.read, args)
 
 
+@command("warehouse", "input", "table", "load_no", "--export-to")
+def _warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Add files to a star schema of sales. The export holds the totals of each product."""
+    warehouse = SalesWarehouse(spark, args.table)
+    warehouse.load(read_lines(spark, args.input), args.load_no)
+    _export_table(warehouse.product_totals, args)
+
+
 @command("increment", "input", "table", "--categories", "--export-to")
 def _increment(spark: SparkSession, args: Namespace) -> None:
     """Add files not counted yet to a stored monthly item report."""
@@ -294,7 +318,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for output in _given(args, OUTPUTS):
             files.require_outside(spark, _given(args, INPUTS), output)
         args.run(spark, args)
-    except (RejectedLinesError, FileExistsError, FileNotFoundError) as error:
+    except USER_ERRORS as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0

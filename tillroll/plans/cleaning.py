@@ -15,7 +15,7 @@ from tillroll.plans.tally import REJECTED_FOLDER
 from tillroll.scratch import cached
 from tillroll.sinks.records import write_records
 from tillroll.sinks.tables import write_table
-from tillroll.sources.lines import read_and_pick_lines
+from tillroll.sources.lines import read_and_pick_lines, steady_splits
 
 
 def run_cleaning(spark: SparkSession, input_path: Paths, output: str) -> None:
@@ -24,8 +24,9 @@ def run_cleaning(spark: SparkSession, input_path: Paths, output: str) -> None:
     Every dropped line is listed in `<output>/_rejected` with its file, number and field count.
     """
     files.require_outside(spark, input_path, output)
-    numbered, incomplete = read_and_pick_lines(spark, input_path, ~is_complete("raw_line"))
-    write_records(clean_lines(numbered), output)
+    with steady_splits(spark):
+        numbered, incomplete = read_and_pick_lines(spark, input_path, ~is_complete("raw_line"))
+        write_records(clean_lines(numbered), output)
     rejected_records(incomplete).write.parquet(f"{output}/{REJECTED_FOLDER}")
 
 

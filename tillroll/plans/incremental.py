@@ -1,8 +1,11 @@
 """A monthly item report that is kept current by counting only new files."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.files import Paths
 from tillroll.operators.filters import DESSERTS, Selection
 from tillroll.operators.reports import MONTH, TOTALS, accepted, sales_totals, screen_lines
@@ -16,12 +19,17 @@ _SCHEMA = (
 )
 
 
+class SelectionChangedError(ValueError):
+    """A stored report was offered other categories than it has counted so far."""
+
+
 class IncrementalItemSales:
     """Units, revenue and contributing files per category, item and month of the year."""
 
     def __init__(self, spark: SparkSession, path: str, selection: Selection = DESSERTS):
         self._spark = spark
         self._selection = selection
+        self._categories_file = f"{path}/categories.json"
         self._ledger = FileLedger(spark, f"{path}/ledger")
         self._totals = KeyedTable(spark, f"{path}/totals", _SCHEMA, MONTH.keys)
 
@@ -29,7 +37,9 @@ class IncrementalItemSales:
         """Merge in the files that were not counted before. Known names are not even opened.
 
         A delivery's sums are committed under its number, so a restart cannot add them twice.
+        The first update fixes the categories, because earlier files are never read again.
         """
+        self._require_same_categories()
         for delivery in self._ledger.deliveries(input_path):
             lines = read_lines(self._spark, delivery.paths)
             self._totals.accumulate(self._sums(lines), delivery.number)
@@ -38,6 +48,14 @@ class IncrementalItemSales:
         """The report as it stands."""
         return self._totals.read()
 
+    def _require_same_categories(self) -> None:
+        chosen = sorted(self._selection.values("category"))
+        if not files.exists(self._spark, self._categories_file):
+            files.publish_text(self._spark, self._categories_file, json.dumps(chosen))
+        counted = json.loads(files.read_text(self._spark, self._categories_file))
+        if counted != chosen:
+            raise SelectionChangedError(f"this report counts {counted}; start another for {chosen}")
+
     def _sums(self, lines: DataFrame) -> DataFrame:
         sales = accepted(screen_lines(lines, self._selection))
         per_file = sales.groupBy(*MONTH.keys, "file_path").agg(*sales_totals())

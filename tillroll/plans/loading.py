@@ -17,7 +17,7 @@ from tillroll.operators.records import (
 )
 from tillroll.sinks.tables import write_table
 from tillroll.sources.deliveries import FileLedger
-from tillroll.sources.lines import read_numbered_lines
+from tillroll.sources.lines import read_numbered_lines, steady_splits
 from tillroll.sources.literals import empty_table
 
 TYPED_SCHEMA = (
@@ -32,8 +32,9 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, raw_line string, reason s
 def load_records(spark: SparkSession, input_path: Paths, output: str) -> DataFrame:
     """Replace `output` with one row of 20 unchanged text columns per line, and return it."""
     files.require_outside(spark, input_path, output)
-    records = parse_records(read_numbered_lines(spark, input_path))
-    return write_table(records.select("file_name", "line_no", "field_count", *FIELDS), output)
+    with steady_splits(spark):
+        records = parse_records(read_numbered_lines(spark, input_path))
+        return write_table(records.select("file_name", "line_no", "field_count", *FIELDS), output)
 
 
 def run_extract(records: DataFrame, output: str, selection: Selection = DESSERTS) -> DataFrame:
@@ -73,8 +74,9 @@ class TypedReceipts:
     def load(self, input_path: Paths) -> None:
         """Add the files under a file, folder or pattern that have not been loaded yet."""
         for delivery in self._ledger.deliveries(input_path):
-            records = validate_records(read_numbered_lines(self._spark, delivery.paths))
-            self._write(records, delivery.number)
+            with steady_splits(self._spark):
+                records = validate_records(read_numbered_lines(self._spark, delivery.paths))
+                self._write(records, delivery.number)
 
     def read(self) -> DataFrame:
         """The loaded records. A filter on `sold_in`, such as `2024-05`, prunes whole folders."""

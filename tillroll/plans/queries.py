@@ -3,26 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import filled
 from tillroll.layout import DESSERT_CATEGORIES
 from tillroll.operators import cleaning
-from tillroll.operators.filters import Selection
 from tillroll.operators.reports import AGE, AGE_AND_SEX, HOUR, ITEM, MONTH, SEX, Report
 from tillroll.operators.suite import with_named_dimensions
 from tillroll.plans.cleaning import run_cleaned_report, run_cleaning, run_repair
 from tillroll.plans.loading import TypedReceipts, load_records, run_extract
-from tillroll.plans.reports import read_report, run_report, store_report
+from tillroll.plans.reports import read_report, run_report, store_categories
 from tillroll.plans.requests import run_requests
 from tillroll.plans.resends import RecordTable
 from tillroll.plans.suite import export_suite, read_suite, run_suite
+from tillroll.plans.warehouse import SalesWarehouse
 from tillroll.scratch import scratch_folder
 from tillroll.sinks.records import read_records
 from tillroll.sinks.tables import write_table
-from tillroll.sources.archive import unpack_files, unpack_lines, unpacked
+from tillroll.sources.archive import unpacked
+from tillroll.sources.literals import literal_table
 from tillroll.sources.tables import read_table, receipt_rows, receipt_text
 
-MAX_CATEGORIES_PER_RUN = 10_000
-
 
 def item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per item in each dessert category."""
@@ -62,7 +60,7 @@ def quoted_csv_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item, month, hour, sex and age reports from one pass over the files."""
     output = _new_output(spark)
-    with unpacked(receipt_text(spark, data_dir), unpack_lines) as text:
+    with unpacked(receipt_text(spark, data_dir)) as text:
         run_suite(spark, text, output)
     return with_named_dimensions(read_suite(spark, output))
 
@@ -81,18 +79,18 @@ def requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item report on the archive, with the requested categories rerun on the live feed."""
     output = _new_output(spark)
-    requested = _requested_categories(read_table(spark, data_dir, "report_requests"))
-    everything = Selection([*DESSERT_CATEGORIES, *requested])
-    store_report(receipt_text(spark, data_dir), output, ITEM, everything)
-    messages = read_table(spark, data_dir, "receipt_feed").distinct()
-    store_report(messages, output, ITEM, Selection(requested))
+    requests = read_table(spark, data_dir, "report_requests")
+    requested = requests.where(F.col("report_name") == ITEM.name).select("category")
+    desserts = literal_table(spark, ["category"], [[name] for name in DESSERT_CATEGORIES])
+    store_categories(receipt_text(spark, data_dir), output, desserts.union(requested))
+    store_categories(read_table(spark, data_dir, "receipt_feed").distinct(), output, requested)
     return read_report(spark, output)
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records of every file, numbered and with their item names tidied."""
     output = _new_output(spark)
-    with unpacked(receipt_text(spark, data_dir), unpack_files) as text:
+    with unpacked(receipt_text(spark, data_dir)) as text:
         run_cleaning(spark, text, output)
     return read_records(spark, output)
 
@@ -100,7 +98,7 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_then_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item report on cleaned records, where differently spaced names are one item."""
     cleaned, report = _new_output(spark), _new_output(spark)
-    with unpacked(receipt_text(spark, data_dir), unpack_lines) as text:
+    with unpacked(receipt_text(spark, data_dir)) as text:
         run_cleaned_report(spark, text, cleaned, report)
     return read_report(spark, report)
 
@@ -130,18 +128,26 @@ def repair_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every file as a row of 20 unchanged text columns."""
-    with unpacked(receipt_text(spark, data_dir), unpack_files) as text:
+    with unpacked(receipt_text(spark, data_dir)) as text:
         return load_records(spark, text, _new_output(spark))
 
 
 def load_typed_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that pass validation, with real times and numbers."""
     receipts = TypedReceipts(spark, _new_output(spark))
-    with unpacked(receipt_text(spark, data_dir), unpack_files) as text:
+    with unpacked(receipt_text(spark, data_dir)) as text:
         receipts.load(text)
     return receipts.read().drop("sold_in")
 
 
+def load_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's key and totals, after the archive and then the feed fill a star schema."""
+    warehouse = SalesWarehouse(spark, _new_output(spark))
+    warehouse.load(receipt_text(spark, data_dir), 1)
+    warehouse.load(read_table(spark, data_dir, "receipt_feed").distinct(), 2)
+    return warehouse.product_totals()
+
+
 def dessert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dessert lines of known buyer groups, with only the columns that reports use."""
     return run_extract(receipt_rows(spark, data_dir), _new_output(spark))
@@ -163,14 +169,6 @@ def _stored_report(
     spark: SparkSession, data_dir: str, report: Report, quoted: bool = False
 ) -> DataFrame:
     output = _new_output(spark)
-    with unpacked(receipt_text(spark, data_dir), unpack_lines) as text:
+    with unpacked(receipt_text(spark, data_dir)) as text:
         run_report(spark, text, output, report, quoted=quoted)
     return read_report(spark, output, report)
-
-
-def _requested_categories(requests: DataFrame) -> list[str]:
-    asked = requests.where((F.col("report_name") == ITEM.name) & filled("category"))
-    rows = asked.select("category").distinct().take(MAX_CATEGORIES_PER_RUN + 1)
-    if len(rows) > MAX_CATEGORIES_PER_RUN:
-        raise ValueError(f"one run can replace at most {MAX_CATEGORIES_PER_RUN} category folders")
-    return [row.category for row in rows]

@@ -1,15 +1,20 @@
 """The report job: receipt files in, one folder of sorted lines per slice out."""
 
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Paths
+from tillroll.functions import category_field, filled
 from tillroll.operators.filters import DESSERTS, Selection
-from tillroll.operators.reports import ITEM, TOTALS, Report, screen_lines
+from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.records import parse_records
+from tillroll.operators.reports import ITEM, TOTALS, Report, screen, screen_lines
 from tillroll.plans.tally import tally
-from tillroll.sinks.slices import TextLayout, read_slices, replace_slices, tab_line
+from tillroll.session import run_together
+from tillroll.sinks.slices import TextLayout, listed_slices, read_rows, replace_slices, tab_line
 from tillroll.sources.lines import read_lines
 
 
@@ -39,23 +44,37 @@ def store_report(
 ) -> None:
     """Replace the selected slices under `output`, even those now empty, and no others.
 
-    Lines that cannot be counted go to `<output>/_rejected`. With `strict` they fail the run
-    before anything is written. With `quoted`, lines are read as CSV, so names may hold commas.
+    Lines that cannot be counted go to their slice of `<output>/_rejected`. With `strict` they fail
+    the run before anything is written. With `quoted`, lines are read as CSV, so names may hold
+    commas.
     """
     screened = screen_lines(lines, selection, report.flags, quoted)
-    slices = list(product(*(selection.values(name) for name in report.slice_columns)))
-    with tally(screened, report.keys, evidence=lines.columns) as result:
-        if strict:
-            result.fail_on_rejects()
-        replace_slices(result.totals, output, text_layout(report), slices)
-        result.set_rejects_aside(output)
+    listed = list(product(*(selection.values(name) for name in report.slice_columns)))
+    slices = listed_slices(lines.sparkSession, report.slice_columns, listed)
+    _store(screened, lines.columns, output, report, slices, strict)
+
+
+def store_categories(
+    lines: DataFrame, output: str, categories: DataFrame, *, strict: bool = False
+) -> None:
+    """`store_report` for the item report, with a table of any number of values of `category`."""
+    slices = categories.where(filled("category")).select("category").distinct()
+    chosen = broadcast_if_small(slices.toDF("chosen"))
+    named, is_chosen = category_field("raw_line"), F.col("chosen").isNotNull()
+    concerned = lines.join(chosen, named == F.col("chosen"), "left").where(
+        is_chosen | (F.coalesce(named, F.lit("")) == "")
+    )
+    _store(screen(parse_records(concerned), is_chosen), lines.columns, output, ITEM, slices, strict)
 
 
 def read_report(spark: SparkSession, output: str, report: Report = ITEM) -> DataFrame:
     """The rows of a stored report."""
-    return read_slices(spark, output, report.slice_columns).select(
-        *report.slice_columns, *[stored_value(report, name).alias(name) for name in report.line]
-    )
+    return read_rows(spark, output, report.slice_columns, line_schema(report.line))
+
+
+def line_schema(columns: Sequence[str]) -> str:
+    """The types of the columns of a report's line."""
+    return ", ".join(f"{name} {'bigint' if name in TOTALS else 'string'}" for name in columns)
 
 
 def text_layout(report: Report) -> TextLayout:
@@ -63,9 +82,19 @@ def text_layout(report: Report) -> TextLayout:
     return TextLayout(report.slice_columns, report.line_keys, tab_line(report.line))
 
 
-def stored_value(report: Report, column: str) -> Column:
-    """One column of a stored `line`. Lines are not quoted, so surplus tabs go to the item name."""
-    parts = ["(-?[0-9]+)" if name in TOTALS else "(.*)" for name in report.line]
-    pattern = r"(?s)\A" + r"\t".join(parts) + r"\z"
-    text = F.regexp_extract("line", pattern, report.line.index(column) + 1)
-    return text.cast("bigint") if column in TOTALS else text
+def _store(
+    screened: DataFrame,
+    evidence: Sequence[str],
+    output: str,
+    report: Report,
+    slices: DataFrame,
+    strict: bool,
+) -> None:
+    with tally(screened, report.keys, report.slice_columns, evidence) as result:
+        if strict:
+            result.fail_on_rejects()
+        run_together(
+            screened.sparkSession,
+            lambda: replace_slices(result.totals, output, text_layout(report), slices),
+            lambda: result.set_rejects_aside(output, slices),
+        )

@@ -76,6 +76,6 @@ class RecordTable:
 
     def _not_yet_applied(self, latest: DataFrame) -> DataFrame:
         version = F.struct("sent_at", "resend_id")
-        applied = self._applied.read().select("receipt_id", version.alias("applied"))
+        applied = self._applied.lookup(latest).select("receipt_id", version.alias("applied"))
         is_newer = F.isnull("applied") | (version > F.col("applied"))
         return latest.join(applied, "receipt_id", "left").where(is_newer).drop("applied")

@@ -35,9 +35,11 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned record per line number, from the first file that has one."""
-    numbered = ordering.number_records(receipt_text(spark, data_dir))
-    complete = numbered.where(is_complete("raw_line")).drop("byte_offset")
-    winners = ordering.keep_first(complete, ["line_no"], ["file_name"])
+    archive, place = receipt_text(spark, data_dir), ["file_name", "byte_offset"]
+    # The winners are picked by their places alone, and only then is their text fetched.
+    places = archive.select(*place, is_complete("raw_line").alias("complete"))
+    complete = ordering.number_records(places).where("complete")
+    winners = ordering.keep_first(complete, ["line_no"], ["file_name"]).join(archive, place)
     return cleaning.clean_lines(winners).select("line_no", "file_name", "clean_line", "displaced")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ from tillroll.operators.suite import (
     suite_slices,
     suite_totals,
 )
-from tillroll.plans.reports import stored_value
+from tillroll.plans.reports import line_schema
 from tillroll.plans.tally import Tally, tally
-from tillroll.sinks.slices import TextLayout, read_slices, replace_slices, tab_line
+from tillroll.session import run_together
+from tillroll.sinks.slices import TextLayout, listed_slices, read_rows, replace_slices, tab_line
 from tillroll.sinks.versioned import CommitLog
 from tillroll.sources.lines import read_lines
 
@@ -46,8 +48,11 @@ def run_suite(
     with tally_suite(read_lines(spark, input_path), selection) as result:
         if strict:
             result.fail_on_rejects()
-        write_suite(result.totals, output, suite_slices(selection))
-        result.set_rejects_aside(output)
+        run_together(
+            spark,
+            lambda: write_suite(result.totals, output, suite_slices(selection)),
+            lambda: result.set_rejects_aside(output, _categories(spark, selection)),
+        )
 
 
 def resume_suite(
@@ -81,7 +86,7 @@ def resume_suite(
     with tally_suite(lines, selection, list(missing)) as result:
         if strict:
             result.fail_on_rejects()
-        result.set_rejects_aside(output)
+        result.set_rejects_aside(output, _categories(lines.sparkSession, selection))
         for slices in missing.values():
             write_suite(result.totals, output, slices)
             log.commit(log.last_version() + 1, {"slices": slices})
@@ -106,8 +111,8 @@ def tally_suite(
     """The totals of several reports, and the rejected lines, from one pass over raw lines."""
     screened = screen_lines(lines, selection)
     placed = spread_over_reports(screened, reports, where=F.isnull("reject_reason"))
-    with tally(placed, SUITE_KEYS, evidence=lines.columns) as result:
-        yield Tally(result.totals.where(has_chosen_flag(selection)), result.rejected)
+    with tally(placed, SUITE_KEYS, ["category"], evidence=lines.columns) as result:
+        yield replace(result, totals=result.totals.where(has_chosen_flag(selection)))
 
 
 def write_suite(totals: DataFrame, output: str, slices: Sequence[SuiteSlice]) -> None:
@@ -121,25 +126,9 @@ def write_suite(totals: DataFrame, output: str, slices: Sequence[SuiteSlice]) ->
 
 def read_suite(spark: SparkSession, output: str) -> DataFrame:
     """The rows of a stored suite, in the shape that the five reports share."""
-    unused = F.lit(None).cast("string")
-
-    def flag(report: Report) -> Column:
-        return F.col("buyer_flag") if report.flags else unused
-
-    def time_value(report: Report) -> Column:
-        return stored_value(report, report.period) if report.period else unused
-
-    def common(name: str) -> Column:
-        return per_report(lambda report: stored_value(report, name)).alias(name)
-
-    return read_slices(spark, output, SLICE_KEYS).select(
-        "report_name",
-        per_report(flag).alias("buyer_flag"),
-        "category",
-        common("item_name"),
-        per_report(time_value).alias("time_value"),
-        *map(common, TOTALS),
-    )
+    rows = read_rows(spark, output, SLICE_KEYS, line_schema([*LINE_KEYS, *TOTALS]))
+    flag = per_report(lambda report: F.col("buyer_flag") if report.flags else F.lit(None))
+    return rows.withColumn("buyer_flag", flag)
 
 
 def suite_manifest(spark: SparkSession, output: str, selection: Selection = DESSERTS) -> DataFrame:
@@ -159,3 +148,7 @@ def suite_line() -> Column:
             ["time_value" if name == report.period else name for name in report.line]
         )
     )
+
+
+def _categories(spark: SparkSession, selection: Selection) -> DataFrame:
+    return listed_slices(spark, ["category"], [(name,) for name in selection.values("category")])

@@ -5,12 +5,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import files
+from tillroll.functions import filled
 from tillroll.operators.reports import TOTALS, sales_totals
-from tillroll.scratch import cached
-from tillroll.sinks.tables import replace_output
+from tillroll.scratch import borrowed_table
+from tillroll.sinks.tables import replace_partitions
+from tillroll.sources.lines import delivered_name
+from tillroll.sources.literals import literal_table
 
 # Readers of a report skip this folder because of its underscore.
 REJECTED_FOLDER = "_rejected"
@@ -24,10 +28,14 @@ class RejectedLinesError(ValueError):
 
 @dataclass(frozen=True)
 class Tally:
-    """The sums of the lines that count, and the other lines with their reason and `copies`."""
+    """The sums of the lines that count, and the other lines with their reason and `copies`.
+
+    A rejected line has its `slice_columns` too. They are null if it is too broken to tell.
+    """
 
     totals: DataFrame
     rejected: DataFrame
+    slice_columns: Sequence[str]
 
     def fail_on_rejects(self) -> None:
         """Raise `RejectedLinesError` if any line was rejected."""
@@ -35,29 +43,42 @@ class Tally:
         if count:
             raise RejectedLinesError(f"{count} lines were rejected, for example {example.asDict()}")
 
-    def set_rejects_aside(self, output: str) -> None:
-        """Store the rejected lines beside a report, in place of those of the run before."""
-        path = f"{output}/{REJECTED_FOLDER}"
-        replace_output(self.rejected, path, "parquet")
+    def set_rejects_aside(self, output: str, slices: DataFrame) -> None:
+        """Replace the rejected lines of some slices, and those that belong to none."""
+        path, columns = f"{output}/{REJECTED_FOLDER}", self.slice_columns
+        unplaced = literal_table(slices.sparkSession, columns, [[None] * len(columns)])
+        replace_partitions(self.rejected, path, "parquet", columns, slices.unionByName(unplaced))
         if logger.isEnabledFor(logging.INFO):
             reasons = dict(self.rejected.groupBy("reject_reason").sum("copies").collect())
             logger.info("lines set aside in %s: %s", path, reasons or "none")
 
 
 @contextmanager
-def tally(screened: DataFrame, keys: Sequence[str], evidence: Sequence[str]) -> Iterator[Tally]:
-    """Sum screened records by `keys`.
+def tally(
+    screened: DataFrame, keys: Sequence[str], slice_columns: Sequence[str], evidence: Sequence[str]
+) -> Iterator[Tally]:
+    """Sum screened records by `keys`, which include the `slice_columns`.
 
     Rejected lines go through the same aggregation as groups of their own, told apart by the
-    `evidence` columns. Only this reduced result is cached, so the input is read once.
+    `evidence` columns. This reduced result is stored for the block, so the input is read once.
     """
     is_rejected = F.col("reject_reason").isNotNull()
     kept_evidence = [F.when(is_rejected, F.col(name)).alias(name) for name in evidence]
-    groups = screened.groupBy(*keys, "reject_reason", *kept_evidence).agg(
+    sums = screened.groupBy(*keys, "reject_reason", *kept_evidence).agg(
         *sales_totals(), F.count("*").alias("copies")
     )
-    with cached(groups):
+    origin = [delivered_name("file_path").alias("file_name")] if "file_path" in evidence else []
+    place = [F.when(filled("category"), F.col(name)).alias(name) for name in slice_columns]
+    with borrowed_table(sums) as groups:
         yield Tally(
-            totals=groups.where(~is_rejected).select(*keys, *TOTALS),
-            rejected=groups.where(is_rejected).select(*evidence, "reject_reason", "copies"),
+            groups.where(~is_rejected).select(*keys, *TOTALS),
+            groups.where(is_rejected).select(*origin, *evidence, "reject_reason", "copies", *place),
+            slice_columns,
         )
+
+
+def read_rejected(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that were set aside beside a stored report, with the name of their file."""
+    schema = "file_name string, raw_line string, reject_reason string, copies bigint"
+    path = files.literal_pattern(f"{output}/{REJECTED_FOLDER}")
+    return spark.read.schema(f"{schema}, category string").parquet(path)

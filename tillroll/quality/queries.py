@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.quality import deliveries, fields, names, reports
+from tillroll.quality import deliveries, fields, names, numbering, reports
 from tillroll.sources.tables import read_table, receipt_rows, receipt_text
 
 
@@ -16,6 +16,11 @@ def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.overlapping_files(receipt_text(spark, data_dir))
 
 
+def missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in the receipt numbers, with how many of each came damaged rather than never."""
+    return numbering.missing_receipts(receipt_text(spark, data_dir))
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety, length and commonest value of every field."""
     return fields.field_profile(receipt_rows(spark, data_dir))

@@ -1,11 +1,12 @@
 """A Spark session with the settings that suit these jobs."""
 
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
-from pyspark import SparkFiles
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -44,6 +45,14 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(str(archive))
 
 
+def run_together(spark: SparkSession, *jobs: Callable[[], None]) -> None:
+    """Submit independent jobs at once, wait for all of them, and raise the first failure."""
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,8 @@
 """Reports as headerless, unquoted, tab-separated text, with one folder per slice.
 
 A slice is a combination of values, such as a buyer flag and a category, that stands in the path
-(`buyer_sex=1/category=...`) and not in the lines.
+(`buyer_sex=1/category=...`) and not in the lines. Unquoted lines cannot always be parsed back,
+since names, months and hours may hold tabs, so the same slices are kept as Parquet under `_rows`.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 
 from tillroll import files
 from tillroll.scratch import cached
-from tillroll.sinks.tables import replace_output
+from tillroll.session import run_together
+from tillroll.sinks.tables import replace_output, replace_partitions
 from tillroll.sources.literals import empty_table, literal_table
 
 Slice = tuple[str, ...]
 
+# Readers of the text skip this folder because of its underscore.
+ROWS_FOLDER = "_rows"
+
 
 @dataclass(frozen=True, eq=False)
 class TextLayout:
@@ -47,45 +52,47 @@ def sort_report(report: DataFrame, layout: TextLayout) -> DataFrame:
 
 def write_report(report: DataFrame, path: str, layout: TextLayout) -> None:
     """Write a report in place of the whole report that was at `path`."""
-    replace_output(_lines(report, layout), path, "text", *layout.folders)
+    with cached(report.hint("rebalance", *layout.folders)) as rows:
+        replace_output(_lines(rows, layout), path, "text", *layout.folders)
+        rows.write.partitionBy(*layout.folders).parquet(f"{path}/{ROWS_FOLDER}")
 
 
 def write_slices(report: DataFrame, path: str, layout: TextLayout) -> None:
     """Write the slices that occur in `report` and leave all other folders as they are."""
-    if not layout.folders:
-        raise ValueError("a layout without folders has no slices; use write_report")
-    (
-        _lines(report, layout)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*layout.folders)
-        .text(path)
-    )
+    _replace(report, path, layout, None)
 
 
 def replace_slices(
-    report: DataFrame, path: str, layout: TextLayout, slices: Sequence[Slice]
+    report: DataFrame, path: str, layout: TextLayout, slices: DataFrame | Sequence[Slice]
 ) -> None:
-    """Replace exactly the given slices with their rows in `report`.
+    """Replace exactly the given slices, a list or a table of any size, with their new rows.
 
     Unlike `write_slices`, this also empties a slice that no longer has any rows.
     """
-    spark = report.sparkSession
-    folders = {tuple(values): slice_folder(path, layout.folders, values) for values in slices}
-    requested = literal_table(spark, layout.folders, list(folders))
-    report = report.join(requested, requested.columns, "left_semi")
-    stale = {values for values, folder in folders.items() if files.exists(spark, folder)}
-    if stale:
-        with cached(report):
-            write_slices(report, path, layout)
-            stale -= set(report.select(*layout.folders).distinct().take(len(folders)))
-    else:
-        write_slices(report, path, layout)
-    for values, folder in folders.items():
-        if values in stale:
-            spark.range(0).select(F.lit("")).write.mode("overwrite").text(folder)
-        elif not files.exists(spark, folder):
-            files.publish_text(spark, f"{folder}/part-empty.txt", "")
+    if not isinstance(slices, DataFrame):
+        slices = listed_slices(report.sparkSession, layout.folders, slices)
+    _replace(report.join(slices, list(layout.folders), "left_semi"), path, layout, slices)
+
+
+def listed_slices(
+    spark: SparkSession, columns: Sequence[str], slices: Sequence[Slice]
+) -> DataFrame:
+    """A list of slices as a table."""
+    for values in slices:
+        slice_folder("", columns, values)
+    return literal_table(spark, columns, slices)
+
+
+def read_rows(spark: SparkSession, path: str, folders: Sequence[str], schema: str) -> DataFrame:
+    """The stored rows, exactly as they were given: the values in their path, then `schema`."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    in_path = [f"{name} string" for name in folders]
+    nothing = empty_table(spark, ", ".join([*in_path, schema]))
+    if not files.exists(spark, stored := f"{path}/{ROWS_FOLDER}"):
+        return nothing
+    rows = spark.read.schema(nothing.schema).parquet(files.literal_pattern(stored))
+    return rows.select(nothing.columns)
 
 
 def read_slices(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
@@ -106,5 +113,17 @@ def slice_folder(path: str, columns: Sequence[str], values: Slice) -> str:
     return "/".join([path, *(files.partition_folder(name, value) for name, value in pairs)])
 
 
-def _lines(report: DataFrame, layout: TextLayout) -> DataFrame:
-    return sort_report(report, layout).select(*layout.folders, layout.line.alias("line"))
+def _replace(report: DataFrame, path: str, layout: TextLayout, slices: DataFrame | None) -> None:
+    if not (folders := layout.folders):
+        raise ValueError("a layout without folders has no slices; use write_report")
+    with cached(report.hint("rebalance", *folders)) as rows:
+        run_together(
+            report.sparkSession,
+            lambda: replace_partitions(_lines(rows, layout), path, "text", folders, slices),
+            lambda: replace_partitions(rows, f"{path}/{ROWS_FOLDER}", "parquet", folders, slices),
+        )
+
+
+def _lines(rows: DataFrame, layout: TextLayout) -> DataFrame:
+    in_order = rows.sortWithinPartitions(*layout.folders, *layout.order)
+    return in_order.select(*layout.folders, layout.line.alias("line"))

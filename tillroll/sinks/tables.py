@@ -1,8 +1,12 @@
-"""Output folders that a rerun replaces as a whole."""
+"""Output folders that a rerun replaces, as a whole or in parts."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll import files
+from tillroll.session import run_together
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> None:
@@ -16,6 +20,28 @@ def replace_output(rows: DataFrame, path: str, file_format: str, *partition_by:
     )
 
 
+def replace_partitions(
+    rows: DataFrame, path: str, file_format: str, by: Sequence[str], listed: DataFrame | None = None
+) -> None:
+    """Replace the partitions that occur in `rows`, and empty those that are `listed` but do not.
+
+    An emptied partition holds one empty file. Text always gets it, so that people find every folder
+    that they asked for; a new table needs none.
+    """
+
+    def write(content: DataFrame, **options: str) -> None:
+        writer = content.write.mode("overwrite").partitionBy(*by)
+        writer.save(path, partitionOverwriteMode="dynamic", **options)
+
+    jobs = [lambda: write(rows, format=file_format)]
+    if listed is not None and (file_format == "text" or files.exists(rows.sparkSession, path)):
+        # The CSV writer opens a file for a row of one null, but writes no line for it.
+        vacant = listed.select(*by).subtract(rows.select(*by))
+        blanks = vacant.withColumn("nothing", F.lit(None).cast("string"))
+        jobs.append(lambda: write(blanks, format="csv", extension="txt"))
+    run_together(rows.sparkSession, *jobs)
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
     replace_output(rows, path, "parquet", *partition_by)

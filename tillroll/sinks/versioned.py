@@ -1,22 +1,27 @@
 """Parquet tables whose changes appear all at once and can be retried safely.
 
-A change is an ordinary Spark write to a new folder, `v<version>`, followed by a small commit
+A change is an ordinary Spark write to a new folder, `data/_version=<n>`, and then a small commit
 record. Readers follow the last record, so they never see a half-finished write, and a change
 that is offered again under a committed version does nothing. Each table has one writer.
 """
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import files
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.scratch import cached
 from tillroll.sinks.tables import replace_output
 from tillroll.sources.literals import empty_table
 
+_MAX_BUCKETS = 4096
+
 
 class CommitLog:
     """Small JSON records, numbered from 0 without gaps."""
@@ -56,6 +61,7 @@ class _VersionedTable:
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._data = f"{path}/data"
         self._log = CommitLog(spark, f"{path}/commits")
 
     def last_version(self) -> int:
@@ -63,12 +69,15 @@ class _VersionedTable:
         return self._log.last_version()
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version}"
+        return f"{self._data}/_version={version}"
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(schema).parquet(*map(files.literal_pattern, folders))
-        return empty_table(self.spark, schema)
+    def _scan(self, *folders: str) -> DataFrame:
+        """The rows under some folders, with the `_version` and any `_bucket` of their path."""
+        schema = f"{self.schema}, _version bigint"
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*map(files.literal_pattern, folders))
 
     def _is_repeat(self, rows: DataFrame, version: int) -> bool:
         last = self.last_version()
@@ -90,21 +99,32 @@ class AppendTable(_VersionedTable):
             self._log.commit(version, {})
 
     def read(self) -> DataFrame:
-        """All committed rows."""
-        folders = [self._folder(version) for version in range(self.last_version() + 1)]
-        return self._scan(folders, self.schema)
+        """All committed rows, as one partitioned table from which later folders are pruned."""
+        last = self.last_version()
+        rows = self._scan(self._data) if last >= 0 else self._scan()
+        return rows.where(F.col("_version") <= last).select(self.columns)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        return self._scan([self._folder(version)], self.schema)
+        return self._scan(self._folder(version)).select(self.columns)
+
+
+class _Part(NamedTuple):
+    """A live version. A merged one has `buckets`, and the range of its first key column as text."""
+
+    version: int
+    buckets: int = 0
+    lowest: str | None = None
+    highest: str | None = None
 
 
 class KeyedTable(_VersionedTable):
     """A table in which new rows replace all earlier rows with the same key. Keys are not null.
 
     An upsert writes only the changed keys. Every `compact_every` versions are merged into one
-    folder in key order, as are every `compact_every` of those, and so on. A table that grows for
-    years thus stays in a few folders without being rewritten as a whole time and again.
+    folder, as are every `compact_every` of those, and so on. A table that grows for years thus
+    stays in a few folders without being rewritten as a whole time and again. A merged folder is
+    divided by a hash of `lookup_by`, by default the whole key, into buckets of one version's size.
     """
 
     def __init__(
@@ -113,75 +133,96 @@ class KeyedTable(_VersionedTable):
         path: str,
         schema: str,
         key: Sequence[str],
+        lookup_by: Sequence[str] | None = None,
         compact_every: int = 16,
     ):
         if compact_every < 2:
             raise ValueError("compaction needs at least two versions to merge")
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._lookup_by = list(lookup_by or key)
         self._compact_every = compact_every
 
     def live_versions(self) -> list[int]:
         """The versions whose folders make up the table. The other folders can be expired."""
-        last = self.last_version()
-        return self._log.record(last)["live"] if last >= 0 else []
+        return [part.version for part in self._parts()]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest_rows(self.live_versions())
+        return self._newest_rows(self._parts())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows for `keys`, which holds the first or all of the key columns.
+        """The current rows for the `lookup_by` columns of `keys`, which is read several times.
 
-        The range of the first key column reaches the scan and skips the files outside it.
+        Only the buckets that can hold these keys are read, and no other key's rows are shuffled.
         """
-        rows = self.read()
-        if self.last_version() < 0:
-            return rows
-        leading = F.col(self.key[0])
-        lowest, highest = keys.agg(F.min(leading)).scalar(), keys.agg(F.max(leading)).scalar()
-        return rows.where(leading.between(lowest, highest)).join(keys, keys.columns, "left_semi")
+        return self._newest_rows(self._parts(), keys.select(self._lookup_by))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store `rows` in place of the rows that have their keys."""
         if self._is_repeat(rows, version):
             return
-        rows, live = rows.select(self.columns), self.live_versions()
-        kept = [earlier for earlier in live if earlier <= version - self._versions_merged(version)]
+        rows, live, merged = rows.select(self.columns), self._parts(), self._merged_by(version)
+        kept = [part for part in live if part.version <= version - merged]
         if kept == live:
-            self._write(rows, version, kept)
-            return
-        with cached(rows):
-            unchanged = self._newest_rows(live[len(kept) :]).join(rows, self.key, "left_anti")
-            self._write(rows.unionByName(unchanged).orderBy(*self.key), version, kept)
+            replace_output(rows, self._folder(version), "parquet")
+            new = _Part(version)
+        else:
+            with cached(rows):
+                unchanged = self._newest_rows(live[len(kept) :]).join(rows, self.key, "left_anti")
+                new = self._merge(rows.unionByName(unchanged), version, min(merged, _MAX_BUCKETS))
+        self._log.commit(version, {"live": [*kept, new]})
 
     def accumulate(self, amounts: DataFrame, version: int) -> None:
         """Add `amounts` to the stored rows. Every column outside the key is a sum."""
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.key]
         with cached(amounts.select(self.columns)) as added:
-            stored = self.lookup(added.select(self.key))
-            self.upsert(added.unionByName(stored).groupBy(*self.key).agg(*sums), version)
+            self.upsert(added.unionByName(self.lookup(added)).groupBy(self.key).agg(*sums), version)
 
-    def _versions_merged(self, version: int) -> int:
+    def _parts(self) -> list[_Part]:
+        last = self.last_version()
+        return [_Part(*part) for part in self._log.record(last)["live"]] if last >= 0 else []
+
+    def _merged_by(self, version: int) -> int:
         """How many versions the folder of this one stands for, itself included."""
         count = 1
         while (version + 1) % (count * self._compact_every) == 0:
             count *= self._compact_every
         return count
 
-    def _newest_rows(self, versions: Sequence[int]) -> DataFrame:
-        folders = [self._folder(version) for version in versions]
-        rows = self._scan(folders, f"{self.schema}, _version bigint")
-        if len(versions) > 1:
+    def _bucket(self, buckets: int) -> Column:
+        as_text = [F.col(name).cast("string") for name in self._lookup_by]
+        return F.pmod(F.xxhash64(*as_text), buckets)
+
+    def _merge(self, rows: DataFrame, version: int, buckets: int) -> _Part:
+        placed = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+        replace_output(placed, self._folder(version), "parquet", "_bucket")
+        ends = [end(self._lookup_by[0]).cast("string") for end in (F.min, F.max)]
+        return _Part(version, buckets, *self._scan(self._folder(version)).agg(*ends).first())
+
+    def _touched_folders(self, part: _Part, keys: DataFrame) -> list[str]:
+        leading = keys.schema[self._lookup_by[0]]
+        ends = [F.lit(end).cast(leading.dataType) for end in (part.lowest, part.highest)]
+        touched = keys.where(F.col(leading.name).between(*ends)).select(self._bucket(part.buckets))
+        names = {f"_bucket={bucket}" for (bucket,) in touched.distinct().collect()}
+        folder = self._folder(part.version)
+        return [f"{folder}/{n}" for n in files.child_names(self.spark, folder) if n in names]
+
+    def _newest_rows(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
+        scans = [self._scan(*(self._folder(part.version) for part in parts if not part.buckets))]
+        for part in parts:
+            if part.buckets:
+                whole = [self._folder(part.version)]
+                folders = whole if keys is None else self._touched_folders(part, keys)
+                scans.append(self._scan(*folders).drop("_bucket"))
+        rows = reduce(lambda found, more: found.unionByName(more), scans)
+        if parts and keys is not None:
+            rows = rows.join(broadcast_if_small(keys), self._lookup_by, "left_semi")
+        if len(parts) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.select(self.columns)
 
-    def _write(self, rows: DataFrame, version: int, kept: Sequence[int]) -> None:
-        stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        replace_output(stamped, self._folder(version), "parquet")
-        self._log.commit(version, {"live": [*kept, version]})
-
 
 class SnapshotTable(_VersionedTable):
     """A table that is replaced as a whole, each time with a note on what it holds."""
@@ -191,7 +232,7 @@ class SnapshotTable(_VersionedTable):
         last = self.last_version()
         if last < 0:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._scan([self._folder(last)], self.schema), self._log.record(last)
+        return self._scan(self._folder(last)).select(self.columns), self._log.record(last)
 
     def replace(self, rows: DataFrame, note: dict) -> None:
         """Store `rows` as the next version."""

@@ -1,6 +1,6 @@
 """Turning the `receipt_text` archive back into the text files that the file jobs read."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
@@ -13,14 +13,6 @@ PIECE_BYTES = 32 * 1024 * 1024
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def unpack_lines(archive: DataFrame, folder: str) -> None:
-    """Write all archived lines as text to a new folder.
-
-    Nothing is shuffled, so this suits the jobs to which file names and line order mean nothing.
-    """
-    archive.select("raw_line").write.text(folder)
-
-
 def unpack_files(archive: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
     """Restore the archived files, names and line order included, to a new folder.
 
@@ -42,8 +34,8 @@ def unpack_files(archive: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES
 
 
 @contextmanager
-def unpacked(archive: DataFrame, unpack: Callable[[DataFrame, str], None]) -> Iterator[str]:
-    """The archive as text in scratch space, which is given back at the end of the block."""
+def unpacked(archive: DataFrame) -> Iterator[str]:
+    """The archive as its files in scratch space, which is given back at the end of the block."""
     with borrowed_folder(archive.sparkSession) as folder:
-        unpack(archive, f"{folder}/text")
+        unpack_files(archive, f"{folder}/text")
         yield f"{folder}/text"

@@ -5,12 +5,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll import files
 from tillroll.files import Paths
 from tillroll.sinks.versioned import AppendTable, CommitLog
-from tillroll.sources.lines import delivered_name
+from tillroll.sources.lines import delivered_files
 from tillroll.sources.literals import literal_table
 
 MAX_FILES_PER_DELIVERY = 20_000
@@ -49,6 +48,7 @@ class FileLedger:
         """Yield any unfinished delivery, then all new files, `max_files` at a time.
 
         A delivery counts as done once the loop body that received it has run to its end.
+        An offer that holds two files of one name is refused before anything new is taken.
         """
         number = self.last_done() + 1
         if self._claims.last_version() == number:
@@ -72,9 +72,5 @@ class FileLedger:
         """Offered files that are not in the ledger, found from the listing without opening any."""
         paths = files.path_list(offered)
         listing = self._spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        whole_file = F.regexp_replace("path", r"(.*/file_name=[^/]+)/.*", "$1")
-        return (
-            listing.groupBy(delivered_name("_metadata.file_path").alias("file_name"))
-            .agg(F.min(whole_file).alias("path"))
-            .join(self._claims.read(), "file_name", "left_anti")
-        )
+        delivered = delivered_files(listing.select("_metadata.file_path"))
+        return delivered.join(self._claims.read(), "file_name", "left_anti")

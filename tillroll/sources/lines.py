@@ -2,9 +2,11 @@
 
 A delivered file is normally one physical file. A very large one may instead be a folder
 `file_name=<name>`, whose files are its pieces in the order of their paths. Files are known by
-their names alone, so two of one name in different folders are numbered as one.
+their names alone, so the jobs that record names refuse two of one name in different folders.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,15 @@ from tillroll.files import Paths, path_list
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.scratch import materialize
+from tillroll.session import session_settings
 
 _SPLIT = ("file_path", "file_block_start")
 
 
+class AmbiguousFileError(ValueError):
+    """The input holds different files of one name."""
+
+
 def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
     """`file_path` and `raw_line` of every line under a file, folder or pattern."""
     return _scan(spark, path).select("_metadata.file_path", "raw_line")
@@ -26,7 +33,8 @@ def read_numbered_lines(spark: SparkSession, path: Paths) -> DataFrame:
 
     A first pass counts the lines in each input split. A line's number is then its position in
     its split plus the lines of the splits before, so the text itself is never sorted and a file
-    of any size is spread over as many tasks as it has splits.
+    of any size is spread over as many tasks as it has splits. Use the result within
+    `steady_splits`; if the second pass finds other splits, it fails rather than misnumber.
     """
     lines = _scan_with_positions(spark, path)
     return _number(lines, _measure_splits(_spans(lines)))
@@ -63,12 +71,35 @@ def delivered_name(file_path: ColumnOrName) -> Column:
     )
 
 
+def delivered_files(file_paths: DataFrame) -> DataFrame:
+    """The `file_name` and `path` of each delivered file that a table's `file_path` belongs to.
+
+    Raises `AmbiguousFileError` if a name has more than one path.
+    """
+    whole_file = F.regexp_replace("file_path", r"(.*/file_name=[^/]+)/.*", "$1")
+    named = file_paths.groupBy(delivered_name("file_path").alias("file_name")).agg(
+        _percent_decode(F.min(whole_file)).alias("path"),
+        _percent_decode(F.max(whole_file)).alias("other"),
+    )
+    if clash := named.where("path <> other").first():
+        raise AmbiguousFileError(f"{clash.path} and {clash.other} have the same name")
+    return named.drop("other")
+
+
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut files alike throughout a block, even if executors come or go meanwhile.
+
+    Left unset, this setting follows the number of cores that the cluster has at the moment.
+    """
+    setting, cores = "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {setting: spark.conf.get(setting, None) or cores})
+
+
 def _scan(spark: SparkSession, path: Paths) -> DataFrame:
     return spark.read.schema("raw_line string").text(path_list(path), recursiveFileLookup=True)
 
 
 def _scan_with_positions(spark: SparkSession, path: Paths) -> DataFrame:
-    _pin_split_size(spark)
     return _scan(spark, path).select(
         *[f"_metadata.{name}" for name in _SPLIT],
         F.monotonically_increasing_id().alias("position"),
@@ -87,7 +118,9 @@ def _measure_splits(spans: DataFrame) -> DataFrame:
     splits = spans.withColumn("file_name", delivered_name("file_path")).withColumn(
         "last_line_no", F.sum(F.col("last") - F.col("first") + 1).over(so_far)
     )
-    return broadcast_if_small(materialize(splits))
+    splits = materialize(splits)
+    delivered_files(splits)
+    return broadcast_if_small(splits)
 
 
 def _number(lines: DataFrame, splits: DataFrame) -> DataFrame:
@@ -100,15 +133,5 @@ def _number(lines: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Make both passes cut the files alike, even if executors come or go in between.
-
-    Left unset, this setting follows the number of cores that the cluster has at the moment.
-    """
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-
-
 def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

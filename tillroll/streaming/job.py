@@ -5,10 +5,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillroll.functions import seconds_since_epoch
 from tillroll.functions.columns import ColumnOrName
 from tillroll.session import session_settings
+from tillroll.sinks.versioned import AppendTable
 from tillroll.sources.tables import TABLE_SCHEMAS
 from tillroll.streaming.messages import first_deliveries
+from tillroll.streaming.progress import batch_files, late_until
 
 # There is an entry for every message, so state belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -26,7 +29,8 @@ class StreamJob(ABC):
     tables recognise the number, so every input counts exactly once.
 
     Messages are remembered for good. If the feed has a longest delay, set `forget_after` to it
-    before the job's first start; see `first_deliveries`.
+    before the job's first start; see `first_deliveries`. A message that comes later still may or
+    may not have been counted before, so it goes to the table `forgotten` instead.
     """
 
     source = "receipt_feed"
@@ -37,6 +41,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.forgotten = AppendTable(spark, f"{path}/forgotten", TABLE_SCHEMAS[self.source])
+        self._progress = f"{path}/progress"
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -88,8 +94,8 @@ class StreamJob(ABC):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.path}/progress")
-                .foreachBatch(self.store)
+                .option("checkpointLocation", self._progress)
+                .foreachBatch(self._store_batch)
                 .trigger(**trigger)
                 .start()
             )
@@ -97,3 +103,12 @@ class StreamJob(ABC):
     def catch_up(self, inbox: str, **options: int | None) -> None:
         """Process everything that is in the inbox now, and stop."""
         self.start(inbox, **options).awaitTermination()
+
+    def _store_batch(self, batch: DataFrame, version: int) -> None:
+        if self.forget_after:
+            paths = batch_files(self.spark, self._progress, version)
+            messages = self.spark.read.schema(self.forgotten.schema).parquet(*paths)
+            horizon = late_until(self.spark, self._progress, version)
+            too_late = messages.where(seconds_since_epoch("sent_at") <= horizon)
+            self.forgotten.append(too_late, version)
+        self.store(batch, version)

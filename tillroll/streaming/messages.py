@@ -24,7 +24,7 @@ def first_deliveries(messages: DataFrame, key: str, forget_after: str | None = N
 
     By default there is no watermark, because a message may come, or come again, after any delay
     and must count exactly once. With `forget_after`, such as "7 days", numbers are dropped from
-    the state that long after their `sent_at`, and so is any message that arrives later still.
+    the state that long after their `sent_at`, and a message that arrives later still is left out.
     """
     thinned = _thin_out_copies(messages, key)
     if forget_after is None:

@@ -30,6 +30,7 @@ def _deal(history: DataFrame, folder: str, deliveries: int, as_text: bool) -> No
     turn = F.hash("file_name") if as_text else F.monotonically_increasing_id()
     dealt = history.withColumn("delivery", F.pmod(turn, deliveries))
     if as_text:
-        dealt.select("delivery", "raw_line").write.partitionBy("delivery").text(folder)
+        lines = dealt.select("delivery", "file_name", "raw_line")
+        lines.write.partitionBy("delivery", "file_name").text(folder)
     else:
         dealt.write.partitionBy("delivery").parquet(folder)

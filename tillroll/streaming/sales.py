@@ -43,7 +43,8 @@ class ReportSuiteStream(StreamJob):
         self.rejected = AppendTable(
             spark,
             f"{path}/rejected",
-            "file_path string, raw_line string, reject_reason string, copies bigint",
+            "file_name string, file_path string, raw_line string, reject_reason string, "
+            "copies bigint",
         )
 
     def open(self, reader: DataStreamReader, inbox: str) -> DataFrame:
@@ -170,6 +171,7 @@ class TrendingItemsStream(StreamJob):
             f"{path}/totals",
             "window_start timestamp_ntz, category string, item_name string, total_count bigint",
             [*board, "item_name"],
+            lookup_by=board,
         )
         self.boards = KeyedTable(
             spark,
