@@ -1,12 +1,11 @@
 """Every corpus query, against plain SQL where that can state the result, and on odd tables."""
 
-import inspect
-
 import duckdb
 import pytest
 
 from tests.compare import SPARK_TYPES, assert_same_rows
 from tillroll.llm import queries
+from tillroll.llm.__main__ import QUERIES, main
 from tillroll.llm.crosscheck import corpus_sql
 from tillroll.llm.tables import CORPUS_SCHEMAS
 
@@ -18,11 +17,6 @@ STATEMENTS = {
     queries.jaccard_join: "jaccard_components",
     queries.line_dedup: "texts_without_boilerplate",
 }
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-]
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -38,13 +32,13 @@ def test_query_matches_its_sql(spark, request, tables, query):
         assert_same_rows(found.collect(), expected.fetchall())
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", QUERIES.values())
 def test_every_row_gets_a_result_whatever_its_id(spark, unkeyed_corpus, query):
     ids = [row[:1] for row in query(spark, unkeyed_corpus).collect()]
     assert_same_rows(ids, [(1,)] * 3 + [(None,)] * 3 + [(2,), (3,)])
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", QUERIES.values())
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
@@ -55,3 +49,8 @@ def test_texts_stay_in_the_jvm_and_are_not_shuffled(spark, odd_corpus, capsys, q
     plan = capsys.readouterr().out
     assert "FileScan" in plan
     assert not [node for node in ("Python", "Arrow", "RDD", "hashpartitioning") if node in plan]
+
+
+def test_the_command_line_stores_a_result(spark, unkeyed_corpus, tmp_path):
+    main(["benchmark_contamination", unkeyed_corpus, str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).where("contaminated").count() == 1
