@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import bounds_of, find_sorted, ranges, run_bounds, text_slices
+from tillroll.llm.tables import first_rows
 from tillroll.session import ship_library
 
 SLICE_BYTES = 2 * 1024 * 1024
@@ -110,8 +111,7 @@ def fit_character_models(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
         .withColumn("share", (F.col("weight") - discount) / F.sum("weight").over(context))
-        .orderBy(F.desc(F.col("n") / amount), length, "lang", "gram")
-        .limit(max_grams)
+        .transform(first_rows, max_grams, -F.col("n") / amount, length, "lang", "gram")
         .select(number.alias("lang"), F.lpad(gram, order, "\0").alias("gram"), "share")
         .toArrow()
     )

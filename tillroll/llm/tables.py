@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.scratch import materialize
+from tillroll.scratch import borrowed_table, materialize
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -12,6 +12,8 @@ CORPUS_SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+_QUANTILE_ERROR = 1e-4
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, which has at least the columns that `CORPUS_SCHEMAS` lists."""
@@ -23,6 +25,20 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def first_rows(rows: DataFrame, count: int, measure: Column, *ties: Column | str) -> DataFrame:
+    """A stored table of the `count` rows with the least `measure`.
+
+    A bare limit would send that many rows of every partition to one task, so a quantile that is
+    sure to lie beyond the wanted rows is applied first.
+    """
+    with borrowed_table(rows.withColumn("_measure", measure.cast("double"))) as table:
+        if (total := table.count()) > count:
+            share = min((count + 1) / total + 2 * _QUANTILE_ERROR, 1.0)
+            [bound] = table.approxQuantile("_measure", [share], _QUANTILE_ERROR)
+            table = table.where(F.col("_measure") <= bound).orderBy("_measure", *ties).limit(count)
+        return materialize(table.drop("_measure"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_rows` labelled documents, chosen by hash.
 
@@ -37,7 +53,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .where(F.col("label") == F.col("highest"))
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
-    chosen = materialize(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    chosen = first_rows(agreed, max_rows, F.xxhash64("doc_id"), "doc_id")
     return (
         docs.select("doc_id", "text")
         .where(F.col("text").isNotNull())
