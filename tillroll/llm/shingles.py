@@ -5,6 +5,7 @@ depend on content alone, so a task that is run again gives the same rows in any
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ SET_KEY = ["fingerprint", "size"]
 HASH_BITS = 55
 
 _SUMMARY = "fingerprint bigint, size bigint, repeated array<struct<shingle: bigint, n: bigint>>"
-_RUN = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("length", "<i4")])
+_PARCELS = "bucket int, heads binary, values binary"
+_HEAD = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("length", "<i4")])
 _CLASSES_PER_DOUBLING = 6
 _BUCKET_SHINGLES = 3_000_000
 _HOT_SHARE_OF_BUCKET = 0.02
@@ -47,15 +49,14 @@ def set_summary(spark: SparkSession, n: int) -> Column:
     """
 
     def summarize(texts: pa.Array) -> pa.Array:
-        shingles, bounds, fingerprints = _shingle_sets(texts, n)
-        sizes = np.diff(bounds)
-        distinct = _first_of_each(fingerprints, sizes)
-        ordered = np.sort(shingles[ranges(bounds[distinct], sizes[distinct])])
+        sets = _shingle_sets(texts, n)
+        ordered = np.sort(sets.distinct().values)
         runs = run_bounds(ordered)
         many = np.flatnonzero(np.diff(runs) >= _MIN_REPEATS)
         repeated = struct_array(shingle=ordered[runs[many]], n=np.diff(runs)[many])
         lists = list_array(repeated, np.minimum(np.arange(len(texts) + 1), 1) * len(many))
-        return struct_array(fingerprint=fingerprints, size=sizes, repeated=lists)
+        key = {name: sets.heads[name].astype(np.int64) for name in SET_KEY}
+        return struct_array(**key, repeated=lists)
 
     return text_udf(spark, summarize, _SUMMARY)("text")
 
@@ -65,7 +66,7 @@ def shared_tokens(docs: DataFrame, summaries: DataFrame, n: int) -> DataFrame:
 
     Shingles are dealt by hash to buckets of bounded size, packed at eight bytes each, and counted
     there. Those that would crowd a bucket are known from the `summaries`, which also count them,
-    and are dealt by their set instead.
+    and are dealt by their set instead. The shared ones travel back, packed too, by their set.
     """
     spark = docs.sparkSession
     total = summaries.agg(F.sum("size")).first()[0] or 0
@@ -85,29 +86,108 @@ def shared_tokens(docs: DataFrame, summaries: DataFrame, n: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                yield _parcels(batch["text"][part].fill_null(""), n, buckets, hot.value[0])
+                sets = _shingle_sets(batch["text"][part].fill_null(""), n).distinct()
+                targets = sets.values % buckets
+                salted, _ = find_sorted(hot.value[0], sets.values)
+                targets[salted] = sets.heads["fingerprint"][sets.owners()[salted]] % buckets
+                yield sets.parcels(targets)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = [(flat_bytes(batch["runs"]), flat_bytes(batch["shingles"])) for batch in batches]
-        if parcels:
-            runs = np.concatenate([data for (data, _), _ in parcels]).view(_RUN)
-            shingles = np.concatenate([data for _, (data, _) in parcels]).view(np.int64)
-            yield _count_bucket(runs, shingles, *hot.value)
+    def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = _shared_tokens(_Runs.unpack(parcels).distinct(), *hot.value)
+        yield shared.parcels(shared.heads["fingerprint"][shared.owners()] % buckets)
+
+    def gather(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _Runs.unpack(parcels).joined()
+        key = {name: sets.heads[name].astype(np.int64) for name in SET_KEY}
+        yield pa.record_batch(key | {"tokens": list_array(sets.values, sets.bounds())})
 
     return (
         docs.select("text")
-        .mapInArrow(deal, "bucket int, runs binary, shingles binary")
+        .mapInArrow(deal, _PARCELS)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(count, _PARCELS)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(count, "fingerprint bigint, size bigint, tokens array<bigint>")
-        # A bucket names each set once, so there is nothing to combine before this shuffle.
-        .repartition(*SET_KEY)
-        .groupBy(*SET_KEY)
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .mapInArrow(gather, "fingerprint bigint, size bigint, tokens array<bigint>")
     )
 
 
-def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each text, their bounds, and each set's fingerprint."""
+@dataclass(frozen=True)
+class _Runs:
+    """Runs of `values`. Each is all or part of the set that its entry in `heads` names."""
+
+    heads: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def unpack(cls, parcels: Iterator[pa.RecordBatch]) -> "_Runs":
+        heads, values = bytearray(), bytearray()
+        for batch in parcels:
+            heads += flat_bytes(batch["heads"])[0].data
+            values += flat_bytes(batch["values"])[0].data
+        return cls(np.frombuffer(heads, _HEAD), np.frombuffer(values, np.int64))
+
+    def parcels(self, targets: np.ndarray) -> pa.RecordBatch:
+        """A row for each bucket, with the values whose target it is."""
+        narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
+        order = np.argsort(narrow, kind="stable")
+        owners, targets = self.owners()[order], targets[order]
+        by_bucket, by_run = run_bounds(targets), run_bounds(targets, owners)
+        heads = _with_lengths(self.heads[owners[by_run[:-1]]], by_run)
+        return pa.record_batch(
+            {
+                "bucket": targets[by_bucket[:-1]].astype(np.int32),
+                "heads": binary_array(heads, np.searchsorted(by_run, by_bucket)),
+                "values": binary_array(self.values[order], by_bucket),
+            }
+        )
+
+    def bounds(self) -> np.ndarray:
+        return bounds_of(self.heads["length"])
+
+    def owners(self) -> np.ndarray:
+        return owners_of(self.bounds())
+
+    def keep(self, places: np.ndarray) -> "_Runs":
+        """Only the values at some ascending places."""
+        bounds = np.searchsorted(places, self.bounds())
+        return _Runs(_with_lengths(self.heads, bounds), self.values[places])
+
+    def distinct(self) -> "_Runs":
+        """One run of each set, for runs that are equal if their sets are."""
+        order, by_set = self._by_set()
+        return self._take(order[by_set[:-1]])
+
+    def joined(self) -> "_Runs":
+        """All runs of each set as one sorted run."""
+        order, by_set = self._by_set()
+        runs = self._take(order)
+        heads = _with_lengths(runs.heads[by_set[:-1]], runs.bounds()[by_set])
+        return _Runs(heads, runs.values).sorted()
+
+    def sorted(self) -> "_Runs":
+        values, bounds = self.values.copy(), self.bounds()
+        for start, end in zip(bounds, bounds[1:]):
+            values[start:end].sort()
+        return _Runs(self.heads, values)
+
+    def _by_set(self) -> tuple[np.ndarray, np.ndarray]:
+        keys = [self.heads[name] for name in SET_KEY]
+        order = np.lexsort(keys)
+        return order, run_bounds(*(key[order] for key in keys))
+
+    def _take(self, runs: np.ndarray) -> "_Runs":
+        heads = self.heads[runs]
+        return _Runs(heads, self.values[ranges(self.bounds()[runs], heads["length"])])
+
+
+def _with_lengths(heads: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    heads = heads.copy()
+    heads["length"] = np.diff(bounds)
+    return heads
+
+
+def _shingle_sets(texts: pa.Array, n: int) -> _Runs:
+    """The distinct shingles of each text. A set's fingerprint is their sum."""
     words = split_words(texts, WHITE_SPACE)
     word_hashes, n_words = hash_words(words.vocabulary)[words.numbers], np.diff(words.bounds)
     # Zeros after each text complete the single shingle of a text with fewer than n words.
@@ -119,63 +199,22 @@ def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.n
         hashes ^= hashes >> 32
     counts = np.maximum(n_words - n + 1, n_words > 0)
     shingles = hashes.view(np.int64)[ranges(bounds_of(n_words + n)[:-1], counts)]
-    bounds = bounds_of(counts)
-    for start, end in zip(bounds, bounds[1:]):
-        shingles[start:end].sort()
-    firsts = run_bounds(shingles, owners_of(bounds))[:-1]
-    shingles, bounds = shingles[firsts], np.searchsorted(firsts, bounds)
-    return shingles, bounds, np.diff(bounds_of(shingles)[bounds])
-
-
-def _first_of_each(fingerprints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The place of one copy of each distinct set."""
-    order = np.lexsort((sizes, fingerprints))
-    return np.sort(order[run_bounds(fingerprints[order], sizes[order])[:-1]])
-
-
-def _parcels(texts: pa.Array, n: int, buckets: int, hot: np.ndarray) -> pa.RecordBatch:
-    """A row per bucket: its `shingles` from these texts, in `runs` that each belong to one set."""
-    shingles, bounds, fingerprints = _shingle_sets(texts, n)
-    sizes = np.diff(bounds)
-    distinct = _first_of_each(fingerprints, sizes)
-    shingles = shingles[ranges(bounds[distinct], sizes[distinct])]
-    owners = np.repeat(distinct, sizes[distinct])
-    salted, _ = find_sorted(hot, shingles)
-    targets = shingles % buckets
-    targets[salted] = fingerprints[owners[salted]] % buckets
-    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-    shingles, owners, targets = shingles[order], owners[order], targets[order]
-    by_bucket, by_run = run_bounds(targets), run_bounds(targets, owners)
-    runs = np.empty(len(by_run) - 1, _RUN)
-    runs["fingerprint"] = fingerprints[owners[by_run[:-1]]]
-    runs["size"] = sizes[owners[by_run[:-1]]]
-    runs["length"] = np.diff(by_run)
-    return pa.record_batch(
-        {
-            "bucket": targets[by_bucket[:-1]].astype(np.int32),
-            "runs": binary_array(runs, np.searchsorted(by_run, by_bucket)),
-            "shingles": binary_array(shingles, by_bucket),
-        }
-    )
-
-
-def _count_bucket(
-    runs: np.ndarray, shingles: np.ndarray, hot: np.ndarray, hot_counts: np.ndarray
-) -> pa.RecordBatch:
-    """For each set, its shingles in this bucket that other sets have too, as tokens."""
-    distinct = _first_of_each(runs["fingerprint"], runs["size"])
-    shingles = shingles[ranges(bounds_of(runs["length"])[distinct], runs["length"][distinct])]
-    runs = runs[distinct]
-    order = np.argsort(shingles)
-    repeats = np.diff(run_bounds(shingles[order]))
-    counts = np.empty_like(shingles)
+    heads = _with_lengths(np.zeros(len(texts), _HEAD), bounds_of(counts))
+    runs = _Runs(heads, shingles).sorted()
+    sets = runs.keep(run_bounds(runs.values, runs.owners())[:-1])
+    sets.heads["size"] = sets.heads["length"]
+    sets.heads["fingerprint"] = np.diff(bounds_of(sets.values)[sets.bounds()])
+    return sets
+
+
+def _shared_tokens(bucket: _Runs, hot: np.ndarray, hot_counts: np.ndarray) -> _Runs:
+    """Those of a bucket's shingles that more than one set has, as tokens."""
+    order = np.argsort(bucket.values)
+    repeats = np.diff(run_bounds(bucket.values[order]))
+    counts = np.empty_like(order)
     counts[order] = np.repeat(repeats, repeats)
-    salted, places = find_sorted(hot, shingles)
+    salted, places = find_sorted(hot, bucket.values)
     counts[salted] = hot_counts[places]
-    shared = np.flatnonzero(counts > 1)
-    classes = (_CLASSES_PER_DOUBLING * np.log2(counts[shared])).astype(np.int64)
-    tokens = classes << HASH_BITS | shingles[shared] & (2**HASH_BITS - 1)
-    bounds = np.searchsorted(shared, bounds_of(runs["length"]))
-    sets = {name: runs[name].astype(np.int64) for name in SET_KEY}
-    sets["tokens"] = list_array(tokens, bounds)
-    return pa.record_batch(sets).filter(np.diff(bounds) > 0)
+    shared = bucket.keep(np.flatnonzero(counts > 1))
+    classes = (_CLASSES_PER_DOUBLING * np.log2(counts[counts > 1])).astype(np.int64)
+    return _Runs(shared.heads, classes << HASH_BITS | shared.values & (2**HASH_BITS - 1))
