@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, prose, table
 from tillroll.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from tillroll.llm.set_join import Threshold, link_sets
 
 
 def edited(text: str, edits: int, choose: random.Random) -> str:
@@ -61,3 +63,13 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), staying)
+
+
+def test_a_large_group_of_near_copies_gives_few_rows_and_exact_counts(spark):
+    members = 1500
+    sets = spark.range(members).selectExpr(
+        "id AS node", "id AS fingerprint", "21L AS size", "1L AS copies", "sequence(1L, 20) tokens"
+    )
+    links = link_sets(sets, Threshold(Fraction(4, 5)), block_tokens=100_000)
+    assert links.count() < 10 * members
+    assert [n for _, n in links.groupBy("node").sum("links").collect()] == [members - 1] * members

@@ -4,10 +4,10 @@ import duckdb
 import pytest
 
 from tests.compare import SPARK_TYPES, assert_same_rows
+from tests.llm.corpora import SCHEMAS
 from tillroll.llm import queries
 from tillroll.llm.__main__ import QUERIES, main
 from tillroll.llm.crosscheck import corpus_sql
-from tillroll.llm.tables import CORPUS_SCHEMAS
 
 STATEMENTS = {
     queries.quality_rules: "text_statistics",
@@ -24,7 +24,7 @@ STATEMENTS = {
 def test_query_matches_its_sql(spark, request, tables, query):
     folder = request.getfixturevalue(tables)
     with duckdb.connect() as database:
-        for name in CORPUS_SCHEMAS:
+        for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = database.sql(corpus_sql(STATEMENTS[query]))
         found = query(spark, folder).select(expected.columns)

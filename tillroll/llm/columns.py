@@ -44,10 +44,15 @@ def with_text_from(
 ) -> DataFrame:
     """The rows that `rewrite` keeps, with its `text` and all their other columns as they were.
 
-    It gets `text` and `inputs`, and may add columns of any name.
+    It gets `text` and `inputs`, and may add columns of any name. Where it changes a text, any
+    column `n_chars` follows.
     """
     rewritten = rewrite(docs.select("text", *inputs, F.struct("*").alias("row")))
-    return rewritten.select(F.inline(F.array(F.col("row").withField("text", F.col("text")))))
+    row, text = F.col("row"), F.col("text")
+    changed = row.withField("text", text)
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return rewritten.select(F.inline(F.array(F.when(text != row["text"], changed).otherwise(row))))
 
 
 def with_lookup(

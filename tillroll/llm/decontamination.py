@@ -77,7 +77,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Drop the contaminated rows, and cut any benchmark passages out of the other texts.
 
-    The columns stay as they are. Options and odd rows are as in `find_contamination`.
+    Any `n_chars` follows the text. Options and odd rows are as in `find_contamination`.
     """
 
     def clean(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillroll.llm.set_join import BLOCK_TOKENS, Threshold, link_sets
 from tillroll.llm.shingles import SET_KEY, set_summary, shared_tokens
 from tillroll.operators.graph import connected_components
 from tillroll.operators.ordering import top_per_group
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, release
 
 
 def group_near_duplicates(
@@ -52,8 +52,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of `group_near_duplicates`, with its columns unchanged.
 
-    It is the row with the least id. Among equal ids, a hash of the text and then the other columns
-    decide. Rows without words all stay.
+    It is the row with the least id. Among equal ids, hashes of the text and then of the other
+    columns decide. Rows without words all stay.
     """
     verdicts = (
         _groups(docs, n, threshold, block_tokens, broadcast_bytes)
@@ -63,8 +63,8 @@ def drop_near_duplicates(
     )
     leads = spare_name(docs)
     judged = with_lookup(docs, leads, _row_key(), verdicts, broadcast_bytes)
-    place = spare_name(judged)
-    leaders = top_per_group(judged.where(leads), [_row_key()], [F.to_json(F.struct("*"))], 1, place)
+    place, content = spare_name(judged), F.xxhash64(F.to_json(F.struct("*")))
+    leaders = top_per_group(judged.where(leads), [_row_key()], [content], 1, place)
     return judged.where(F.isnull(leads)).union(leaders.drop(place)).drop(leads)
 
 
@@ -89,16 +89,19 @@ def _groups(
     )
     sets = shared_tokens(docs, rows, n).join(classes, SET_KEY)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    links = materialize(link_sets(sets, Threshold(ratio), block_tokens))
+    links = link_sets(sets, Threshold(ratio), block_tokens)
+    components = connected_components(links.select("node", "partner").dropna())
     leader = F.coalesce("component", "node").alias("leader")
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     linked = (
         classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(links.select("node", "partner").dropna()), "node", "left")
+        .join(components, "node", "left")
         .where(n_links > 0)
         .select(F.struct(*SET_KEY).alias("key"), F.struct(leader, n_links).alias("value"))
     )
-    return with_lookup(rows, "group", F.struct(*SET_KEY), linked, broadcast_bytes).select(
+    grouped = with_lookup(rows, "group", F.struct(*SET_KEY), linked, broadcast_bytes)
+    release(links, components)
+    return grouped.select(
         "row",
         "size",
         F.coalesce("group.leader", "row").alias("leader"),

@@ -23,7 +23,7 @@ from tillroll.llm.batches import flat_list, owners_of, ranges, run_bounds, sorte
 from tillroll.llm.columns import BROADCAST_BYTES
 from tillroll.llm.shingles import HASH_BITS, SET_KEY
 from tillroll.operators.joins import broadcast_if_small
-from tillroll.scratch import materialize
+from tillroll.scratch import borrowed_table, materialize
 from tillroll.session import shuffle_partitions
 
 BLOCK_TOKENS = 250_000
@@ -49,34 +49,36 @@ class Threshold:
 
 
 def link_sets(sets: DataFrame, threshold: Threshold, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Rows of `node`, `partner` and `links` that sum up all similar pairs of distinct sets.
+    """A stored table of `node`, `partner` and `links` that sums up all similar pairs of sets.
 
     `sets` has a `node`, `fingerprint`, `size`, number of `copies` and sorted `tokens`. Tokens that
     no other set has count in `size` only; they would come first. The partners, where not null,
     connect the same nodes as all similar pairs would. A node's `links` sum to the copies of all
     the sets that are similar to it.
     """
-    reachable = sets.where(threshold.within_reach(F.size("tokens").cast("long"), F.col("size")))
-    residents = _with_blocks(reachable, block_tokens)
-    visitors = residents.drop("block").join(_visits(residents, threshold), SET_KEY)
+    shared = F.size("tokens").cast("long")
+    anchor = F.array_min(F.transform("tokens", lambda token: token % 2**HASH_BITS))
+    reachable = sets.where(threshold.within_reach(shared, F.col("size"))).withColumns(
+        {"anchor": anchor, "load": shared + _SET_OVERHEAD}
+    )
     node = sets.schema["node"].dataType.simpleString()
-    return (
-        residents.withColumn("is_visitor", F.lit(False))
-        .unionByName(visitors.withColumn("is_visitor", F.lit(True)))
-        .repartition(shuffle_partitions(sets.sparkSession), "block")
-        .sortWithinPartitions("block", "is_visitor", "node")
-        .mapInArrow(
-            lambda batches: _link_blocks(batches, threshold),
-            f"node {node}, partner {node}, links bigint",
+    with borrowed_table(reachable) as stored:
+        residents = _with_blocks(stored, block_tokens)
+        visitors = residents.drop("block").join(_visits(residents, threshold), SET_KEY)
+        return materialize(
+            residents.withColumn("is_visitor", F.lit(False))
+            .unionByName(visitors.withColumn("is_visitor", F.lit(True)))
+            .repartition(shuffle_partitions(sets.sparkSession), "block")
+            .sortWithinPartitions("block", "is_visitor", "node")
+            .mapInArrow(
+                lambda batches: _link_blocks(batches, threshold),
+                f"node {node}, partner {node}, links bigint",
+            )
         )
-    )
 
 
 def _with_blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Give similar sets the same `block` where they fit, by their least hash."""
-    anchor = F.array_min(F.transform("tokens", lambda token: token % 2**HASH_BITS))
-    load = F.size("tokens") + _SET_OVERHEAD
-    sets = materialize(sets.withColumns({"anchor": anchor, "load": load}))
+    """Give sets with one `anchor`, their least hash, one `block`, or several if they overflow."""
     blocks = (sets.agg(F.sum("load")).first()[0] or 0) // block_tokens + 1
     crowded = (
         sets.groupBy("anchor")

@@ -5,18 +5,11 @@ from pyspark.sql import functions as F
 
 from tillroll.scratch import borrowed_table, materialize
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-}
-
 _QUANTILE_ERROR = 1e-4
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<name>.parquet`, which has at least the columns that `CORPUS_SCHEMAS` lists."""
+    """Read `documents`, `labels`, `pages` or `benchmark`, with any further columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
