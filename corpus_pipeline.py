@@ -6,7 +6,7 @@ empty table and nulls in any column. Null and empty texts pass through unchanged
 ids, and of repeated rows that have words, one is left.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.boilerplate import drop_boilerplate
@@ -29,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that are common on a document's source. No document is dropped."""
-    return with_text_from(docs, drop_boilerplate, "source").withColumn("n_chars", _n_chars())
+    return with_text_from(docs, drop_boilerplate, "source")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut any benchmark passages out of the others."""
-    cleaned = drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
-    return cleaned.withColumn("n_chars", _n_chars())
+    return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +69,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return docs
-
-
-def _n_chars() -> Column:
-    return F.coalesce(F.length("text").cast("long"), "n_chars")
