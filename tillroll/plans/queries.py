@@ -17,7 +17,7 @@ from tillroll.plans.warehouse import SalesWarehouse
 from tillroll.scratch import scratch_folder
 from tillroll.sinks.records import read_records
 from tillroll.sinks.tables import write_table
-from tillroll.sources.archive import unpacked
+from tillroll.sources.archive import unpack_lines, unpacked
 from tillroll.sources.literals import literal_table
 from tillroll.sources.tables import read_table, receipt_rows, receipt_text
 
@@ -60,7 +60,7 @@ def quoted_csv_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item, month, hour, sex and age reports from one pass over the files."""
     output = _new_output(spark)
-    with unpacked(receipt_text(spark, data_dir)) as text:
+    with unpacked(receipt_text(spark, data_dir), unpack_lines) as text:
         run_suite(spark, text, output)
     return with_named_dimensions(read_suite(spark, output))
 
@@ -169,6 +169,6 @@ def _stored_report(
     spark: SparkSession, data_dir: str, report: Report, quoted: bool = False
 ) -> DataFrame:
     output = _new_output(spark)
-    with unpacked(receipt_text(spark, data_dir)) as text:
+    with unpacked(receipt_text(spark, data_dir), unpack_lines) as text:
         run_report(spark, text, output, report, quoted=quoted)
     return read_report(spark, output, report)

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # One best seller can be on a large share of all lines, so split its side of a join
     # even when that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job to list folders pays off only for far more of them than a report has.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

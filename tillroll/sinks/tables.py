@@ -28,18 +28,20 @@ def replace_partitions(
     An emptied partition holds one empty file. Text always gets it, so that people find every folder
     that they asked for; a new table needs none.
     """
+    spark = rows.sparkSession
 
     def write(content: DataFrame, **options: str) -> None:
         writer = content.write.mode("overwrite").partitionBy(*by)
         writer.save(path, partitionOverwriteMode="dynamic", **options)
 
     jobs = [lambda: write(rows, format=file_format)]
-    if listed is not None and (file_format == "text" or files.exists(rows.sparkSession, path)):
+    if listed is not None and (file_format == "text" or files.exists(spark, path)):
         # The CSV writer opens a file for a row of one null, but writes no line for it.
         vacant = listed.select(*by).subtract(rows.select(*by))
-        blanks = vacant.withColumn("nothing", F.lit(None).cast("string"))
+        spread = vacant.repartition(spark.sparkContext.defaultParallelism, *by)
+        blanks = spread.withColumn("nothing", F.lit(None).cast("string"))
         jobs.append(lambda: write(blanks, format="csv", extension="txt"))
-    run_together(rows.sparkSession, *jobs)
+    run_together(spark, *jobs)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -1,18 +1,30 @@
 """Turning the `receipt_text` archive back into the text files that the file jobs read."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.scratch import borrowed_folder
+from tillroll.session import session_settings
 
 PIECE_BYTES = 32 * 1024 * 1024
 
+# A task sorts its lines by file only if it meets more files than this.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+def unpack_lines(archive: DataFrame, folder: str) -> None:
+    """Write the archived lines as text to a new folder, under the names of their files.
+
+    Nothing is shuffled, so this suits the jobs to which the order of lines means nothing.
+    """
+    with session_settings(archive.sparkSession, _WITHOUT_SORTING):
+        archive.select("file_name", "raw_line").write.partitionBy("file_name").text(folder)
+
+
 def unpack_files(archive: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
     """Restore the archived files, names and line order included, to a new folder.
 
@@ -34,8 +46,10 @@ def unpack_files(archive: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES
 
 
 @contextmanager
-def unpacked(archive: DataFrame) -> Iterator[str]:
+def unpacked(
+    archive: DataFrame, unpack: Callable[[DataFrame, str], None] = unpack_files
+) -> Iterator[str]:
     """The archive as its files in scratch space, which is given back at the end of the block."""
     with borrowed_folder(archive.sparkSession) as folder:
-        unpack_files(archive, f"{folder}/text")
+        unpack(archive, f"{folder}/text")
         yield f"{folder}/text"
