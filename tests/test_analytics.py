@@ -2,8 +2,13 @@
 
 from datetime import date
 
+import numpy as np
+import pandas as pd
+
+from tests.brute_force import select
 from tests.builders import JELLY, PUDDING, at, record, records_table
 from tests.compare import assert_same_rows
+from tillroll.analytics import queries
 from tillroll.analytics.cube import category_sales_cube
 from tillroll.analytics.prices import offer_uplift
 from tillroll.analytics.revenue import category_price_index, yearly_revenue_bridge
@@ -79,3 +84,24 @@ def test_a_quiet_hour_lowers_the_daily_traffic(spark):
         weekly_traffic(records_table(spark, rows)).drop("store_location").collect(),
         [(1, 8, 1, 0.5, 200.0), (1, 12, 1, 0.5, 100.0)],
     )
+
+
+def test_difference_tests_equal_the_textbook_tables(spark, data_dir):
+    sold = select(
+        data_dir,
+        """SELECT category, item_name, buyer_age FROM records
+           WHERE is_dessert AND item_name <> '' AND units > 0
+               AND buyer_age IN ('1', '2', '3', '4')""",
+    )
+    expected = []
+    for category, rows in pd.DataFrame(sold).groupby(0):
+        counts = pd.crosstab(rows[1], rows[2])
+        for name, own in counts.iterrows():
+            table = np.array([own, counts.sum() - own])
+            if table.sum(axis=1).min() >= 5 * len(own) > 5:
+                by_chance = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+                statistic = float(((table - by_chance) ** 2 / by_chance).sum())
+                expected.append((category, name, int(own.sum()), len(own) - 1, statistic))
+    found = queries.item_difference_tests(spark, data_dir).where("breakdown = 'age'")
+    assert len(expected) > 20
+    assert_same_rows(found.drop("breakdown", "p_value", "q_value").collect(), expected)

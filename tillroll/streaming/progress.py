@@ -13,7 +13,7 @@ from tillroll import files
 
 
 def batch_files(spark: SparkSession, progress: str, batch: int) -> list[str]:
-    """Patterns for exactly the files that a batch reads."""
+    """Patterns for exactly the files that a batch reads from the stream's first source."""
     first, last = (_offsets(spark, progress, n)["logOffset"] for n in (batch - 1, batch))
     paths = []
     for number in range(first + 1, last + 1):
@@ -31,8 +31,8 @@ def late_until(spark: SparkSession, progress: str, batch: int) -> float:
 def _offsets(spark: SparkSession, progress: str, batch: int) -> dict:
     if batch < 0:
         return {"batchWatermarkMs": 0, "logOffset": -1}
-    settings, source = _entries(spark, f"{progress}/offsets/{batch}")
-    return settings | source
+    settings, first_source, *_ = _entries(spark, f"{progress}/offsets/{batch}")
+    return settings | first_source
 
 
 def _entries(spark: SparkSession, log: str) -> list[dict]:
