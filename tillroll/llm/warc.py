@@ -15,6 +15,7 @@ from tillroll.llm.batches import SLICE_BYTES, slices
 from tillroll.llm.columns import text_or_empty
 from tillroll.llm.warc_records import format_record, parse_record, record_id
 from tillroll.scratch import materialize
+from tillroll.session import shuffle_partitions
 
 _INDEX = pa.schema(
     {
@@ -42,7 +43,6 @@ _RECORDS = pa.schema(
     }
 )
 _PAGE = ["page_id", "url", "payload_bytes", "sha1"]
-_STRIPE_BYTES = 32 * 1024 * 1024
 _REVISITS_PER_ROW = 10_000
 
 
@@ -113,7 +113,8 @@ def read_warc(
     A task takes stripes of the files in order, and fetches records that lie within `max_gap` bytes
     of each other in one read of up to `max_read` bytes.
     """
-    location = storage.task_location(selected.sparkSession, path)
+    spark = selected.sparkSession
+    location = storage.task_location(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +125,8 @@ def read_warc(
 
     return (
         selected.select("file", "offset", "length")
-        .repartition("file", F.floor(F.col("offset") / _STRIPE_BYTES))
+        # Index rows stand for far more bytes, so their partitions must not be coalesced by size.
+        .repartition(shuffle_partitions(spark), "file", F.floor(F.col("offset") / max_read))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
@@ -143,7 +145,7 @@ def _revisits(rows: DataFrame, responses: DataFrame) -> DataFrame:
         .withColumn("copies", F.col("count") - is_original.cast("int"))
         .where(copies > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_REVISITS_PER_ROW))))
-        .repartition(*_PAGE, "first")
+        .repartition(shuffle_partitions(rows.sparkSession), *_PAGE, "first")
         .withColumn("copy", F.explode(F.sequence(first, last)))
         .select(*_PAGE, "original")
     )
