@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before has kept. All but the last return them with the
 columns that they came with, and `n_chars` follows any change to the text. Every stage accepts an
 empty table and nulls in any column. Null and empty texts pass through unchanged and end without
-ids, and of repeated rows that have words, one is left.
+ids. Of repeated rows that have words, one is left, unless they are so common on their source that
+all their lines count as boilerplate; then they stay, as empty texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
