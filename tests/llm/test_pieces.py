@@ -74,7 +74,7 @@ def test_null_ids_decode_to_nothing(spark, model_path):
 
 
 def test_forgetting_words_changes_no_ids():
-    encoder = WordEncoder(flat_bytes, capacity=4)
+    encoder = WordEncoder(flat_bytes, memory_bytes=100)
     for seed in range(9):
         words = pa.array(prose(seed, 20, vocabulary=12).split(), pa.binary()).dictionary_encode()
         ids, _ = encoder.encode(words.dictionary, words.indices)

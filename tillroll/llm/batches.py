@@ -25,17 +25,18 @@ def text_udf(
 ) -> Callable[..., Column]:
     """An Arrow UDF that hands `function` about `slice_bytes` of whole texts at a time.
 
-    Null texts arrive as empty ones. Further columns are sliced along with the texts.
+    Null texts arrive as empty ones. Further columns are sliced along with the texts. Each slice's
+    result is sent back at once, so that neither side holds the results of a whole batch.
     """
 
-    def apply(texts, *others):
-        texts = texts.fill_null("")
-        return pa.concat_arrays(
-            [
-                function(texts[part], *(column[part] for column in others))
-                for part in text_slices(texts, slice_bytes)
-            ]
-        )
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # A lone column comes bare, not as a tuple of one.
+            texts, *others = batch if isinstance(batch, tuple) else [batch]
+            for part in text_slices(texts, slice_bytes):
+                yield function(texts[part].fill_null(""), *(column[part] for column in others))
+            # Workers outlive their tasks, and the pool would keep what the largest one needed.
+            pa.default_memory_pool().release_unused()
 
     ship_library(spark)
     # Otherwise a filter on the result is pushed below the call, and every text is done twice.

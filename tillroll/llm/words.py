@@ -3,10 +3,10 @@
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tillroll.llm.batches import binary_array, bounds_of, flat_bytes
@@ -56,7 +56,7 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 class WordEncoder:
-    """Turns words into token ids, and remembers the ids of up to `capacity` words.
+    """Turns words into token ids, and remembers words and their ids up to `memory_bytes`.
 
     `encode_new` gives the flat ids and bounds of an array of words.
     """
@@ -64,23 +64,28 @@ class WordEncoder:
     def __init__(
         self,
         encode_new: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
-        capacity: int = 500_000,
+        memory_bytes: int = 20 * 1024 * 1024,
     ):
         self._encode_new = encode_new
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._memory_bytes = memory_bytes
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, vocabulary: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of the words `vocabulary[numbers]`, and the bounds of each word's ids."""
-        if len(self._known) > self._capacity:
+        if (size := self._words.nbytes + self._ids.nbytes) > self._memory_bytes:
             # The words that were met first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(packed, None))
-        if len(new):
-            ids, bounds = self._encode_new(vocabulary.take(new))
-            packed[new] = binary_array(ids.astype(np.int32), bounds).to_numpy(zero_copy_only=False)
-            self._known.update(zip(words[new], packed[new]))
-        data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(numbers))
+            kept = int(0.9 * len(self._words) * self._memory_bytes / size)
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        met_again = pc.index_in(self._words, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[met_again.drop_null().to_numpy()] = np.flatnonzero(met_again.is_valid())
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._learn(vocabulary.take(new))
+        data, bounds = flat_bytes(self._ids.take(places).cast(pa.large_binary()).take(numbers))
         return data.view(np.int32), bounds // 4
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, bounds = self._encode_new(words)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, binary_array(ids.astype(np.int32), bounds)])
