@@ -2,6 +2,7 @@
 
 import math
 import re
+import string
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -20,10 +21,8 @@ from tillroll.llm.license_templates import PHRASES, TEMPLATES
 
 MAX_TEMPLATE_WORDS = 20_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The only characters outside A-Z whose lower case holds an ASCII letter.
-_LOWER_TO_ASCII = "[\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}]"
-_STAND_IN = "\N{REPLACEMENT CHARACTER}"
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
+_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def scan_licenses(
@@ -35,7 +34,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Label each whole `text` with the licenses that it names or quotes.
 
-    Words are runs of ASCII letters and digits and of non-ASCII characters, in any case. Adds:
+    Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lowered. Adds:
 
     - `n_words`, and `n_base` for the places where the words of one of `phrases` stand in a row;
     - `first_word` and `last_word`: the least and greatest such place, from 0, or null;
@@ -132,13 +131,16 @@ def match_templates(
 
 
 def _words() -> Column:
-    """Lower-case words. For ASCII wordings this equals lowering A-Z alone, and is much faster."""
-    lowered = F.lower(F.regexp_replace(text_or_empty(), _LOWER_TO_ASCII, _STAND_IN))
+    """Words with A-Z lowered. `lower` is the fastest way for ASCII text, and right for no other."""
+    text = text_or_empty()
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _split(wording: str) -> list[str]:
-    return re.findall(_WORD, re.sub(_LOWER_TO_ASCII, _STAND_IN, wording).lower())
+    return re.findall(_WORD, wording.translate(_ASCII_LOWER))
 
 
 def _array(words: Sequence[str]) -> Column:
