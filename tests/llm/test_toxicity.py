@@ -38,6 +38,17 @@ def test_pairs_are_learned_where_single_words_say_nothing(spark, model):
     assert by_id(scored, "predicted") == [int(pair in TOXIC_PAIRS) for pair in PAIRS]
 
 
+def test_several_forms_of_a_stem_say_more_than_one_word_that_begins_alike(spark):
+    def text(number: int) -> str:
+        second_form = f"groxa{number}s" if number % 2 else ""
+        return f"groxa{number} {prose(number, 12, vocabulary=90)} {second_form}"
+
+    labels = table(spark, "labels", [(number, None, number % 2) for number in range(300)])
+    learned = fit_toxicity(documents(spark, [text(number) for number in range(300)]), labels)
+    unseen = ["groxaé", "groxaé GROXAÉ «groxaé»", "groxaé groxaish"]
+    assert by_id(score_toxicity(documents(spark, unseen), learned), "predicted") == [0, 0, 1]
+
+
 def test_odd_texts_are_scored_and_null_counts_as_empty(spark, model):
     scores = by_id(score_toxicity(documents(spark, ODD_TEXTS), model), "score")
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores)

@@ -18,6 +18,7 @@ from tillroll.llm.batches import (
     flat_bytes,
     list_array,
     owners_of,
+    run_bounds,
     sorted_distinct,
     text_udf,
 )
@@ -26,10 +27,12 @@ from tillroll.llm.tables import labelled_sample
 from tillroll.llm.words import ASCII_NON_ALPHANUMERIC, hash_words, split_words
 from tillroll.scratch import borrowed_table
 
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (3, 4, 5)
+FORM_COUNTS = (2, 3)
 
 _TERM_BITS = 40
 _SCORED_ROWS = 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -61,11 +64,14 @@ def fit_toxicity(
     """Learn `labels.toxic` from the whole texts of at most `max_examples` labelled documents.
 
     The examples are chosen as `labelled_sample` describes. Terms are words in lower case and their
-    first `STEM_LETTERS`, which carry evidence from one form of a word to the others. Spark counts
-    all terms of the examples, and the machine gets the `telling_terms` that say most about the
-    label alone, and the `common_terms`, which may say something only in pairs. One bit per example
-    and term is collected. Without examples of both kinds, all texts get the same score: a low one,
-    unless every example is toxic.
+    first `STEM_LETTERS`, which carry evidence from one form of a word to the others. One word may
+    begin like an insult by chance, so a stem that a text has in `FORM_COUNTS` different words is a
+    further term for each count.
+
+    Spark counts all terms of the examples, and the machine gets the `telling_terms` that say most
+    about the label alone, and the `common_terms`, which may say something only in pairs. One bit
+    per example and term is collected. Without examples of both kinds, all texts get the same score:
+    a low one, unless every example is toxic.
     """
     spark = docs.sparkSession
     with borrowed_table(labelled_sample(docs, labels, "toxic", max_examples)) as examples:
@@ -77,7 +83,7 @@ def fit_toxicity(
             bits = np.packbits(_presence(texts, terms), axis=1)
             return binary_array(bits.ravel(), np.arange(len(texts) + 1) * width)
 
-        bits = text_udf(spark, pack, "binary")("text").alias("bits")
+        bits = text_udf(spark, pack, "binary", _SLICE_BYTES)("text").alias("bits")
         rows = examples.select("doc_id", "label", bits).toArrow().sort_by("doc_id")
     packed = flat_bytes(rows["bits"].combine_chunks())[0].reshape(len(rows), width)
     # Chance patterns grow with the root of the number of harmless texts that have a term.
@@ -110,21 +116,34 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    return text_udf(docs.sparkSession, model.score, "double")("text")
+    return text_udf(docs.sparkSession, model.score, "double", _SLICE_BYTES)("text")
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a text's number and the hash of one of its terms, in order."""
+    pairs, n_forms = _words_and_stems(texts)
+    varied = [pairs[n_forms >= count] ^ count for count in FORM_COUNTS]
+    return np.divmod(sorted_distinct(np.concatenate([pairs, *varied])), 2**_TERM_BITS)
+
+
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number above the hash of a word or stem, and how many different words give it."""
     words = split_words(texts, ASCII_NON_ALPHANUMERIC)
     spellings = pc.utf8_lower(words.vocabulary.cast(pa.string()))
-    spellings = pc.replace_substring_regex(spellings, r"[^\pL\pM\pN]", "")
-    hashes = [hash_words(spellings)]
+    forms = pc.replace_substring_regex(spellings, r"[^\pL\pM\pN]", "").dictionary_encode()
+    hashes = [hash_words(forms.dictionary)]
     for letters in STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(spellings, 0, letters).dictionary_encode()
+        stems = pc.utf8_slice_codeunits(forms.dictionary, 0, letters).dictionary_encode()
         hashes.append(hash_words(stems.dictionary)[stems.indices.to_numpy()])
-    terms = (np.stack(hashes, axis=1) >> (64 - _TERM_BITS)).astype(np.int64)
-    pairs = owners_of(words.bounds)[:, None] << _TERM_BITS | terms[words.numbers]
-    return np.divmod(sorted_distinct(pairs.ravel()), 2**_TERM_BITS)
+    terms = np.sort(np.stack(hashes, axis=1) >> (64 - _TERM_BITS)).astype(np.int64)
+    # A short word is its own stem, but still only one form of it.
+    is_new = np.diff(terms, prepend=-1) != 0
+    in_texts = owners_of(words.bounds) << 32 | forms.indices.to_numpy()[words.numbers]
+    owners, numbers = np.divmod(sorted_distinct(in_texts), 2**32)
+    pairs = (owners[:, None] << _TERM_BITS | terms[numbers])[is_new[numbers]]
+    pairs.sort()
+    runs = run_bounds(pairs)
+    return pairs[runs[:-1]], np.diff(runs)
 
 
 def _presence(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
@@ -145,7 +164,7 @@ def _choose_terms(examples: DataFrame, telling: int, common: int) -> pa.Table:
 
     share = examples.agg(F.avg("label")).first()[0] or 0.0
     toxic, harmless = F.col("toxic"), F.col("harmless")
-    terms = text_udf(examples.sparkSession, list_terms, "array<bigint>")("text")
+    terms = text_udf(examples.sparkSession, list_terms, "array<bigint>", _SLICE_BYTES)("text")
     counts = (
         examples.where(F.lit(0 < share < 1))
         .select("label", terms.alias("terms"))
