@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, prose, table
+from tillroll.llm.cores import MIN_CROWD
 from tillroll.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tillroll.llm.set_join import Threshold, link_sets
 
@@ -18,6 +19,12 @@ def edited(text: str, edits: int, choose: random.Random) -> str:
     return " ".join(words)
 
 
+def numbered_sets(spark, count: int, size: int, tokens: str):
+    return spark.range(count).selectExpr(
+        "id AS node", "id AS fingerprint", f"{size}L AS size", "1L AS copies", f"{tokens} AS tokens"
+    )
+
+
 def brute_force(texts: list[str], n: int, percent: int) -> list[tuple[int, int, int]]:
     sets = [
         {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
@@ -65,11 +72,45 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), staying)
 
 
-def test_a_large_group_of_near_copies_gives_few_rows_and_exact_counts(spark):
+@pytest.mark.parametrize(("shared", "size"), [(20, 21), (100, 112)], ids=["core", "loose"])
+def test_a_large_group_of_near_copies_gives_few_rows_and_exact_counts(spark, shared, size):
     members = 1500
-    sets = spark.range(members).selectExpr(
-        "id AS node", "id AS fingerprint", "21L AS size", "1L AS copies", "sequence(1L, 20) tokens"
-    )
+    sets = numbered_sets(spark, members, size, f"sequence(1L, {shared})")
     links = link_sets(sets, Threshold(Fraction(4, 5)), block_tokens=100_000)
     assert links.count() < 10 * members
     assert [n for _, n in links.groupBy("node").sum("links").collect()] == [members - 1] * members
+
+
+def test_a_core_visits_no_block_even_where_members_lack_its_anchor(spark):
+    members = 60_000
+    sets = numbered_sets(spark, members, 40, "array_remove(sequence(0L, 39), id % 40)")
+    links = link_sets(sets, Threshold(Fraction(4, 5)))
+    assert links.dropna().count() == members - 1
+    totals = links.groupBy("node").agg(F.sum("links").alias("total"))
+    assert totals.groupBy("total").count().collect() == [(members - 1, members)]
+
+
+def test_links_within_between_and_around_cores_equal_brute_force(spark):
+    choose = random.Random(7)
+    first = prose(1, 200)
+    bases = [first, edited(first, 5, choose), prose(2, 150)]
+    texts = [
+        edited(base, choose.choice((0, 1, 1, 1, 2, 3, 5, 8)), choose)
+        for base in bases
+        for _ in range(5 * MIN_CROWD)
+    ]
+    choose.shuffle(texts)
+    docs, expected = documents(spark, texts), brute_force(texts, 4, 85)
+    groups = group_near_duplicates(docs, 4, 0.85, block_tokens=2000)
+    assert by_id(groups, "n_shingles", "component_id", "n_links") == expected
+    kept = drop_near_duplicates(docs, 4, 0.85, block_tokens=2000)
+    assert by_id(kept, "doc_id") == sorted({component for _, component, _ in expected})
+
+
+@pytest.mark.parametrize("with_original", [False, True])
+def test_copies_that_resemble_only_their_original_are_connected_through_it(spark, with_original):
+    members = 4 * MIN_CROWD
+    size = F.when((F.col("node") == 5) & F.lit(with_original), 100).otherwise(F.col("size"))
+    sets = numbered_sets(spark, members, 120, "sequence(1L, 100)").withColumn("size", size)
+    links = link_sets(sets, Threshold(Fraction(4, 5)), block_tokens=4000, count_links=False)
+    assert links.dropna().count() == (members - 1 if with_original else 0)

@@ -31,10 +31,11 @@ def group_near_duplicates(
     their texts, so repeated rows link with each other and rows that merely share an id need not.
     Null ids come after all others. Other columns are ignored.
 
-    Equal sets are joined once, however many rows have them. Only hashes are shuffled, never texts
-    or pairs. Shingles are compared by 55 bits of hash, and no similar pair is left out.
+    Equal sets are joined once, however many rows have them, and the close copies of one text cost
+    one comparison each. Only hashes are shuffled, never texts or pairs. Shingles are compared by 55
+    bits of hash, and no similar pair is left out.
     """
-    groups = _groups(docs, n, threshold, block_tokens, broadcast_bytes)
+    groups = _groups(docs, n, threshold, block_tokens, broadcast_bytes, count_links=True)
     return groups.select(
         "row.doc_id",
         F.col("size").alias("n_shingles"),
@@ -56,7 +57,7 @@ def drop_near_duplicates(
     columns decide. Rows without words all stay.
     """
     verdicts = (
-        _groups(docs, n, threshold, block_tokens, broadcast_bytes)
+        _groups(docs, n, threshold, block_tokens, broadcast_bytes, count_links=False)
         .where(F.col("n_links") > 0)
         .select(F.col("row").alias("key"), (F.col("row") == F.col("leader")).alias("value"))
         .distinct()
@@ -75,9 +76,14 @@ def _row_key() -> Column:
 
 
 def _groups(
-    docs: DataFrame, n: int, threshold: float, block_tokens: int, broadcast_bytes: int
+    docs: DataFrame,
+    n: int,
+    threshold: float,
+    block_tokens: int,
+    broadcast_bytes: int,
+    count_links: bool,
 ) -> DataFrame:
-    """Each `row` with the `size` of its set, its group's `leader` and its `n_links`."""
+    """Each `row` with its set's `size`, its group's `leader` and the `n_links` of `link_sets`."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
     summary = set_summary(docs.sparkSession, n).alias("set")
@@ -89,7 +95,7 @@ def _groups(
     )
     sets = shared_tokens(docs, rows, n).join(classes, SET_KEY)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    links = link_sets(sets, Threshold(ratio), block_tokens)
+    links = link_sets(sets, Threshold(ratio), block_tokens, count_links)
     components = connected_components(links.select("node", "partner").dropna())
     leader = F.coalesce("component", "node").alias("leader")
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")

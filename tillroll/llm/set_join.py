@@ -6,6 +6,7 @@ A plain join on prefix tokens makes a row for every pair of a large group of nea
 every token that they share. Here sets live in blocks of bounded size, and the join on prefix
 tokens only tells which blocks a set has to visit. Its pairs with a block's residents are filtered
 and verified there, and come out as a count and as the few links that connect the same sets.
+The core of a crowd of near copies has blocks of its own, which only sets from outside it visit.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import flat_list, owners_of, ranges, run_bounds, sorted_distinct
 from tillroll.llm.columns import BROADCAST_BYTES
-from tillroll.llm.shingles import HASH_BITS, SET_KEY
+from tillroll.llm.cores import core_links, find_cores, token_hashes
+from tillroll.llm.shingles import SET_KEY
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.scratch import borrowed_table, materialize
 from tillroll.session import shuffle_partitions
@@ -48,26 +50,34 @@ class Threshold:
         return self.within_reach(overlap, size + other_size - overlap)
 
 
-def link_sets(sets: DataFrame, threshold: Threshold, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def link_sets(
+    sets: DataFrame,
+    threshold: Threshold,
+    block_tokens: int = BLOCK_TOKENS,
+    count_links: bool = True,
+) -> DataFrame:
     """A stored table of `node`, `partner` and `links` that sums up all similar pairs of sets.
 
     `sets` has a `node`, `fingerprint`, `size`, number of `copies` and sorted `tokens`. Tokens that
     no other set has count in `size` only; they would come first. The partners, where not null,
     connect the same nodes as all similar pairs would. A node's `links` sum to the copies of all
-    the sets that are similar to it.
+    the sets that are similar to it. Without `count_links`, large groups need fewer checks, and that
+    sum tells only whether there are any.
     """
     shared = F.size("tokens").cast("long")
-    anchor = F.array_min(F.transform("tokens", lambda token: token % 2**HASH_BITS))
+    anchor = F.array_min(token_hashes("tokens"))
     reachable = sets.where(threshold.within_reach(shared, F.col("size"))).withColumns(
         {"anchor": anchor, "load": shared + _SET_OVERHEAD}
     )
     node = sets.schema["node"].dataType.simpleString()
     with borrowed_table(reachable) as stored:
-        residents = _with_blocks(stored, block_tokens)
+        cores = find_cores(stored, threshold.ratio, block_tokens, all_linked=count_links)
+        residents = _with_blocks(stored, cores, block_tokens)
         visitors = residents.drop("block").join(_visits(residents, threshold), SET_KEY)
-        return materialize(
+        checked = (
             residents.withColumn("is_visitor", F.lit(False))
             .unionByName(visitors.withColumn("is_visitor", F.lit(True)))
+            .drop("core")
             .repartition(shuffle_partitions(sets.sparkSession), "block")
             .sortWithinPartitions("block", "is_visitor", "node")
             .mapInArrow(
@@ -75,45 +85,60 @@ def link_sets(sets: DataFrame, threshold: Threshold, block_tokens: int = BLOCK_T
                 f"node {node}, partner {node}, links bigint",
             )
         )
+        return materialize(checked.unionByName(core_links(cores)), replacing=cores)
 
 
-def _with_blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Give sets with one `anchor`, their least hash, one `block`, or several if they overflow."""
+def _with_blocks(sets: DataFrame, cores: DataFrame, block_tokens: int) -> DataFrame:
+    """Give sets with one `anchor`, their least hash, one `block`, or several if they overflow.
+
+    The members of a `core` go by that instead, to blocks with negative numbers.
+    """
     blocks = (sets.agg(F.sum("load")).first()[0] or 0) // block_tokens + 1
+    members = broadcast_if_small(cores.select(*SET_KEY, "core"), BROADCAST_BYTES)
+    sets = sets.join(members, SET_KEY, "left").withColumn("anchor", F.coalesce("core", "anchor"))
     crowded = (
         sets.groupBy("anchor")
         .agg(F.ceil(F.sum("load") / block_tokens).alias("spread"))
         .where(F.col("spread") > 1)
     )
-    salt = F.coalesce(F.pmod("fingerprint", "spread"), F.lit(0))
+    anchor, salt = F.col("anchor"), F.coalesce(F.pmod("fingerprint", "spread"), F.lit(0))
+    own_block = F.xxhash64(anchor, salt).bitwiseOR(-(2**63))
     return (
         sets.join(broadcast_if_small(crowded, BROADCAST_BYTES), "anchor", "left")
-        .withColumn("block", (F.col("anchor") + salt) % blocks)
+        .withColumn("block", F.when(anchor < 0, own_block).otherwise((anchor + salt) % blocks))
         .drop("anchor", "load", "spread")
     )
 
 
 def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The blocks in which each set may have a partner that is no larger than itself."""
+    """The blocks outside its core in which each set may have a partner no larger than itself.
+
+    A core stands in the index as one `home`, however many blocks it has.
+    """
     size, left, smallest = F.col("size"), F.col("left"), F.col("smallest")
-    postings = (
-        sets.withColumn("shared", F.size("tokens").cast("long"))
-        .select(*SET_KEY, "block", "shared", F.posexplode("tokens").alias("place", "token"))
-        .withColumn("left", F.col("shared") - F.col("place"))
+    sets = sets.withColumns(
+        {"home": F.coalesce("core", "block"), "shared": F.size("tokens").cast("long")}
     )
+    postings = sets.select(
+        *SET_KEY, "core", "home", "shared", F.posexplode("tokens").alias("place", "token")
+    ).withColumn("left", F.col("shared") - F.col("place"))
     index = (
         postings.where(threshold.is_met(left, size, size))
-        .groupBy("token", "block")
+        .groupBy("token", "home")
         .agg(F.min(size).alias("smallest"), F.max(left).alias("most_left"))
     )
+    core_blocks = sets.dropna(subset="core").select("home", "block").distinct()
     return (
         postings.where(threshold.within_reach(left, size))
-        .drop("block")
+        .drop("home")
         .join(index, "token")
+        .where(~F.col("home").eqNullSafe(F.col("core")))
         .where((smallest <= size) & threshold.within_reach(F.col("most_left"), size))
         .where(threshold.is_met(F.least(left, "most_left"), size, smallest))
-        .select(*SET_KEY, "block")
+        .select(*SET_KEY, "home")
         .distinct()
+        .join(broadcast_if_small(core_blocks, BROADCAST_BYTES), "home", "left")
+        .select(*SET_KEY, F.coalesce("block", "home").alias("block"))
     )
 
 
