@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id, documents, table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, table
 from tillroll.llm import queries
 from tillroll.llm.character_models import fit_character_models
 from tillroll.llm.language import fit_language_identifier, identify_language
@@ -73,6 +74,25 @@ def test_known_languages_are_told_apart_and_unknown_ones_rejected(spark, max_gra
     assert null == empty == symbols == ("und", 0.0, True)
 
 
+@pytest.mark.parametrize("max_grams", [1, 40])
+def test_the_size_of_the_broadcast_part_changes_no_result(spark, max_grams):
+    syllables = SYLLABLES | {"dd": " ".join(map(chr, range(0x4E00, 0x4F00)))}
+    rows = [(None, speak(s, seed), lang) for lang, s in syllables.items() for seed in range(60)]
+    texts = [speak(s, 1000) for s in syllables.values()] * 2 + ODD_TEXTS
+    docs = documents(spark, texts).withColumns(dict.fromkeys(["row", "block", "a.b"], F.lit(1)))
+    whole, split = (
+        fit_language_identifier(
+            table(spark, "documents", rows), max_grams=limit, false_rejection_rate=0.5
+        )
+        for limit in (10**9, max_grams)
+    )
+    assert len(split.models.grams.values) <= max_grams
+    assert (split.sharpness, *split.limits) == (whole.sharpness, *whole.limits)
+    found, expected = identify_language(docs, split), identify_language(docs, whole)
+    assert found.dtypes == expected.dtypes
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_one_text_is_enough_and_ties_go_to_the_first_name(spark):
     docs = table(spark, "documents", [(0, "same", "zz"), (1, "same", "yy")])
     identified = identify_language(docs, fit_language_identifier(docs))

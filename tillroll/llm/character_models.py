@@ -1,8 +1,8 @@
 """Interpolated Kneser-Ney character models of several languages, counted by Spark."""
 
 import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -11,13 +11,24 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bounds_of, find_sorted, ranges, run_bounds, text_slices
+from tillroll.llm.batches import (
+    bounds_of,
+    find_sorted,
+    ranges,
+    run_bounds,
+    sorted_distinct,
+    text_slices,
+    text_udf,
+)
+from tillroll.llm.columns import spare_name, text_or_empty, with_fields, with_lookup
 from tillroll.llm.tables import first_rows
+from tillroll.scratch import materialize, release
 from tillroll.session import ship_library
 
 SLICE_BYTES = 2 * 1024 * 1024
 
 _START, _SPACE = ord("^"), ord(" ")
+_ENTRY = ("hash", "lang", "share", "mass")
 _UNICODE_SIZE = 0x110000
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -32,12 +43,14 @@ class _HashTable:
     values: np.ndarray
 
     @classmethod
-    def of_sums(cls, hashes: np.ndarray, languages: np.ndarray, values: np.ndarray) -> "_HashTable":
+    def of(cls, entries: pa.Table, column: str) -> "_HashTable":
+        """One column of the entries by their `hash` and `lang`. A repeated entry counts once."""
+        hashes = entries["hash"].to_numpy().view(np.uint64)
+        languages, values = entries["lang"].to_numpy(), entries[column].to_numpy()
         order = np.lexsort((languages, hashes))
-        firsts = run_bounds(hashes[order], languages[order])[:-1]
-        hashes, languages = hashes[order[firsts]], languages[order[firsts]]
-        bounds = run_bounds(hashes)
-        return cls(hashes[bounds[:-1]], bounds, languages, np.add.reduceat(values[order], firsts))
+        order = order[run_bounds(hashes[order], languages[order])[:-1]]
+        bounds = run_bounds(hashes[order])
+        return cls(hashes[order[bounds[:-1]]], bounds, languages[order], values[order])
 
     def lookup(self, hashes: np.ndarray, n_languages: int) -> np.ndarray:
         """A row for each language and a column for each hash, with 0 where there is no value."""
@@ -55,6 +68,9 @@ class CharacterModels:
 
     `grams` has each n-gram's discounted share of its context, and `contexts` the sum of those
     shares. What is left of a context goes to the next shorter one, and at last to `floor`.
+
+    If the arrays hold only the commonest n-grams, each for all its languages, `stored` is the
+    table of all entries, from which `with_judgement` fetches the others.
     """
 
     languages: tuple[str, ...]
@@ -62,18 +78,34 @@ class CharacterModels:
     floor: float
     grams: _HashTable
     contexts: _HashTable
+    stored: DataFrame | None = None
+
+    def missing_hashes(self, texts: pa.Array) -> np.ndarray:
+        """The hashes of the texts' n-grams and contexts that the arrays do not hold."""
+        grams, _, _ = _distinct_grams(texts, self.order)
+        parts = [grams[:, start:end] for start in range(self.order) for end in (-1, None)]
+        hashes = sorted_distinct(np.concatenate([_hash(part) for part in parts]))
+        return np.delete(hashes, find_sorted(self.grams.hashes, hashes)[0]).view(np.int64)
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def cross_entropies(
+        self, texts: pa.Array, fetched: pa.Table | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character, by text and language, and each text's number of characters.
 
-        That number is 0 for a text without a letter, whose bits are 0 too.
+        That number is 0 for a text without a letter, whose bits are 0 too. `fetched` has the stored
+        entries for the texts' `missing_hashes`.
         """
+        if self.stored is not None and fetched is None:
+            raise ValueError("a part of these models is stored; score texts by with_judgement")
+        tables = [(self.grams, self.contexts), *([_hash_tables(fetched)] if fetched else [])]
         grams, numbers, sizes = _distinct_grams(texts, self.order)
         count = len(self.languages)
         chances = np.full((count, len(grams)), self.floor)
         for start in reversed(range(self.order)):
-            chances *= 1 - self.contexts.lookup(_hash(grams[:, start:-1]), count)
-            chances += self.grams.lookup(_hash(grams[:, start:]), count)
+            for _, masses in tables:
+                chances *= 1 - masses.lookup(_hash(grams[:, start:-1]), count)
+            for shares, _ in tables:
+                chances += shares.lookup(_hash(grams[:, start:]), count)
         bits = np.zeros((len(texts), count))
         starts = bounds_of(sizes)[:-1][sizes > 0]
         for language, costs in enumerate(-np.log2(chances)):
@@ -82,15 +114,86 @@ class CharacterModels:
 
 
 def fit_character_models(
-    examples: DataFrame, sizes: dict[str, int], order: int, discount: float, max_grams: int
+    examples: DataFrame, languages: Iterable[str], order: int, discount: float, max_grams: int
 ) -> CharacterModels:
     """Count the n-grams of all rows of `lang` and `text`, and smooth them.
 
-    `sizes` gives each language's amount of text. The models hold the `max_grams` n-grams that are
-    commonest for that amount; the share of any other goes to its shorter context, so that every
-    distribution still sums to one.
+    The models keep every n-gram. At most `max_grams` entries, the commonest, are held in memory;
+    the others stay in a table, so that `max_grams` has no effect on any cross-entropy.
     """
-    languages = sorted(sizes)
+    languages = sorted(languages)
+    entries = materialize(_smooth(examples, languages, order, discount))
+    total, alphabet = entries.agg(
+        F.count("*"), F.count_distinct(F.when(F.col("length") == 1, F.col("hash")))
+    ).first()
+    held = entries if total <= max_grams else _commonest(entries, max_grams)
+    tables = _hash_tables(held.select(*_ENTRY).toArrow())
+    release(held)
+    stored = None if held is entries else entries.select(*_ENTRY)
+    return CharacterModels(tuple(languages), order, 1 / (alphabet + 1), *tables, stored)
+
+
+def with_judgement(
+    docs: DataFrame,
+    models: CharacterModels,
+    judge: Callable[[np.ndarray, np.ndarray], pa.Array],
+    returns: str,
+) -> DataFrame:
+    """Add the fields `returns`, which `judge` makes of the `cross_entropies` of each `text`.
+
+    Models that are wholly in memory need no shuffle. Otherwise the rows are stored in blocks of
+    about `SLICE_BYTES` of text, and each block gets the entries that it lacks by a join on their
+    hashes. It asks for each only once, however many of its texts have it.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(replace(models, stored=None))
+
+    def score(texts: pa.Array, fetched: pa.Table | None = None) -> pa.Array:
+        return judge(*shared.value.cross_entropies(texts, fetched))
+
+    if models.stored is None:
+        return with_fields(docs, text_udf(spark, score, returns, SLICE_BYTES)("text"))
+
+    def name_block(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        return pa.repeat(keys[0], len(texts))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = run_bounds(batch["block"].to_numpy()).tolist()
+            for start, end in zip(cuts, cuts[1:]):
+                hashes = shared.value.missing_hashes(batch["text"][start:end])
+                block = pa.repeat(batch["block"][start], len(hashes))
+                yield pa.record_batch({"block": block, "hash": hashes})
+
+    def score_block(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        values = score(block["text"].combine_chunks(), fetched)
+        return pa.table({"key": block["key"], "value": values})
+
+    # The keys are arbitrary, so they are stored before anything relies on them.
+    rows = materialize(
+        docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+        .withColumn("block", text_udf(spark, name_block, "long", SLICE_BYTES)("row.text", "number"))
+    )
+    text = text_or_empty("row.text").alias("text")
+    asked = rows.select("block", text).mapInArrow(ask, "block bigint, hash bigint")
+    scores = (
+        rows.select("block", F.col("number").alias("key"), text)
+        .groupBy("block")
+        .cogroup(asked.join(models.stored, "hash").groupBy("block"))
+        .applyInArrow(score_block, f"key bigint, value struct<{returns}>")
+    )
+    name = spare_name(docs)
+    scored = with_lookup(rows, name, F.col("number"), scores).select("row.*", name)
+    return with_fields(scored, F.col(name)).drop(name)
+
+
+def _smooth(examples: DataFrame, languages: list[str], order: int, discount: float) -> DataFrame:
+    """An entry per language and string, with its `share` as an n-gram and `mass` as a context."""
+
+    def hash_padded(grams: pa.Array) -> pa.Array:
+        points = np.frombuffer("".join(grams.to_pylist()).encode("utf-32-le"), "<u4")
+        return pa.array(_hash(points.reshape(-1, order)).view(np.int64))
+
     gram, length = F.col("gram"), F.length("gram")
     endings = F.transform(F.sequence(F.lit(1), F.lit(order)), lambda n: F.right(gram, n))
     seen = (
@@ -103,30 +206,42 @@ def fit_character_models(
     own = F.when(length == order, F.struct(gram, F.col("n").alias("weight")))
     ending = F.substring(gram, 2, order).alias("gram")
     shorter = F.when(length > 1, F.struct(ending, F.lit(1).cast("long").alias("weight")))
-    context = Window.partitionBy("lang", F.left(gram, length - 1))
+    opening = F.left(gram, length - 1)
+    context = Window.partitionBy("lang", opening)
+    share, mass, nothing = F.col("share"), F.col("mass"), F.lit(0.0)
+    as_gram = F.struct(gram, share, nothing.alias("mass"))
+    as_context = F.struct(opening.alias("gram"), nothing.alias("share"), mass)
+    total, kinds = F.sum("weight").over(context), F.count("*").over(context)
+    smoothed = {"share": (F.col("weight") - discount) / total, "mass": 1 - discount * kinds / total}
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    amount = F.lit([sizes[language] for language in languages]).cast("array<bigint>")[number]
-    table = (
+    hashed = text_udf(examples.sparkSession, hash_padded, "bigint")(F.lpad(gram, order, "\0"))
+    return (
         seen.select("lang", "n", F.inline(F.array_compact(F.array(own, shorter))))
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
-        .withColumn("share", (F.col("weight") - discount) / F.sum("weight").over(context))
-        .transform(first_rows, max_grams, -F.col("n") / amount, length, "lang", "gram")
-        .select(number.alias("lang"), F.lpad(gram, order, "\0").alias("gram"), "share")
-        .toArrow()
-    )
-    text = "".join(table["gram"].to_numpy())
-    grams = np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, order)
-    numbers, shares = table["lang"].to_numpy().astype(np.int16), table["share"].to_numpy()
-    return CharacterModels(
-        tuple(languages),
-        order,
-        1 / (len(np.unique(grams[:, -1])) + 1),
-        _HashTable.of_sums(_hash(grams), numbers, shares),
-        _HashTable.of_sums(_hash(grams[:, :-1]), numbers, shares),
+        .withColumns(smoothed)
+        .select(number.cast("short").alias("lang"), "n", F.inline(F.array(as_gram, as_context)))
+        .groupBy("lang", "gram")
+        .agg(*(F.max(name).alias(name) for name in ("n", "share", "mass")))
+        .select(hashed.alias("hash"), "lang", "share", "mass", "n", length.alias("length"))
     )
 
 
+def _commonest(entries: DataFrame, count: int) -> DataFrame:
+    """A stored table of at most `count` entries: all those of each of the commonest strings."""
+    same = Window.partitionBy("hash")
+    siblings = F.count("*").over(same)
+    counted = entries.withColumns({"n": F.sum("n").over(same), "siblings": siblings})
+    first = first_rows(counted, count, -F.col("n"), "hash")
+    whole = first.withColumn("held", siblings).where(F.col("held") == F.col("siblings"))
+    return materialize(whole, replacing=first)
+
+
+def _hash_tables(entries: pa.Table) -> tuple[_HashTable, _HashTable]:
+    contexts = entries.filter(pa.array(entries["mass"].to_numpy() > 0))
+    return _HashTable.of(entries, "share"), _HashTable.of(contexts, "mass")
+
+
 def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     """`lang`, `gram` and `n` for the longest n-grams, summed within each Arrow batch."""
 

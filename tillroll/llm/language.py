@@ -1,15 +1,15 @@
 """Language identification by the lowest cross-entropy per character, with calibrated rejection."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import flat_list, list_array, struct_array, text_udf
-from tillroll.llm.character_models import SLICE_BYTES, CharacterModels, fit_character_models
-from tillroll.llm.columns import with_fields
+from tillroll.llm.batches import flat_list, list_array, struct_array
+from tillroll.llm.character_models import CharacterModels, fit_character_models, with_judgement
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -31,24 +31,6 @@ class LanguageIdentifier:
     sharpness: float
     limits: np.ndarray
 
-    def identify(self, texts: pa.Array) -> pa.Array:
-        """The verdict on each text."""
-        entropies, sizes = self.models.cross_entropies(texts)
-        names = [*self.models.languages, UNDETERMINED]
-        best = np.full(len(texts), len(names) - 1)
-        lowest, score = np.full(len(texts), np.nan), np.zeros(len(texts))
-        if self.models.languages:
-            judged = sizes > 0
-            entropies = entropies[judged]
-            best[judged], lowest[judged] = entropies.argmin(axis=1), entropies.min(axis=1)
-            score[judged] = _posteriors(entropies, sizes[judged], self.sharpness).max(axis=1)
-        return struct_array(
-            lang_pred=pa.array(names).take(best),
-            score=score,
-            cross_entropy=pa.array(lowest, mask=np.isnan(lowest)),
-            rejected=~(lowest <= np.append(self.limits, 0)[best]),
-        )
-
 
 def fit_language_identifier(
     docs: DataFrame,
@@ -63,8 +45,9 @@ def fit_language_identifier(
     Up to a tenth of each language's texts, `calibration_texts` in all at most, are set aside by a
     hash of the text, so that copies stay together. They calibrate the scores, and set each
     language's limit so that at most `false_rejection_rate` of its own texts are expected beyond it.
-    A language with too few of them for that promise rejects nothing. `max_grams` bounds the model,
-    which is broadcast. Repeated rows count as often as they occur.
+    A language with too few of them for that promise rejects nothing. `max_grams` bounds only the
+    part of the models that is broadcast, and changes no result. Repeated rows count as often as
+    they occur.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be at least 2, and the discount between 0 and 1")
@@ -75,18 +58,18 @@ def fit_language_identifier(
     )
     languages = (
         examples.groupBy("lang")
-        .agg(F.count("*"), F.sum(F.octet_length("text")), F.max("draw"))
+        .agg(F.count("*"), F.max("draw"))
         .take(MAX_LANGUAGES + 1)
     )
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     cutoff = F.when(F.lit(False), 0.0)
-    for name, count, _, last_draw in languages:
+    for name, count, last_draw in languages:
         share = calibration_texts / len(languages) / count
         cutoff = cutoff.when(F.col("lang") == name, min(_MAX_CALIBRATION_SHARE, share, last_draw))
     is_set_aside = F.col("draw") < cutoff
-    sizes = {name: size for name, _, size, _ in languages}
-    models = fit_character_models(examples.where(~is_set_aside), sizes, order, discount, max_grams)
+    names = [name for name, _, _ in languages]
+    models = fit_character_models(examples.where(~is_set_aside), names, order, discount, max_grams)
     return _calibrate(models, examples.where(is_set_aside), calibration_texts, false_rejection_rate)
 
 
@@ -99,12 +82,33 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
 
     A text that is null or has no letter is `und` and rejected, with score 0 and no cross-entropy,
     and so is every text if no language was learned. A tie goes to the first name in sorted order.
-    Repeated rows get equal verdicts. Nothing is shuffled.
+    Repeated rows get equal verdicts. Nothing is shuffled unless the models exceed `max_grams`.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(identifier)
-    identify = text_udf(spark, lambda texts: shared.value.identify(texts), _VERDICT, SLICE_BYTES)
-    return with_fields(docs, identify("text"))
+    models = identifier.models
+    judge = partial(_verdicts, models.languages, identifier.sharpness, identifier.limits)
+    return with_judgement(docs, models, judge, _VERDICT)
+
+
+def _verdicts(
+    languages: tuple[str, ...],
+    sharpness: float,
+    limits: np.ndarray,
+    entropies: np.ndarray,
+    sizes: np.ndarray,
+) -> pa.Array:
+    best = np.full(len(sizes), len(languages))
+    lowest, score = np.full(len(sizes), np.nan), np.zeros(len(sizes))
+    if languages:
+        judged = sizes > 0
+        entropies = entropies[judged]
+        best[judged], lowest[judged] = entropies.argmin(axis=1), entropies.min(axis=1)
+        score[judged] = _posteriors(entropies, sizes[judged], sharpness).max(axis=1)
+    return struct_array(
+        lang_pred=pa.array([*languages, UNDETERMINED]).take(best),
+        score=score,
+        cross_entropy=pa.array(lowest, mask=np.isnan(lowest)),
+        rejected=~(lowest <= np.append(limits, 0)[best]),
+    )
 
 
 def _posteriors(entropies: np.ndarray, sizes: np.ndarray, sharpness: float) -> np.ndarray:
@@ -117,16 +121,14 @@ def _posteriors(entropies: np.ndarray, sizes: np.ndarray, sharpness: float) -> n
 def _calibrate(
     models: CharacterModels, unseen: DataFrame, max_texts: int, false_rejection_rate: float
 ) -> LanguageIdentifier:
-    spark, count = unseen.sparkSession, len(models.languages)
-    shared = spark.sparkContext.broadcast(models)
+    count = len(models.languages)
 
-    def measure(texts: pa.Array) -> pa.Array:
-        entropies, sizes = shared.value.cross_entropies(texts)
-        bounds = np.arange(len(texts) + 1) * count
+    def measure(entropies: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        bounds = np.arange(len(sizes) + 1) * count
         return struct_array(entropies=list_array(entropies.ravel(), bounds), size=sizes)
 
-    measured = text_udf(spark, measure, "entropies array<double>, size bigint", SLICE_BYTES)("text")
-    figures = with_fields(unseen, measured).drop("text")
+    measured = with_judgement(unseen, models, measure, "entropies array<double>, size bigint")
+    figures = measured.drop("text")
     rows = figures.orderBy("draw", "lang").limit(max_texts).toArrow()
     entropies = flat_list(rows["entropies"].combine_chunks())[0].reshape(len(rows), count)
     is_truth = rows["lang"].to_numpy()[:, None] == np.array(models.languages, object)
