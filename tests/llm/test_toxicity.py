@@ -38,6 +38,24 @@ def test_pairs_are_learned_where_single_words_say_nothing(spark, model):
     assert by_id(scored, "predicted") == [int(pair in TOXIC_PAIRS) for pair in PAIRS]
 
 
+def test_a_rare_pair_is_learned_among_thousands_of_commoner_words(spark):
+    def filler(seed: int) -> str:
+        words = random.Random(seed).sample(range(3000), 150)
+        return " ".join(chr(0x4E00 + word) for word in words)
+
+    # Each filler word is in 5% of the texts. Each word of a pair is in 3%, and as often toxic as
+    # any other: one time in four.
+    examples = [(f"{a} {b}", int((a, b) in TOXIC_PAIRS)) for a, b in PAIRS] * 60
+    examples += [(word, 0) for pair in sorted(TOXIC_PAIRS) for word in pair] * 120
+    examples += [("snarf", 1)] * 1880 + [("", 0)] * 5400
+    texts = [f"{words} {filler(seed)}" for seed, (words, _) in enumerate(examples)]
+    labels = [(number, None, toxic) for number, (_, toxic) in enumerate(examples)]
+    learned = fit_toxicity(documents(spark, texts), table(spark, "labels", labels))
+    unseen = [f"{a} {filler(10_000 + seed)} {b}" for seed, (a, b) in enumerate(PAIRS * 5)]
+    scored = score_toxicity(documents(spark, unseen), learned)
+    assert by_id(scored, "predicted") == [int(pair in TOXIC_PAIRS) for pair in PAIRS * 5]
+
+
 def test_several_forms_of_a_stem_say_more_than_one_word_that_begins_alike(spark):
     def text(number: int) -> str:
         second_form = f"groxa{number}s" if number % 2 else ""

@@ -8,12 +8,50 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillroll.llm.batches import bounds_of, slices
+
 _BATCH_ROWS = 256
+_SLICE_CELLS = 2**21
 _MIN_STEPS = 600
+_STEPS_PER_PRUNING = 25
+_REVIVALS = 3
 _WEIGHT_RATE, _FACTOR_RATE = 0.3, 0.03
 _MOMENTUM, _MEMORY = 0.9, 0.99
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of zeros and ones: row `i` has its ones at `features[bounds[i]:bounds[i + 1]]`."""
+
+    features: np.ndarray
+    bounds: np.ndarray
+    width: int
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """One or more of the rows."""
+        parts = [self.features[self.bounds[row] : self.bounds[row + 1]] for row in rows]
+        bounds = bounds_of([len(part) for part in parts])
+        return SparseRows(np.concatenate(parts, dtype=np.intp), bounds, self.width)
+
+    def row_sums(self, by_feature: np.ndarray) -> np.ndarray:
+        """For each line of values by feature, each row's sum over its features."""
+        sums = np.zeros((len(by_feature), len(self.bounds) - 1))
+        filled = np.flatnonzero(np.diff(self.bounds))
+        for line, values in zip(sums, by_feature):
+            line[filled] = np.add.reduceat(values.take(self.features), self.bounds[filled])
+        return sums
+
+    def feature_sums(self, by_row: np.ndarray) -> np.ndarray:
+        """For each line of values by row, each feature's sum over its rows."""
+        sums = np.zeros((len(by_row), self.width), np.float32)
+        sizes = np.diff(self.bounds)
+        for rows in slices(sizes, _SLICE_CELLS):
+            features = self.features[self.bounds[rows.start] : self.bounds[rows.stop]]
+            for line, values in zip(sums, by_row):
+                np.add.at(line, features, values[rows].astype(np.float32).repeat(sizes[rows]))
+        return sums
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """`bias` holds one number, and `weights` and `factors` one number and one row per feature."""
@@ -22,73 +60,127 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probability(self, present: np.ndarray) -> np.ndarray:
+    def probability(self, present: SparseRows | np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of a matrix of zeros and ones."""
-        own_products = np.square(self.factors).sum(axis=1)
-        pairs = (np.square(present @ self.factors).sum(axis=1) - present @ own_products) / 2
-        logits = (self.bias + present @ self.weights + pairs).astype(float)
-        return np.exp(-np.logaddexp(0, -logits))
+        if isinstance(present, np.ndarray):
+            bounds = bounds_of(np.count_nonzero(present, axis=1))
+            present = SparseRows(present.nonzero()[1], bounds, present.shape[1])
+        pairs, _ = _pair_sums(present, np.ascontiguousarray(self.factors.T))
+        return _logistic(self.bias + present.row_sums(self.weights[None])[0] + pairs)
 
 
 def fit_machine(
-    packed: np.ndarray,
-    n_features: int,
+    examples: SparseRows,
     labels: np.ndarray,
     rank: int,
     epochs: int,
     weight_penalties: np.ndarray,
     factor_penalties: np.ndarray,
 ) -> FactorizationMachine:
-    """Fit by Adam on rows of presence bits, as `np.packbits` stores them. The fit is repeatable.
+    """Fit a weight and a vector for every feature by Adam. The fit is repeatable.
 
     Each step ends by shrinking every weight, and every vector as a whole, by its penalty. That
     leaves most of them at exactly zero, so that chance patterns of a few examples are not learned.
+    Steps pass over the vectors at zero. `_REVIVALS` times, those whose gradient over all examples
+    outweighs their penalty are taken up again.
     """
     random = np.random.default_rng(0)
-    prior = (labels.sum() + 0.5) / (len(labels) + 2)
+    count, width = len(labels), examples.width
+    prior = (labels.sum() + 0.5) / (count + 2)
     machine = FactorizationMachine(
         np.array([np.log(prior / (1 - prior))], np.float32),
-        np.zeros(n_features, np.float32),
-        random.normal(0, 0.1, (n_features, rank)).astype(np.float32),
+        np.zeros(width, np.float32),
+        np.zeros((width, rank), np.float32),
     )
-    if not n_features:
+    if not width or not 0 < labels.sum() < count:
         return machine
-    optimizers = (
-        _ShrinkingAdam(machine.bias[:, None], _WEIGHT_RATE, np.zeros(1)),
-        _ShrinkingAdam(machine.weights[:, None], _WEIGHT_RATE, weight_penalties / len(labels)),
-        _ShrinkingAdam(machine.factors, _FACTOR_RATE, factor_penalties / len(labels)),
-    )
-    steps = max(_MIN_STEPS, epochs * len(labels) // _BATCH_ROWS)
+    bias = _ShrinkingAdam(machine.bias[None], _WEIGHT_RATE, np.zeros(1))
+    weights = _ShrinkingAdam(machine.weights[None], _WEIGHT_RATE, weight_penalties / count)
+    start = 0.1 * random.standard_normal((rank, width), np.float32)
+    factors = _ShrinkingAdam(start, _FACTOR_RATE, factor_penalties / count)
+    # The features whose vectors `factors` holds, and each feature's place there, or -1.
+    active = places = np.arange(width)
+
+    def evaluate(rows: np.ndarray) -> tuple[SparseRows, SparseRows, np.ndarray, np.ndarray]:
+        present = examples.take(rows)
+        numbers = places.take(present.features)
+        kept = np.flatnonzero(numbers >= 0)
+        paired = SparseRows(numbers[kept], np.searchsorted(kept, present.bounds), len(active))
+        pairs, vectors = _pair_sums(paired, factors.values)
+        chances = _logistic(machine.bias + present.row_sums(weights.values)[0] + pairs)
+        return present, paired, chances - labels[rows], vectors
+
+    def outweighs_penalty() -> np.ndarray:
+        gradient = np.zeros((rank, width), np.float32)
+        for rows in np.array_split(np.arange(count), count // (4 * _BATCH_ROWS) + 1):
+            present, _, errors, vectors = evaluate(rows)
+            gradient += present.feature_sums(errors * vectors)
+        return np.linalg.norm(gradient, axis=0) > factor_penalties
+
+    steps = max(_MIN_STEPS, epochs * count // _BATCH_ROWS)
+    revivals = {steps * (n + 1) // (_REVIVALS + 1) for n in range(_REVIVALS)}
     for step in range(steps):
-        rows = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-        present = np.unpackbits(packed[rows], axis=1, count=n_features).astype(np.float32)
-        errors = ((machine.probability(present) - labels[rows]) / len(rows)).astype(np.float32)
-        by_feature = (errors @ present)[:, None]
-        by_factor = present.T @ (errors[:, None] * (present @ machine.factors))
-        by_factor -= by_feature * machine.factors
-        gradients = (errors.sum().reshape(1, 1), by_feature, by_factor)
-        for optimizer, gradient in zip(optimizers, gradients):
+        if step % _STEPS_PER_PRUNING == 0 or step in revivals:
+            is_active = outweighs_penalty() if step in revivals else np.zeros(width, bool)
+            is_active[active[factors.is_moving()]] = True
+            active = np.flatnonzero(is_active)
+            factors.select(places[active], factor_penalties[active] / count)
+            places = np.where(is_active, np.cumsum(is_active) - 1, -1)
+        rows = random.choice(count, min(_BATCH_ROWS, count), replace=False)
+        present, paired, errors, vectors = evaluate(rows)
+        errors = errors[None] / len(rows)
+        by_feature = present.feature_sums(errors)
+        by_factor = paired.feature_sums(errors * vectors) - by_feature[:, active] * factors.values
+        gradients = (errors.sum(keepdims=True), by_feature, by_factor)
+        for optimizer, gradient in zip((bias, weights, factors), gradients):
             optimizer.step(gradient, step / steps)
+    machine.factors[active] = factors.values.T
     return machine
 
 
+def _pair_sums(present: SparseRows, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's sum over all its pairs, and the sum of its vectors, which are columns here."""
+    vectors = present.row_sums(factors)
+    own_products = present.row_sums(np.square(factors).sum(axis=0, keepdims=True))[0]
+    return (np.square(vectors).sum(axis=0) - own_products) / 2, vectors
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 class _ShrinkingAdam:
-    """Updates the rows of a matrix in place, with a step size and a group-lasso penalty per row."""
+    """Updates the columns of a matrix in place, each with a step size and a group-lasso penalty."""
 
     def __init__(self, values: np.ndarray, rate: float, penalties: np.ndarray):
-        self._values, self._rate, self._penalties = values, rate, penalties[:, None]
+        self.values, self._rate, self._penalties = values, rate, penalties.astype(np.float32)
         self._mean = np.zeros_like(values)
-        self._square = np.zeros((len(values), 1))
+        self._square = np.zeros_like(self._penalties)
         self._steps = 0
 
+    def is_moving(self) -> np.ndarray:
+        """Whether each column is away from zero, or is pulled from it harder than its penalty."""
+        return self.values.any(axis=0) | (np.linalg.norm(self._mean, axis=0) > self._penalties)
+
+    def select(self, columns: np.ndarray, penalties: np.ndarray) -> None:
+        """Go on with the given columns, where -1 stands for a new one at zero."""
+        self.values = np.pad(self.values, ((0, 0), (0, 1))).take(columns, axis=1)
+        self._mean = np.pad(self._mean, ((0, 0), (0, 1))).take(columns, axis=1)
+        self._square = np.pad(self._square, (0, 1))[columns]
+        self._penalties = penalties.astype(np.float32)
+
     def step(self, gradient: np.ndarray, progress: float) -> None:
         self._steps += 1
-        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
-        self._square += (1 - _MEMORY) * (np.square(gradient).sum(1, keepdims=True) - self._square)
+        # The tiny term keeps the means of rare features from becoming subnormal, which is slow.
+        self._mean += 1e-18
+        self._mean *= _MOMENTUM
+        self._mean += (1 - _MOMENTUM) * gradient
+        self._square *= _MEMORY
+        self._square += (1 - _MEMORY) * np.einsum("ij,ij->j", gradient, gradient)
         spread = np.sqrt(self._square / (1 - _MEMORY**self._steps)) + self._penalties + 1e-8
-        size = self._rate * (1 - progress) / spread
-        self._values -= size * self._mean
+        size = np.divide(self._rate * (1 - progress), spread, out=spread)
+        self.values -= size * self._mean
         # Vectors at zero have no gradient, so the penalty sets in slowly, as they grow.
         shrink = size * self._penalties * min(1, 4 * progress)
-        length = np.linalg.norm(self._values, axis=1, keepdims=True)
-        self._values *= np.maximum(length - shrink, 0) / np.maximum(length, 1e-12)
+        length = np.sqrt(np.einsum("ij,ij->j", self.values, self.values)) + 1e-12
+        self.values *= (length - np.minimum(shrink, length, out=shrink)) / length

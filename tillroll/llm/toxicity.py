@@ -13,16 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import (
-    binary_array,
     find_sorted,
-    flat_bytes,
+    flat_list,
     list_array,
     owners_of,
     run_bounds,
     sorted_distinct,
     text_udf,
 )
-from tillroll.llm.factorization import FactorizationMachine, fit_machine
+from tillroll.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from tillroll.llm.tables import labelled_sample
 from tillroll.llm.words import ASCII_NON_ALPHANUMERIC, hash_words, split_words
 from tillroll.scratch import borrowed_table
@@ -31,35 +30,34 @@ STEM_LETTERS = (3, 4, 5)
 FORM_COUNTS = (2, 3)
 
 _TERM_BITS = 40
-_SCORED_ROWS = 1024
+_BUCKETS = 2**20
 _SLICE_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine whose features are the sorted term hashes `terms`."""
+    """A machine whose features are the sorted hash `buckets`. Any other bucket adds nothing."""
 
-    terms: np.ndarray
+    buckets: np.ndarray
     machine: FactorizationMachine
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        present = _presence(texts, self.terms)
-        parts = np.array_split(present, len(present) // _SCORED_ROWS + 1)
-        scores = [self.machine.probability(part.astype(np.float32)) for part in parts]
-        return pa.array(np.concatenate(scores))
+        present = _presence(texts)
+        found, features = find_sorted(self.buckets, present.features)
+        known = SparseRows(features, np.searchsorted(found, present.bounds), len(self.buckets))
+        return pa.array(self.machine.probability(known))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    telling_terms: int = 1024,
-    common_terms: int = 256,
     rank: int = 8,
     epochs: int = 20,
     weight_penalty: float = 0.2,
     factor_penalty: float = 3.0,
+    partner_penalty: float = 0.02,
 ) -> ToxicityModel:
     """Learn `labels.toxic` from the whole texts of at most `max_examples` labelled documents.
 
@@ -68,36 +66,31 @@ def fit_toxicity(
     begin like an insult by chance, so a stem that a text has in `FORM_COUNTS` different words is a
     further term for each count.
 
-    Spark counts all terms of the examples, and the machine gets the `telling_terms` that say most
-    about the label alone, and the `common_terms`, which may say something only in pairs. One bit
-    per example and term is collected. Without examples of both kinds, all texts get the same score:
-    a low one, unless every example is toxic.
+    Every term is hashed into one of a fixed number of buckets, and all buckets of each example are
+    collected and fitted, so only the penalties decide which terms count. Without examples of both
+    kinds, all texts get the same score: a low one, unless every example is toxic.
     """
-    spark = docs.sparkSession
-    with borrowed_table(labelled_sample(docs, labels, "toxic", max_examples)) as examples:
-        chosen = _choose_terms(examples, telling_terms, common_terms)
-        terms = chosen["term"].to_numpy()
-        width = (len(terms) + 7) // 8
-
-        def pack(texts: pa.Array) -> pa.Array:
-            bits = np.packbits(_presence(texts, terms), axis=1)
-            return binary_array(bits.ravel(), np.arange(len(texts) + 1) * width)
-
-        bits = text_udf(spark, pack, "binary", _SLICE_BYTES)("text").alias("bits")
-        rows = examples.select("doc_id", "label", bits).toArrow().sort_by("doc_id")
-    packed = flat_bytes(rows["bits"].combine_chunks())[0].reshape(len(rows), width)
+
+    def list_buckets(texts: pa.Array) -> pa.Array:
+        present = _presence(texts)
+        return list_array(present.features.astype(np.int32), present.bounds)
+
+    listed = text_udf(docs.sparkSession, list_buckets, "array<int>", _SLICE_BYTES)("text")
+    with borrowed_table(labelled_sample(docs, labels, "toxic", max_examples)) as sample:
+        rows = sample.select("doc_id", "label", listed.alias("buckets")).toArrow().sort_by("doc_id")
+    toxic = rows["label"].to_numpy()
+    buckets, examples = _occupied(*flat_list(rows["buckets"].combine_chunks()))
+    sizes = np.diff(examples.bounds)
+    by_example = np.stack([np.ones(len(toxic)), 1 - toxic, sizes])
+    texts, harmless, partners = examples.feature_sums(by_example)
     # Chance patterns grow with the root of the number of harmless texts that have a term.
-    noise = np.sqrt(1 + chosen["harmless"].to_numpy())
-    machine = fit_machine(
-        packed,
-        len(terms),
-        rows["label"].to_numpy(),
-        rank,
-        epochs,
-        weight_penalty * noise,
-        factor_penalty + weight_penalty * noise,
-    )
-    return ToxicityModel(terms, machine)
+    on_weights = weight_penalty * np.sqrt(1 + harmless)
+    # A term pairs with all others of its text, so tiny vectors could learn a long text by heart.
+    on_factors = factor_penalty + on_weights + partner_penalty * partners / texts
+    fitted = fit_machine(examples, toxic, rank, epochs, on_weights, on_factors)
+    matters = (fitted.weights != 0) | fitted.factors.any(axis=1)
+    machine = FactorizationMachine(fitted.bias, fitted.weights[matters], fitted.factors[matters])
+    return ToxicityModel(buckets[matters], machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -119,11 +112,14 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_udf(docs.sparkSession, model.score, "double", _SLICE_BYTES)("text")
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text's number and the hash of one of its terms, in order."""
+def _presence(texts: pa.Array) -> SparseRows:
+    """The buckets in which each text has a term."""
     pairs, n_forms = _words_and_stems(texts)
     varied = [pairs[n_forms >= count] ^ count for count in FORM_COUNTS]
-    return np.divmod(sorted_distinct(np.concatenate([pairs, *varied])), 2**_TERM_BITS)
+    owners, terms = np.divmod(np.concatenate([pairs, *varied]), 2**_TERM_BITS)
+    cells = sorted_distinct(owners * _BUCKETS + terms % _BUCKETS)
+    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * _BUCKETS)
+    return SparseRows(cells % _BUCKETS, bounds, _BUCKETS)
 
 
 def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,38 +142,9 @@ def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs[runs[:-1]], np.diff(runs)
 
 
-def _presence(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """Whether each text has each of some sorted terms."""
-    owners, hashes = _hashed_terms(texts)
-    found, columns = find_sorted(terms, hashes)
-    present = np.zeros((len(texts), len(terms)), bool)
-    present[owners[found], columns] = True
-    return present
-
-
-def _choose_terms(examples: DataFrame, telling: int, common: int) -> pa.Table:
-    """The machine's terms in order, with the number of `harmless` examples that have each."""
-
-    def list_terms(texts: pa.Array) -> pa.Array:
-        owners, hashes = _hashed_terms(texts)
-        return list_array(hashes, np.searchsorted(owners, np.arange(len(texts) + 1)))
-
-    share = examples.agg(F.avg("label")).first()[0] or 0.0
-    toxic, harmless = F.col("toxic"), F.col("harmless")
-    terms = text_udf(examples.sparkSession, list_terms, "array<bigint>", _SLICE_BYTES)("text")
-    counts = (
-        examples.where(F.lit(0 < share < 1))
-        .select("label", terms.alias("terms"))
-        .select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
-        .where(toxic + harmless > 1)
-    )
-
-    def surprise(count: Column, expected_share: float) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)) / (toxic + harmless) / expected_share)
-
-    evidence = surprise(toxic, share) + surprise(harmless, 1 - share)
-    most_telling = counts.orderBy(evidence.desc(), "term").limit(telling)
-    commonest = counts.orderBy((toxic + harmless).desc(), "term").limit(common)
-    return most_telling.unionByName(commonest).distinct().toArrow().sort_by("term")
+def _occupied(buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+    """The buckets that any row has, in order, and the rows with those as their features."""
+    is_occupied = np.zeros(_BUCKETS, bool)
+    is_occupied[buckets] = True
+    occupied, numbers = np.flatnonzero(is_occupied), np.cumsum(is_occupied, dtype=np.int32) - 1
+    return occupied, SparseRows(numbers[buckets], bounds, len(occupied))
