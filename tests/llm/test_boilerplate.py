@@ -24,6 +24,12 @@ def test_lines_go_only_where_they_exceed_their_own_site_s_ratio(spark, broadcast
     assert by_id(cleaned, "n_dropped_lines") == [2, 1, 1, 0, 0, 1, 1, 0]
 
 
+def test_a_small_site_loses_a_line_on_three_pages_but_not_a_copied_page(spark):
+    texts = ["menu\none", "menu\ntwo", "menu\nthree", "copied", "copied"]
+    docs = table(spark, "documents", [(n, text, None, "a") for n, text in enumerate(texts)])
+    assert by_id(drop_boilerplate(docs), "text") == ["one", "two", "three", "copied", "copied"]
+
+
 def test_hosts_can_come_from_urls(spark):
     # Made-up addresses.
     urls = ["http://A.example/1", "https://a.example:8080/2?x", "http://b.example/", "not a url"]

@@ -26,14 +26,15 @@ def drop_boilerplate(
     docs: DataFrame,
     host: ColumnOrName = "source",
     max_ratio: float = 0.02,
-    min_pages: int = 5,
+    min_pages: int = 3,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Remove from `text` each line that more than `max_ratio` of its host's pages contain.
 
-    A line must also be on `min_pages` pages, or a small site would lose all its text. Lines end
-    at line feeds and are compared without their outer white space. The kept lines stay exactly as
-    they were. Adds `n_lines` and `n_dropped_lines`.
+    A line must also be on `min_pages` pages, or a small site would lose all its text. The default
+    is the least at which a page and one copy of it keep theirs. Lines end at line feeds and are
+    compared without their outer white space. The kept lines stay exactly as they were. Adds
+    `n_lines` and `n_dropped_lines`.
 
     Every row is a page, including repeated rows and rows without text, and a line counts once per
     page. Rows with a null host form one site. A share of exactly `max_ratio` is kept, as are all

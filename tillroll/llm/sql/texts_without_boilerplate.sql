@@ -5,7 +5,7 @@ WITH lines AS (
     WHERE text <> ''),
 judged AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS pages,
-        content <> '' AND pages >= 5 AND 100 * pages > 2 * site_pages AS dropped
+        content <> '' AND pages >= 3 AND 100 * pages > 2 * site_pages AS dropped
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines)),
 cleaned AS (
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped_lines,
