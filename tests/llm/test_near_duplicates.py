@@ -1,14 +1,18 @@
 import random
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, prose, table
+from tillroll.llm import near_duplicates
 from tillroll.llm.cores import MIN_CROWD
 from tillroll.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tillroll.llm.set_join import Threshold, link_sets
+from tillroll.llm.shingles import shared_tokens
+from tillroll.llm.words import WHITE_SPACE, hash_running_words
 
 
 def edited(text: str, edits: int, choose: random.Random) -> str:
@@ -114,3 +118,27 @@ def test_copies_that_resemble_only_their_original_are_connected_through_it(spark
     sets = numbered_sets(spark, members, 120, "sequence(1L, 100)").withColumn("size", size)
     links = link_sets(sets, Threshold(Fraction(4, 5)), block_tokens=4000, count_links=False)
     assert links.dropna().count() == (members - 1 if with_original else 0)
+
+
+def test_only_texts_that_may_have_a_partner_send_all_their_shingles(spark, monkeypatch):
+    own = [" ".join(f"w{text}x{place}" for place in range(400)) for text in range(30)]
+    texts = [f"{prose(1, 20)} {text}" for text in own]
+    texts += [f"{texts[0]} more", texts[1]]
+    sent = []
+
+    def watched(docs, *others):
+        sent.extend(row.text for row in docs.collect())
+        return shared_tokens(docs, *others)
+
+    monkeypatch.setattr(near_duplicates, "shared_tokens", watched)
+    assert by_id(drop_near_duplicates(documents(spark, texts)), "doc_id") == list(range(30))
+    assert sorted(sent) == [texts[0], texts[30]]
+
+
+def test_words_have_equal_hashes_only_if_they_differ_in_the_case_of_a_to_z():
+    words = ["a" * size + end for size in range(1, 27) for end in ("", "b", "B", "\0", "é", "É")]
+    words += ["12345678" + "abcdefgh" + "ABCDEFGI", "12345678" + "abcdefgi" + "ABCDEFGH"]
+    hashes, bounds = hash_running_words(pa.array(["", "\t".join(words), *words]), WHITE_SPACE)
+    lowered = [word.encode().lower() for word in 2 * words]
+    assert bounds.tolist() == [0, 0, *range(len(words), len(lowered) + 1)]
+    assert len(set(zip(lowered, hashes))) == len(set(lowered)) == len(set(hashes))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import BROADCAST_BYTES, spare_name, with_lookup
 from tillroll.llm.set_join import BLOCK_TOKENS, Threshold, link_sets
-from tillroll.llm.shingles import SET_KEY, set_summary, shared_tokens
+from tillroll.llm.shingles import SET_KEY, possible_partners, set_summary, shared_tokens
 from tillroll.operators.graph import connected_components
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ordering import top_per_group
-from tillroll.scratch import materialize, release
+from tillroll.scratch import borrowed_table, materialize, release
 
 
 def group_near_duplicates(
@@ -32,8 +33,9 @@ def group_near_duplicates(
     Null ids come after all others. Other columns are ignored.
 
     Equal sets are joined once, however many rows have them, and the close copies of one text cost
-    one comparison each. Only hashes are shuffled, never texts or pairs. Shingles are compared by 55
-    bits of hash, and no similar pair is left out.
+    one comparison each. Sets with too many shingles of their own are ruled out before the join.
+    Pairs are never shuffled, and texts only if the hashes of the remaining ones exceed
+    `broadcast_bytes`. Shingles are compared by 55 bits of hash, and no similar pair is left out.
     """
     groups = _groups(docs, n, threshold, block_tokens, broadcast_bytes, count_links=True)
     return groups.select(
@@ -86,16 +88,21 @@ def _groups(
     """Each `row` with its set's `size`, its group's `leader` and the `n_links` of `link_sets`."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
-    summary = set_summary(docs.sparkSession, n).alias("set")
-    rows = materialize(docs.select(_row_key().alias("row"), summary).select("row", "set.*"))
-    classes = (
-        rows.where(F.col("size") > 0)
-        .groupBy(*SET_KEY)
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    summary = set_summary(docs.sparkSession, n, ratio).alias("set")
+    summaries = materialize(docs.select(_row_key().alias("row"), summary).select("row", "set.*"))
+    classes = materialize(
+        summaries.where(F.col("size") > 0)
+        .groupBy(*SET_KEY, "n_low")
         .agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     )
-    sets = shared_tokens(docs, rows, n).join(classes, SET_KEY)
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    links = link_sets(sets, Threshold(ratio), block_tokens, count_links)
+    with borrowed_table(possible_partners(summaries, classes, ratio)) as candidates:
+        rows = materialize(summaries.drop("low"), replacing=summaries)
+        wanted = broadcast_if_small(candidates.select("node.text_hash"), broadcast_bytes)
+        texts = docs.select("text").join(wanted, F.xxhash64("text") == F.col("text_hash"), "semi")
+        total = candidates.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
+        sets = shared_tokens(texts, total, rows, n).join(candidates, SET_KEY)
+        links = link_sets(sets, Threshold(ratio), block_tokens, count_links)
     components = connected_components(links.select("node", "partner").dropna())
     leader = F.coalesce("component", "node").alias("leader")
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
@@ -106,7 +113,7 @@ def _groups(
         .select(F.struct(*SET_KEY).alias("key"), F.struct(leader, n_links).alias("value"))
     )
     grouped = with_lookup(rows, "group", F.struct(*SET_KEY), linked, broadcast_bytes)
-    release(links, components)
+    release(classes, links, components)
     return grouped.select(
         "row",
         "size",

@@ -4,8 +4,9 @@ A shingle is known by a 64-bit hash, and a set by its `size` and a 64-bit `finge
 depend on content alone, so a task that is run again gives the same rows in any order of its input.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,17 @@ from tillroll.llm.batches import (
     text_slices,
     text_udf,
 )
-from tillroll.llm.words import WHITE_SPACE, hash_words, split_words
+from tillroll.llm.words import WHITE_SPACE, hash_running_words
 from tillroll.session import shuffle_partitions
 
 SET_KEY = ["fingerprint", "size"]
 # A token is a shingle's frequency class above so many bits of its hash, so rare tokens sort first.
 HASH_BITS = 55
 
-_SUMMARY = "fingerprint bigint, size bigint, repeated array<struct<shingle: bigint, n: bigint>>"
+_SUMMARY = (
+    "fingerprint bigint, size bigint, n_low bigint, low binary, "
+    "repeated array<struct<shingle: bigint, n: bigint>>"
+)
 _PARCELS = "bucket int, heads binary, values binary"
 _HEAD = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("length", "<i4")])
 _CLASSES_PER_DOUBLING = 6
@@ -40,13 +44,19 @@ _BUCKET_SHINGLES = 3_000_000
 _HOT_SHARE_OF_BUCKET = 0.02
 _MAX_HOT_SHINGLES = 500_000
 _MIN_REPEATS = 4
+# The share of all hashes that count as low, in multiples of the share that a partner may lack.
+_LOW_SHARE = Fraction(8, 5)
+# So much text is hashed at a time, which keeps the working arrays in the processor's cache.
+_HASHING_BYTES = 256 * 1024
 
 
-def set_summary(spark: SparkSession, n: int) -> Column:
-    """The `fingerprint` and `size` of each row's set, and a count of the shingles that abound.
+def set_summary(spark: SparkSession, n: int, similarity: Fraction) -> Column:
+    """The `fingerprint`, `size` and `low` shingles of each row's set, and those that abound.
 
+    `low` packs the `n_low` shingles below a hash that suits `possible_partners` at a `similarity`.
     The first row of each batch lists as `repeated` the shingles that several of its sets have.
     """
+    highest = int(min(_LOW_SHARE * (1 - similarity), 1) * (2**64 - 1)) - 2**63
 
     def summarize(texts: pa.Array) -> pa.Array:
         sets = _shingle_sets(texts, n)
@@ -55,22 +65,78 @@ def set_summary(spark: SparkSession, n: int) -> Column:
         many = np.flatnonzero(np.diff(runs) >= _MIN_REPEATS)
         repeated = struct_array(shingle=ordered[runs[many]], n=np.diff(runs)[many])
         lists = list_array(repeated, np.minimum(np.arange(len(texts) + 1), 1) * len(many))
-        key = {name: sets.heads[name].astype(np.int64) for name in SET_KEY}
-        return struct_array(**key, repeated=lists)
+        low = sets.keep(np.flatnonzero(sets.values <= highest))
+        packed = binary_array(low.values, low.bounds())
+        return struct_array(**sets.key(), n_low=np.diff(low.bounds()), low=packed, repeated=lists)
 
     return text_udf(spark, summarize, _SUMMARY)("text")
 
 
-def shared_tokens(docs: DataFrame, summaries: DataFrame, n: int) -> DataFrame:
+def possible_partners(summaries: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The `classes`, one row per set with its `n_low`, less sets that are sure to have no partner.
+
+    A partner has at least the share `similarity` of a set's shingles. All sets count their low
+    shingles, so one that is found once is in no other set, and most texts have too many such
+    among their low ones alone. The choice of hashes decides how many sets are left, never a link.
+    """
+
+    def low_runs(batch: pa.RecordBatch) -> Iterator[_Runs]:
+        for part in text_slices(batch["low"]):
+            data, bounds = flat_bytes(batch["low"][part])
+            heads = _with_lengths(np.zeros(len(bounds) - 1, _HEAD), bounds // 8)
+            for name in SET_KEY:
+                heads[name] = batch[name][part].to_numpy()
+            yield _Runs(heads, data.view(np.int64))
+
+    def tally(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _Runs.unpack(parcels).joined()
+        yield pa.record_batch(sets.key() | {"n_shared": np.diff(sets.bounds())})
+
+    total = summaries.agg(F.sum("n_low")).first()[0] or 0
+    shared = _shared_parcels(summaries.select(*SET_KEY, "low"), low_runs, total, summaries)
+    tallies = shared.mapInArrow(tally, "fingerprint bigint, size bigint, n_shared bigint")
+    at_most = F.col("size") - F.col("n_low") + F.coalesce("n_shared", F.lit(0))
+    return (
+        classes.join(tallies, SET_KEY, "left")
+        .where(at_most * similarity.denominator >= F.col("size") * similarity.numerator)
+        .drop("n_low", "n_shared")
+    )
+
+
+def shared_tokens(docs: DataFrame, total: int, summaries: DataFrame, n: int) -> DataFrame:
     """For each distinct set that has any, the shingles that it shares, as `tokens`, rarest first.
 
-    Shingles are dealt by hash to buckets of bounded size, packed at eight bytes each, and counted
-    there. Those that would crowd a bucket are known from the `summaries`, which also count them,
-    and are dealt by their set instead. The shared ones travel back, packed too, by their set.
+    The sizes of the sets of `docs` add up to `total`, and the `summaries` cover at least them.
     """
-    spark = docs.sparkSession
-    total = summaries.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shuffle_partitions(spark), total // _BUCKET_SHINGLES + 1)
+
+    def whole_runs(batch: pa.RecordBatch) -> Iterator[_Runs]:
+        for part in text_slices(batch["text"]):
+            yield _shingle_sets(batch["text"][part].fill_null(""), n)
+
+    def gather(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _Runs.unpack(parcels).joined().sorted()
+        yield pa.record_batch(sets.key() | {"tokens": list_array(sets.values, sets.bounds())})
+
+    shared = _shared_parcels(docs.select("text"), whole_runs, total, summaries)
+    return shared.mapInArrow(gather, "fingerprint bigint, size bigint, tokens array<bigint>")
+
+
+def _shared_parcels(
+    rows: DataFrame,
+    runs_of: Callable[[pa.RecordBatch], Iterator["_Runs"]],
+    total: int,
+    summaries: DataFrame,
+) -> DataFrame:
+    """Parcels of the tokens that several sets have, with all those of a set in one partition.
+
+    The `total` shingles are dealt by hash to buckets of bounded size, packed at eight bytes each,
+    and counted there. Those that would crowd a bucket are known from the `summaries`, which also
+    count them, and are dealt by their set instead. The shared ones travel back by their set.
+    """
+    spark = rows.sparkSession
+    # A set sends a head to each bucket that it touches, so more buckets mean a larger shuffle.
+    tasks = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    buckets = max(tasks, total // _BUCKET_SHINGLES + 1)
     crowding = (
         summaries.select(F.inline("repeated"))
         .groupBy("shingle")
@@ -85,8 +151,8 @@ def shared_tokens(docs: DataFrame, summaries: DataFrame, n: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                sets = _shingle_sets(batch["text"][part].fill_null(""), n).distinct()
+            for runs in runs_of(batch):
+                sets = runs.distinct()
                 targets = sets.values % buckets
                 salted, _ = find_sorted(hot.value[0], sets.values)
                 targets[salted] = sets.heads["fingerprint"][sets.owners()[salted]] % buckets
@@ -96,18 +162,11 @@ def shared_tokens(docs: DataFrame, summaries: DataFrame, n: int) -> DataFrame:
         shared = _shared_tokens(_Runs.unpack(parcels).distinct(), *hot.value)
         yield shared.parcels(shared.heads["fingerprint"][shared.owners()] % buckets)
 
-    def gather(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = _Runs.unpack(parcels).joined()
-        key = {name: sets.heads[name].astype(np.int64) for name in SET_KEY}
-        yield pa.record_batch(key | {"tokens": list_array(sets.values, sets.bounds())})
-
     return (
-        docs.select("text")
-        .mapInArrow(deal, _PARCELS)
+        rows.mapInArrow(deal, _PARCELS)
         .repartitionById(buckets, "bucket")
         .mapInArrow(count, _PARCELS)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(gather, "fingerprint bigint, size bigint, tokens array<bigint>")
     )
 
 
@@ -141,6 +200,9 @@ class _Runs:
             }
         )
 
+    def key(self) -> dict[str, np.ndarray]:
+        return {name: self.heads[name].astype(np.int64) for name in SET_KEY}
+
     def bounds(self) -> np.ndarray:
         return bounds_of(self.heads["length"])
 
@@ -158,11 +220,11 @@ class _Runs:
         return self._take(order[by_set[:-1]])
 
     def joined(self) -> "_Runs":
-        """All runs of each set as one sorted run."""
+        """All runs of each set as one run."""
         order, by_set = self._by_set()
         runs = self._take(order)
         heads = _with_lengths(runs.heads[by_set[:-1]], runs.bounds()[by_set])
-        return _Runs(heads, runs.values).sorted()
+        return _Runs(heads, runs.values)
 
     def sorted(self) -> "_Runs":
         values, bounds = self.values.copy(), self.bounds()
@@ -188,10 +250,16 @@ def _with_lengths(heads: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _shingle_sets(texts: pa.Array, n: int) -> _Runs:
     """The distinct shingles of each text. A set's fingerprint is their sum."""
-    words = split_words(texts, WHITE_SPACE)
-    word_hashes, n_words = hash_words(words.vocabulary)[words.numbers], np.diff(words.bounds)
+    parts = [_hash_shingles(texts[part], n) for part in text_slices(texts, _HASHING_BYTES)]
+    heads, values = zip(*((part.heads, part.values) for part in parts))
+    return _Runs(np.concatenate(heads), np.concatenate(values))
+
+
+def _hash_shingles(texts: pa.Array, n: int) -> _Runs:
+    word_hashes, bounds = hash_running_words(texts, WHITE_SPACE)
+    n_words = np.diff(bounds)
     # Zeros after each text complete the single shingle of a text with fewer than n words.
-    padded = np.insert(word_hashes, np.repeat(words.bounds[1:], n), 0)
+    padded = np.insert(word_hashes, np.repeat(bounds[1:], n), 0)
     hashes = np.zeros(len(padded) - n + 1, np.uint64)
     for step in range(n):
         hashes += padded[step : step + len(hashes)]

@@ -9,12 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillroll.llm.batches import binary_array, bounds_of, flat_bytes
+from tillroll.llm.batches import binary_array, bounds_of, flat_bytes, ranges
 
 WHITE_SPACE = string.whitespace.encode()
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _ASCII_LOWER = bytes(range(256)).lower()
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -37,12 +39,7 @@ def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words
     """The longest runs of characters between ASCII `separators`, with A-Z lowered if asked."""
     data, text_starts = flat_bytes(texts)
     raw = data.tobytes()
-    inside = np.frombuffer(raw.translate(bytes(c not in separators for c in range(256))), bool)
-    continues = np.zeros(len(raw) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[text_starts] = False
-    starts = np.flatnonzero(inside & ~continues[:-1])
-    ends = np.flatnonzero(inside & ~continues[1:]) + 1
+    starts, ends = _word_spans(raw, text_starts, separators)
     letters = np.frombuffer(raw.translate(_ASCII_LOWER if lower else None, separators), np.uint8)
     encoded = binary_array(letters, bounds_of(ends - starts)).dictionary_encode()
     bounds = np.searchsorted(starts, text_starts)
@@ -55,6 +52,47 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
+def hash_running_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """An unsigned 64-bit hash of each word with A-Z lowered, and the bounds of each text's words.
+
+    Words are read in place, eight bytes at a time, which spares building their vocabulary.
+    """
+    data, text_starts = flat_bytes(texts)
+    raw = data.tobytes()
+    starts, ends = _word_spans(raw, text_starts, separators)
+    chunks = np.ndarray(len(raw) + 1, "<u8", raw.lower() + bytes(8), strides=1)
+    lengths = ends - starts
+    hashes = _mix(chunks[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    owners, offsets = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+    rest = chunks[starts[owners] + offsets] & _LOW_BYTES[np.minimum(lengths[owners] - offsets, 8)]
+    rest = _mix(_mix(rest) + offsets.view(np.uint64) * _GOLDEN_RATIO)
+    hashes[long] += np.add.reduceat(rest, bounds_of(more)[:-1])
+    hashes += lengths.view(np.uint64) * _GOLDEN_RATIO
+    return hashes, np.searchsorted(starts, text_starts)
+
+
+def _word_spans(
+    raw: bytes, text_starts: np.ndarray, separators: bytes
+) -> tuple[np.ndarray, np.ndarray]:
+    inside = np.frombuffer(raw.translate(bytes(c not in separators for c in range(256))), bool)
+    continues = np.zeros(len(raw) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[text_starts] = False
+    return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, in place: one to one, and each bit affects all others."""
+    values ^= values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
+
+
 class WordEncoder:
     """Turns words into token ids, and remembers words and their ids up to `memory_bytes`.
 
