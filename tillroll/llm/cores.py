@@ -23,7 +23,7 @@ _TOKEN_BYTES = 8
 _ROUNDING = 1e-12
 
 
-def token_hashes(tokens: str) -> Column:
+def token_hashes(tokens: Column | str) -> Column:
     """An array of tokens without their frequency classes."""
     return F.transform(tokens, lambda token: token % 2**HASH_BITS)
 

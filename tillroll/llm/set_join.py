@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import flat_list, owners_of, ranges, run_bounds, sorted_distinct
+from tillroll.llm.batches import (
+    bounds_of,
+    flat_list,
+    owners_of,
+    ranges,
+    run_bounds,
+    slices,
+    sorted_distinct,
+)
 from tillroll.llm.columns import BROADCAST_BYTES
 from tillroll.llm.cores import core_links, find_cores, token_hashes
 from tillroll.llm.shingles import SET_KEY
@@ -33,6 +41,11 @@ BLOCK_TOKENS = 250_000
 # What a set takes of its block beyond its tokens, which bounds the number of residents.
 _SET_OVERHEAD = 250
 _SUFFIX_PARTS = 8
+# With more hits in a block's index, a visitor is verified faster than its pairs could be filtered.
+_MAX_FILTERED_HITS = 64
+# Tokens that more than one in so many residents have are counted by a matrix product.
+_DENSE_ONE_IN = 16
+_CELLS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +78,9 @@ def link_sets(
     sum tells only whether there are any.
     """
     shared = F.size("tokens").cast("long")
-    anchor = F.array_min(token_hashes("tokens"))
+    # Rare tokens, such as an edit that a few copies share, would scatter a crowd over many blocks.
+    needed = F.ceil(F.col("size") * threshold.ratio.numerator / threshold.ratio.denominator)
+    anchor = F.array_min(token_hashes(F.slice("tokens", -needed.cast("int"), needed.cast("int"))))
     reachable = sets.where(threshold.within_reach(shared, F.col("size"))).withColumns(
         {"anchor": anchor, "load": shared + _SET_OVERHEAD}
     )
@@ -89,8 +104,9 @@ def link_sets(
 
 
 def _with_blocks(sets: DataFrame, cores: DataFrame, block_tokens: int) -> DataFrame:
-    """Give sets with one `anchor`, their least hash, one `block`, or several if they overflow.
+    """Give sets with one `anchor` one `block`, or several if they overflow.
 
+    The anchor is the least hash among as many of a set's commonest tokens as a partner must share.
     The members of a `core` go by that instead, to blocks with negative numbers.
     """
     blocks = (sets.agg(F.sum("load")).first()[0] or 0) // block_tokens + 1
@@ -156,107 +172,155 @@ def _link_blocks(
     for _, in_block in groupby(runs(), itemgetter(0)):
         for is_visitor, parts in groupby(in_block, itemgetter(1)):
             if is_visitor:
-                yield from (block.receive(rows) for _, _, rows in parts)
+                for _, _, rows in parts:
+                    yield from map(block.receive, block.parties(rows))
             else:
                 block = _Block(pa.concat_batches([rows for _, _, rows in parts]), threshold)
         yield block.resident_links()
 
 
+class _Sets:
+    """Some sets, with their tokens laid end to end. `left` counts a set's tokens from each on."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.nodes = rows["node"]
+        self.fingerprints, self.sizes, self.copies = _numbers(rows)
+        self.tokens, self.bounds = flat_list(rows["tokens"])
+        self.owners = owners_of(self.bounds)
+        self.left = self.bounds[1:][self.owners] - np.arange(len(self.tokens))
+
+    def __len__(self) -> int:
+        return len(self.nodes)
+
+
 class _Block:
-    """Some sets, indexed by the tokens of their prefixes."""
+    """Some sets, indexed by the tokens of their prefixes to filter and by all tokens to verify."""
 
-    def __init__(self, residents: pa.RecordBatch, threshold: Threshold):
+    def __init__(self, rows: pa.RecordBatch, threshold: Threshold):
         self._threshold = threshold
-        self._nodes = residents["node"]
-        self._fingerprints, self._sizes, self._copies = _numbers(residents)
-        tokens, self._bounds = flat_list(residents["tokens"])
-        self._owners = owners_of(self._bounds)
-        self._vocabulary, self._ranks = np.unique(tokens, return_inverse=True)
-        self._keys = self._owners << 32 | self._ranks
-        left = self._bounds[self._owners + 1] - np.arange(len(tokens))
-        sizes = self._sizes[self._owners]
-        early = np.flatnonzero(threshold.is_met(left, sizes, sizes))
+        self._residents = residents = _Sets(rows)
+        tokens, owners = residents.tokens, residents.owners
+        self._vocabulary, ranks, holders = np.unique(
+            tokens, return_inverse=True, return_counts=True
+        )
+        self._keys = owners << 32 | ranks
+        sizes = residents.sizes[owners]
+        early = np.flatnonzero(threshold.is_met(residents.left, sizes, sizes))
         self._index = early[np.argsort(tokens[early])]
         self._index_tokens = tokens[self._index]
-        self._is_wanted = np.zeros(len(self._vocabulary), bool)
+
+        self._is_dense = holders * _DENSE_ONE_IN > len(residents)
+        self._columns = bounds_of(self._is_dense)
+        self._matrix = self._dense_rows(owners, ranks, len(residents))
+        self._holders = np.sort(ranks << 32 | owners) & (2**32 - 1)
+        self._holder_bounds = bounds_of(holders)
         self._roots = np.arange(len(residents))
         self._links = np.zeros(len(residents), np.int64)
 
-    def receive(self, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    def parties(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """As many visitors at a time as can be received in bounded memory."""
+        residents, columns = self._matrix.shape
+        lengths = visitors["tokens"].value_lengths().to_numpy().astype(np.int64)
+        cells = lengths * (residents // _DENSE_ONE_IN + 1) + columns + residents
+        return (visitors[part] for part in slices(cells, _CELLS_AT_ONCE))
+
+    def receive(self, party: pa.RecordBatch) -> pa.RecordBatch:
         """Link each visitor to one resident of each connected group that it is similar to."""
-        tokens, bounds = flat_list(visitors["tokens"])
+        visitors, residents = _Sets(party), self._residents
+        similar = self._similar(visitors)
         found = []
-        for row, (fingerprint, size, copies) in enumerate(zip(*_numbers(visitors))):
-            partners = self._partners(fingerprint, size, tokens[bounds[row] : bounds[row + 1]])
-            if len(partners):
-                self._links[partners] += copies
-                first, *others = sorted_distinct(self._roots[partners])
-                found.append((row, first, self._copies[partners].sum()))
-                if others:
-                    found.extend((row, root, 0) for root in others)
-                    self._roots[np.isin(self._roots, others)] = first
+        for row in np.flatnonzero(similar.any(axis=1)):
+            partners = np.flatnonzero(similar[row])
+            self._links[partners] += visitors.copies[row]
+            roots = self._roots[partners]
+            first = roots.min()
+            found.append((row, first, residents.copies[partners].sum()))
+            if len(others := roots[roots != first]):
+                found.extend((row, root, 0) for root in sorted_distinct(others))
+                self._roots[np.isin(self._roots, others)] = first
         rows, roots, links = np.array(found, np.int64).reshape(-1, 3).T
-        ends = {"node": visitors["node"].take(rows), "partner": self._nodes.take(roots)}
+        ends = {"node": visitors.nodes.take(rows), "partner": residents.nodes.take(roots)}
         return pa.record_batch(ends | {"links": links})
 
     def resident_links(self) -> pa.RecordBatch:
         """How many links the visitors so far have brought each resident."""
-        nobody = pa.nulls(len(self._nodes), self._nodes.type)
-        rows = pa.record_batch({"node": self._nodes, "partner": nobody, "links": self._links})
+        nodes = self._residents.nodes
+        nobody = pa.nulls(len(nodes), nodes.type)
+        rows = pa.record_batch({"node": nodes, "partner": nobody, "links": self._links})
         return rows.filter(self._links > 0)
 
-    def _partners(self, fingerprint: int, size: int, tokens: np.ndarray) -> np.ndarray:
-        """The similar residents that come before a set by size and fingerprint.
+    def _similar(self, visitors: _Sets) -> np.ndarray:
+        """For each visitor, which residents are similar and come before it by size and fingerprint.
 
         A pair is thus verified once: when its later set visits the block of the earlier one.
         """
-        threshold = self._threshold
-        left = np.arange(len(tokens), 0, -1)
-        prefix = tokens[threshold.within_reach(left, size)]
-        low = np.searchsorted(self._index_tokens, prefix, "left")
-        counts = np.searchsorted(self._index_tokens, prefix, "right") - low
-        entries = self._index[ranges(low, counts)]
-        others, first = np.unique(self._owners[entries], return_index=True)
-        mine, theirs = np.repeat(np.arange(len(prefix)), counts)[first], entries[first]
-
-        sizes = self._sizes[others]
-        passed = (sizes < size) | (sizes == size) & (self._fingerprints[others] < fingerprint)
+        threshold, residents = self._threshold, self._residents
+        size, sizes = visitors.sizes[:, None], residents.sizes
+        ranks = np.searchsorted(self._vocabulary, visitors.tokens)
+        is_earlier = residents.fingerprints < visitors.fingerprints[:, None]
+        passed = (sizes < size) | (sizes == size) & is_earlier
         passed &= threshold.within_reach(sizes, size)
-        at_most = np.minimum(left[mine], self._bounds[others + 1] - theirs)
-        passed &= threshold.is_met(at_most, size, sizes)
-        others, mine, theirs = others[passed], mine[passed], theirs[passed]
-        if not len(others):
-            return others
-
-        ranks = np.searchsorted(self._vocabulary, tokens)
-        at_most = self._suffix_bound(ranks, others, mine, theirs)
-        passed = threshold.is_met(at_most, size, self._sizes[others])
-        others, theirs = others[passed], theirs[passed]
-        in_block = self._vocabulary.take(ranks, mode="clip") == tokens
-        overlaps = self._overlaps(ranks[in_block], others, theirs)
-        return others[threshold.is_met(overlaps, size, self._sizes[others])]
+        passed = self._filtered(visitors, ranks, passed)
+        wanted = self._vocabulary.take(ranks, mode="clip") == visitors.tokens
+        wanted &= passed.any(axis=1)[visitors.owners]
+        overlaps = self._overlaps(visitors.owners[wanted], ranks[wanted], len(visitors))
+        return passed & threshold.is_met(overlaps, size, sizes)
+
+    def _filtered(self, visitors: _Sets, ranks: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Those of some pairs that the prefix, positional and suffix filters leave."""
+        threshold, residents = self._threshold, self._residents
+        in_prefix = threshold.within_reach(visitors.left, visitors.sizes[visitors.owners])
+        prefix = np.flatnonzero(in_prefix)
+        low = np.searchsorted(self._index_tokens, visitors.tokens[prefix], "left")
+        counts = np.searchsorted(self._index_tokens, visitors.tokens[prefix], "right") - low
+        in_crowd = np.bincount(visitors.owners[prefix], counts, len(visitors)) > _MAX_FILTERED_HITS
+        counts[in_crowd[visitors.owners[prefix]]] = 0
+        mine, theirs = np.repeat(prefix, counts), self._index[ranges(low, counts)]
+        cells = visitors.owners[mine] * len(residents) + residents.owners[theirs]
+        cells, first = np.unique(cells, return_index=True)
+        first = first[pairs.ravel()[cells]]
+        mine, theirs = mine[first], theirs[first]
+
+        def allows(at_most: np.ndarray) -> np.ndarray:
+            size = visitors.sizes[visitors.owners[mine]]
+            return threshold.is_met(at_most, size, residents.sizes[residents.owners[theirs]])
+
+        passed = allows(np.minimum(visitors.left[mine], residents.left[theirs]))
+        mine, theirs = mine[passed], theirs[passed]
+        passed = allows(self._suffix_bound(visitors, ranks, mine, theirs))
+        pairs = pairs & in_crowd[:, None]
+        pairs[visitors.owners[mine[passed]], residents.owners[theirs[passed]]] = True
+        return pairs
 
     def _suffix_bound(
-        self, ranks: np.ndarray, others: np.ndarray, mine: np.ndarray, theirs: np.ndarray
+        self, visitors: _Sets, ranks: np.ndarray, mine: np.ndarray, theirs: np.ndarray
     ) -> np.ndarray:
         """Cut both sets, from their first shared token on, at the same pivot tokens.
 
         Between two pivots they cannot share more than the shorter of their parts.
         """
-        pivots = np.arange(_SUFFIX_PARTS + 1) * len(ranks) // _SUFFIX_PARTS
-        pivot_ranks = np.append(ranks, len(self._vocabulary))[pivots]
-        their_cuts = np.searchsorted(self._keys, others[:, None] << 32 | pivot_ranks)
-        my_parts = np.diff(np.maximum(pivots, mine[:, None]))
-        their_parts = np.diff(np.maximum(their_cuts, theirs[:, None]))
-        return np.minimum(my_parts, their_parts).sum(axis=1)
-
-    def _overlaps(self, ranks: np.ndarray, others: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        """How many of some ranked tokens each resident has, from its place `theirs` on."""
-        lengths = self._bounds[others + 1] - theirs
-        self._is_wanted[ranks] = True
-        is_shared = self._is_wanted[self._ranks[ranges(theirs, lengths)]]
-        self._is_wanted[ranks] = False
-        return np.add.reduceat(is_shared, np.cumsum(lengths) - lengths, dtype=np.int64)
+        left, others = visitors.left[mine, None], self._residents.owners[theirs, None]
+        pivots = np.arange(_SUFFIX_PARTS) * left // _SUFFIX_PARTS
+        their_cuts = np.searchsorted(self._keys, others << 32 | ranks[mine[:, None] + pivots])
+        their_parts = np.diff(their_cuts, append=self._residents.bounds[others + 1])
+        return np.minimum(np.diff(pivots, append=left), their_parts).sum(axis=1)
+
+    def _overlaps(self, owners: np.ndarray, ranks: np.ndarray, count: int) -> np.ndarray:
+        """How many of its ranked tokens each of `count` owners shares with each resident."""
+        shape, sparse = (count, len(self._residents)), ~self._is_dense[ranks]
+        starts = self._holder_bounds[ranks[sparse]]
+        lengths = self._holder_bounds[ranks[sparse] + 1] - starts
+        cells = np.repeat(owners[sparse] * shape[1], lengths)
+        cells += self._holders[ranges(starts, lengths)]
+        dense = self._dense_rows(owners, ranks, count) @ self._matrix.T
+        return np.bincount(cells, minlength=dense.size).reshape(shape) + dense.astype(np.int64)
+
+    def _dense_rows(self, owners: np.ndarray, ranks: np.ndarray, count: int) -> np.ndarray:
+        """A 1 for each dense token that an owner has, in floats wide enough for exact sums."""
+        columns, dense = self._columns[-1], self._is_dense[ranks]
+        rows = np.zeros((count, columns), np.float32 if columns <= 2**24 else np.float64)
+        rows[owners[dense], self._columns[ranks[dense]]] = 1
+        return rows
 
 
 def _numbers(sets: pa.RecordBatch) -> list[np.ndarray]:
