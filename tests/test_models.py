@@ -9,6 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.brute_force import select
@@ -101,6 +102,28 @@ class TestBuyers:
         rows = sorted(buyer_sex_model(records_table(spark, earlier + later), CUTOFF).collect())
         assert rows[0].p_female < 0.5 < rows[1].p_female
 
+    @pytest.mark.parametrize("model", [buyer_sex_model, buyer_age_model])
+    def test_clues_kept_from_the_driver_give_the_same_chances(self, spark, monkeypatch, model):
+        choose = random.Random(1)
+        rows = []
+        for n in range(500):
+            flags = {"buyer_sex": "12"[n % 2], "buyer_age": "1234"[n % 4]}
+            for _ in range(2):
+                item = choose.choice([choose.randrange(40), 4 * choose.randrange(10) + n % 4])
+                rows.append(record(receipt_id=f"e{n}", item_name=str(item), **flags))
+        rows += [record(receipt_id=f"l{n}", item_name=str(n), **LATER) for n in range(41)]
+        records = records_table(spark, rows)
+        expected = sorted(model(records, CUTOFF).collect())
+        fitted, fit = [], LogisticRegression.fit
+        monkeypatch.setattr(
+            LogisticRegression, "fit", lambda *given: fitted.append(fit(*given)) or fitted[-1]
+        )
+        found = sorted(model(records, CUTOFF, common=10).collect())
+        assert [each.numFeatures for each in fitted] == [10]
+        assert [row[:2] for row in found] == [row[:2] for row in expected]
+        for row, wanted in zip(found, expected):
+            assert row[2:-1] == pytest.approx(wanted[2:-1], abs=0.003)
+
     @pytest.mark.parametrize("earlier_flags", ["", "3", "13", "1133333"])
     def test_too_few_receipts_still_give_chances(self, spark, earlier_flags):
         earlier = [record(receipt_id=f"e{n}", buyer_age=f) for n, f in enumerate(earlier_flags)]

@@ -12,19 +12,27 @@ from pyspark.sql import functions as F
 from tillroll.functions import filled, hour_of_day, sale_date, tidy_spaces
 from tillroll.layout import AGE_FLAGS, SEX_FLAGS
 from tillroll.models import UNTIL_CONVERGED
+from tillroll.models.clue_weights import ClueWeights
 from tillroll.scratch import materialize
 
 CLUE_BUCKETS = 2**24
+# MLlib sends the driver a number for each clue and flag in every pass, so it gets only so many.
+COMMON_CLUES = 2**15
 # The variance of the normal prior on each coefficient, which keeps rare clues near zero.
 PRIOR_VARIANCE = 0.1
 TOLERANCE = 1e-4
 
+# MLlib applies its tolerance to the change of the loss over so many passes.
+_SETTLING_PASSES = 20
 
-def buyer_sex_model(records: DataFrame, cutoff: date, buckets: int = CLUE_BUCKETS) -> DataFrame:
+
+def buyer_sex_model(
+    records: DataFrame, cutoff: date, buckets: int = CLUE_BUCKETS, common: int = COMMON_CLUES
+) -> DataFrame:
     """The chance of a female buyer for every receipt that was not learned from."""
     male, female = SEX_FLAGS
     p_female = F.get("chances", 1)
-    return flag_chances(records, "buyer_sex", SEX_FLAGS, cutoff, buckets).select(
+    return flag_chances(records, "buyer_sex", SEX_FLAGS, cutoff, buckets, common).select(
         "receipt_id",
         F.col("recorded").alias("recorded_sex"),
         p_female.alias("p_female"),
@@ -32,10 +40,12 @@ def buyer_sex_model(records: DataFrame, cutoff: date, buckets: int = CLUE_BUCKET
     )
 
 
-def buyer_age_model(records: DataFrame, cutoff: date, buckets: int = CLUE_BUCKETS) -> DataFrame:
+def buyer_age_model(
+    records: DataFrame, cutoff: date, buckets: int = CLUE_BUCKETS, common: int = COMMON_CLUES
+) -> DataFrame:
     """The chance of each age band for every receipt that was not learned from."""
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    return flag_chances(records, "buyer_age", AGE_FLAGS, cutoff, buckets).select(
+    return flag_chances(records, "buyer_age", AGE_FLAGS, cutoff, buckets, common).select(
         "receipt_id",
         F.col("recorded").alias("recorded_age"),
         *[F.get("chances", index).alias(f"p_{flag}") for index, flag in enumerate(AGE_FLAGS)],
@@ -44,7 +54,12 @@ def buyer_age_model(records: DataFrame, cutoff: date, buckets: int = CLUE_BUCKET
 
 
 def flag_chances(
-    records: DataFrame, column: str, flags: Sequence[str], cutoff: date, buckets: int = CLUE_BUCKETS
+    records: DataFrame,
+    column: str,
+    flags: Sequence[str],
+    cutoff: date,
+    buckets: int = CLUE_BUCKETS,
+    common: int = COMMON_CLUES,
 ) -> DataFrame:
     """Fit a logistic regression on the flagged receipts before `cutoff` and score all others.
 
@@ -52,12 +67,15 @@ def flag_chances(
     chance is ever zero. Every clue counts, however rare, and fitting ends when the training loss
     has settled within `TOLERANCE`. Clues are hashed into `buckets`, which bounds the model and any
     one receipt. Only used buckets take room, so choose far more of them than there are goods.
+
+    The driver holds the weights of at most `common` clues. If there are more, the fit on the
+    commonest is only the start of a fit on all of them, whose weights stay in a table.
     """
     receipts = materialize(_receipt_clues(records, column, flags, cutoff, buckets))
     training = receipts.where("for_training")
     counts = dict(training.groupBy("recorded").count().collect())
     others = receipts.where(~F.col("for_training"))
-    scored, learned = _fit_and_score(training, others, counts, buckets)
+    scored, learned = _fit_and_score(training, others, counts, common)
     total = sum(counts.values())
     chances = [(learned.get(flag, F.lit(0.0)) * total + 1) / (total + len(flags)) for flag in flags]
     return scored.select("receipt_id", "recorded", F.array(*chances).alias("chances"))
@@ -96,7 +114,7 @@ def _receipt_clues(
 
 
 def _fit_and_score(
-    training: DataFrame, others: DataFrame, counts: dict[str, int], buckets: int
+    training: DataFrame, others: DataFrame, counts: dict[str, int], common: int
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The scored receipts and each seen flag's chance, or its share if nothing can be learned."""
     total, seen = sum(counts.values()), sorted(counts)
@@ -104,7 +122,7 @@ def _fit_and_score(
     if len(seen) < 2:
         return others, shares
     vectorizer = CountVectorizer(
-        inputCol="clues", outputCol="features", vocabSize=buckets, binary=True
+        inputCol="clues", outputCol="features", vocabSize=common, binary=True
     ).fit(training)
     label = F.array_position(F.lit(seen), F.col("recorded")) - 1
     examples = vectorizer.transform(training).select("features", label.alias("label"))
@@ -114,6 +132,13 @@ def _fit_and_score(
         maxIter=UNTIL_CONVERGED,
         tol=TOLERANCE,
     ).fit(examples)
-    scored = model.transform(vectorizer.transform(others))
     learned = {flag: F.get("learned", index) for index, flag in enumerate(seen)}
+    vocabulary = vectorizer.vocabulary
+    if len(vocabulary) == common:
+        clues = F.array_distinct("clues").cast("array<int>").alias("clues")
+        table = ClueWeights(model, list(map(int, vocabulary)), PRIOR_VARIANCE)
+        examples = training.select("receipt_id", clues, label.alias("label"))
+        weights = table.fit(examples, TOLERANCE / _SETTLING_PASSES)
+        return table.score(others.select("receipt_id", "recorded", clues), weights), learned
+    scored = model.transform(vectorizer.transform(others))
     return scored.withColumn("learned", vector_to_array("probability")), learned
