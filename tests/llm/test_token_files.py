@@ -89,6 +89,26 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(texts, name)
 
 
+def test_the_library_gets_new_words_many_to_a_text(monkeypatch):
+    tokenizer = BatchTokenizer(tokenizer_file(queries.WORD_TOKENIZER), by_word=True)
+    asked, encode_each = [], tokenizer._encode_each
+    monkeypatch.setattr(
+        tokenizer, "_encode_each", lambda texts: asked.append(len(texts)) or encode_each(texts)
+    )
+    texts = ["".join(parts) for parts in product(*["aTéßΣж"] * 3, ["", ",", "?!", "%%%", '."'])]
+    ids, bounds = tokenizer.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(texts)
+    assert sum(asked) < len(texts) / 10
+
+
+@pytest.mark.parametrize("words", ["İ a.b it's a1", "\xa0 é ... a</w>", "a<|endoftext|>."])
+def test_odd_words_among_plain_ones_keep_their_own_ids(words):
+    texts = [f"one {words} two", *words.split(" "), "two one"]
+    tokenizer = BatchTokenizer(tokenizer_file(queries.WORD_TOKENIZER), by_word=True)
+    ids, bounds = tokenizer.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(texts)
+
+
 def test_the_query_gives_the_ids_of_the_library(spark, data_dir):
     texts = by_id(corpus_table(spark, data_dir, "documents"), "text")
     rows = [np.array([*ids, 1], "<u4") for ids in library_ids(texts)]

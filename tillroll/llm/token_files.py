@@ -37,7 +37,7 @@ from tillroll.llm.batches import (
 from tillroll.llm.huffman import HuffmanCode, checkpoint_counts, code_lengths
 from tillroll.llm.tokenizing import BatchTokenizer
 from tillroll.operators.ordering import with_running_totals
-from tillroll.scratch import borrowed_table
+from tillroll.scratch import borrowed_table, release
 from tillroll.session import shuffle_partitions
 
 MAGIC = b"TOKHUF01"
@@ -90,11 +90,6 @@ def write_token_files(
     with borrowed_table(_tokenize(docs, tokenizer, end_id, id_type)) as tokens:
         code = HuffmanCode(code_lengths(_count_ids(tokens, id_limit, id_type), max_code_bits))
         order = [F.asc_nulls_last("doc_id"), "crc"]
-        coded = (
-            _encode(tokens, spark.sparkContext.broadcast(code), id_type)
-            .repartitionByRange(*order, "row")
-            .sortWithinPartitions(*order)
-        )
         header = _FILE_HEAD.pack(MAGIC, id_limit) + code.lengths.tobytes()
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +97,14 @@ def write_token_files(
             written = storage.write_chunks(location, "ids-{}.huff", blocks, header, file_bytes)
             return (pa.RecordBatch.from_pylist(entries, _BLOCKS) for entries in written)
 
-        with borrowed_table(coded.mapInArrow(write, from_arrow_schema(_BLOCKS))) as blocks:
-            index = with_running_totals(blocks, [], ["part", "block"], start=F.col("n_tokens"))
-            index = index.withColumn("start", F.col("start") - F.col("n_tokens"))
-            index.write.parquet(f"{path}/index")
+        # Unless stored, the ids are coded once more for the sample that the ranges come from.
+        with borrowed_table(_encode(tokens, spark.sparkContext.broadcast(code), id_type)) as coded:
+            release(tokens)
+            ordered = coded.repartitionByRange(*order, "row").sortWithinPartitions(*order)
+            with borrowed_table(ordered.mapInArrow(write, from_arrow_schema(_BLOCKS))) as blocks:
+                index = with_running_totals(blocks, [], ["part", "block"], start=F.col("n_tokens"))
+                index = index.withColumn("start", F.col("start") - F.col("n_tokens"))
+                index.write.parquet(f"{path}/index")
     return read_token_index(spark, path)
 
 

@@ -1,18 +1,26 @@
 """Token ids from the `tokenizers` library, which is asked about each distinct word only once."""
 
 import os
+import re
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import bounds_of
+from tillroll.llm.batches import binary_array, bounds_of, flat_bytes, list_array
 from tillroll.llm.words import WHITE_SPACE, WordEncoder, split_words
 
 _TEXTS_PER_CALL = 1000
+_WORDS_PER_TEXT = 50
+_WORDS_PER_CALL = 1000
+# Latin, Greek and Cyrillic letters, and the marks that often follow a word.
+_LETTERS = list(filter(str.isalpha, map(chr, range(0x500))))
+_MARKS = '!"#$%&)*,-.:;?]'
 _PROBE = " It's two\twords,  not\r\none: é 12\n"
 
 
@@ -29,6 +37,7 @@ class BatchTokenizer:
 
     `by_word` is for tokenizers that split at white space and then drop it. Their ids are those of
     a text's words in a row, so common words need encoding only once, which is several times faster.
+    If it also splits letters from the marks after them, `word`, `word,` and `word.` count as one.
     """
 
     def __init__(self, path: str, by_word: bool = False):
@@ -39,15 +48,55 @@ class BatchTokenizer:
         whole, *words = library.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
         if by_word and whole.ids != [token for word in words for token in word.ids]:
             raise ValueError(f"{path} keeps white space, so it cannot encode by word")
+        self._ends_piece = _piece_ends(library, self.id_limit)
+        self._letters, self._marks = _plain_characters(library, self._ends_piece)
+        normalize = library.normalizer.normalize_str if library.normalizer else str
+        self._lowers = normalize(string.ascii_uppercase) == normalize(string.ascii_lowercase)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of some texts, and the bounds of each text's ids."""
         if not self._by_word:
             return self._encode_each(texts)
         words = split_words(texts, WHITE_SPACE, lower=False)
-        ids, word_bounds = self._words.encode(words.vocabulary, words.numbers)
+        encode = self._encode_in_halves if self._letters and self._marks else self._words.encode
+        ids, word_bounds = encode(words.vocabulary, words.numbers)
         return ids, word_bounds[words.bounds]
 
+    def _encode_in_halves(
+        self, vocabulary: pa.Array, numbers: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Encode a plain word's letters and its marks apart. Any other word is its first half."""
+        words = vocabulary.cast(pa.string())
+        plain = f"^[{self._letters}]+[{re.escape(self._marks)}]*$"
+        is_plain = pc.match_substring_regex(words, plain)
+        letters = pc.ascii_rtrim(pc.ascii_lower(words) if self._lowers else words, self._marks)
+        marks = pc.utf8_ltrim(words, self._letters)
+        halves = [pc.if_else(is_plain, letters, words), pc.if_else(is_plain, marks, "")]
+        distinct = pa.concat_arrays(halves).cast(pa.binary()).dictionary_encode()
+        in_turn = distinct.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, bounds = self._words.encode(distinct.dictionary, in_turn)
+        return _take(ids, bounds[::2], numbers)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`, but words of letters share texts, as each text has a fixed cost."""
+        words = words.cast(pa.string())
+        is_piece = pc.match_substring_regex(words, f"^[{self._letters}]+$").to_numpy(False)
+        pieces = words.filter(is_piece)
+        parts = [self._encode_each(words.filter(~is_piece))] + [
+            self._encode_pieces(pieces.slice(start, _WORDS_PER_CALL))
+            for start in range(0, len(pieces), _WORDS_PER_CALL)
+        ]
+        ids = np.concatenate([ids for ids, _ in parts])
+        lengths = np.concatenate([np.diff(bounds) for _, bounds in parts])
+        return _take(ids, bounds_of(lengths), np.argsort(np.argsort(is_piece, kind="stable")))
+
+    def _encode_pieces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of one piece each, whose ids show where they end."""
+        groups = list_array(words, np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)))
+        ids, _ = self._encode_each(pc.binary_join(groups, " "))
+        ends = np.flatnonzero(self._ends_piece[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         ids = [
@@ -74,4 +123,32 @@ class BatchTokenizer:
 
     @cached_property
     def _words(self) -> WordEncoder:
-        return WordEncoder(self._encode_each)
+        return WordEncoder(self._encode_words if self._letters else self._encode_each)
+
+
+def _piece_ends(library: Tokenizer, id_limit: int) -> np.ndarray:
+    """Which ids carry the suffix that the model gives the last token of each piece of a text."""
+    ends = np.zeros(id_limit, bool)
+    if suffix := getattr(library.model, "end_of_word_suffix", None):
+        for token, number in library.get_vocab().items():
+            ends[number] = token.endswith(suffix)
+    return ends
+
+
+def _plain_characters(library: Tokenizer, ends_piece: np.ndarray) -> tuple[str, str]:
+    """The letters that the library keeps in one piece, and the marks that it splits from them."""
+
+    def ids(text: str) -> list[int]:
+        return library.encode(text, add_special_tokens=False).ids
+
+    def is_piece(text: str) -> bool:
+        return ends_piece[ids(text)].sum() == 1
+
+    letters = "".join(c for c in _LETTERS if is_piece(c) and is_piece(f"{c}a{c}"))
+    return letters, "".join(c for c in _MARKS if ids(f"a{c}") == ids("a") + ids(c))
+
+
+def _take(ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat ids and bounds of some rows of ids."""
+    data, byte_bounds = flat_bytes(binary_array(ids, bounds).cast(pa.large_binary()).take(rows))
+    return data.view(np.int32), byte_bounds // 4
